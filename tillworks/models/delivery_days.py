@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lookup
@@ -17,12 +17,28 @@ FACTORS = ["country", "category", "month"]
 FEATURE_SLOTS = 2**15
 
 
+def _typical_lead_times(timed: DataFrame) -> DataFrame:
+    """Per combination of `FACTORS`: its median lead time as `label`, and its number of `orders`.
+
+    A stand-in order date of 1970 makes a lead time of decades, and in a rare combination that is the median.
+    So labels stop at the outer fence of all lead times, three interquartile ranges above the upper quartile.
+    """
+    histogram = materialize(timed.groupBy(*FACTORS, "actual_days").count())
+
+    def quantile(share: float) -> Column:
+        return F.percentile("actual_days", share, F.col("count"))
+
+    fence = histogram.agg(quantile(0.75) + 3 * (quantile(0.75) - quantile(0.25))).scalar()
+    cells = histogram.groupBy(*FACTORS).agg(quantile(0.5).alias("label"), F.sum("count").alias("orders"))
+    return materialize(cells.withColumn("label", F.least("label", fence)))
+
+
 def predicted_lead_times(orders: DataFrame, customers: DataFrame, catalogue: DataFrame, cutoff: date) -> DataFrame:
     """`predicted_days` for each order from `cutoff` on, beside its `actual_days` where those are known.
 
     The lead time is modelled as a sum of effects of the destination country, the category and the month of
-    the year. Earlier orders are first reduced to the median of each combination, weighted by its orders. That
-    keeps lost parcels from pulling the fit, and the regression iterates over a small table.
+    the year. Earlier orders are first reduced to one weighted row per combination, so the regression
+    iterates over a small table.
     """
     lead = F.datediff("delivery_date", "order_date")
     located = lookup(orders, customers.select("customer_id", "country"), "customer_id")
@@ -34,11 +50,7 @@ def predicted_lead_times(orders: DataFrame, customers: DataFrame, catalogue: Dat
         F.coalesce("category", F.lit("unknown")).alias("category"),
         F.month("order_date").cast("string").alias("month"),
     )
-    cells = materialize(
-        described.where((F.col("order_date") < cutoff) & F.col("actual_days").isNotNull())
-        .groupBy(*FACTORS)
-        .agg(F.median("actual_days").alias("label"), F.count("*").alias("orders"))
-    )
+    cells = _typical_lead_times(described.where(F.col("order_date") < cutoff).dropna(subset=["actual_days"]))
     newer = described.where(F.col("order_date") >= cutoff)
     if cells.isEmpty():
         scored = newer.withColumn("prediction", F.lit(0.0))

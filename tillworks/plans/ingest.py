@@ -56,8 +56,12 @@ def ingest_orders(lake: Lake, folder: str, run_time: datetime) -> DataFrame:
     fields are null and unknown ones are ignored. Rejected files go to quarantine with their text and a reason.
     """
     text = F.col("file_text")
-    faults = F.array_compact(F.zip_with("elements", "orders", _record_fault))
-    reason = F.when(F.col("elements").isNull(), "the text is not exactly one JSON array").otherwise(F.get(faults, 0))
+    faults = F.array_compact(F.zip_with("elements", F.coalesce("orders", F.array()), _record_fault))
+    reason = F.coalesce(
+        F.when(F.col("elements").isNull(), "the text is not exactly one JSON array"),
+        F.get(faults, 0),
+        F.when(F.col("orders").isNull(), "the order schema cannot read the records"),
+    )
     is_sound = F.col("reason").isNull()
     with json_drops.repeated_names_allowed(lake.spark):
         examined = materialize(

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tillworks.session import shuffle_partitions
 from tillworks.sources import files
 
+# Spark skips files whose name begins with a dot or an underscore, or ends in "._COPYING_".
+HIDES_FILE = r"\A[._]|(?<=\._COPYING)_\Z"
+
 
 def land_files(archive: DataFrame, folder: str) -> None:
     """Unpack an archive table into a folder, one file per row, written by the executors.
@@ -31,7 +34,7 @@ def land_files(archive: DataFrame, folder: str) -> None:
             for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"], strict=True):
                 with file_system.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(text.as_buffer())
-                safe_name = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+                safe_name = re.sub(HIDES_FILE, lambda found: f"%{ord(found[0]):X}", quote(name, safe=""))
                 file_system.move(unfinished, f"{root}/{safe_name}")
             yield batch.select(["file_name"])
 
