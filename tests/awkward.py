@@ -26,6 +26,7 @@ ODD_TEXTS = [
     *(None, "", " ", " padded ", 'say "hi", \\ then', "O'Neil", "two\nlines", "two\r\nlines", "\\", '"', "#1"),
     *("null", "é", "é", "～", "😀", "z" * 100 + "   ", "z" * 101, "😀" * 255, "w" * 256),
 ]
+ODD_EMAILS = [None, "", "none", " P1@Mail.example", "É@x", "é@x"]
 NAMES = ["Ann", "ann ", "Anne", "Anna", "Hanna", "Jo", "Jon", "JOHN", "Émile", "émil", "李娜", "😀na"]
 
 
@@ -44,7 +45,8 @@ class _Maker:
         return date(2022, 12, 1) + timedelta(days=self.random.choice([0, 40, 365, 570]) + self.random.randint(0, 45))
 
     def moment(self):
-        return instant("2024-06-10") + timedelta(hours=12 * self.random.randint(0, 90), microseconds=self.mostly(0, [-1, 1]))
+        hours, microseconds = 12 * self.random.randint(0, 90), self.mostly(0, [-1, 1])
+        return instant("2024-06-10") + timedelta(hours=hours, microseconds=microseconds)
 
     def order(self) -> dict:
         day = self.day()
@@ -74,7 +76,7 @@ class _Maker:
             "id": self.key(110),
             "first_name": self.mostly(pick(NAMES), ODD_TEXTS, 0.05),
             "last_name": self.mostly(pick(["Lee", "Li", "Leigh"]), ODD_TEXTS, 0.05),
-            "email": self.mostly(f"p{number(1, 250)}@mail.example", [None, "", "none", " P1@Mail.example", "É@x", "é@x"]),
+            "email": self.mostly(f"p{number(1, 250)}@mail.example", ODD_EMAILS),
             "gender": pick(["woman", "man", "Man", None]),
             "phone": self.mostly(f"555-0{number(100, 400)}", [None, "n/a", "555010", "(555) 0100", "٥٥٥٠١٠٠"]),
             "country": self.mostly(pick(["Aland", "Aland", "aland", "Borduria"]), ODD_TEXTS),

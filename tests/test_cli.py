@@ -34,10 +34,23 @@ def test_job_writes_its_result(spark, small_dir, tmp_path):
     assert {row.sales_rank for row in spark.read.parquet(f"{tmp_path}/top").collect()} == {1}
 
 
-def test_load_fills_the_serving_tables(lake, small_dir):
-    for entity, text in {"products": "id,category,sub_category,product,price\n1,a,b,c,2\n", "orders": '[{"id": 1}]'}.items():
+def test_load_fills_the_serving_tables_step_by_step_and_kpis_read_them(lake, small_dir, capsys):
+    drops = {
+        "products": "id,category,sub_category,product,price\n1,Tea,b,c,2.50\n",
+        "orders": '[{"id": 1, "order_date": "3/1/2024", "product": {"product_id": 1, "quantity": 3}}]',
+    }
+    for entity, text in drops.items():
         Path(lake.raw(entity)).mkdir(parents=True)
         Path(lake.raw(entity), "drop").write_text(text)
-    main(["load", "--lake", lake.root, "--customers-path", f"{small_dir}/raw_customers.parquet", "--run-time", "2025-01-01"])
+    customers = f"{small_dir}/raw_customers.parquet"
+    load = ["load", "--lake", lake.root, "--customers-path", customers, "--run-time", "2025-01-01"]
+
+    main([*load, "--through", "stage_orders"])
+    loaded_customers = lake.table("customers").read().count()
+    assert loaded_customers > 100 and not lake.table("products").exists()
+    main(load)
     assert lake.table("orders").read().count() == lake.table("products").read().count() == 1
-    assert lake.table("customers").read().count() > 100
+    assert lake.table("customers").read().count() == loaded_customers
+
+    main(["kpi", "category", "--lake", lake.root])
+    assert "|2024|Tea|1|7.50|" in capsys.readouterr().out.replace(" ", "")

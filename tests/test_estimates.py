@@ -34,7 +34,10 @@ def test_distinct_buyers(spark, data_dir):
 
 
 def test_category_buyer_overlap(spark, data_dir):
-    query = "SELECT category, list(customer_id) FROM sale_rows WHERE category IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL"
+    query = """
+        SELECT category, list(customer_id) FROM sale_rows
+        WHERE category IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL
+    """
     buyers = {category: set(customers) for category, customers in ask(data_dir, query)}
     estimated = rows_of(approx_category_buyer_overlap(spark, data_dir))
     assert sorted(row[:2] for row in estimated) == list(combinations(sorted(buyers), 2))

@@ -25,7 +25,12 @@ def check(request, spark):
 
 
 def test_only_exact_real_days_are_read(check):
-    readable = {"8/2/1981": "1981-08-02", "08/02/1981": "1981-08-02", "2/29/2024": "2024-02-29", "1/1/0001": "0001-01-01"}
+    readable = {
+        "8/2/1981": "1981-08-02",
+        "08/02/1981": "1981-08-02",
+        "2/29/2024": "2024-02-29",
+        "1/1/0001": "0001-01-01",
+    }
     unreadable = [None, "", "2/30/2024", "2/29/1900", "1/1/0000", "8/2/81", "1981-08-02", " 8/2/1981", "8/2/1981\n"]
     check(iso_day, readable | dict.fromkeys(unreadable))
 
@@ -54,7 +59,8 @@ def test_integers_are_plain_numerals(check):
 
 
 def test_prices_round_half_away_from_zero(check):
-    readable = {"12": Decimal("12.00"), "2.345": Decimal("2.35"), " -2.345": Decimal("-2.35"), "2.3449": Decimal("2.34")}
+    rounded = {"12": "12.00", "2.345": "2.35", " -2.345": "-2.35", "2.3449": "2.34"}
+    readable = {text: Decimal(price) for text, price in rounded.items()}
     check(parse_price, readable | dict.fromkeys(["$5", "5,25", ".5", "5.", "1e2", "1" + "0" * 16]))
 
 

@@ -26,6 +26,7 @@ ODD_JSON = [
     f'[{{"id": {-(2**63)}, "credit_card": {10**25}, "order_date": -5, "delivery_date": {10**45}}}]',
     '[{"id": "x", "id": 5, "ID": "y", "product": {"quantity": 1}, "product": {"product_id": 2, "product_id": 3}}]',
     '[{"id": 5, "id": "x"}]',
+    '[{"credit_card": "true", "order_date": "1.5", "delivery_date": "[1]"}]',
     '[{"credit_card": " \\u00e9\\ud83d\\ude00\\"\\\\\\n", "product": null, "extra": {"id": "deep", "": [1.5]}}]',
     '[{"product.gift": true, "product": {"gift": false, "size": {"cm": 2}}, "": 1}]',
 ]
@@ -33,7 +34,8 @@ HEADER = ",".join(RAW_PRODUCT_COLUMNS)
 ODD_CSV = [
     *("", "\n\r\n", "\ufeff", HEADER, HEADER.replace(",", ";") + "\n1;a;b;c;2\n", HEADER.upper() + "\n1,a,b,c,2\n"),
     *(f"{HEADER},id\n1,a,b,c,2,3\n", f" {HEADER}\n1,a,b,c,2\n", "id,category,sub_category,product\n1,a,b,c\n"),
-    f'\ufeff\r\n\n{HEADER}\r\n1,"","a,b"," ""q"" \\",2\r\n\r\n2, a \r\n3,a,b,c,4,surplus\r\n,,,,\n{HEADER}\n4,"""",\\,😀,5',
+    f'\ufeff\r\n\n{HEADER}\r\n1,"","a,b"," ""q"" \\",2\r\n\r\n2, a \r\n'
+    + f'3,a,b,c,4,surplus\r\n,,,,\n{HEADER}\n4,"""",\\,😀,5',
     f'"price",x,x,"id",product,sub_category,category\n1,2,3,4,"{"long, " * 20_000}",6,7\n',
     f"{HEADER},description,stock_quantity\n"
     + "".join(f"1,a,b,c,2,fine,{stock}\n" for stock in ("", " 007 ", "-3", "2.0", "many", 2**31, '"5"'))
@@ -83,7 +85,8 @@ def csv_records(text: str) -> list[dict] | None:
     header, *rows = list(csv.reader(lines)) or [[]]
     if any(header.count(name) != 1 for name in RAW_PRODUCT_COLUMNS):
         return None
-    return [dict.fromkeys(header) | {name: value or None for name, value in zip(header, row, strict=False)} for row in rows]
+    given = [{name: value or None for name, value in zip(header, row, strict=False)} for row in rows]
+    return [dict.fromkeys(header) | fields for fields in given]
 
 
 def test_order_files_are_read_or_rejected_whole(spark, lake, data_dir):
@@ -145,7 +148,8 @@ def test_schema_drift_lists_every_field_and_type(spark, data_dir):
 
 def test_any_file_name_lands_inside_the_folder_and_comes_back(spark, tmp_path):
     names = ["plain.json", "_hidden", ".dotted", "..", "../up", "a b+c%41", "x:y*[1]", "é😀.gz", "a._COPYING_", "k=v"]
-    archive = spark.createDataFrame([(name, name[1:] * 2) for name in [*names, "e"]], "file_name string, file_text string")
+    texts = [(name, name[1:] * 2) for name in [*names, "e"]]
+    archive = spark.createDataFrame(texts, "file_name string, file_text string")
     land_files(archive, str(tmp_path / "drop zone"))
     assert [path.name for path in tmp_path.iterdir()] == ["drop zone"]
     assert Path(tmp_path, "drop zone", "plain.json").exists()

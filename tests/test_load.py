@@ -32,7 +32,7 @@ CUSTOMER_ROWS = [
     {"id": 1, "country": "Aland", "birthday": "8/2/1981"},
     {"id": 2, "country": "Borduria", "birthday": "2/30/1990"},
 ]
-SUMMARY = [(name, rows, ids, RUN_TIME, RUN_TIME) for name, rows, ids in [("customers", 2, 1), ("products", 1, 1), ("orders", 3, 3)]]
+SUMMARY = [(*counts, RUN_TIME, RUN_TIME) for counts in [("customers", 2, 1), ("products", 1, 1), ("orders", 3, 3)]]
 
 
 def drop(lake, entity: str, name: str, text: str) -> None:
@@ -80,7 +80,8 @@ class Faulty:
 
 
 def test_products_bind_by_header_and_keep_their_text(lake):
-    drop(lake, "products", "a.csv", 'price,id,product,category,sub_category\n $5 ,007,"Tea, ""green"" \\ 😀\nloose","",\n')
+    text = 'price,id,product,category,sub_category\n $5 ,007,"Tea, ""green"" \\ 😀\nloose","",\n'
+    drop(lake, "products", "a.csv", text)
     for _ in range(2):
         staged = stage_products(lake, RUN_TIME)
         assert_rows(staged, [("007", None, None, 'Tea, "green" \\ 😀\nloose', " $5 ", RUN_TIME)])
@@ -107,7 +108,13 @@ def test_orders_are_flattened_flagged_and_dated(filled):
     )
 
 
-@pytest.mark.parametrize("text", ['[{"id": 4}, {"id": 5', '[{"id": "four"}]', '[{"product": "n/a"}]', "[4]"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        *('[{"id": 4}, {"id": 5', '[{"id": "four"}]', '[{"product": "n/a"}]', "[4]", "[null]", "null", " "),
+        *('{"id": 4}\n{"id": 5}\n', '[{"id": 4}]\n[{"id": 5}]', '[{"id": 4}]}, {"id": 5}]'),
+    ],
+)
 def test_malformed_order_file_fails_and_keeps_the_staged_rows(filled, text):
     staged = rows_of(stage_orders(filled, RUN_TIME))
     drop(filled, "orders", "c.json", text)
@@ -116,6 +123,19 @@ def test_malformed_order_file_fails_and_keeps_the_staged_rows(filled, text):
     assert_rows(filled.spark.read.parquet(filled.staged("orders")), staged)
 
 
+def test_byte_order_mark_and_empty_array_are_sound(filled):
+    drop(filled, "orders", "c.json", '\ufeff [{"id": 4}]\n')
+    drop(filled, "orders", "d.json", "[]")
+    assert stage_orders(filled, RUN_TIME).count() == 4
+
+
+def test_raw_zone_without_order_files_stages_nothing(lake):
+    drop(lake, "orders", "_SUCCESS", "")
+    with pytest.raises(FileNotFoundError):
+        stage_orders(lake, RUN_TIME)
+    assert not Path(lake.staged("orders")).exists()
+
+
 def test_json_schema_can_be_inferred(spark, filled):
     assert "landed_at" in read_json_arrays(spark, filled.raw("orders"), schema=None).columns
 
@@ -128,7 +148,12 @@ def test_staged_files_are_counted_and_missing_datasets_reported(spark, lake):
         Path(lake.staged(dataset), "READY.txt").write_text("ready")
     assert_rows(
         check_staged_files(lake, ["orders", "products", "customers", "absent"]),
-        [("orders", "present", 3, 10), ("products", "present", 1, 0), ("customers", "missing", 0, 0), ("absent", "missing", 0, 0)],
+        [
+            ("orders", "present", 3, 10),
+            ("products", "present", 1, 0),
+            ("customers", "missing", 0, 0),
+            ("absent", "missing", 0, 0),
+        ],
     )
     manifest = spark.read.parquet(lake.folder("manifests", "staged_files"))
     assert_rows(manifest.drop("file_name"), [("orders", 3), ("orders", 3), ("orders", 4), ("products", 0)])
@@ -139,7 +164,8 @@ def test_publishing_reads_every_file_and_replaces_the_schema(spark, lake):
     stage(lake, "products", spark.range(0, 10, numPartitions=4))
     stage(lake, "orders", spark.range(0, 6, numPartitions=3).withColumn("card", F.when(F.col("id") < 2, "x")))
     publish(lake, lake.table)
-    assert_rows(served_columns(lake.table), [("products", "id", 10, 10), ("orders", "id", 6, 6), ("orders", "card", 6, 2)])
+    expected = [("products", "id", 10, 10), ("orders", "id", 6, 6), ("orders", "card", 6, 2)]
+    assert_rows(served_columns(lake.table), expected)
 
 
 def test_nothing_is_published_if_one_dataset_is_missing(spark, lake):
@@ -208,7 +234,8 @@ def test_loaded_and_refused_customers_add_up_and_a_rerun_appends(spark, lake, aw
 
 
 def test_source_table_takes_batches_by_name(lake, customers):
-    assert_rows(fill_source_table(lake, [customers, customers.select(customers.columns[::-1])]), customers.union(customers))
+    reordered = customers.select(customers.columns[::-1])
+    assert_rows(fill_source_table(lake, [customers, reordered]), customers.union(customers))
     with pytest.raises(ValueError, match="nickname"):
         fill_source_table(lake, [customers.withColumn("nickname", F.lit("Al"))])
 
@@ -226,10 +253,15 @@ def test_typed_load_quarantines_each_refused_row_with_its_reasons(spark, lake, t
     for _ in range(2):
         loaded = load_typed_orders(spark, data_dir, lake_root=lake.root)
         assert_rows(loaded, [(1, 1, "x" * 20, date(2024, 1, 2), None, "card", 1, 1, 1, RUN_TIME)])
-    all_wrong = ["id: missing", "credit_card: longer than 20", "order_date: not a valid date", "quantity_product: not a valid int"]
+    all_wrong = [
+        "id: missing",
+        "credit_card: longer than 20",
+        "order_date: not a valid date",
+        "quantity_product: not a valid int",
+    ]
     assert_rows(
         lake.quarantined("typed_orders").select("id", "reasons"),
-        [(1, ["quantity_product: missing"]), (2, ["id: conflicting rows"]), (2, ["id: conflicting rows"]), (None, all_wrong)],
+        [(1, ["quantity_product: missing"]), *[(2, ["id: conflicting rows"])] * 2, (None, all_wrong)],
     )
 
 

@@ -10,7 +10,7 @@ from tests.support import arrow_table, assert_rows, instant, order, rows_of, tab
 from tillworks.defaults import RUN_TIME
 from tillworks.maintenance.dimensions import upsert_customers, upsert_products
 from tillworks.maintenance.facts import build_order_facts
-from tillworks.maintenance.order_months import MonthlyOrderStore, backfill
+from tillworks.maintenance.order_months import MonthlyOrderStore, backfill_order_months
 from tillworks.maintenance.orders import dedupe_orders, upsert_orders
 from tillworks.maintenance.privacy import erase_deleted_customers, export_masked_orders
 from tillworks.maintenance.summaries import refresh_category_sales
@@ -28,7 +28,9 @@ def test_running_again_changes_nothing(spark, lake, awkward_dir, job):
     assert_rows(job(spark, awkward_dir, lake_root=lake.root), first)
 
 
-@pytest.mark.parametrize(("job", "quarantine"), [(upsert_customers, "merged_customers"), (upsert_products, "merged_products")])
+@pytest.mark.parametrize(
+    ("job", "quarantine"), [(upsert_customers, "merged_customers"), (upsert_products, "merged_products")]
+)
 def test_merging_the_same_extract_later_keeps_the_load_times(spark, lake, awkward_dir, job, quarantine):
     first = rows_of(job(spark, awkward_dir, lake_root=lake.root))
     assert_rows(job(spark, awkward_dir, lake_root=lake.root, run_time=RUN_TIME + timedelta(days=1)), first)
@@ -41,20 +43,31 @@ def test_deduplication_accounts_for_every_row(spark, lake, awkward_dir):
     assert copies + lake.quarantined("orders_without_id").count() == len(table_rows(awkward_dir, "raw_orders"))
 
 
-def test_backfill_is_repeatable_and_leaves_stored_files_alone(spark, tmp_path):
-    cutoff, late = instant("2024-07-01"), {"landed_at": instant("2024-07-01")}
-    rows = [order(day="1/5/2024"), order(day="2/5/2024"), *[order(day="2/6/2024", **late)] * 2, order(day="soon", **late)]
-    orders = spark.createDataFrame(arrow_table("raw_orders", rows))
-    store = MonthlyOrderStore(spark, str(tmp_path / "months"))
-    store.add(orders.where(orders.landed_at < cutoff), "initial")
-    stored = data_files(store.folder)
+def test_backfill_is_repeatable_and_leaves_stored_files_alone(spark, lake, tmp_path):
+    july, august = instant("2024-07-01"), instant("2024-08-01")
+    rows = [
+        order(day="1/5/2024"),
+        order(day="2/5/2024"),
+        *[order(day="2/6/2024", landed_at=july)] * 2,
+        order(day="soon", landed_at=july),
+        order(day="1/6/2024", landed_at=august),
+    ]
+    data_dir = write_tables(tmp_path / "data", raw_orders=rows)
+    store = MonthlyOrderStore(spark, lake.folder("stored", "order_months"))
+    january_files = []
     for _ in range(2):
         assert_rows(
-            backfill(store, orders, cutoff),
+            backfill_order_months(spark, data_dir, cutoff=july, until=august, lake_root=lake.root),
             [("2024-01", 1, 0, 1, False), ("2024-02", 1, 2, 3, True), ("unknown", 0, 1, 1, True)],
         )
+        january_files.append(data_files(Path(store.folder, "order_month=2024-01")))
+    assert january_files[0] == january_files[1]
+
+    stored = data_files(store.folder)
+    backfill_order_months(spark, data_dir, cutoff=august, lake_root=lake.root)
     assert stored < data_files(store.folder)
-    assert_rows(store.read().select(orders.columns).selectExpr("to_json(struct(*))"), orders.selectExpr("to_json(struct(*))"))
+    orders, as_json = spark.createDataFrame(arrow_table("raw_orders", rows)), "to_json(struct(*))"
+    assert_rows(store.read().select(orders.columns).selectExpr(as_json), orders.selectExpr(as_json))
 
 
 def test_erasure_leaves_no_trace_in_the_lake_and_spares_other_months(spark, lake, tmp_path):
@@ -69,14 +82,15 @@ def test_erasure_leaves_no_trace_in_the_lake_and_spares_other_months(spark, lake
     deletion = {"update_id": 1, "changed_at": instant("2024-05-01"), "change_type": "delete", "id": 1}
     data_dir = write_tables(tmp_path / "after", customer_updates=[deletion], **tables)
     orders = erase_deleted_customers(spark, data_dir, lake_root=lake.root)
-    assert_rows(orders.select("id", "customer_id", "cash_or_card", "erased"), [(1, None, "card", True), (2, 2, "card", False)])
+    expected = [(1, None, "card", True), (2, 2, "card", False)]
+    assert_rows(orders.select("id", "customer_id", "cash_or_card", "erased"), expected)
     everything = str([ds.dataset(path).to_table().to_pylist() for path in data_files(lake.root)])
     assert "gone" not in everything and "kept@" in everything
     assert march and march <= data_files(lake.root)
 
 
 def test_facts_are_split_by_year(spark, lake, tmp_path):
-    data_dir = write_tables(tmp_path / "data", raw_orders=[order(day="1/1/2023"), order(day="1/1/2024"), order(day=None)])
+    data_dir = write_tables(tmp_path / "data", raw_orders=[order(day=day) for day in ("1/1/2023", "1/1/2024", None)])
     build_order_facts(spark, data_dir, lake_root=lake.root)
     years = {path.parent.name for path in data_files(lake.folder("facts", "orders"))}
     assert years == {"year=2023", "year=2024", "year=__HIVE_DEFAULT_PARTITION__"}

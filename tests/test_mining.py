@@ -54,7 +54,8 @@ def test_shared_card_groups(spark, data_dir):
     for part in components(uses):
         customers = [node for node in part if isinstance(node, int)]
         if len(customers) > 1:
-            expected.append((min(customers), len(customers), len(part) - len(customers), sum(map(order_rows.get, customers))))
+            cards = len(part) - len(customers)
+            expected.append((min(customers), len(customers), cards, sum(map(order_rows.get, customers))))
     assert_rows(shared_card_groups(spark, data_dir), expected)
 
 

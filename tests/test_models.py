@@ -21,7 +21,7 @@ from tillworks.models.suspicion import score_suspicious_orders
 from tillworks.sources.extracts import read_orders
 
 
-@pytest.fixture(params=["large_dir", "awkward_dir"])
+@pytest.fixture(params=["large_dir", "medium_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -44,7 +44,7 @@ def test_segments_are_compact(spark, data_dir):
     assert distances[np.arange(len(points)), customers.segment].sum() <= 0.45 * (points.to_numpy() ** 2).sum()
 
 
-def test_recommendations_are_new_complete_and_beat_the_bestsellers(spark, data_dir, large_dir):
+def test_recommendations_are_new_complete_and_beat_the_bestsellers(spark, data_dir, large_dir, medium_dir):
     bought = {False: defaultdict(set), True: defaultdict(set)}
     for row in ask(data_dir, "SELECT customer_id, product_id, order_date >= '2024-07-01' FROM order_rows"):
         if None not in row:
@@ -68,20 +68,25 @@ def test_recommendations_are_new_complete_and_beat_the_bestsellers(spark, data_d
         baseline_hits += bool(later[customer].intersection(islice((p for p in bestsellers if p not in known), 10)))
     if data_dir == large_dir:
         assert hits > 1.2 * baseline_hits
+    if data_dir == medium_dir:
+        assert hits > baseline_hits
 
 
-def test_delivery_predictions_beat_the_median(spark, data_dir, large_dir):
-    leads = "SELECT id, order_date, if(delivery_date >= order_date, delivery_date - order_date, NULL) AS days FROM order_rows"
+def test_delivery_predictions_beat_the_median(spark, data_dir, large_dir, medium_dir):
+    leads = """
+        SELECT id, order_date, if(delivery_date >= order_date, delivery_date - order_date, NULL) AS days FROM order_rows
+    """
     result = predict_delivery_days(spark, data_dir).toArrow()
     assert_rows(result.drop_columns("predicted_days"), ask(data_dir, f"{leads} WHERE order_date >= '2024-01-01'"))
     orders = result.to_pandas()
     assert np.isfinite(orders.predicted_days).all() and (orders.predicted_days >= 0).all()
-    if data_dir == large_dir:
+    if allowed := {large_dir: 0.6, medium_dir: 0.8}.get(data_dir):
         [(median,)] = ask(data_dir, f"SELECT median(days) FROM ({leads} WHERE order_date < '2024-01-01')")
-        assert (orders.predicted_days - orders.actual_days).abs().mean() < 0.6 * (median - orders.actual_days).abs().mean()
+        error = (orders.predicted_days - orders.actual_days).abs().mean()
+        assert error < allowed * (median - orders.actual_days).abs().mean()
 
 
-def test_repeat_probabilities_rank_and_are_calibrated(spark, data_dir, large_dir):
+def test_repeat_probabilities_rank_and_are_calibrated(spark, data_dir, awkward_dir):
     outcomes = """
         SELECT customer_id, bool_or(order_date BETWEEN '2024-07-01' AND '2024-12-31')
         FROM order_rows WHERE customer_id IS NOT NULL GROUP BY ALL HAVING min(order_date) < '2024-07-01'
@@ -90,7 +95,7 @@ def test_repeat_probabilities_rank_and_are_calibrated(spark, data_dir, large_dir
     assert_rows(result.drop_columns("probability"), ask(data_dir, outcomes))
     customers = result.to_pandas()
     assert customers.probability.between(0, 1).all()
-    if data_dir == large_dir:
+    if data_dir != awkward_dir:
         again, repeats = customers.ordered_again, customers.ordered_again.sum()
         area = (customers.probability.rank()[again].sum() - repeats * (repeats + 1) / 2) / (repeats * (~again).sum())
         assert area >= 0.75
@@ -105,7 +110,7 @@ def test_repeat_probabilities_do_not_see_the_future(spark, small_dir):
     )
 
 
-def test_forecast_beats_last_years_mean(spark, data_dir, large_dir):
+def test_forecast_beats_last_years_mean(spark, data_dir, large_dir, medium_dir):
     query = """
         SELECT category, date_trunc('month', order_date)::DATE, count(*)
         FROM sale_rows WHERE category IS NOT NULL AND year BETWEEN 2021 AND 2024 GROUP BY ALL
@@ -116,20 +121,24 @@ def test_forecast_beats_last_years_mean(spark, data_dir, large_dir):
     result = rows_of(forecast_category_orders(spark, data_dir))
     assert_rows([row[:3] for row in result], [(*month, counts[month]) for month in months])
     assert all(math.isfinite(row[3]) and row[3] >= 0 for row in result)
-    if data_dir == large_dir:
+    if allowed := {large_dir: 0.5, medium_dir: 1}.get(data_dir):
         means = {name: sum(counts[name, date(2023, month, 1)] for month in range(1, 13)) / 12 for name in with_history}
-        assert sum(abs(row[3] - row[2]) for row in result) < 0.5 * sum(abs(means[row[0]] - row[2]) for row in result)
+        error = sum(abs(row[3] - row[2]) for row in result)
+        assert error < allowed * sum(abs(means[row[0]] - row[2]) for row in result)
 
 
-def test_new_names_get_their_category(spark, data_dir, large_dir):
-    new = "SELECT DISTINCT product, category FROM raw_products WHERE product <> '' AND product NOT IN (SELECT name FROM served_products)"
+def test_new_names_get_their_category(spark, data_dir, large_dir, medium_dir):
+    new = """
+        SELECT DISTINCT product, category FROM raw_products
+        WHERE product <> '' AND product NOT IN (SELECT name FROM served_products)
+    """
     learned = {row["category"] for row in table_rows(data_dir, "served_products")} - {None}
     result = rows_of(classify_product_category(spark, data_dir))
     assert_rows([row[:2] for row in result], ask(data_dir, new))
     assert {row[2] for row in result} <= learned
     assert len({(row[0], row[2]) for row in result}) == len({row[0] for row in result})
-    if data_dir == large_dir:
-        assert np.mean([category == predicted for _, category, predicted in result if category in learned]) >= 0.8
+    if least := {large_dir: 0.8, medium_dir: 0.45}.get(data_dir):
+        assert np.mean([category == predicted for _, category, predicted in result if category in learned]) >= least
 
 
 def test_planted_elasticities_are_recovered(spark, tmp_path):
@@ -145,7 +154,8 @@ def test_planted_elasticities_are_recovered(spark, tmp_path):
             sold = dice.poisson(level * (3 if month == 12 else 1) * change ** planted[category])
             orders += [order(product=product, day=f"{month}/20/2024")] * sold
     orders += [order(quantity=10**12), order(quantity=-5), order(quantity=None), order(product=None), order(day="soon")]
-    fitted = estimate_price_elasticity(spark, write_tables(tmp_path, raw_orders=orders, product_history=history)).collect()
+    data_dir = write_tables(tmp_path, raw_orders=orders, product_history=history)
+    fitted = estimate_price_elasticity(spark, data_dir).collect()
     assert {row.category for row in fitted} == set(planted)
     for row in fitted:
         assert row.converged and row.standard_error < 0.15
@@ -155,8 +165,9 @@ def test_planted_elasticities_are_recovered(spark, tmp_path):
 def test_planted_oddities_score_highest(spark, tmp_path):
     # The cards and their misuse are made up for the test.
     dice = random.Random(5)
+    days = [day_text(date(2024, 1, 1) + timedelta(number)) for number in range(360)]
     usual = [
-        order(id, customer, 1, dice.randint(1, 4), day_text(date(2024, 1, 1) + timedelta(dice.randrange(360))), card=f"tok_{customer}")
+        order(id, customer, 1, dice.randint(1, 4), dice.choice(days), card=f"tok_{customer}")
         for id, customer in enumerate(dice.choices(range(200), k=4000))
     ]
     odd = {
@@ -174,7 +185,8 @@ def test_planted_oddities_score_highest(spark, tmp_path):
     scores = score_suspicious_orders(spark, data_dir).toArrow().to_pandas()
     assert len(scores) == 4014 and np.isfinite(scores.score).all()
     top = scores.nlargest(40, "score")
-    assert {(row["id"], reason) for reason, rows in odd.items() for row in rows} <= set(zip(top.id, top.main_reason, strict=True))
+    planted = {(row["id"], reason) for reason, rows in odd.items() for row in rows}
+    assert planted <= set(zip(top.id, top.main_reason, strict=True))
 
 
 def test_scores_and_elasticities_are_finite_on_awkward_tables(spark, cluster_like, awkward_dir):

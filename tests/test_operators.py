@@ -60,8 +60,12 @@ def test_small_dimension_is_broadcast(spark):
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["grouped", "global"])
 def test_ordered_groups_equal_plain_windows(stored, dice, keys):
+    gap = range(300, 901)
     rows = stored(
-        [(dice.choice([1, 1, 1, None, dice.randrange(40)]), n, dice.choice([None, n - 99]) if n < 300 or n > 900 else None) for n in range(1000)],
+        [
+            (dice.choice([1, 1, 1, None, dice.randrange(40)]), n, None if n in gap else dice.choice([None, n - 99]))
+            for n in range(1000)
+        ],
         "key int, place int, value bigint",
     )
     groups, value = OrderedGroups(keys, ["place"]), F.col("value")
@@ -72,6 +76,7 @@ def test_ordered_groups_equal_plain_windows(stored, dice, keys):
     before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
     for scan, expected in [
         (groups.total_before, F.coalesce(F.sum(value).over(before), F.lit(0))),
+        (groups.greatest_before, F.max(value).over(before)),
         (groups.last_before, F.last(value, ignorenulls=True).over(before)),
         (groups.first_after, F.first(value, ignorenulls=True).over(after)),
     ]:
@@ -138,7 +143,8 @@ def test_components_of_long_chains_and_large_stars(stored, cluster_like, dice):
 
 
 def test_pagerank_with_dead_ends_cycles_and_loners(stored, cluster_like, dice):
-    edges = {(dice.randrange(20), dice.randrange(30)): dice.randint(1, 9) for _ in range(90)} | {(40, 41): 1, (41, 40): 1}
+    edges = {(dice.randrange(20), dice.randrange(30)): dice.randint(1, 9) for _ in range(90)}
+    edges |= {(40, 41): 1, (41, 40): 1}
     nodes = list(range(45))
     scores = pagerank(
         stored([(node,) for node in nodes], "node bigint"),
@@ -151,6 +157,6 @@ def test_pagerank_with_dead_ends_cycles_and_loners(stored, cluster_like, dice):
 
 def test_itemsets_of_any_size(stored, dice):
     baskets = [dice.sample("abcdefghij", dice.randint(1, 5)) for _ in range(200)] + [list("abcdez")] * 6
-    counts = Counter(items for basket in baskets for size in range(1, 7) for items in combinations(sorted(basket), size))
+    counts = Counter(items for basket in baskets for n in range(1, 7) for items in combinations(sorted(basket), n))
     memberships = stored([(n, item) for n, basket in enumerate(baskets) for item in basket], "n int, item string")
     assert_rows(frequent_itemsets(memberships, ["n"], 6), [(list(items), n) for items, n in counts.items() if n >= 6])

@@ -1,4 +1,4 @@
-"""The command line: `python -m tillworks {jobs,run,load}`."""
+"""The command line: `python -m tillworks {load,kpi,run,jobs}`."""
 
 import argparse
 import dataclasses
@@ -11,7 +11,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import JOBS
-from tillworks.plans.load import run_load, served_summary
+from tillworks.plans.load import TASKS, run_load, served_summary
+from tillworks.plans.publish import Target
+from tillworks.reports.kpis import category_report, country_report, payment_report
 from tillworks.scratch import temporary_intermediates
 from tillworks.session import build_session
 from tillworks.sources.catalog import CatalogTable
@@ -28,6 +30,13 @@ def parse_instant(text: str) -> datetime:
 
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: parse_instant}
+# Each KPI, and the serving table that it reads beside the orders.
+_KPIS = {
+    "country": (country_report, "customers"),
+    "category": (category_report, "products"),
+    "payment": (payment_report, "products"),
+}
+SHOWN_ROWS = 100
 
 
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
@@ -54,36 +63,60 @@ def job_arguments(job: Callable, settings: Sequence[str]) -> dict[str, object]:
     return arguments
 
 
-def _list_jobs() -> None:
+def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         for parameter in _parameters(job).values():
             print(f"    --set {parameter.name}={parameter.default}")
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lake = Lake.open(spark, args.lake)
+def _target(spark: SparkSession, args: argparse.Namespace) -> Target:
+    return Database(spark, args.database).table if args.database else Lake.open(spark, args.lake).table
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        parquet_writer(result).save(output)
+    else:
+        result.show(SHOWN_ROWS, truncate=60)
+
+
+def _load(args: argparse.Namespace) -> None:
+    spark = build_session()
     if args.customers_table:
         customers = CatalogTable(spark, args.customers_table).read()
     else:
         customers = spark.read.load(args.customers_path, format=args.customers_format)
-    target = Database(spark, args.database).table if args.database else lake.table
-    run_load(customers, lake, target, args.run_time, retry_delay_seconds=args.retry_delay)
-    return served_summary(target)
+    lake, target = Lake.open(spark, args.lake), _target(spark, args)
+    with temporary_intermediates(spark):
+        run_load(customers, lake, target, args.run_time, through=args.through, retry_delay_seconds=args.retry_delay)
+    if args.through == TASKS[-1]:
+        served_summary(target).show(truncate=False)
+
+
+def _kpi(args: argparse.Namespace) -> None:
+    report, dimension = _KPIS[args.report]
+    target = _target(build_session(), args)
+    _deliver(report(target("orders").read(), target(dimension).read()), args.output)
+
+
+def _run(args: argparse.Namespace) -> None:
+    try:
+        arguments = job_arguments(JOBS[args.job], args.set)
+    except ValueError as error:
+        raise SystemExit(f"tillworks: {error}") from error
+    spark = build_session()
+    with temporary_intermediates(spark):
+        _deliver(JOBS[args.job](spark, args.data, **arguments), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description="Retail order jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs and their parameters")
-
-    run = commands.add_parser("run", help="run one job on a folder of source tables")
-    run.add_argument("job", choices=sorted(JOBS), metavar="job")
-    run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    output_help = "new folder for the result as Parquet; without it the first rows are shown"
 
     load = commands.add_parser("load", help="load customers, products and orders into the serving tables")
+    load.set_defaults(action=_load)
     load.add_argument("--lake", required=True, help="lake whose raw zone holds the product CSV and order JSON")
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--customers-table", help="the warehouse's customer table, by its name in a Spark catalog")
@@ -91,28 +124,30 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--customers-format", default="parquet", help="data source of --customers-path")
     load.add_argument("--database", help="<JDBC catalog>.<schema> to serve from; without it, tables in the lake")
     load.add_argument("--run-time", required=True, type=parse_instant, help="names the run; repeat it to resume")
+    load.add_argument("--through", choices=TASKS, default=TASKS[-1], help="the last task to run")
     load.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed task is retried")
+
+    kpi = commands.add_parser("kpi", help="answer a KPI from the serving tables")
+    kpi.set_defaults(action=_kpi)
+    kpi.add_argument("report", choices=_KPIS)
+    served = kpi.add_mutually_exclusive_group(required=True)
+    served.add_argument("--lake", help="lake that holds the serving tables")
+    served.add_argument("--database", help="<JDBC catalog>.<schema> that holds the serving tables")
+    kpi.add_argument("--output", help=output_help)
+
+    run = commands.add_parser("run", help="run one job on a folder of source tables")
+    run.set_defaults(action=_run)
+    run.add_argument("job", choices=sorted(JOBS), metavar="job")
+    run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    run.add_argument("--output", help=output_help)
+
+    commands.add_parser("jobs", help="list the jobs and their parameters").set_defaults(action=_list_jobs)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
-    if args.command == "jobs":
-        _list_jobs()
-    elif args.command == "load":
-        _load(build_session(), args).show(truncate=False)
-    else:
-        try:
-            arguments = job_arguments(JOBS[args.job], args.set)
-        except ValueError as error:
-            parser.error(str(error))
-        spark = build_session()
-        with temporary_intermediates(spark):
-            result = JOBS[args.job](spark, args.data, **arguments)
-            if args.output:
-                parquet_writer(result).save(args.output)
-            else:
-                result.show(truncate=60)
+    args.action(args)

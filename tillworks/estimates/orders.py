@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import MONEY
+from tillworks.operators.lookup import lookup
 from tillworks.operators.sales import sales_lines
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_catalogue, read_orders
@@ -35,9 +36,10 @@ def amount_quantiles(sales: DataFrame) -> DataFrame:
     named = {name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)}
     if estimates.where(F.exists("estimates", lambda estimate: F.abs(estimate) >= EXACT_AS_DOUBLE)).isEmpty():
         return estimates.select("category", "orders", *(named[name].cast(MONEY).alias(name) for name in named))
+    # Inside a struct, a null category joins like any other.
+    key = F.struct("category").alias("key")
     return (
-        priced.withColumnRenamed("category", "sold_as")
-        .join(estimates, F.col("sold_as").eqNullSafe(F.col("category")))
+        lookup(priced.select(key, "amount"), estimates.select(key, "*"), "key", "inner")
         .groupBy("category", "orders")
         .agg(*(F.min(F.when(value == named[name], F.col("amount"))).alias(name) for name in named))
     )

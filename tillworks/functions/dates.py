@@ -3,16 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# M/d/yyyy with nothing around it. There is no year zero.
-DAY_TEXT = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+# Captures month, day and year of M/d/yyyy with nothing around it; there is no year zero. Any other text
+# matches too, with all three groups empty.
+DAY_TEXT = r"(?s)\A(?:([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})|.*)\z"
 MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_day(text: Column) -> Column:
     """The date that M/d/yyyy text names; null for any other text and for days that do not exist."""
-    year = F.substring_index(text, "/", -1)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(DAY_TEXT), F.concat_ws("-", year, month_and_day).try_cast("date"))
+    return F.regexp_replace(text, DAY_TEXT, "$3-$1-$2").try_cast("date")
 
 
 def iso_day(text: Column) -> Column:

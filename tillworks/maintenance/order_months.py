@@ -1,15 +1,15 @@
 """A store of whole order rows with one folder per order month, to which late orders can be added."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import iso_day
 from tillworks.schemas import FEED_SCHEMAS
-from tillworks.sources import files
-from tillworks.sources.lake import run_id
-from tillworks.sources.parquet import replace_partitions
+from tillworks.sources.extracts import read_table
+from tillworks.sources.lake import Lake, run_id
+from tillworks.sources.parquet import replace_partitions, start_folder
 
 MONTH = "order_month"
 BATCH = "batch"
@@ -20,6 +20,10 @@ def order_month(raw_order_date: Column) -> Column:
     return F.coalesce(F.substring(iso_day(raw_order_date), 1, 7), F.lit("unknown"))
 
 
+def _placed(raw_orders: DataFrame, batch: str) -> DataFrame:
+    return raw_orders.withColumns({MONTH: order_month(F.col("order_date")), BATCH: F.lit(batch)})
+
+
 class MonthlyOrderStore:
     """Orders under `order_month=<yyyy-MM>/batch=<name>`.
 
@@ -30,11 +34,13 @@ class MonthlyOrderStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        files.make_folder(spark, folder)
+
+    def start(self, raw_orders: DataFrame) -> None:
+        """Fill the store with its first orders, unless an earlier run has done so."""
+        start_folder(_placed(raw_orders, "initial"), self.folder, [MONTH, BATCH])
 
     def add(self, raw_orders: DataFrame, batch: str) -> None:
-        placed = raw_orders.withColumns({MONTH: order_month(F.col("order_date")), BATCH: F.lit(batch)})
-        replace_partitions(placed, self.folder, [MONTH, BATCH])
+        replace_partitions(_placed(raw_orders, batch), self.folder, [MONTH, BATCH])
 
     def read(self) -> DataFrame:
         schema = f"{FEED_SCHEMAS['raw_orders']}, {MONTH} STRING, {BATCH} STRING"
@@ -55,8 +61,22 @@ class MonthlyOrderStore:
         )
 
 
-def backfill(store: MonthlyOrderStore, raw_orders: DataFrame, landed_since: datetime) -> DataFrame:
-    """Add the orders that have landed since an instant to their months, and report the effect on each month."""
-    batch = f"since-{run_id(landed_since)}"
-    store.add(raw_orders.where(F.col("landed_at") >= landed_since), batch)
+def backfill_order_months(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = datetime(2024, 7, 1, tzinfo=UTC),
+    until: datetime | None = None,
+    lake_root: str | None = None,
+) -> DataFrame:
+    """Add the orders that landed from the cutoff on to their months, and report the effect on each month.
+
+    The first run starts the store with the orders that landed before. The cutoff names the batch, so repeating
+    a run adds nothing. To run at intervals, give each run the next one's cutoff as `until`.
+    """
+    orders, landed_at = read_table(spark, data_dir, "raw_orders"), F.col("landed_at")
+    store = MonthlyOrderStore(spark, Lake.open(spark, lake_root).folder("stored", "order_months"))
+    store.start(orders.where(landed_at < cutoff))
+    batch, new = f"since-{run_id(cutoff)}", orders.where(landed_at >= cutoff)
+    store.add(new.where(landed_at < until) if until else new, batch)
     return store.effect_of(batch)

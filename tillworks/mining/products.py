@@ -10,20 +10,31 @@ from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_orders
 
 
+def distinct_purchases(orders: DataFrame) -> DataFrame:
+    """Each `customer_id` and `product_id` that occur together, stored so that they can be read many times."""
+    return materialize(orders.select("customer_id", "product_id").dropna().distinct())
+
+
 def _jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
     return shared / F.greatest(size_a + size_b - shared, F.lit(1))
 
 
-def similar_products(orders: DataFrame, min_buyers: int, min_similarity: float) -> DataFrame:
-    """All pairs of products with `min_buyers` buyers each, of whom `min_similarity` bought both.
+def similar_products(purchases: DataFrame, min_buyers: int, min_similarity: float, min_shared: int = 1) -> DataFrame:
+    """All pairs of products with `min_buyers` buyers each, of whom `min_similarity` and `min_shared` bought both.
 
-    The share is taken of those who bought either. No qualifying pair is missed.
+    `purchases` has distinct rows of `customer_id` and `product_id`. The share is taken of those who bought
+    either product. No qualifying pair is missed.
     """
-    purchases = materialize(orders.select("customer_id", F.col("product_id").alias("item")).dropna().distinct())
-    pairs = overlapping_pairs(purchases, ["customer_id"], min_buyers, lambda *counts: _jaccard(*counts) >= min_similarity)
+
+    def qualifies(shared: Column, size_a: Column, size_b: Column) -> Column:
+        return (shared >= min_shared) & (_jaccard(shared, size_a, size_b) >= min_similarity)
+
+    pairs = overlapping_pairs(purchases.withColumnRenamed("product_id", "item"), ["customer_id"], min_buyers, qualifies)
     return pairs.select(
         pairs.item_a.alias("product_a"),
         pairs.item_b.alias("product_b"),
+        pairs.size_a.alias("buyers_a"),
+        pairs.size_b.alias("buyers_b"),
         pairs.shared.alias("shared_buyers"),
         _jaccard(pairs.shared, pairs.size_a, pairs.size_b).alias("similarity"),
     )
@@ -51,7 +62,8 @@ def similar_products_by_buyers(
     spark: SparkSession, data_dir: str, *, min_buyers: int = 10, min_similarity: float = 0.2
 ) -> DataFrame:
     """Find the products that largely the same people buy."""
-    return similar_products(read_orders(spark, data_dir), min_buyers, min_similarity)
+    purchases = distinct_purchases(read_orders(spark, data_dir))
+    return similar_products(purchases, min_buyers, min_similarity).drop("buyers_a", "buyers_b")
 
 
 def product_journey_rank(spark: SparkSession, data_dir: str, *, damping: float = 0.85) -> DataFrame:

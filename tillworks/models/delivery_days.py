@@ -58,7 +58,8 @@ def predicted_lead_times(orders: DataFrame, customers: DataFrame, catalogue: Dat
         encoder = FeatureHasher(inputCols=FACTORS, outputCol="features", numFeatures=FEATURE_SLOTS)
         regression = LinearRegression(weightCol="orders", regParam=0.01, maxIter=50, tol=1e-4)
         scored = Pipeline(stages=[encoder, regression]).fit(cells).transform(newer)
-    return scored.select("id", "order_date", "actual_days", F.greatest("prediction", F.lit(0.0)).alias("predicted_days"))
+    never_negative = F.greatest("prediction", F.lit(0.0))
+    return scored.select("id", "order_date", "actual_days", never_negative.alias("predicted_days"))
 
 
 def predict_delivery_days(spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 1, 1)) -> DataFrame:

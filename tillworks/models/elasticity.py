@@ -1,18 +1,20 @@
 """Price elasticity of demand per category, by Poisson regression with a fixed effect for every product.
 
-    expected units = level of the product x season of the month x price ^ elasticity of the category
+    expected units = level of the product x season of the day x price ^ elasticity of the category
 
-The season is the whole shop's units in that month, so it carries growth too. Product levels drop out of
+The season is the whole shop's units on that day, so it carries growth too. Product levels drop out of
 the likelihood, which leaves only the product's own price changes as evidence and one unknown per category.
 All categories take their Newton steps together, as one aggregation.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.as_of import as_of
 from tillworks.operators.lookup import lookup
 from tillworks.operators.normalize import product_catalogue
-from tillworks.operators.sales import closing_prices, with_price_in_force
+from tillworks.operators.ordered import OrderedGroups
+from tillworks.operators.sales import closing_prices
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_orders, read_table
 
@@ -25,23 +27,37 @@ MOST_STEPS = 25
 
 
 def demand_by_price(orders: DataFrame, product_history: DataFrame) -> DataFrame:
-    """Per product and `log_price` it has had: the `units` sold at it, and the shop's units in those months.
+    """Per product and `log_price` it has had: the `units` sold at it, and the shop's units meanwhile (`season`).
 
-    Months without a sale count as well. A month takes the price that was in force on its 15th.
+    Days on which the product did not sell count towards the season too. They are never listed: the season of
+    a price is the difference between what the shop had yet to sell on its first day and on that of the next.
     """
     sold = orders.dropna(subset=["product_id", "order_date"]).where(F.col("quantity_product") > 0)
     ordinary = sold.agg(F.percentile_approx("quantity_product", ORDINARY_QUANTITY)).scalar()
-    mid_month = F.date_add(F.trunc("order_date", "month"), 14)
-    monthly = materialize(
-        sold.select("product_id", mid_month.alias("day"), F.least("quantity_product", ordinary).alias("units"))
-        .groupBy("product_id", "day")
-        .agg(F.sum(F.col("units").cast("double")).alias("units"))
+    daily = materialize(
+        sold.withColumn("units", F.least("quantity_product", ordinary).cast("double"))
+        .groupBy("product_id", F.col("order_date").alias("day"))
+        .agg(F.sum("units").alias("units"))
+    )
+    prices = materialize(closing_prices(product_history))
+
+    calendar = (
+        daily.select("day", "units")
+        .union(prices.select("day", F.lit(0.0)))
+        .groupBy("day", (-F.unix_date("day")).alias("age"))
+        .agg(F.sum("units").alias("units"))
+    )
+    backwards = OrderedGroups([], ["age"])
+    yet_to_sell = backwards.total_before(backwards.slice(calendar), later=F.col("units")).select(
+        "day", (F.col("units") + F.col("later")).alias("yet_to_sell")
+    )
+    at_next_price = F.lead("yet_to_sell", default=0.0).over(Window.partitionBy("product_id").orderBy("day"))
+    seasons = lookup(prices, materialize(yet_to_sell), "day", "inner").withColumn(
+        "season", F.col("yet_to_sell") - at_next_price
     )
-    seasons = monthly.groupBy("day").agg(F.sum("units").alias("season"))
-    calendar = seasons.agg(F.collect_list(F.struct("day", "season"))).scalar()
-    grid = monthly.select("product_id").distinct().withColumn("months", calendar).select("product_id", F.inline("months"))
     return (
-        with_price_in_force(grid.join(monthly, ["product_id", "day"], "left"), closing_prices(product_history))
+        as_of(daily, prices, "product_id")
+        .unionByName(seasons, allowMissingColumns=True)
         .where(F.col("price") > 0)
         .groupBy("product_id", F.log("price").alias("log_price"))
         .agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"), F.sum("season").alias("season"))

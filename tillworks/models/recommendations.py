@@ -1,48 +1,43 @@
 """Product recommendations from rules of the form "who bought this also bought that".
 
-A product's score for a customer is the summed confidence of the rules that lead to it from their purchases,
-plus its share of all purchases. Every product has a score, and each customer's best are found exactly,
-without scoring every product for everyone.
+Rules join products whose buyers overlap. A product's score for a customer is the summed confidence of the
+rules that lead to it from their purchases, plus a prior for its popularity. Every product has a score, and each
+customer's best are found exactly, without scoring every product for everyone.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.mining.products import distinct_purchases, similar_products
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ordered import OrderedGroups
-from tillworks.operators.pairs import pairs_within
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_orders
 
-# A longer history is dealt into hands of about this many products, and rules are learned within hands. Each
-# purchase then has about the same say, and the walk-in account's unrelated purchases cannot drown the rest.
-HAND_SIZE = 20
-# Imagined meetings with nothing, which damp the rules of products that have been seen little.
-PRIOR_MEETINGS = 100
-LEAST_MEETINGS = 2
-# A product's confidences add up to less than 1, so it can have at most 1 / LEAST_CONFIDENCE rules.
-LEAST_CONFIDENCE = 0.005
+# Two products are related if this many customers, and this share of all their buyers, bought both.
+MIN_SHARED_BUYERS = 4
+MIN_SIMILARITY = 0.03
+# Added to a product's buyers, to damp the rules of products that have been seen little.
+PRIOR_BUYERS = 20
+# What a product's share of all purchases counts for, against the confidence of a rule.
+POPULARITY_WEIGHT = 20
 RANKS_PER_TASK = 10_000
 
 
-def association_rules(purchases: DataFrame, histories: DataFrame) -> DataFrame:
-    """Rules from `product_id` to `suggestion`. `confidence` is their share of the first product's meetings."""
-    hand = F.pmod(F.xxhash64("customer_id", "product_id"), F.ceil(F.col("products") / HAND_SIZE))
-    hands = lookup(purchases, histories, "customer_id", "inner").select("customer_id", hand.alias("hand"), "product_id")
-    pairs = materialize(
-        pairs_within(hands, ["customer_id", "hand"], "product_id")
-        .groupBy(F.col("a.product_id").alias("product_id"), F.col("b.product_id").alias("suggestion"))
-        .count()
-    )
-    meetings = pairs.union(pairs.select("suggestion", "product_id", "count"))
-    totals = meetings.groupBy("product_id").agg(F.sum("count").alias("meetings"))
-    return (
-        lookup(meetings.where(F.col("count") >= LEAST_MEETINGS), materialize(totals), "product_id", "inner")
-        .select("product_id", "suggestion", (F.col("count") / (F.col("meetings") + PRIOR_MEETINGS)).alias("confidence"))
-        .where(F.col("confidence") >= LEAST_CONFIDENCE)
-    )
+def association_rules(purchases: DataFrame) -> DataFrame:
+    """Rules from `product_id` to `suggestion`. `confidence` is the share of the first's buyers who bought both."""
+
+    def rule(source: str, target: str) -> Column:
+        return F.struct(
+            F.col(f"product_{source}").alias("product_id"),
+            F.col(f"product_{target}").alias("suggestion"),
+            (F.col("shared_buyers") / (F.col(f"buyers_{source}") + PRIOR_BUYERS)).alias("confidence"),
+        )
+
+    related = similar_products(purchases, MIN_SHARED_BUYERS, MIN_SIMILARITY, min_shared=MIN_SHARED_BUYERS)
+    return related.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
 
 
 def _bestseller_list(purchases: DataFrame) -> DataFrame:
@@ -64,10 +59,10 @@ def _ranks_to_consider(histories: DataFrame, picks: int) -> DataFrame:
 def recommendations(orders: DataFrame, cutoff: date, picks: int) -> DataFrame:
     """For everyone who ordered before `cutoff`, the `picks` best-scoring products that are new to them."""
     key = ["customer_id", "product_id"]
-    purchases = materialize(orders.where(F.col("order_date") < cutoff).select(*key).dropna().distinct())
+    purchases = distinct_purchases(orders.where(F.col("order_date") < cutoff))
     histories = purchases.groupBy("customer_id").agg(F.count("*").alias("products"))
     bestsellers = materialize(_bestseller_list(purchases))
-    rules = materialize(association_rules(purchases, histories))
+    rules = materialize(association_rules(purchases))
 
     by_rule = lookup(purchases, rules, "product_id", "inner").select("customer_id", "suggestion", "confidence")
     by_rank = lookup(_ranks_to_consider(histories, picks), bestsellers, "rank", "inner").select(*key, F.lit(0.0))
@@ -81,7 +76,7 @@ def recommendations(orders: DataFrame, cutoff: date, picks: int) -> DataFrame:
     scored = lookup(candidates, bestsellers, "product_id", "inner", profile=by_rank)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        scored.withColumn("score", F.col("confidence") + F.col("share"))
+        scored.withColumn("score", F.col("confidence") + POPULARITY_WEIGHT * F.col("share"))
         .select("customer_id", F.row_number().over(best_first).alias("pick"), "product_id", "score")
         .where(F.col("pick") <= picks)
     )

@@ -49,18 +49,20 @@ def does_not_fit(rows: DataFrame, column: ColumnSpec) -> Column:
     return F.col(column.name).isNotNull() & converted(rows, column).isNull()
 
 
-def violations(rows: DataFrame, spec: TableSpec) -> Column:
-    """Everything that is wrong with a raw row on its own, as an array such as ['price: missing']."""
-    found = []
-    for column in offered_columns(rows, spec):
-        if column.lenient:
-            continue
-        fault = f"longer than {column.max_length}" if column.max_length else f"not a valid {column.type}"
-        check = F.when(does_not_fit(rows, column), f"{column.name}: {fault}")
-        if column.required:
-            check = check.when(F.col(column.name).isNull(), f"{column.name}: missing")
-        found.append(check)
-    return F.array_compact(F.array(*found))
+def faults(rows: DataFrame, spec: TableSpec) -> list[Column]:
+    """Per checked column, what is wrong with a raw row's value, such as 'price: missing'; null if nothing."""
+
+    def fault(column: ColumnSpec) -> Column:
+        misfit = f"longer than {column.max_length}" if column.max_length else f"not a valid {column.type}"
+        found = F.when(does_not_fit(rows, column), f"{column.name}: {misfit}")
+        return found.when(F.col(column.name).isNull(), f"{column.name}: missing") if column.required else found
+
+    return [fault(column) for column in offered_columns(rows, spec) if not column.lenient]
+
+
+def is_valid(rows: DataFrame, spec: TableSpec) -> Column:
+    """True for the raw rows that fit the table, leaving aside whether their key is unique."""
+    return F.coalesce(*faults(rows, spec)).isNull()
 
 
 def screen(rows: DataFrame, spec: TableSpec, loaded: DataFrame | None = None) -> Screened:
@@ -69,25 +71,23 @@ def screen(rows: DataFrame, spec: TableSpec, loaded: DataFrame | None = None) ->
     Valid rows that convert to the same values count once. A key whose valid rows still differ is refused
     altogether, as there is no telling which is right; so is a key that `loaded` already holds.
     """
-    columns = offered_columns(rows, spec)
-    typed = F.struct(*(converted(rows, column).alias(column.name) for column in columns))
-    checked = rows.withColumns({"_typed": typed, REASONS: violations(rows, spec)})
-    is_valid = F.size(REASONS) == 0
-
-    candidates = agreed_rows(checked.where(is_valid).select("_typed.*"), spec.key)
+    valid = is_valid(rows, spec)
+    typed = {column.name: converted(rows, column) for column in offered_columns(rows, spec)}
+    candidates = agreed_rows(rows.where(valid).withColumns(typed).select(*typed), spec.key)
     clash = F.when(F.col(CONFLICTING), f"{spec.key}: conflicting rows")
     if loaded is not None:
         candidates = candidates.join(loaded.select(spec.key, F.lit(True).alias("_loaded")), spec.key, "left")
         clash = clash.when(F.col("_loaded"), f"{spec.key}: already loaded")
-    names = [column.name for column in columns]
-    candidates = materialize(candidates.select(*names, clash.alias("_clash")))
+    candidates = materialize(candidates.select(*typed, clash.alias("_clash")))
 
-    clashes = candidates.dropna(subset=["_clash"]).select(F.col(spec.key).alias("_key"), "_clash")
-    valid = checked.where(is_valid).withColumn("_key", F.col("_typed")[spec.key])
-    clashing = lookup(valid, clashes, "_key", "inner").select(*rows.columns, F.array("_clash").alias(REASONS))
+    # Clashing keys are few. Stored apart, they show their true size, and the raw rows seldom need a shuffle.
+    has_clash = F.col("_clash").isNotNull()
+    clashes = materialize(candidates.where(has_clash).select(F.col(spec.key).alias("_key"), "_clash"))
+    refused = lookup(rows.withColumn("_key", typed[spec.key]), clashes, "_key").where(has_clash | ~valid)
+    reasons = F.when(valid, F.array("_clash")).otherwise(F.array_compact(F.array(*faults(rows, spec))))
     return Screened(
-        accepted=candidates.where(F.col("_clash").isNull()).select(*names),
-        refused=checked.where(~is_valid).select(*rows.columns, REASONS).unionByName(clashing),
+        accepted=candidates.where(~has_clash).drop("_clash"),
+        refused=refused.select(*rows.columns, reasons.alias(REASONS)),
     )
 
 

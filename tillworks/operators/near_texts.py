@@ -10,65 +10,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.pairs import CROWD, pairs_within, with_crowd
+from tillworks.scratch import materialize
+from tillworks.session import shuffle_partitions
 
 MAX_EDITS = 2
 # Deletion signatures grow with the square of the length. Longer texts are signed by their thirds instead.
 SHORT_TEXT = 40
 
 
-def _deletion_signatures(text: Column) -> Column:
-    """Every way of deleting up to two characters. Near texts can be cut down to a common remainder."""
+def near_texts(texts: DataFrame, block: Sequence[str], crowded_above: int = 100) -> DataFrame:
+    """The block's columns, `text_a` < `text_b` and `distance` for all texts of a block within two edits.
 
-    def without(whole: Column, place: Column) -> Column:
+    `texts` has distinct rows of the block's columns and `text`. Edits are insertions, deletions and
+    substitutions of single code points. In a block of up to `crowded_above` texts, comparing is cheaper than
+    signing, so all of them get one signature.
+    """
+    sized = materialize(with_crowd(texts, block, crowded_above))
+    crowded = sized.dropna(subset=[CROWD]).repartition(shuffle_partitions(texts.sparkSession), *block, "text")
+    length = F.length("text")
+    signed = (
+        sized.where(F.col(CROWD).isNull())
+        .select(*block, "text", F.xxhash64(*block).alias("signature"))
+        .union(_signed_by_deletions(crowded.where(length <= SHORT_TEXT + MAX_EDITS), block))
+        .union(_signed_by_thirds(crowded.where(length > SHORT_TEXT), block))
+    )
+    # Nearly all signatures occur once. Counting the bare hashes first keeps their texts out of the pairing.
+    repeated = materialize(signed.groupBy("signature").count().where(F.col("count") > 1).select("signature"))
+    meeting = materialize(signed.join(repeated, "signature", "left_semi").distinct())
+    return (
+        pairs_within(meeting, [*block, "signature"], "text")
+        .select(*block, F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"))
+        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .where(F.col("distance") >= 0)
+        .distinct()
+    )
+
+
+def _signed_by_deletions(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Sign with every way of deleting up to two characters. Near texts can be cut down to a common remainder.
+
+    The place just beyond the end deletes nothing. In a run of equal characters, one place stands for all.
+    """
+
+    def without(whole: str, place: Column) -> Column:
         return F.overlay(whole, F.lit(""), place, 1)
 
-    # A place beyond the end deletes nothing.
-    end = F.length(text) + 1
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), end),
-            lambda first: F.transform(
-                F.sequence(first, end), lambda second: F.xxhash64(without(without(text, first), second))
-            ),
-        )
+    def repeats(whole: str, place: Column) -> Column:
+        here, following = F.substring(whole, place, 1), F.substring(whole, place + 1, 1)
+        return place.between(1, F.length(whole)) & (here == following)
+
+    first, second = F.col("first"), F.col("second")
+    return (
+        texts.withColumn("first", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
+        .where(~repeats("text", first - 1))
+        .withColumn("shortened", without("text", first))
+        .withColumn("second", F.explode(F.sequence(first, F.length("shortened") + 1)))
+        .where(~repeats("shortened", second))
+        .select(*block, "text", F.xxhash64(*block, without("shortened", second)).alias("signature"))
     )
 
 
-def _third_signatures(text: Column) -> Column:
-    """The pieces of the text that could be a whole third of a near text which is no longer than it.
+def _signed_by_thirds(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Sign with the pieces of the text that could be a whole third of a near text which is no longer than it.
 
     Two edits leave one of that text's thirds intact, and move it by at most two places.
     """
     layouts = [
-        F.struct(F.lit(shorter_by).alias("shorter_by"), F.lit(third).alias("third"), F.lit(shift).alias("shift"))
+        [shorter_by, third, shift]
         for shorter_by in range(MAX_EDITS + 1)
         for third, shifts in enumerate(([0], range(-MAX_EDITS, MAX_EDITS + 1), [shorter_by]))
         for shift in shifts
     ]
-
-    def piece(layout: Column) -> Column:
-        length, third = F.length(text) - layout["shorter_by"], layout["third"]
-        start, stop = F.floor(length * third / 3), F.floor(length * (third + 1) / 3)
-        return F.xxhash64(length, third, F.substr(text, start + layout["shift"] + 1, stop - start))
-
-    return F.transform(F.array(*layouts), piece)
-
-
-def near_texts(texts: DataFrame, block: Sequence[str], crowded_above: int = 100) -> DataFrame:
-    """The block's columns, `text_a` < `text_b` and `distance` for all texts of a block within two edits.
-
-    `texts` has distinct rows of the block's columns and `text`. Edits are insertions, deletions and
-    substitutions of single code points. In a small block, comparing is cheaper than signing.
-    """
-    text, none = F.col("text"), F.array().cast("array<bigint>")
-    by_deletions = F.when(F.length(text) <= SHORT_TEXT + MAX_EDITS, _deletion_signatures(text)).otherwise(none)
-    by_thirds = F.when(F.length(text) > SHORT_TEXT, _third_signatures(text)).otherwise(none)
-    signatures = F.when(F.col(CROWD).isNull(), F.array(F.lit(0))).otherwise(F.array_union(by_deletions, by_thirds))
-    signed = with_crowd(texts, block, crowded_above).select(*block, "text", F.explode(signatures).alias("signature"))
-    return (
-        pairs_within(signed, [*block, "signature"], "text")
-        .select(*block, F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"))
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    shorter_by, third, shift = (F.col("layout")[place] for place in range(3))
+    length = F.length("text") - shorter_by
+    start, stop = F.floor(length * third / 3), F.floor(length * (third + 1) / 3)
+    signature = F.xxhash64(*block, length, third, F.substr("text", start + shift + 1, stop - start))
+    return texts.withColumn("layout", F.explode(F.lit(layouts))).select(*block, "text", signature.alias("signature"))

@@ -42,6 +42,10 @@ class OrderedGroups:
 
         return self._scan(sliced, values, F.sum, add, F.asc)
 
+    def greatest_before(self, sliced: DataFrame, **values: Column) -> DataFrame:
+        """Add, under each name, the greatest value among the group's earlier rows."""
+        return self._scan(sliced, values, F.max, F.greatest, F.asc)
+
     def last_before(self, sliced: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the nearest non-null value among the group's earlier rows."""
         return self._nearest(sliced, values, F.max, F.asc)

@@ -1,13 +1,14 @@
 """An exact join of items that share enough groups, such as products that share baskets or buyers.
 
-Counting the pairs of a small group is cheap, but a crowded one, like everything the walk-in account bought,
-has quadratically many. Hardly any of those pairs can qualify on crowded groups alone. So crowded groups
-pair only the few items that could, and otherwise just complete the counts of pairs found in small groups.
+A crowded group, like everything the walk-in account bought, has quadratically many pairs. They are avoided by
+prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Groups fall into tiers by their size. An item sits
+out the top tiers in which it has too few groups to qualify with any partner, because every partner that does
+qualify must then meet it lower down. The groups that it sat out are looked up for the candidates alone.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lookup
@@ -16,63 +17,75 @@ from tillworks.scratch import materialize
 
 PAIR = ("item_a", "item_b", "size_a", "size_b")
 
+# Takes `shared`, `size_a` and `size_b`. It must be symmetric in the sizes, and must stay true when `shared`
+# grows or a size shrinks.
+Qualifies = Callable[[Column, Column, Column], Column]
+
 
 def overlapping_pairs(
-    memberships: DataFrame,
-    group: Sequence[str],
-    least_size: int,
-    qualifies: Callable[[Column, Column, Column], Column],
-    crowded_above: int = 200,
+    memberships: DataFrame, group: Sequence[str], least_size: int, qualifies: Qualifies, crowded_above: int = 128
 ) -> DataFrame:
     """Every qualifying pair as `item_a` < `item_b`, with the groups each is in (`size_*`) and those `shared`.
 
     `memberships` has distinct rows of the group's columns and `item`, and is read several times. Items in fewer
-    than `least_size` groups are left out. `qualifies(shared, size_a, size_b)` must be symmetric in the sizes,
-    and must stay true when `shared` grows or a size shrinks.
+    than `least_size` groups do not qualify. Groups of up to `crowded_above` items form the lowest tier, and
+    each doubling beyond that another.
     """
-    marked = with_crowd(memberships, group, crowded_above)
-    items = materialize(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("size"), F.count(CROWD).alias("crowds"))
-        .where(F.col("size") >= least_size)
-        .withColumn("needs_crowds", qualifies(F.col("crowds"), F.col("size"), F.col("crowds")))
+    tier = F.coalesce(F.ceil(F.log2(CROWD)), F.lit(0))
+    tiered = with_crowd(memberships, group, crowded_above).select(*group, "item", tier.alias("tier"))
+    items = materialize(_prefixes(tiered, least_size, qualifies))
+    members = materialize(lookup(tiered, items, "item", "inner", profile=memberships))
+    in_prefix = F.col("tier") <= F.col("reach")
+    candidates = materialize(_candidates(members.where(in_prefix), group, qualifies))
+
+    sat_out = members.where(~in_prefix).select(*group, F.col("item").alias("absent"))
+    crowded = members.where(F.col("tier") > 0).select(*group, F.col("item").alias("partner"))
+    met_higher_up = candidates.join(sat_out, "absent").join(crowded, [*group, "partner"], "left_semi")
+    return (
+        candidates.select(*PAIR, "shared")
+        .union(met_higher_up.select(*PAIR, F.lit(1)))
+        .groupBy(*PAIR)
+        .agg(F.sum("shared").alias("shared"))
+        .where(qualifies(F.col("shared"), F.col("size_a"), F.col("size_b")))
     )
-    members = lookup(marked, items, "item", "inner", profile=memberships)
-    paired = members.where(F.col(CROWD).isNull() | F.col("needs_crowds")).drop(CROWD)
 
+
+def _prefixes(tiered: DataFrame, least_size: int, qualifies: Qualifies) -> DataFrame:
+    """Per item: its `size`, the highest tier in which it must be paired (`reach`), and its groups `above` that."""
+    groups, own = F.count("*"), Window.partitionBy("item")
+    tiers = tiered.groupBy("item", "tier").agg(
+        groups.alias("groups"),
+        F.sum(groups).over(own).alias("size"),
+        F.sum(groups).over(own.orderBy(F.desc("tier"))).alias("from_here_up"),
+    )
+    size, from_here_up = F.col("size"), F.col("from_here_up")
+    could_suffice = qualifies(from_here_up, size, F.greatest(from_here_up, F.lit(least_size)))
+    return (
+        tiers.where((size >= least_size) & could_suffice)
+        .groupBy("item", "size")
+        .agg(F.max("tier").alias("reach"), F.min(from_here_up - F.col("groups")).alias("above"))
+    )
+
+
+def _candidates(prefixes: DataFrame, group: Sequence[str], qualifies: Qualifies) -> DataFrame:
+    """The pairs that can still qualify, with the groups `shared` up to the lower of their two reaches.
+
+    Any others are among those that the item with that reach, `absent`, sat out.
+    """
     a, b = F.col("a"), F.col("b")
-    uncounted = F.when(a["needs_crowds"] & b["needs_crowds"], 0).otherwise(F.least(a["crowds"], b["crowds"]))
-    candidates = materialize(
-        pairs_within(paired, group, "item")
+    ends = [F.struct(end["reach"], end["above"], end["item"]) for end in (a, b)]
+    return (
+        pairs_within(prefixes.drop("tier"), group, "item")
         .where(qualifies(F.least(a["size"], b["size"]), a["size"], b["size"]))
         .groupBy(
             a["item"].alias("item_a"),
             b["item"].alias("item_b"),
             a["size"].alias("size_a"),
             b["size"].alias("size_b"),
-            uncounted.alias("uncounted"),
-            (a["crowds"] <= b["crowds"]).alias("a_is_rarer"),
+            F.least(*ends)["item"].alias("absent"),
+            F.least(*ends)["above"].alias("uncounted"),
         )
         .agg(F.count("*").alias("shared"))
         .where(qualifies(F.col("shared") + F.col("uncounted"), F.col("size_a"), F.col("size_b")))
-    )
-    crowded = marked.dropna(subset=[CROWD]).select(*group, "item")
-    return (
-        candidates.select(*PAIR, "shared")
-        .unionByName(_shared_crowds(candidates.where(F.col("uncounted") > 0), crowded, group))
-        .groupBy(*PAIR)
-        .agg(F.sum("shared").alias("shared"))
-        .where(qualifies(F.col("shared"), F.col("size_a"), F.col("size_b")))
-    )
-
-
-def _shared_crowds(candidates: DataFrame, crowded: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per candidate and crowded group that holds both items, found from the item that is in fewer."""
-    rarer = F.when(F.col("a_is_rarer"), F.col("item_a")).otherwise(F.col("item_b"))
-    other = F.when(F.col("a_is_rarer"), F.col("item_b")).otherwise(F.col("item_a"))
-    return (
-        candidates.select(*PAIR, rarer.alias("item"), other.alias("other"))
-        .join(crowded, "item")
-        .join(crowded.withColumnRenamed("item", "other"), [*group, "other"], "left_semi")
-        .select(*PAIR, F.lit(1).alias("shared"))
+        .withColumn("partner", F.when(F.col("absent") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a")))
     )

@@ -1,6 +1,8 @@
 """Tolerant ingestion: read what is sound in a folder of drops, and set the other files aside whole."""
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from tillworks.sources.landing import land_files, read_whole_files
 
 INTEGER_FIELDS = ("id", "customer_id", "product.product_id", "product.quantity")
 TEXT_FIELDS = ("credit_card", "order_date", "delivery_date")
+# The order schema reads any JSON value into a text field. Text like this may have been no string or integer.
+MAY_BE_OTHER_VALUE = r"\A([\[{]|true|false|-?[0-9]+[.eE])"
 OPTIONAL_PRODUCT_COLUMNS = ("stock_quantity", "description")
 
 
@@ -40,6 +44,31 @@ def _record_fault(element: Column, order: Column) -> Column:
     return fault
 
 
+def _examine_order_files(drops: DataFrame) -> DataFrame:
+    """Add each file's `orders`, and a `reason` to reject it if there is one.
+
+    One pass with the order schema clears nearly all files. Only the doubtful rest is parsed again as VARIANT,
+    which is ten times slower but shows each value's own type.
+    """
+
+    def may_hold_other_value(order: Column) -> Column:
+        return reduce(or_, (order[name].rlike(MAY_BE_OTHER_VALUE) for name in TEXT_FIELDS))
+
+    text, parsed = F.col("file_text"), F.col("parsed")
+    faults = F.zip_with("elements", F.coalesce(parsed["records"], F.array()), _record_fault)
+    reason = F.coalesce(
+        F.when(F.col("elements").isNull(), "the text is not exactly one JSON array"),
+        F.get(F.array_compact(faults), 0),
+        F.when(parsed["records"].isNull(), "the order schema cannot read the records"),
+    )
+    return (
+        drops.withColumn("parsed", json_drops.parse_array(text, RAW_ORDER_SCHEMA))
+        .withColumn("doubtful", ~json_drops.is_clean(parsed) | F.exists(parsed["records"], may_hold_other_value))
+        .withColumn("elements", F.when(F.col("doubtful"), json_drops.array_elements(text)))
+        .select(*drops.columns, parsed["records"].alias("orders"), F.when(F.col("doubtful"), reason).alias("reason"))
+    )
+
+
 def _outcome(records: DataFrame, rejected: DataFrame) -> DataFrame:
     read = records.select("file_name", F.lit("read").alias("status"), *records.drop("file_name").columns)
     return read.unionByName(rejected.select("file_name", F.lit("rejected").alias("status")), allowMissingColumns=True)
@@ -55,27 +84,10 @@ def ingest_orders(lake: Lake, folder: str, run_time: datetime) -> DataFrame:
     A file is sound if it is exactly one array of objects whose known fields have the declared types. Absent
     fields are null and unknown ones are ignored. Rejected files go to quarantine with their text and a reason.
     """
-    text = F.col("file_text")
-    faults = F.array_compact(F.zip_with("elements", F.coalesce("orders", F.array()), _record_fault))
-    reason = F.coalesce(
-        F.when(F.col("elements").isNull(), "the text is not exactly one JSON array"),
-        F.get(faults, 0),
-        F.when(F.col("orders").isNull(), "the order schema cannot read the records"),
-    )
     is_sound = F.col("reason").isNull()
+    needed = {"orders": F.when(is_sound, F.col("orders")), "file_text": F.when(~is_sound, F.col("file_text"))}
     with json_drops.repeated_names_allowed(lake.spark):
-        examined = materialize(
-            read_whole_files(lake.spark, folder)
-            .withColumn("elements", json_drops.array_elements(text))
-            .withColumn("orders", F.from_json(text, f"ARRAY<STRUCT<{RAW_ORDER_SCHEMA}>>"))
-            .withColumn("reason", reason)
-            .select(
-                "file_name",
-                "reason",
-                F.when(is_sound, F.col("orders")).alias("orders"),
-                F.when(~is_sound, text).alias("file_text"),
-            )
-        )
+        examined = materialize(_examine_order_files(read_whole_files(lake.spark, folder)).withColumns(needed))
     rejected = lake.quarantine("order_files", _rejected(examined), run_time)
     records = flat_orders(examined.select("file_name", F.inline("orders")), "file_name")
     return _outcome(records.select("file_name", *FLAT_ORDER_COLUMNS), rejected)

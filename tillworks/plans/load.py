@@ -20,6 +20,7 @@ from tillworks.sources.lake import Lake, run_id
 
 log = logging.getLogger(__name__)
 
+TASKS = ("append_customers", "stage_products", "stage_orders", "publish_products", "publish_orders")
 LOAD_TIME_COLUMNS = {"customers": LOAD_DATE, "products": STAGED_AT, "orders": STAGED_AT}
 
 
@@ -61,6 +62,7 @@ def run_load(
     target: Target,
     run_time: datetime,
     *,
+    through: str = TASKS[-1],
     retries: int = 1,
     retry_delay_seconds: float = 0,
 ) -> None:
@@ -69,6 +71,8 @@ def run_load(
     Tasks run in that order. One that fails is retried, and if it keeps failing `LoadFailed` is raised. The
     run time names the run: a second start with the same time skips what the journal shows as done. Every
     task can be repeated safely, which covers a stop between its work and its journal entry.
+
+    A scheduler that wants one step per task starts the same run several times, each `through` the next task.
     """
     tasks = {
         "append_customers": lambda: append_once(
@@ -80,12 +84,12 @@ def run_load(
         "publish_orders": lambda: publish(lake, target, ["orders"]),
     }
     journal = Journal(lake, run_time)
-    for name, task in tasks.items():
+    for name in TASKS[: TASKS.index(through) + 1]:
         if journal.has_succeeded(name):
             log.info("Skipping %s, which an earlier start finished.", name)
         else:
-            _attempt(name, task, journal, retries, retry_delay_seconds)
-    log.info("Load %s succeeded.", run_id(run_time))
+            _attempt(name, tasks[name], journal, retries, retry_delay_seconds)
+    log.info("Load %s succeeded through %s.", run_id(run_time), through)
 
 
 def _attempt(name: str, task: Callable[[], object], journal: Journal, retries: int, delay: float) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.defaults import RUN_TIME
 from tillworks.functions.dates import is_unreadable_day, iso_day, year_of
 from tillworks.functions.numbers import line_amount
-from tillworks.operators.constraints import conform, violations, with_defaults
+from tillworks.operators.constraints import conform, is_valid, with_defaults
 from tillworks.operators.lookup import lookup
 from tillworks.operators.normalize import (
     ORDER_DATES,
@@ -84,7 +84,7 @@ def apply_defaults(spark: SparkSession, data_dir: str, *, run_time: datetime = R
 def conform_customers(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """The extracted customers whose values fit the customer table, cast to its types. Keys are not checked."""
     raw = read_table(spark, data_dir, "raw_customers")
-    return conform(extracted_customers(raw.where(F.size(violations(raw, CUSTOMERS)) == 0), run_time), CUSTOMERS)
+    return conform(extracted_customers(raw.where(is_valid(raw, CUSTOMERS)), run_time), CUSTOMERS)
 
 
 def order_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,30 @@ DECLARED_FIELDS = (*RAW_ORDER_COLUMNS, "product.product_id", "product.quantity")
 def observed_fields(order_files: DataFrame) -> DataFrame:
     """Each field and JSON type found in the records or their products: how often, and since when.
 
-    Files that are not one valid JSON array are passed over, as are elements that are not objects.
+    Files that are not one valid JSON array are passed over, as are elements that are not objects. A file's
+    records come in few shapes, so they are counted by shape and only one of each is taken apart.
     """
+    file = ["file_name", "landed_at"]
+    with repeated_names_allowed(order_files.sparkSession):
+        observed = materialize(
+            order_files.select(*file, F.explode(array_elements(F.col("file_text"))).alias("element"))
+            .groupBy(*file, F.schema_of_variant("element"))
+            .agg(F.count("*").alias("records"), members(F.any_value("element")).alias("record"))
+            .select(*file, "records", F.inline(_fields_of(F.col("record"))))
+            .groupBy("field_path", "json_type")
+            .agg(
+                F.sum("records").alias("record_count"),
+                F.count_distinct("file_name").alias("file_count"),
+                F.min("landed_at").alias("first_landed_at"),
+            )
+        )
+    return observed.withColumn("declared", F.col("field_path").isin(*DECLARED_FIELDS))
+
+
+def _fields_of(record: Column) -> Column:
+    """The distinct `field_path` and `json_type` of a record's members and of those of its product."""
 
-    def described(fields: str, prefix: str) -> Column:
+    def described(fields: Column, prefix: str) -> Column:
         entries = F.transform(
             F.map_entries(fields),
             lambda entry: F.struct(
@@ -27,22 +47,7 @@ def observed_fields(order_files: DataFrame) -> DataFrame:
         )
         return F.coalesce(entries, F.array())
 
-    with repeated_names_allowed(order_files.sparkSession):
-        fields = (
-            order_files.select("file_name", "landed_at", F.explode(array_elements(F.col("file_text"))).alias("element"))
-            .withColumn("record", members(F.col("element")))
-            .withColumn("product", members(F.col("record")["product"]))
-            .select("file_name", "landed_at", F.inline(F.array_union(described("record", ""), described("product", "product."))))
-        )
-        per_file = fields.groupBy("field_path", "json_type", "file_name", "landed_at").count()
-        observed = materialize(
-            per_file.groupBy("field_path", "json_type").agg(
-                F.sum("count").alias("record_count"),
-                F.count("*").alias("file_count"),
-                F.min("landed_at").alias("first_landed_at"),
-            )
-        )
-    return observed.withColumn("declared", F.col("field_path").isin(*DECLARED_FIELDS))
+    return F.array_union(described(record, ""), described(members(record["product"]), "product."))
 
 
 def order_json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What customers are worth and whether they come back."""
+"""What customers are worth, whether they come back, and where they lived when they ordered."""
 
 from datetime import date
 
@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.defaults import REPORT_DAY
-from tillworks.functions.dates import month_number
+from tillworks.functions.dates import month_number, utc_day
 from tillworks.functions.numbers import MONEY, money_or_zero
+from tillworks.operators.as_of import as_of
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.sales import sales_lines
+from tillworks.operators.versions import greatest_row, is_deletion
 from tillworks.scratch import materialize
-from tillworks.sources.extracts import read_catalogue, read_customers, read_orders
+from tillworks.sources.extracts import read_catalogue, read_customers, read_orders, read_table
 
 SCORE_LEVELS = 5
 
@@ -110,6 +112,38 @@ def retention_by_cohort(orders: DataFrame) -> DataFrame:
     )
 
 
+def by_country_of_the_day(orders: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Dated orders per year and the country that their customer had when the order day ended (UTC).
+
+    A customer starts with their served country and follows the change feed; while deleted they have none.
+    `relocated_orders` are those that a report on today's addresses would put under another country.
+    """
+    changes = updates.select(
+        F.col("id").alias("customer_id"),
+        utc_day(F.col("changed_at")).alias("day"),
+        F.when(~is_deletion(), F.col("country")).alias("country"),
+        "changed_at",
+        "update_id",
+    )
+    homes = (
+        greatest_row(changes, ["customer_id", "day"], ["changed_at", "update_id"])
+        .select("customer_id", "day", "country")
+        .unionByName(customers.select("customer_id", "country"), allowMissingColumns=True)
+    )
+    today = greatest_row(homes, ["customer_id"], ["day"]).select("customer_id", F.col("country").alias("country_today"))
+    order_days = orders.groupBy("customer_id", F.col("order_date").alias("day")).count().dropna(subset=["day"])
+    has_moved = ~F.col("country").eqNullSafe(F.col("country_today"))
+    return (
+        as_of(order_days, homes, "customer_id")
+        .join(today, "customer_id", "left")
+        .groupBy(F.year("day").alias("year"), "country")
+        .agg(
+            F.sum("count").alias("orders"),
+            F.sum(F.when(has_moved, F.col("count")).otherwise(0)).alias("relocated_orders"),
+        )
+    )
+
+
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up every served customer's buying history."""
     return lifetime_summaries(
@@ -125,3 +159,9 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, *, report_day: date
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well each month's new customers are kept."""
     return retention_by_cohort(read_orders(spark, data_dir))
+
+
+def orders_by_country_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count orders under the country where the buyer lived at the time, so that moves do not rewrite history."""
+    updates = read_table(spark, data_dir, "customer_updates")
+    return by_country_of_the_day(read_orders(spark, data_dir), read_customers(spark, data_dir), updates)

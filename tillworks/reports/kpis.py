@@ -79,23 +79,33 @@ def all_kpis(orders: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     )
 
 
+def country_report(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """`country` and `orders`, most orders first."""
+    return orders_by_country(orders, customers).orderBy(F.desc("orders"), F.asc_nulls_last("country"))
+
+
+def category_report(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """`year`, `category`, `quantity` and `sales`, oldest year first. `quantity` counts orders, not units."""
+    figures = category_sales(orders, products).withColumnRenamed("orders", "quantity")
+    return figures.orderBy(F.asc_nulls_last("year"), F.desc_nulls_first("sales"), F.asc_nulls_last("category"))
+
+
+def payment_report(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """`year`, `cash_or_card` and `sales`, newest year first."""
+    figures = payment_sales(orders, products).drop("orders")
+    return figures.orderBy(F.desc_nulls_first("year"), F.desc_nulls_first("sales"), "cash_or_card")
+
+
 def kpi_orders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank countries by their number of orders."""
-    figures = orders_by_country(read_orders(spark, data_dir), read_table(spark, data_dir, "raw_customers"))
-    return figures.orderBy(F.desc("orders"), F.asc_nulls_last("country"))
+    return country_report(read_orders(spark, data_dir), read_table(spark, data_dir, "raw_customers"))
 
 
 def kpi_category_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each year's categories by sales, oldest year first.
-
-    `quantity` is the number of orders, not of units.
-    """
-    figures = category_sales(read_orders(spark, data_dir), read_table(spark, data_dir, "raw_products"))
-    ranked = figures.orderBy(F.asc_nulls_last("year"), F.desc_nulls_first("sales"), F.asc_nulls_last("category"))
-    return ranked.withColumnRenamed("orders", "quantity")
+    """Rank each year's categories by sales."""
+    return category_report(read_orders(spark, data_dir), read_table(spark, data_dir, "raw_products"))
 
 
 def kpi_payment_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each year's payment methods by sales, newest year first."""
-    figures = payment_sales(read_orders(spark, data_dir), read_table(spark, data_dir, "raw_products"))
-    return figures.drop("orders").orderBy(F.desc_nulls_first("year"), F.desc_nulls_first("sales"), "cash_or_card")
+    """Rank each year's payment methods by sales."""
+    return payment_report(read_orders(spark, data_dir), read_table(spark, data_dir, "raw_products"))

@@ -1,12 +1,13 @@
 """Sales by time, place, category and kind of buyer."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import completed_years, month_number
-from tillworks.functions.numbers import line_amount, total_units
+from tillworks.functions.dates import completed_years, month_number, utc_day
+from tillworks.functions.numbers import line_amount, money_or_zero, total_units
+from tillworks.operators.as_of import as_of
 from tillworks.operators.lookup import lookup
-from tillworks.operators.sales import closing_prices, product_totals, sales_lines, with_price_in_force
+from tillworks.operators.sales import closing_prices, product_totals, sales_lines
 from tillworks.sources.extracts import read_catalogue, read_customers, read_orders, read_table
 
 CUBE_DIMENSIONS = ("year", "country", "category", "cash_or_card")
@@ -85,7 +86,7 @@ def at_historic_prices(orders: DataFrame, product_history: DataFrame) -> DataFra
         .agg(F.count("*").alias("orders"), total_units(F.col("quantity_product")).alias("units"))
         .dropna(subset=["product_id", "day"])
     )
-    priced = with_price_in_force(product_days, closing_prices(product_history))
+    priced = as_of(product_days, closing_prices(product_history), "product_id")
     return priced.groupBy("product_id", F.year("day").alias("year")).agg(
         F.sum("orders").alias("orders"),
         F.sum(F.when(F.col("price").isNull(), F.col("orders")).otherwise(0)).alias("unpriced_orders"),
@@ -93,6 +94,25 @@ def at_historic_prices(orders: DataFrame, product_history: DataFrame) -> DataFra
     )
 
 
+def restatements(orders: DataFrame, catalogue: DataFrame, closing_days: int) -> DataFrame:
+    """Per order month: the orders and sales that had landed when its books closed, and those that came later.
+
+    The books close at the end of the UTC day that lies `closing_days` after the month's last.
+    """
+    is_late = F.datediff(utc_day(F.col("landed_at")), F.last_day("order_date")) > closing_days
+    timed = orders.withColumns({"month_start": F.trunc("order_date", "month"), "is_late": is_late})
+    totals = product_totals(timed, catalogue, "month_start", "is_late").dropna(subset=["month_start"])
+
+    def figures(condition: Column, name: str) -> list[Column]:
+        return [
+            F.sum(F.when(condition, F.col("orders")).otherwise(0)).alias(f"orders_{name}"),
+            money_or_zero(F.sum(F.when(condition, F.col("sales")))).alias(f"sales_{name}"),
+        ]
+
+    late = F.col("is_late")
+    return totals.groupBy("month_start").agg(*figures(~late, "at_close"), *figures(late, "after_close"))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales by year, country, category and payment method, with every subtotal."""
     return cube(read_orders(spark, data_dir), read_catalogue(spark, data_dir), read_customers(spark, data_dir))
@@ -113,3 +133,8 @@ def sales_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_at_order_time_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value past orders at the prices of their day, not at today's."""
     return at_historic_prices(read_orders(spark, data_dir), read_table(spark, data_dir, "product_history"))
+
+
+def late_sales_restatements(spark: SparkSession, data_dir: str, *, closing_days: int = 14) -> DataFrame:
+    """Show by how much late orders have changed each month's sales since they were first reported."""
+    return restatements(read_orders(spark, data_dir), read_catalogue(spark, data_dir), closing_days)

@@ -1,4 +1,9 @@
-"""JSON order files of unknown quality, examined as VARIANT values before any schema is forced on them."""
+"""The text of JSON order files: read with a schema, or examined as VARIANT values where that is in doubt.
+
+Spark's JSON parsers stop after the first value and ignore the rest, even in FAILFAST mode. They would keep one
+record of a file with an object per line and drop the others in silence. So a file's text is always parsed inside
+an envelope, whose end is reached only if nothing follows the array.
+"""
 
 from contextlib import AbstractContextManager
 
@@ -9,6 +14,20 @@ from tillworks.session import session_settings
 
 # How the types of VARIANT are called in JSON. Every other one is a number.
 JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+# Turns off the liberties that Spark takes with JSON, and has it say when a record does not fit the schema.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
+
+def parse_array(text: Column, schema: str) -> Column:
+    """A struct whose `records` are what `schema` can read of a JSON array. `is_clean` tells whether that is all."""
+    envelope = F.concat(F.lit('{"records":'), text, F.lit(',"complete":true}'))
+    return F.from_json(envelope, f"records ARRAY<STRUCT<{schema}>>, complete BOOLEAN, corrupt STRING", STRICT_JSON)
+
+
+def is_clean(parsed: Column) -> Column:
+    """Whether `parse_array` met exactly one array of objects, and no value that its schema could not take."""
+    all_read = parsed["complete"] & parsed["corrupt"].isNull() & F.forall(parsed["records"], F.isnotnull)
+    return all_read.eqNullSafe(True)
 
 
 def repeated_names_allowed(spark: SparkSession) -> AbstractContextManager[None]:
@@ -17,11 +36,7 @@ def repeated_names_allowed(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def array_elements(text: Column) -> Column:
-    """The elements of text that is exactly one JSON array, as variants; null for any other text.
-
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the first half
-    of a pair whose second half is the text's own digest, which is only reached if nothing else comes between.
-    """
+    """The elements of text that is exactly one JSON array, as variants; null for any other text."""
     digest = F.md5(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
 

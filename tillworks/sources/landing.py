@@ -49,7 +49,9 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     so they are added from the listing.
     """
     scan = spark.read.format("binaryFile").load(folder)
-    filled = scan.select(source_file_name(), F.col("content").cast("string").alias("file_text"))
+    # Spark charges every file as 4 MiB, which would make a task, and an output file, of every 32 small drops.
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    filled = scan.select(source_file_name(), F.col("content").cast("string").alias("file_text")).coalesce(tasks)
     empty = listed_files(scan).join(filled, "file_name", "left_anti")
     return filled.unionByName(empty.withColumn("file_text", F.lit("")))
 

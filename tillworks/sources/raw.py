@@ -1,24 +1,43 @@
 """Strict readers for the raw zone: a bad file fails the read instead of losing or inventing rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.schemas import RAW_ORDER_SCHEMA
+from tillworks.sources import files
+from tillworks.sources.json_drops import is_clean, parse_array
 
 # Comma-separated, with a header, and with quotes doubled inside quoted fields.
 CSV_DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
-# One array per file. In permissive mode a file that is cut short would become an order of nulls.
-JSON_ARRAY_FILES = {"multiLine": "true", "mode": "FAILFAST"}
+BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_csv(spark: SparkSession, path: str, *, quoted_line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, *, quoted_line_breaks: bool = True) -> DataFrame:
     """CSV files as text columns named by their header. Files whose headers differ are an error.
 
     A file that may hold line breaks inside quotes has to be read by one task. Turn `quoted_line_breaks` off
     for very large files that hold none, and Spark will split them.
     """
-    return spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=quoted_line_breaks).csv(path)
+    return spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=quoted_line_breaks).csv(folder)
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: str | None = RAW_ORDER_SCHEMA) -> DataFrame:
-    """One row per element of each file's top-level array. Without a schema, an extra pass infers one."""
-    return spark.read.options(**JSON_ARRAY_FILES).json(path, schema=schema)
+def read_json_arrays(spark: SparkSession, folder: str, schema: str | None = RAW_ORDER_SCHEMA) -> DataFrame:
+    """One row per element of each file's top-level array. Without a schema, an extra pass infers one.
+
+    A folder without files is an error rather than a table without rows.
+    """
+    if files.count_matches(spark, f"{folder}/[!._]*") == 0:
+        raise FileNotFoundError(f"There are no JSON files in {folder}.")
+    schema = schema or spark.read.json(folder, multiLine=True, mode="FAILFAST").schema.toDDL()
+    return array_records(spark.read.text(folder, wholetext=True), schema)
+
+
+def array_records(file_texts: DataFrame, schema: str) -> DataFrame:
+    """The records in a whole-text scan of JSON files, batch or streaming. Each file must be one array of them.
+
+    As with Spark's own multi-line JSON source, a task holds one whole file at a time.
+    """
+    text = F.ltrim("value", F.lit(BYTE_ORDER_MARK))
+    parsed = file_texts.select("_metadata.file_path", parse_array(text, schema).alias("file"))
+    failure = F.raise_error(F.concat("file_path", F.lit(" is not one JSON array of records with the declared types")))
+    return parsed.select(F.inline(F.when(is_clean(parsed.file), parsed.file["records"]).otherwise(failure)))

@@ -9,7 +9,7 @@ from tillworks.operators.normalize import flat_orders, staged_orders
 from tillworks.schemas import FLAT_ORDER_COLUMNS, RAW_ORDER_SCHEMA, STAGED_AT
 from tillworks.sources import files
 from tillworks.sources.parquet import replace_folder
-from tillworks.sources.raw import JSON_ARRAY_FILES
+from tillworks.sources.raw import array_records
 from tillworks.streaming.runtime import StreamingJob, StreamOptions
 
 
@@ -33,7 +33,7 @@ def stream_stage_orders(
     The stored load time is `run_time`, or else that of the micro-batch. It is not returned.
     """
     job = StreamingJob(spark, "staged_orders", data_dir, options)
-    raw = job.reader(RAW_ORDER_SCHEMA).options(**JSON_ARRAY_FILES).json(f"{job.landing_dir}/orders")
+    raw = array_records(job.reader().text(f"{job.landing_dir}/orders", wholetext=True), RAW_ORDER_SCHEMA)
     staged, folder = staged_orders(raw, run_time), job.lake.staged("streamed_orders")
     job.run(staged.writeStream.format("parquet").options(path=folder, compression="snappy"))
     return spark.read.schema(staged.schema).parquet(folder).drop(STAGED_AT)

@@ -53,13 +53,13 @@ class StreamingJob:
         self.landing_dir = self.options.landing_dir or data_dir
         self.lake = Lake.open(spark, self.options.lake_root)
 
-    def reader(self, schema: str) -> DataStreamReader:
-        return self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.options.max_batch_bytes)
+    def reader(self) -> DataStreamReader:
+        return self.spark.readStream.option("maxBytesPerTrigger", self.options.max_batch_bytes)
 
     def follow(self, table: str) -> DataFrame:
         """A source table as a stream of its Parquet files."""
         # A stream takes a folder or a pattern. This pattern also matches a table that is a single file.
-        return self.reader(FEED_SCHEMAS[table]).parquet(f"{self.landing_dir}/{{{table}.parquet}}")
+        return self.reader().schema(FEED_SCHEMAS[table]).parquet(f"{self.landing_dir}/{{{table}.parquet}}")
 
     def landed(self, table: str) -> DataFrame:
         """What has landed of a followed table so far, as a batch."""
