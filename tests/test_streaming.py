@@ -48,15 +48,23 @@ def landing(tmp_path) -> Landing:
     return Landing(tmp_path)
 
 
-def crash_after(monkeypatch, owner, name: str) -> None:
-    """Let a sink do its work and then fail, so that the batch is written but never committed."""
-    work = getattr(owner, name)
+def crash_after_merge(monkeypatch) -> None:
+    """Let a merge do its work and then fail, so that the batch is written, or half written, but not committed."""
+    merge = KeyedTable.merge
 
     def crashing(*args, **kwargs):
-        work(*args, **kwargs)
+        merge(*args, **kwargs)
         raise OSError("crashed after writing")
 
-    monkeypatch.setattr(owner, name, crashing)
+    monkeypatch.setattr(KeyedTable, "merge", crashing)
+
+
+def forget_last_commit(lake_root: str) -> None:
+    """Leave the checkpoint as a crash between a batch's output and its commit would."""
+    [commits] = Path(lake_root).glob("checkpoints/*/commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -65,10 +73,12 @@ def test_shuffled_batches_with_a_stop_and_a_crash(spark, awkward_dir, landing, m
     landing.deliver_share(awkward_dir, 0, 3)
     job(spark, awkward_dir, options=landing.options)
     landing.deliver_share(awkward_dir, 1, 3)
-    if job is not orders.stream_stage_orders:
+    if job in (orders.stream_stage_orders, orders.stream_dedupe_orders):
+        job(spark, awkward_dir, options=landing.options)
+        forget_last_commit(landing.options.lake_root)
+    else:
         with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed after writing"):
-            crash_after(patch, KeyedTable, "merge")
-            crash_after(patch, orders, "replace_folder")
+            crash_after_merge(patch)
             job(spark, awkward_dir, options=landing.options)
     landing.deliver_share(awkward_dir, 2, 3)
     assert_matches_sql(job(spark, awkward_dir, options=landing.options), awkward_dir, plain_sql(job))

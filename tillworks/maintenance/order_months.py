@@ -2,26 +2,23 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import iso_day
 from tillworks.schemas import FEED_SCHEMAS
 from tillworks.sources.extracts import read_table
 from tillworks.sources.lake import Lake, run_id
-from tillworks.sources.parquet import replace_partitions, start_folder
+from tillworks.sources.parquet import gathered_by, replace_partitions, start_folder
 
 MONTH = "order_month"
 BATCH = "batch"
 
 
-def order_month(raw_order_date: Column) -> Column:
-    """The month folder of an order: yyyy-MM, or 'unknown' if its date is unreadable."""
-    return F.coalesce(F.substring(iso_day(raw_order_date), 1, 7), F.lit("unknown"))
-
-
-def _placed(raw_orders: DataFrame, batch: str) -> DataFrame:
-    return raw_orders.withColumns({MONTH: order_month(F.col("order_date")), BATCH: F.lit(batch)})
+def by_month(orders: DataFrame) -> DataFrame:
+    """Orders ready to be written by `order_month`: yyyy-MM, or 'unknown' if their raw date is unreadable."""
+    month = F.coalesce(F.substring(iso_day(F.col("order_date")), 1, 7), F.lit("unknown"))
+    return gathered_by(orders.withColumn(MONTH, month), MONTH)
 
 
 class MonthlyOrderStore:
@@ -37,10 +34,10 @@ class MonthlyOrderStore:
 
     def start(self, raw_orders: DataFrame) -> None:
         """Fill the store with its first orders, unless an earlier run has done so."""
-        start_folder(_placed(raw_orders, "initial"), self.folder, [MONTH, BATCH])
+        start_folder(by_month(raw_orders).withColumn(BATCH, F.lit("initial")), self.folder, [MONTH, BATCH])
 
     def add(self, raw_orders: DataFrame, batch: str) -> None:
-        replace_partitions(_placed(raw_orders, batch), self.folder, [MONTH, BATCH])
+        replace_partitions(by_month(raw_orders).withColumn(BATCH, F.lit(batch)), self.folder, [MONTH, BATCH])
 
     def read(self) -> DataFrame:
         schema = f"{FEED_SCHEMAS['raw_orders']}, {MONTH} STRING, {BATCH} STRING"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.orders import masked_card
 from tillworks.functions.text import pseudonym
-from tillworks.maintenance.order_months import MONTH, order_month
+from tillworks.maintenance.order_months import MONTH, by_month
 from tillworks.operators.lookup import lookup
 from tillworks.operators.normalize import flat_orders
 from tillworks.operators.versions import is_deletion, latest_changes
@@ -75,11 +75,9 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, *, lake_root: st
     """
     lake = Lake.open(spark, lake_root)
     customer_folder, order_folder = lake.folder("stored", "customers"), lake.folder("stored", "orders")
-    first_orders = flat_orders(read_table(spark, data_dir, "raw_orders")).select(
-        *FLAT_ORDER_COLUMNS, "cash_or_card", F.lit(False).alias("erased"), order_month(F.col("order_date")).alias(MONTH)
-    )
+    first_orders = flat_orders(read_table(spark, data_dir, "raw_orders")).select(*FLAT_ORDER_COLUMNS, "cash_or_card")
     customers = start_folder(read_table(spark, data_dir, "served_customers"), customer_folder)
-    orders = start_folder(first_orders, order_folder, [MONTH])
+    orders = start_folder(by_month(first_orders.withColumn("erased", F.lit(False))), order_folder, [MONTH])
     with temporary_intermediates(spark):
         erased = materialize(erased_ids(read_table(spark, data_dir, "customer_updates")))
         erase_from_orders(orders, order_folder, erased)

@@ -23,7 +23,7 @@ from tillworks.operators.normalize import (
     staged_products,
     typed_products,
 )
-from tillworks.reports.kpis import order_counts, product_sales
+from tillworks.reports.kpis import customer_homes, order_counts, product_listings, product_sales
 from tillworks.schemas import CUSTOMERS, PRODUCTS
 from tillworks.sources.extracts import read_orders, read_table
 
@@ -98,22 +98,22 @@ def cast_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_orders_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that the country KPI counts: each order with each row of its customer, or with no country."""
-    homes = read_table(spark, data_dir, "raw_customers").select(F.col("id").alias("customer_id"), "country")
-    return lookup(read_orders(spark, data_dir), homes, "customer_id").select("id", "customer_id", "country")
+    """Each order with its customer's country, or with none. The country KPI counts it once per `records`."""
+    homes = customer_homes(read_table(spark, data_dir, "raw_customers"))
+    return lookup(read_orders(spark, data_dir), homes, "customer_id").select("id", *homes.columns)
 
 
 def join_orders_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that the sales KPIs count: each order with each catalogue row of its product."""
-    products = typed_products(read_table(spark, data_dir, "raw_products"))
-    pairs = lookup(read_orders(spark, data_dir), products, "product_id", "inner")
-    return pairs.select("id", "product_id", "category", "price", "quantity_product")
+    """Each order of a listed product with its category. The sales KPIs count it once per `listings`."""
+    listings = product_listings(read_table(spark, data_dir, "raw_products"), "category")
+    matched = lookup(read_orders(spark, data_dir), listings, "product_id", "inner")
+    return matched.select("id", *listings.columns, "quantity_product")
 
 
 def line_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each pair of an order and a catalogue row adds to sales."""
-    pairs = join_orders_products(spark, data_dir)
-    return pairs.select("id", "product_id", line_amount(pairs.price, pairs.quantity_product).alias("sales"))
+    """What each order adds to the sales of its product's category."""
+    lines = join_orders_products(spark, data_dir)
+    return lines.select("id", "category", line_amount(lines.price_sum, lines.quantity_product).alias("sales"))
 
 
 def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ def product_listings(products: DataFrame, *keys: str) -> DataFrame:
     return listed.agg(F.count("*").alias("listings"), F.sum("price").alias("price_sum"))
 
 
+def customer_homes(customers: DataFrame) -> DataFrame:
+    """Per customer id and country: how many `records` say so."""
+    return customers.groupBy(F.col("id").alias("customer_id"), "country").agg(F.count("*").alias("records"))
+
+
 def _yearly_demand(orders: DataFrame, *keys: str) -> DataFrame:
     by_year = orders.groupBy("product_id", year_of(F.col("order_date")).alias("year"), *keys)
     return by_year.agg(F.count("id").alias("orders"), total_units(F.col("quantity_product")).alias("units"))
@@ -45,10 +50,9 @@ def order_counts(orders: DataFrame) -> DataFrame:
 
 def orders_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders that have an id, per customer country. Those of unknown customers count under null."""
-    placed = order_counts(orders)
-    homes = customers.groupBy(F.col("id").alias("customer_id"), "country").agg(F.count("*").alias("records"))
+    located = order_counts(orders).join(customer_homes(customers), "customer_id", "left")
     pairs = F.col("orders") * F.coalesce("records", F.lit(1))
-    return placed.join(homes, "customer_id", "left").groupBy("country").agg(F.sum(pairs).alias("orders"))
+    return located.groupBy("country").agg(F.sum(pairs).alias("orders"))
 
 
 def category_sales(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -20,11 +20,8 @@ class StagedDataError(RuntimeError):
 def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A Snappy Parquet writer that marks its folder as complete when it finishes.
 
-    Under adaptive execution, partitioned output is rebalanced first: small partitions get one file, and a
-    large one is split over as many tasks as it needs.
+    Nothing is shuffled, so each task writes a file to each partition that it meets. See `gathered_by`.
     """
-    if partition_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-        rows = rows.hint("rebalance", *partition_by)
     return (
         rows.write.format("parquet")
         .option("compression", "snappy")
@@ -33,6 +30,15 @@ def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     )
 
 
+def gathered_by(rows: DataFrame, partition: str) -> DataFrame:
+    """Shuffle rows before a write to many partitions: a small one gets one file, a large one as many as it needs.
+
+    That takes adaptive execution. Without it the rows stay where they are.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", partition) if is_adaptive else rows
+
+
 def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet folder with `rows` and return them as stored. If they fail, it stays untouched.
 

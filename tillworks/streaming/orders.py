@@ -1,28 +1,30 @@
 """Pass orders on as they land."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.operators.normalize import flat_orders, staged_orders
 from tillworks.schemas import FLAT_ORDER_COLUMNS, RAW_ORDER_SCHEMA, STAGED_AT
-from tillworks.sources import files
-from tillworks.sources.parquet import replace_folder
 from tillworks.sources.raw import array_records
 from tillworks.streaming.runtime import StreamingJob, StreamOptions
 
 
 def first_occurrences(records: DataFrame) -> DataFrame:
-    """Each distinct record of a stream, in the micro-batch that first brings it. For update mode.
+    """Each distinct record of a stream, in the micro-batch that first brings it.
 
-    `dropDuplicates` would send every copy of a record to one task; an aggregation folds the copies before
-    the shuffle. In a stream, `current_timestamp` is the batch's own logged time, so a record is new for as
-    long as it has been seen at one such time only.
+    On a stream, `dropDuplicates` shuffles every copy of a record to one task. So each task first folds the
+    copies within its own Arrow batches, which thins a flood of them by thousands to one.
     """
-    stamped = records.withColumn("seen_at", F.current_timestamp())
-    seen = stamped.groupBy(*records.columns).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    names = records.columns
+
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(names, use_threads=False).aggregate([]).to_batches()
+
+    return records.mapInArrow(fold_copies, records.schema).dropDuplicates()
 
 
 def stream_stage_orders(
@@ -34,9 +36,7 @@ def stream_stage_orders(
     """
     job = StreamingJob(spark, "staged_orders", data_dir, options)
     raw = array_records(job.reader().text(f"{job.landing_dir}/orders", wholetext=True), RAW_ORDER_SCHEMA)
-    staged, folder = staged_orders(raw, run_time), job.lake.staged("streamed_orders")
-    job.run(staged.writeStream.format("parquet").options(path=folder, compression="snappy"))
-    return spark.read.schema(staged.schema).parquet(folder).drop(STAGED_AT)
+    return job.append_to(job.lake.staged("streamed_orders"), staged_orders(raw, run_time)).drop(STAGED_AT)
 
 
 def stream_dedupe_orders(spark: SparkSession, data_dir: str, *, options: StreamOptions | None = None) -> DataFrame:
@@ -46,7 +46,4 @@ def stream_dedupe_orders(spark: SparkSession, data_dir: str, *, options: StreamO
     """
     job = StreamingJob(spark, "distinct_orders", data_dir, options)
     records = flat_orders(job.follow("raw_orders")).select(*FLAT_ORDER_COLUMNS)
-    folder = job.lake.staged(job.name)
-    files.make_folder(spark, folder)
-    job.run_batches(first_occurrences(records), lambda new, batch_id: replace_folder(new, f"{folder}/batch={batch_id}"))
-    return spark.read.schema(records.schema).parquet(folder).select(*FLAT_ORDER_COLUMNS)
+    return job.append_to(job.lake.staged(job.name), first_occurrences(records))

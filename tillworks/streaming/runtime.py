@@ -24,6 +24,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -77,6 +78,11 @@ class StreamingJob:
         finally:
             query.stop()
 
+    def append_to(self, folder: str, rows: DataFrame) -> DataFrame:
+        """Append each row to a Parquet folder exactly once, and return what the folder then holds."""
+        self.run(rows.writeStream.format("parquet").options(path=folder, compression="snappy"))
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def run_batches(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch's new or changed rows to `handle`, which must tolerate a replayed batch."""
 
