@@ -227,6 +227,13 @@ def test_half_finished_append_is_completed_and_a_later_run_appends_again(lake, c
     assert table.read().count() == 6
 
 
+def test_customers_append_once_to_a_declared_table_with_a_date_column(lake, customers):
+    table = lake.declared_table(CUSTOMERS)
+    for _ in range(2):
+        append_once(extracted_customers(customers, RUN_TIME), table, RUN_TIME)
+    assert_rows(table.read().select("id", "birthday"), [(1, date(1981, 8, 2)), (1, date(1981, 8, 2)), (2, None)])
+
+
 def test_loaded_and_refused_customers_add_up_and_a_rerun_appends(spark, lake, awkward_dir):
     loaded = etl_customers(spark, awkward_dir, lake_root=lake.root).count()
     assert loaded + lake.quarantined("customers").count() == len(table_rows(awkward_dir, "raw_customers"))

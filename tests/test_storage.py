@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -34,6 +35,14 @@ def test_append_creates_the_table_and_matches_columns_by_name(spark, table):
         table.append(spark.range(1))
 
 
+def test_append_converts_to_the_tables_types_or_fails(spark, table):
+    table.replace(spark.sql("SELECT 1L AS id, DATE '2024-03-01' AS born"))
+    table.append(spark.createDataFrame([(2, "1981-08-02"), (3, None)], "id int, born string"))
+    with pytest.raises(Exception, match="born is not a valid date"):
+        table.append(spark.createDataFrame([(4, "soon")], "id int, born string"))
+    assert_rows(table.read(), [(1, date(2024, 3, 1)), (2, date(1981, 8, 2)), (3, None)])
+
+
 def test_replace_replaces_rows_and_columns(spark, table):
     table.replace(spark.createDataFrame([(1, "old")], "id bigint, name string"))
     table.replace(spark.createDataFrame([("7", 3)], "id string, stock int"))

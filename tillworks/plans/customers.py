@@ -14,7 +14,7 @@ from tillworks.schemas import CUSTOMER_COLUMNS, LOAD_DATE, SOURCE_CUSTOMERS
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_table
 from tillworks.sources.lake import Lake
-from tillworks.sources.tables import Table
+from tillworks.sources.tables import Table, align_columns
 
 
 def extract_customers(source: DataFrame, lake: Lake, run_time: datetime) -> DataFrame:
@@ -33,9 +33,9 @@ def append_once(customers: DataFrame, table: Table, run_time: datetime) -> None:
     in the source stay.
     """
     if table.exists():
-        written = table.read().where(F.col(LOAD_DATE) == run_time).select(*customers.columns)
+        written = table.read().where(F.col(LOAD_DATE) == run_time)
         if not written.isEmpty():
-            customers = materialize(customers.exceptAll(written))
+            customers = materialize(align_columns(customers, written).exceptAll(written))
     table.append(customers)
 
 

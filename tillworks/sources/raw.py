@@ -1,6 +1,10 @@
-"""Strict readers for the raw zone: a bad file fails the read instead of losing or inventing rows."""
+"""Strict readers for the raw zone: a bad file fails the read instead of losing or inventing rows.
 
-from pyspark.sql import DataFrame, SparkSession
+Both formats allow a record to span lines, which makes Spark's own sources read each file in one task. These
+readers spread a large file over many tasks wherever that is safe.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.schemas import RAW_ORDER_SCHEMA
@@ -10,34 +14,76 @@ from tillworks.sources.json_drops import is_clean, parse_array
 # Comma-separated, with a header, and with quotes doubled inside quoted fields.
 CSV_DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
 BYTE_ORDER_MARK = "\ufeff"
+WHOLE_FILE_BYTES = 64 * 2**20
+# How an export separates its records shows in what follows the first objects of a file.
+AFTER_OBJECT = r"\}\s*(,\s*)\z"
+OBJECTS_INSPECTED = 100
+
+
+class MalformedFileError(ValueError):
+    """A raw file does not have the form that its folder promises."""
 
 
-def read_csv(spark: SparkSession, folder: str, *, quoted_line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files as text columns named by their header. Files whose headers differ are an error.
 
-    A file that may hold line breaks inside quotes has to be read by one task. Turn `quoted_line_breaks` off
-    for very large files that hold none, and Spark will split them.
+    Files are split between tasks unless some line ends inside quotes.
     """
-    return spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=quoted_line_breaks).csv(folder)
+    unclosed = spark.read.text(folder).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=not unclosed.isEmpty()).csv(folder)
 
 
-def read_json_arrays(spark: SparkSession, folder: str, schema: str | None = RAW_ORDER_SCHEMA) -> DataFrame:
+def read_json_arrays(
+    spark: SparkSession, folder: str, schema: str | None = RAW_ORDER_SCHEMA, *, split_above: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """One row per element of each file's top-level array. Without a schema, an extra pass infers one.
 
-    A folder without files is an error rather than a table without rows.
+    Files of more than `split_above` bytes are read in parallel. A folder without files is an error rather than a
+    table without rows.
     """
     if files.count_matches(spark, f"{folder}/[!._]*") == 0:
         raise FileNotFoundError(f"There are no JSON files in {folder}.")
     schema = schema or spark.read.json(folder, multiLine=True, mode="FAILFAST").schema.toDDL()
-    return array_records(spark.read.text(folder, wholetext=True), schema)
+    whole = spark.read.text(folder, wholetext=True)
+    is_large = F.col("_metadata.file_size") > split_above
+    separator = _record_separator(spark.read.text(folder, lineSep="{").where(is_large))
+    if separator is None:
+        return array_records(whole, schema)
+    pieces = spark.read.text(folder, lineSep=separator).where(is_large)
+    return array_records(whole.where(~is_large), schema).union(_piece_records(pieces, schema))
 
 
 def array_records(file_texts: DataFrame, schema: str) -> DataFrame:
-    """The records in a whole-text scan of JSON files, batch or streaming. Each file must be one array of them.
+    """The records in a whole-text scan of JSON files, batch or streaming. Each file must be one array of them."""
+    return _records(file_texts, F.ltrim("value", F.lit(BYTE_ORDER_MARK)), schema)
 
-    As with Spark's own multi-line JSON source, a task holds one whole file at a time.
+
+def _record_separator(between_braces: DataFrame) -> str | None:
+    """The comma, white space and brace with which an export begins each further record; None if none shows.
+
+    One with a line break is preferred, as it cannot occur within a string, and of these the least indented.
     """
-    text = F.ltrim("value", F.lit(BYTE_ORDER_MARK))
-    parsed = file_texts.select("_metadata.file_path", parse_array(text, schema).alias("file"))
+    gaps = between_braces.select(F.regexp_extract("value", AFTER_OBJECT, 1)).head(OBJECTS_INSPECTED)
+    separators = [gap + "{" for (gap,) in gaps if gap]
+    return min(separators, key=lambda separator: ("\n" not in separator, len(separator)), default=None)
+
+
+def _piece_records(pieces: DataFrame, schema: str) -> DataFrame:
+    """The records in files that the scan cuts at their record separator.
+
+    Each piece gets back what the cuts took from it and is parsed as an array of its own. A cut in the wrong place,
+    such as inside a string of a file without line breaks, leaves pieces that do not parse and fails the read.
+    """
+    opens, closes = F.col("value").rlike(r"\A\s*\["), F.rtrim("value", F.lit(" \t\r\n")).endswith("]")
+    is_whole = (F.count_if(opens) == 1) & (F.count_if(closes) == 1)
+    broken = pieces.groupBy("_metadata.file_path").agg(is_whole.alias("is_whole")).where("NOT is_whole").first()
+    if broken:
+        raise MalformedFileError(f"{broken.file_path} is not one complete JSON array.")
+    array = F.concat(F.when(opens, "").otherwise("[{"), "value", F.when(closes, "").otherwise("]"))
+    return _records(pieces, array, schema)
+
+
+def _records(scan: DataFrame, array: Column, schema: str) -> DataFrame:
+    parsed = scan.select("_metadata.file_path", parse_array(array, schema).alias("array"))
     failure = F.raise_error(F.concat("file_path", F.lit(" is not one JSON array of records with the declared types")))
-    return parsed.select(F.inline(F.when(is_clean(parsed.file), parsed.file["records"]).otherwise(failure)))
+    return parsed.select(F.inline(F.when(is_clean(parsed.array), parsed.array["records"]).otherwise(failure)))

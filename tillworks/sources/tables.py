@@ -8,7 +8,7 @@ leaves the table as it was, and no write disturbs a running reader. Each table t
 from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.sources import files
@@ -34,10 +34,21 @@ class Table(Protocol):
 
 
 def align_columns(rows: DataFrame, table_rows: DataFrame) -> DataFrame:
-    """`rows` in the column order and types of a table. Other column names are an error."""
+    """`rows` in the column order and types of a table, as when yyyy-MM-dd text goes into a DATE column.
+
+    Other column names are an error, and so is a value that its column's type cannot hold.
+    """
     if sorted(rows.columns) != sorted(table_rows.columns):
         raise ValueError(f"The table has the columns {table_rows.columns}, but the rows have {rows.columns}.")
-    return rows.to(table_rows.schema.toNullable())
+
+    def cast(name: str, sql_type: str) -> Column:
+        value = rows[f"`{name}`"]
+        if (name, sql_type) in rows.dtypes:
+            return value
+        failure = F.when(value.isNotNull(), F.raise_error(F.lit(f"A value of {name} is not a valid {sql_type}")))
+        return F.coalesce(value.try_cast(sql_type), failure).alias(name)
+
+    return rows.select(*(cast(name, sql_type) for name, sql_type in table_rows.dtypes))
 
 
 class _Write(NamedTuple):
