@@ -1,15 +1,17 @@
 """Every job with an exact result agrees with its plain SQL statement."""
 
 import json
+import re
 
 import pytest
 
-from tests.support import assert_matches_sql, table_rows
+from tests.support import assert_matches_sql, physical_plan, table_rows
 from tillworks.jobs import JOBS
 from tillworks.plain_sql import plain_sql
 from tillworks.streaming.orders import stream_stage_orders
 
 WITH_SQL = [name for name, job in JOBS.items() if plain_sql(job)]
+UNSCALABLE_STEP = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 SORTED = {
     "kpi_orders_by_country",
     "kpi_category_sales_by_year",
@@ -27,7 +29,9 @@ def check(spark, tmp_path):
             (tmp_path / "orders").mkdir()
             (tmp_path / "orders" / "all.json").write_text(json.dumps(table_rows(data_dir, "raw_orders"), default=str))
             source = str(tmp_path)
-        assert_matches_sql(job(spark, source), data_dir, plain_sql(job), ordered=name in SORTED)
+        result = job(spark, source)
+        assert not UNSCALABLE_STEP.search(physical_plan(result))
+        assert_matches_sql(result, data_dir, plain_sql(job), ordered=name in SORTED)
 
     return compare
 

@@ -1,6 +1,7 @@
 """What the maintenance jobs do to stored tables. Their results are compared with SQL elsewhere."""
 
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.dataset as ds
@@ -9,6 +10,7 @@ import pytest
 from tests.support import arrow_table, assert_rows, instant, order, rows_of, table_rows, write_tables
 from tillworks.defaults import RUN_TIME
 from tillworks.maintenance.dimensions import upsert_customers, upsert_products
+from tillworks.maintenance.drops import apply_product_drops
 from tillworks.maintenance.facts import build_order_facts
 from tillworks.maintenance.order_months import MonthlyOrderStore, backfill_order_months
 from tillworks.maintenance.orders import dedupe_orders, upsert_orders
@@ -38,6 +40,37 @@ def test_merging_the_same_extract_later_keeps_the_load_times(spark, lake, awkwar
     assert {"id: missing", "id: conflicting rows"} <= reasons
 
 
+def test_product_drops_apply_column_by_column_in_landing_order(spark, lake, tmp_path):
+    # The drops and their damage are made up for the test.
+    header = "id,category,sub_category,product,price"
+    march, april, may, june = (instant(f"2024-0{month}-01") for month in range(3, 7))
+    drops = {
+        june: f"{header}\n001,Tea,,Green tea,3.005\n4,,,Jug,7\n2,Tea,,Black tea,free\n",
+        may: f"{header},stock_quantity\n1,Tea,,Tea,2,40\n3,Toys,,Kite,5,\n",
+        march: f"{header},description\n2,Old,,Stale name,1,stale\n",
+        april: "id;price\n1;9\n",
+    }
+    served = {"name": "Served", "price": Decimal(9), "stock_quantity": 6, "description": "kept", "load_date": april}
+    data_dir = write_tables(
+        tmp_path / "data",
+        served_products=[{"id": id, **served} for id in (1, 2, 9)],
+        product_files=[{"file_name": str(at.month), "landed_at": at, "file_text": text} for at, text in drops.items()],
+    )
+    for _ in range(2):
+        assert_rows(
+            apply_product_drops(spark, data_dir, lake_root=lake.root),
+            [
+                (1, "Green tea", "Tea", Decimal("3.01"), 40, "kept", june),
+                (2, "Served", None, 9, 6, "kept", april),
+                (3, "Kite", "Toys", 5, None, None, may),
+                (4, "Jug", None, 7, 0, None, june),
+                (9, "Served", None, 9, 6, "kept", april),
+            ],
+        )
+    refused = lake.quarantined("product_offers").select("id", "reasons")
+    assert_rows(refused, [("2", ["price: not a valid decimal(10,2)"])])
+
+
 def test_deduplication_accounts_for_every_row(spark, lake, awkward_dir):
     copies = sum(row[-1] for row in rows_of(dedupe_orders(spark, awkward_dir, lake_root=lake.root)))
     assert copies + lake.quarantined("orders_without_id").count() == len(table_rows(awkward_dir, "raw_orders"))

@@ -2,14 +2,21 @@
 
 import re
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations, pairwise
 
 import pytest
 
 from tests.brute_force import components, edit_distance, stationary_scores
-from tests.support import ask, assert_rows, table_rows
-from tillworks.mining.identities import customer_identity_clusters, duplicate_customer_pairs, shared_card_groups
+from tests.support import ask, assert_rows, instant, table_rows
+from tillworks.mining.identities import (
+    customer_identity_clusters,
+    duplicate_customer_pairs,
+    golden_customer_records,
+    shared_card_groups,
+)
 from tillworks.mining.products import product_journey_rank
+from tillworks.schemas import CUSTOMER_ATTRIBUTES
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -17,22 +24,38 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def test_duplicate_customer_pairs(spark, data_dir):
+def near_pairs(customers: list[dict]) -> list[tuple]:
     blocks = defaultdict(list)
-    for row in table_rows(data_dir, "served_customers"):
+    for row in customers:
         if all(row[name] is not None for name in ("first_name", "last_name", "birthday", "city")):
             name = f"{row['first_name'].strip(' ')} {row['last_name'].strip(' ')}".lower()
             blocks[row["birthday"], row["city"]].append((row["id"], name))
-    expected = [
+    return [
         (id_a, id_b, distance)
         for block in blocks.values()
         for (id_a, name_a), (id_b, name_b) in combinations(sorted(block), 2)
         if (distance := edit_distance(name_a, name_b)) <= 2
     ]
+
+
+def test_duplicate_customer_pairs(spark, data_dir):
+    expected = near_pairs(table_rows(data_dir, "served_customers"))
     assert {distance for *_, distance in expected} == {0, 1, 2}
     assert_rows(duplicate_customer_pairs(spark, data_dir), expected)
 
 
+def test_golden_customer_records(spark, data_dir):
+    customers = {row["id"]: row for row in table_rows(data_dir, "served_customers")}
+    pairs = near_pairs([row for row in customers.values() if row["birthday"] != date(1900, 1, 1)])
+    expected = []
+    for ids in components([*((id, id) for id in customers), *(pair[:2] for pair in pairs)]):
+        by_age = sorted(ids, key=lambda id: (customers[id]["load_date"] or instant("0001-01-01"), id), reverse=True)
+        columns = [[customers[id][name] for id in by_age] for name in CUSTOMER_ATTRIBUTES]
+        expected.append((min(ids), len(ids), *(next(filter(None, values), values[0]) for values in columns)))
+    assert len(expected) < len(customers)
+    assert_rows(golden_customer_records(spark, data_dir), expected)
+
+
 def test_customer_identity_clusters(spark, data_dir):
     links = []
     for id, email, phone in ask(data_dir, "SELECT id, email, phone FROM raw_customers WHERE id IS NOT NULL"):

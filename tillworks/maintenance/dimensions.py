@@ -10,7 +10,7 @@ from tillworks.defaults import RUN_TIME
 from tillworks.functions.dates import parse_day
 from tillworks.operators.constraints import default_value, screen
 from tillworks.operators.normalize import offered_products, with_load_time
-from tillworks.operators.versions import CONFLICTING, agreed_rows
+from tillworks.operators.versions import CONFLICTING, agreed_rows, differing_fields
 from tillworks.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMERS, LOAD_DATE, PRODUCTS, TableSpec
 from tillworks.scratch import temporary_intermediates
 from tillworks.sources.extracts import read_table
@@ -34,7 +34,7 @@ def snapshot_differences(extract: DataFrame, stored: DataFrame, columns: Sequenc
         .when(new.isNull(), "removed")
         .when(new != old, "changed")
     )
-    changed = F.concat_ws(",", *(F.when(~new[name].eqNullSafe(old[name]), name) for name in columns))
+    changed = differing_fields(new, old, columns)
     return both.select(
         "id", difference.alias("difference"), F.when(difference == "changed", changed).alias("changed_columns")
     ).dropna(subset=["difference"])

@@ -1,4 +1,4 @@
-"""Keep one current row per order."""
+"""Keep one current row per order, and account for how it came about."""
 
 from datetime import datetime
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import RUN_TIME
 from tillworks.operators.normalize import ORDER_FLAGS, flat_orders, typed_orders, with_real_dates
-from tillworks.operators.versions import greatest_row, is_deletion, latest_changes
+from tillworks.operators.ordered import OrderedGroups
+from tillworks.operators.versions import differing_fields, greatest_row, is_deletion, latest_changes
+from tillworks.schemas import FLAT_ORDER_COLUMNS
 from tillworks.sources.extracts import read_table
 from tillworks.sources.lake import Lake
 from tillworks.sources.tables import DELETED, KeyedTable
@@ -35,6 +37,38 @@ def merge_order_changes(table: KeyedTable, updates: DataFrame) -> None:
     table.merge(typed_orders(latest_changes(updates), is_deletion().alias(DELETED)))
 
 
+def change_effects(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each distinct change with its `effect` on the version before it, and for an update its `changed_columns`.
+
+    An order starts as its latest raw version, and its changes follow in the order in which they happened. The
+    effect is 'created' where there was no order, 'cancelled', 'delivered' if only a missing delivery date was
+    filled in, 'amended', or 'none'.
+    """
+    record = F.struct(*FLAT_ORDER_COLUMNS)
+    changes = flat_orders(updates, "update_id", "changed_at", "change_type").select(
+        "id", "changed_at", "update_id", F.when(~is_deletion(), record).alias("record")
+    )
+    first_versions = latest_versions(raw_orders).select("id", record.alias("record"))
+    versions = changes.distinct().unionByName(
+        first_versions.join(updates.select("id").distinct(), "id"), allowMissingColumns=True
+    )
+    history = OrderedGroups(["id"], ["changed_at", "update_id"])
+    compared = history.last_before(history.slice(versions), previous=F.struct("record"))
+
+    new, old = F.col("record"), F.col("previous.record")
+    changed = F.when(new != old, differing_fields(new, old, FLAT_ORDER_COLUMNS))
+    effect = (
+        F.when(new.eqNullSafe(old), "none")
+        .when(old.isNull(), "created")
+        .when(new.isNull(), "cancelled")
+        .when((changed == "delivery_date") & old["delivery_date"].isNull(), "delivered")
+        .otherwise("amended")
+    )
+    return compared.dropna(subset=["update_id"]).select(
+        "update_id", "id", "changed_at", effect.alias("effect"), changed.alias("changed_columns")
+    )
+
+
 def dedupe_orders(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -54,3 +88,8 @@ def upsert_orders(spark: SparkSession, data_dir: str, *, lake_root: str | None =
     table.create_if_missing(with_real_dates(first_load))
     merge_order_changes(table, read_table(spark, data_dir, "order_updates"))
     return table.read()
+
+
+def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what each change in the feed did to its order, since the feed sends whole records and no reasons."""
+    return change_effects(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "order_updates"))

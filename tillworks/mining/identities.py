@@ -1,19 +1,32 @@
 """Which customer ids are really one person, one household or one ring."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.orders import card_token
 from tillworks.functions.text import ascii_lower
-from tillworks.operators.components import linked_through
+from tillworks.operators.components import connected_components, linked_through
 from tillworks.operators.lookup import lookup
 from tillworks.operators.near_texts import near_texts
 from tillworks.operators.pairs import pairs_within
+from tillworks.operators.versions import prevailing
+from tillworks.schemas import CUSTOMER_ATTRIBUTES, LOAD_DATE
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_orders, read_table
 
 # With fewer digits than this, a phone is a stand-in such as "0".
 LEAST_PHONE_DIGITS = 7
+STAND_IN_BIRTHDAY = date(1900, 1, 1)
+# Names are compared only among customers who agree in these columns.
+BLOCK = ["birthday", "city"]
+
+
+def _comparable(customers: DataFrame) -> DataFrame:
+    """The `id`, the block and the lower-cased name, as `text`, of each customer who has all of them."""
+    name = F.lower(F.concat(F.trim("first_name"), F.lit(" "), F.trim("last_name")))
+    return materialize(customers.select("id", *BLOCK, name.alias("text")).dropna())
 
 
 def likely_duplicates(customers: DataFrame) -> DataFrame:
@@ -21,20 +34,45 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
 
     Each distinct name is compared once, however many customers bear it.
     """
-    block = ["birthday", "city"]
-    name = F.lower(F.concat(F.trim("first_name"), F.lit(" "), F.trim("last_name")))
-    people = customers.select("id", *block, name.alias("text")).dropna()
-
-    namesakes = pairs_within(people, [*block, "text"], "id").select("a.id", "b.id", F.lit(0))
+    people = _comparable(customers)
+    namesakes = pairs_within(people, [*BLOCK, "text"], "id").select("a.id", "b.id", F.lit(0))
     misspelt = (
-        near_texts(people.drop("id").distinct(), block)
-        .join(people.toDF("one", *block, "text_a"), [*block, "text_a"])
-        .join(people.toDF("other", *block, "text_b"), [*block, "text_b"])
+        near_texts(people.drop("id").distinct(), BLOCK)
+        .join(people.toDF("one", *BLOCK, "text_a"), [*BLOCK, "text_a"])
+        .join(people.toDF("other", *BLOCK, "text_b"), [*BLOCK, "text_b"])
         .select(F.least("one", "other"), F.greatest("one", "other"), "distance")
     )
     return namesakes.union(misspelt).toDF("id_a", "id_b", "distance")
 
 
+def merged_duplicates(customers: DataFrame) -> DataFrame:
+    """One record per chain of `likely_duplicates`, and per other customer, under the least id of its `records`.
+
+    Each attribute comes from the most recently loaded record that has it, neither null nor empty. A stand-in
+    birthday is no evidence, and merges nobody. Namesakes are linked to the first of them, not to each other.
+    """
+    people = _comparable(customers.where(F.col("birthday") != STAND_IN_BIRTHDAY))
+    names = materialize(people.groupBy(*BLOCK, "text").agg(F.min("id").alias("other")))
+    misspelt = (
+        near_texts(names.drop("other"), BLOCK)
+        .join(names.toDF(*BLOCK, "text_a", "node"), [*BLOCK, "text_a"])
+        .join(names.toDF(*BLOCK, "text_b", "other"), [*BLOCK, "text_b"])
+    )
+    namesakes = lookup(people, names, [*BLOCK, "text"], "inner")
+    persons = connected_components(misspelt.select("node", "other").union(namesakes.select("id", "other")))
+
+    def survivor(name: str) -> Column:
+        is_filled = (F.col(name).cast("string") != "").eqNullSafe(True)
+        return prevailing(F.col(name), is_filled, LOAD_DATE, "id").alias(name)
+
+    return (
+        customers.join(persons, customers.id == persons.node, "left")
+        .groupBy(F.coalesce("component", "id").alias("person"))
+        .agg(F.min("id").alias("id"), F.count("*").alias("records"), *map(survivor, CUSTOMER_ATTRIBUTES))
+        .drop("person")
+    )
+
+
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Per id: the least id and the size of the cluster that chains of shared emails and phones put it in.
 
@@ -88,6 +126,11 @@ def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return likely_duplicates(read_table(spark, data_dir, "served_customers"))
 
 
+def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the served customers who signed up more than once into one best record each."""
+    return merged_duplicates(read_table(spark, data_dir, "served_customers"))
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the extract's customer ids into people, by their contact details."""
     return identity_clusters(read_table(spark, data_dir, "raw_customers"))

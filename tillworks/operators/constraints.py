@@ -49,7 +49,7 @@ def does_not_fit(rows: DataFrame, column: ColumnSpec) -> Column:
     return F.col(column.name).isNotNull() & converted(rows, column).isNull()
 
 
-def faults(rows: DataFrame, spec: TableSpec) -> list[Column]:
+def _fault_per_column(rows: DataFrame, spec: TableSpec) -> list[Column]:
     """Per checked column, what is wrong with a raw row's value, such as 'price: missing'; null if nothing."""
 
     def fault(column: ColumnSpec) -> Column:
@@ -60,9 +60,14 @@ def faults(rows: DataFrame, spec: TableSpec) -> list[Column]:
     return [fault(column) for column in offered_columns(rows, spec) if not column.lenient]
 
 
+def faults(rows: DataFrame, spec: TableSpec) -> Column:
+    """Everything that is wrong with a raw row on its own, as an array."""
+    return F.array_compact(F.array(*_fault_per_column(rows, spec)))
+
+
 def is_valid(rows: DataFrame, spec: TableSpec) -> Column:
     """True for the raw rows that fit the table, leaving aside whether their key is unique."""
-    return F.coalesce(*faults(rows, spec)).isNull()
+    return F.coalesce(*_fault_per_column(rows, spec)).isNull()
 
 
 def screen(rows: DataFrame, spec: TableSpec, loaded: DataFrame | None = None) -> Screened:
@@ -84,7 +89,7 @@ def screen(rows: DataFrame, spec: TableSpec, loaded: DataFrame | None = None) ->
     has_clash = F.col("_clash").isNotNull()
     clashes = materialize(candidates.where(has_clash).select(F.col(spec.key).alias("_key"), "_clash"))
     refused = lookup(rows.withColumn("_key", typed[spec.key]), clashes, "_key").where(has_clash | ~valid)
-    reasons = F.when(valid, F.array("_clash")).otherwise(F.array_compact(F.array(*faults(rows, spec))))
+    reasons = F.when(valid, F.array("_clash")).otherwise(faults(rows, spec))
     return Screened(
         accepted=candidates.where(~has_clash).drop("_clash"),
         refused=refused.select(*rows.columns, reasons.alias(REASONS)),

@@ -20,6 +20,16 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]
     return grouped.select(*restored, *grouped.drop(*keys, "_row").columns)
 
 
+def prevailing(value: Column, *precedence: str | Column) -> Column:
+    """An aggregate for one column: its value in the row that is greatest by `precedence`, then by the value."""
+    return F.max(F.struct(*precedence, value.alias("value")))["value"]
+
+
+def differing_fields(new: Column, old: Column, names: Sequence[str]) -> Column:
+    """The names, joined by commas, of the fields in which two versions of a record differ. Null equals null."""
+    return F.concat_ws(",", *(F.when(~new[name].eqNullSafe(old[name]), name) for name in names))
+
+
 def latest_changes(feed: DataFrame) -> DataFrame:
     """Per id, the change of a feed that happened last, however late or often it was delivered."""
     return greatest_row(feed, ["id"], ["changed_at", "update_id"])

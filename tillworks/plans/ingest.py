@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tillworks.defaults import RUN_TIME
 from tillworks.operators.constraints import converted, default_value
 from tillworks.operators.normalize import flat_orders, with_load_time
-from tillworks.schemas import FLAT_ORDER_COLUMNS, LOAD_DATE, PRODUCTS, RAW_ORDER_SCHEMA, RAW_PRODUCT_COLUMNS
+from tillworks.schemas import (
+    FLAT_ORDER_COLUMNS,
+    LOAD_DATE,
+    OPTIONAL_PRODUCT_COLUMNS,
+    PRODUCTS,
+    RAW_ORDER_SCHEMA,
+    RAW_PRODUCT_COLUMNS,
+)
 from tillworks.scratch import materialize
 from tillworks.sources import csv_drops, json_drops
 from tillworks.sources.extracts import read_table
@@ -21,7 +28,6 @@ INTEGER_FIELDS = ("id", "customer_id", "product.product_id", "product.quantity")
 TEXT_FIELDS = ("credit_card", "order_date", "delivery_date")
 # The order schema reads any JSON value into a text field. Text like this may have been no string or integer.
 MAY_BE_OTHER_VALUE = r"\A([\[{]|true|false|-?[0-9]+[.eE])"
-OPTIONAL_PRODUCT_COLUMNS = ("stock_quantity", "description")
 
 
 def _record_fault(element: Column, order: Column) -> Column:

@@ -1,12 +1,15 @@
-"""Find the orders that reports would silently lose or multiply."""
+"""Find the orders that reports would silently lose, multiply or be swamped by."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import line_amount, total_units
+from tillworks.operators.lookup import lookup
 from tillworks.operators.normalize import typed_products
+from tillworks.operators.sales import sales_lines
 from tillworks.reports.kpis import product_listings
-from tillworks.sources.extracts import read_orders, read_table
+from tillworks.scratch import materialize
+from tillworks.sources.extracts import read_catalogue, read_orders, read_table
 
 
 def orphans(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -55,6 +58,28 @@ def kpi_outcomes(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def outsized_orders(orders: DataFrame, catalogue: DataFrame, factor: int) -> DataFrame:
+    """The orders whose quantity, ordered or returned, is over `factor` times what is typical of their category.
+
+    The typical quantity is the geometric mean, which a few quantities of twelve digits hardly move. It is never
+    below 1, so only orders of more than `factor` units need to be joined.
+    """
+    size = F.abs(F.col("quantity_product").cast("double"))
+    logs = orders.where(size > 0).groupBy("product_id").agg(F.sum(F.log(size)).alias("logs"), F.count("*").alias("n"))
+    # Inside a struct, a null category joins like any other.
+    typical = materialize(
+        logs.join(catalogue, "product_id")
+        .groupBy(F.struct("category").alias("kind"))
+        .agg(F.exp(F.sum("logs") / F.sum("n")).alias("typical_quantity"))
+    )
+    large = sales_lines(orders.where(~F.col("quantity_product").between(-factor, factor)), catalogue)
+    return (
+        lookup(large.withColumn("kind", F.struct("category")), typical, "kind", "inner")
+        .where(size > factor * F.col("typical_quantity"))
+        .select("id", "order_date", "product_id", "category", "quantity_product", "typical_quantity", "amount")
+    )
+
+
 def check_order_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers and products that orders point to in vain."""
     return orphans(
@@ -67,3 +92,8 @@ def check_order_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_orders_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the gap between the raw order count and the sales KPIs, row for row."""
     return kpi_outcomes(read_orders(spark, data_dir), read_table(spark, data_dir, "raw_products"))
+
+
+def implausible_order_quantities(spark: SparkSession, data_dir: str, *, factor: int = 100) -> DataFrame:
+    """List the orders whose quantity is probably a typing error. One of them can outweigh a year's sales."""
+    return outsized_orders(read_orders(spark, data_dir), read_catalogue(spark, data_dir), factor)
