@@ -113,6 +113,14 @@ def test_overlaps_are_exact_wherever_crowds_begin(stored, dice, qualifies, crowd
     assert_rows(overlapping_pairs(memberships, ["n"], 4, qualifies, crowded_above), expected)
 
 
+def test_group_that_holds_every_item_is_counted_but_not_paired(spark):
+    items = spark.range(200_000).toDF("item")
+    # Pairing group -1 would give twenty billion pairs. Each two neighbouring items share two small groups as well.
+    memberships = materialize(items.selectExpr("explode(array(-1, item div 2, 1000000 + item div 2)) AS n", "item"))
+    pairs = overlapping_pairs(memberships, ["n"], 3, lambda shared, *_: shared >= 3)
+    assert_rows(pairs.groupBy(pairs.item_b - pairs.item_a, "shared").count(), [(1, 3, 100_000)])
+
+
 @pytest.mark.parametrize("crowded_above", [0, 10_000], ids=["signed", "compared"])
 def test_near_texts_miss_no_pair(stored, dice, crowded_above):
     def edited(text: str) -> str:
@@ -155,6 +163,18 @@ def test_pagerank_with_dead_ends_cycles_and_loners(stored, cluster_like, dice):
     np.testing.assert_allclose(found, stationary_scores(nodes, edges, 0.5), rtol=1e-7)
 
 
+def test_pagerank_of_loosely_linked_communities(stored, dice):
+    edges = {(first + dice.randrange(12), first + dice.randrange(12)): 50 for first in (0, 20, 40) for _ in range(70)}
+    edges |= {(0, 20): 1, (20, 40): 9, (41, 1): 2}
+    nodes = sorted({node for edge in edges for node in edge})
+    scores = pagerank(
+        stored([(node,) for node in nodes], "node bigint"),
+        stored([(*edge, weight) for edge, weight in edges.items()], "source bigint, target bigint, weight bigint"),
+    )
+    found = [score for _, score in sorted(rows_of(scores))]
+    np.testing.assert_allclose(found, stationary_scores(nodes, edges, 0.85), rtol=1e-7)
+
+
 def test_itemsets_of_any_size(stored, dice):
     baskets = [dice.sample("abcdefghij", dice.randint(1, 5)) for _ in range(200)] + [list("abcdez")] * 6
     counts = Counter(items for basket in baskets for n in range(1, 7) for items in combinations(sorted(basket), n))

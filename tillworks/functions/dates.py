@@ -11,7 +11,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 def parse_day(text: Column) -> Column:
     """The date that M/d/yyyy text names; null for any other text and for days that do not exist."""
-    return F.regexp_replace(text, DAY_TEXT, "$3-$1-$2").try_cast("date")
+    # Unlike `try_cast`, this does not throw and catch an exception for each bad date.
+    return F.try_to_date(F.regexp_replace(text, DAY_TEXT, "$3-$1-$2"))
 
 
 def iso_day(text: Column) -> Column:

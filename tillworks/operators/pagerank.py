@@ -1,55 +1,92 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration with Anderson acceleration (Walker and Ni, SINUM 2011).
 
-from pyspark.sql import DataFrame
+One walker starts at every node and stops where it would jump. A node's score is its share of all visits:
+
+    visits = 1 + damping x the visits of the nodes that lead to it, each times the share of that edge
+
+Iterating this takes over a hundred steps where the graph falls into loosely linked communities. So each stretch of
+steps starts from the mix of the last few results whose movements cancel best.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import fits_broadcast, hot_keys, lookup, salted_join
 from tillworks.scratch import materialize
 
-# Steps that are planned as one query, between two looks at how much the scores still move.
-STEPS_PER_CHECK = 6
+# The steps of a stretch are planned as one query.
+STEPS_PER_STRETCH = 5
+STRETCHES_MIXED = 5
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """`node` and `score` for each of the distinct `nodes`. Scores are positive and add up to 1.
 
     `edges` has one row of `source`, `target` and `weight` per edge. With probability `damping` a walker
     follows an edge in proportion to its weight; otherwise, or at a dead end, it jumps to any node. The walk
-    has converged when no score moves by more than `tolerance` of itself between two checks.
+    has converged when no score moves by more than `tolerance` of itself during a stretch.
     """
     if not 0 <= damping < 1:
         raise ValueError("The walk converges only with a damping from 0 up to, but not including, 1.")
-    out_weights = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out_weight"))
-    nodes = materialize(nodes.join(out_weights, "node", "left"))
-    node_count = nodes.count()
-    # Every node sends a share of nothing to itself, so that it keeps a row when nothing else leads to it.
-    moves = materialize(
-        lookup(edges.withColumnRenamed("source", "node"), nodes, "node", "inner")
-        .select("node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share"))
-        .union(nodes.select("node", "node", F.lit(0.0)))
-    )
+    nodes = materialize(nodes)
+    moves = materialize(_moves(nodes, edges, damping))
     hot = None if fits_broadcast(nodes) else hot_keys(moves, ["node"])
 
-    def step(scores: DataFrame, jump: float) -> DataFrame:
+    def step(visited: DataFrame) -> DataFrame:
         if hot is None:
-            walked = moves.join(F.broadcast(scores), "node")
+            walked = moves.join(F.broadcast(visited), "node")
         else:
-            walked = salted_join(moves, scores, ["node"], hot, "inner")
-        arriving = F.sum(F.col("share") * F.col("score")) + jump
-        return walked.groupBy(F.col("target").alias("node")).agg(arriving.alias("score"))
-
-    state = nodes.withColumns({"score": F.lit(1.0), "earlier": F.lit(0.0)})
-    score = F.col("score")
-    while node_count:
-        total, stranded, movement = state.agg(
-            F.sum(score),
-            F.sum(F.when(F.col("out_weight").isNull(), score).otherwise(0)),
-            F.max(F.abs(score - F.col("earlier")) / score),
-        ).first()
-        if movement <= tolerance:
-            return state.select("node", (score / total).alias("score"))
-        scores = state.select("node", "score")
-        for _ in range(STEPS_PER_CHECK):
-            scores = step(scores, jump=((1 - damping) * total + damping * stranded) / node_count)
-        state = materialize(scores.join(state.select("node", "out_weight", score.alias("earlier")), "node"))
-    return state.select("node", "score")
+            walked = salted_join(moves, visited, ["node"], hot, "inner")
+        arriving = 1 + F.sum(F.col("share") * F.col("visits"))
+        return walked.groupBy(F.col("target").alias("node")).agg(arriving.alias("visits"))
+
+    # Per node, the visits after each of the last stretches and how far they moved during it, newest first.
+    state = nodes.withColumns({"results": F.lit([1 / (1 - damping)]), "movements": F.array().cast("array<double>")})
+    mix, stretches, movement = [1.0], 0, np.inf
+    while movement > tolerance:
+        start = sum(weight * F.col("results")[age] for age, weight in enumerate(mix))
+        visited = state.select("node", start.alias("visits"))
+        for _ in range(STEPS_PER_STRETCH):
+            visited = step(visited)
+        newest = {"results": F.col("visits"), "movements": F.col("visits") - start}
+        state = materialize(state.join(visited, "node").select("node", *map(_remembered, newest, newest.values())))
+        stretches += 1
+        movement, mix = _movement_and_best_mix(state, min(stretches, STRETCHES_MIXED))
+    visits = F.col("results")[0]
+    return state.select("node", (visits / state.agg(F.sum(visits)).scalar()).alias("score"))
+
+
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` of each `node`'s visitors who go on to a `target`.
+
+    Every node also sends a share of nothing to itself, so that it keeps a row when nothing else leads to it.
+    """
+    leaving = edges.withColumnRenamed("source", "node")
+    out_weights = materialize(leaving.groupBy("node").agg(F.sum("weight").alias("out_weight")))
+    return (
+        lookup(leaving, out_weights, "node", "inner")
+        .select("node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share"))
+        .union(nodes.select("node", "node", F.lit(0.0)))
+    )
+
+
+def _remembered(name: str, newest: Column) -> Column:
+    return F.slice(F.array_prepend(name, newest), 1, STRETCHES_MIXED).alias(name)
+
+
+def _movement_and_best_mix(state: DataFrame, known: int) -> tuple[float, list[float]]:
+    """The last stretch's greatest relative movement, and the weights under which the `known` movements cancel best.
+
+    The weights add up to 1. They are fitted in a norm in which every step is a contraction, so that mixing does
+    not undo the convergence of the plain iteration.
+    """
+    moved, visits = F.col("movements"), F.greatest(F.col("results")[0], F.lit(1.0))
+    products = [F.sum(moved[one] * moved[other] / visits) for one in range(known) for other in range(known)]
+    greatest, *sums = state.agg(F.max(F.abs(moved[0]) / visits), *products).first()
+    if not greatest:
+        return 0.0, [1.0]
+    gram = np.reshape(sums, (known, known))
+    scale = np.diag(gram) ** -0.5
+    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-12 * np.eye(known), scale)
+    return greatest, (weights / weights.sum()).tolist()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import is_unreadable_day, parse_day, utc_day
+from tillworks.functions.numbers import parse_integer
 from tillworks.sources.extracts import read_table
 
 TIME_OF_DAY = r"[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?\z"
@@ -16,7 +17,7 @@ SHORT_YEAR_DAY = r"\A([0-9]{1,2}/[0-9]{1,2}/)([0-9]{2})\z"
 def _other_readings(text: Column, landing_day: Column) -> dict[str, Column]:
     """What date text means in each layout that exports are known to slip into. At most one is not null."""
     landing_year = F.year(landing_day)
-    years_back = F.pmod(landing_year - F.regexp_extract(text, SHORT_YEAR_DAY, 2).try_cast("int"), F.lit(100))
+    years_back = F.pmod(landing_year - parse_integer(F.regexp_extract(text, SHORT_YEAR_DAY, 2)), F.lit(100))
     with_century = F.concat(F.regexp_extract(text, SHORT_YEAR_DAY, 1), (landing_year - years_back).cast("string"))
     return {
         "surrounding_text": parse_day(text),
