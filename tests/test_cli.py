@@ -48,6 +48,8 @@ def test_load_fills_the_serving_tables_step_by_step_and_kpis_read_them(lake, sma
     main([*load, "--through", "stage_orders"])
     loaded_customers = lake.table("customers").read().count()
     assert loaded_customers > 100 and not lake.table("products").exists()
+    main(["staged", "--lake", lake.root])
+    assert "|orders|present|1|1|" in capsys.readouterr().out.replace(" ", "")
     main(load)
     assert lake.table("orders").read().count() == lake.table("products").read().count() == 1
     assert lake.table("customers").read().count() == loaded_customers

@@ -227,6 +227,13 @@ def test_half_finished_append_is_completed_and_a_later_run_appends_again(lake, c
     assert table.read().count() == 6
 
 
+def test_append_that_arrived_twice_is_not_taken_for_finished(lake, customers):
+    table, extract = lake.table("customers"), extracted_customers(customers, RUN_TIME)
+    table.append(extract.union(extract.where("id = 2")))
+    with pytest.raises(RuntimeError, match="written twice"):
+        append_once(extract, table, RUN_TIME)
+
+
 def test_customers_append_once_to_a_declared_table_with_a_date_column(lake, customers):
     table = lake.declared_table(CUSTOMERS)
     for _ in range(2):

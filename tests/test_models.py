@@ -1,4 +1,4 @@
-"""Models are judged on data that they have not seen, or on patterns that the test has planted."""
+"""Models are tested on data that they have not seen, or on patterns that the test has planted."""
 
 import math
 import random

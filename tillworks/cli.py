@@ -1,4 +1,4 @@
-"""The command line: `python -m tillworks {load,kpi,run,jobs}`."""
+"""The command line: `python -m tillworks {load,staged,kpi,run,jobs}`."""
 
 import argparse
 import dataclasses
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import JOBS
 from tillworks.plans.load import TASKS, run_load, served_summary
-from tillworks.plans.publish import Target
+from tillworks.plans.publish import STAGED_DATASETS, Target
+from tillworks.plans.staging import check_staged_files
 from tillworks.reports.kpis import category_report, country_report, payment_report
 from tillworks.scratch import temporary_intermediates
 from tillworks.session import build_session
@@ -94,6 +95,10 @@ def _load(args: argparse.Namespace) -> None:
         served_summary(target).show(truncate=False)
 
 
+def _staged(args: argparse.Namespace) -> None:
+    check_staged_files(Lake.open(build_session(), args.lake), args.datasets).show(truncate=False)
+
+
 def _kpi(args: argparse.Namespace) -> None:
     report, dimension = _KPIS[args.report]
     target = _target(build_session(), args)
@@ -127,6 +132,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--through", choices=TASKS, default=TASKS[-1], help="the last task to run")
     load.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed task is retried")
 
+    staged = commands.add_parser("staged", help="count the staged files and rows, and show what is missing")
+    staged.set_defaults(action=_staged)
+    staged.add_argument("datasets", nargs="*", default=STAGED_DATASETS)
+    staged.add_argument("--lake", required=True, help="lake that holds the staging zone")
+
     kpi = commands.add_parser("kpi", help="answer a KPI from the serving tables")
     kpi.set_defaults(action=_kpi)
     kpi.add_argument("report", choices=_KPIS)

@@ -30,12 +30,16 @@ def append_once(customers: DataFrame, table: Table, run_time: datetime) -> None:
     """Append a run's customers, less those that an interrupted start of the same run already wrote.
 
     The run's rows are recognised by their load time. The difference is taken row for row, so that repeats
-    in the source stay.
+    in the source stay. A database can hold rows twice, from a task that was lost just after its commit. That
+    cannot be undone from here, and is an error.
     """
     if table.exists():
         written = table.read().where(F.col(LOAD_DATE) == run_time)
         if not written.isEmpty():
-            customers = materialize(align_columns(customers, written).exceptAll(written))
+            customers = align_columns(customers, written)
+            if not written.exceptAll(customers).intersect(customers).isEmpty():
+                raise RuntimeError(f"Customers were written twice. Delete those with {LOAD_DATE} {run_time} and rerun.")
+            customers = materialize(customers.exceptAll(written))
     table.append(customers)
 
 
