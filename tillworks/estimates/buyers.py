@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lookup
+from tillworks.operators.normalize import dated
 from tillworks.operators.pairs import pairs_within
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_catalogue, read_customers, read_orders
@@ -18,9 +19,9 @@ SKETCHES_PER_TILE = 16
 
 def monthly_buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per country and `month` (yyyy-MM): the exact `orders` and a HyperLogLog `sketch` of their buyers."""
-    dated = orders.dropna(subset=["customer_id", "order_date"])
+    attributed = dated(orders).dropna(subset=["customer_id"])
     return (
-        lookup(dated, customers.select("customer_id", "country"), "customer_id", profile=orders)
+        lookup(attributed, customers.select("customer_id", "country"), "customer_id", profile=orders)
         .groupBy("country", F.trunc("order_date", "month").alias("month"))
         .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", HLL_LOG_REGISTERS).alias("sketch"))
         .withColumn("month", F.substring(F.col("month").cast("string"), 1, 7))

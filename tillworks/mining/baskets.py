@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.itemsets import frequent_itemsets
 from tillworks.operators.lookup import lookup
+from tillworks.operators.normalize import dated
 from tillworks.operators.overlap import overlapping_pairs
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_catalogue, read_orders
@@ -17,7 +18,7 @@ BASKET = ("customer_id", "order_date")
 
 def _fill_baskets(orders: DataFrame, item: str) -> tuple[DataFrame, int]:
     """The distinct items of each basket, and the number of baskets."""
-    memberships = materialize(orders.select(*BASKET, F.col(item).alias("item")).dropna().distinct())
+    memberships = materialize(dated(orders).select(*BASKET, F.col(item).alias("item")).dropna().distinct())
     return memberships, memberships.select(*BASKET).distinct().count()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.orders import card_token
+from tillworks.operators.normalize import dated
 from tillworks.sources.extracts import read_orders
 
 WINDOW_DAYS = 7
@@ -16,9 +17,8 @@ def weekly_card_use(orders: DataFrame) -> DataFrame:
     a week after it last appeared; the distinct count is the running sum of those entries and exits. Both
     windows have at most one row per day, however much a stand-in card is used.
     """
-    uses = orders.select(
-        card_token(F.col("credit_card")).alias("card"), F.unix_date("order_date").alias("day"), "id", "customer_id"
-    ).dropna(subset=["card", "day"])
+    card_and_day = {"card": card_token(F.col("credit_card")), "day": F.unix_date("order_date")}
+    uses = dated(orders).withColumns(card_and_day).dropna(subset=["card"])
     sightings = uses.unpivot(["card", "day"], ["id", "customer_id"], "kind", "value").distinct()
 
     day, same_value = F.col("day"), Window.partitionBy("card", "kind", "value").orderBy("day")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.normalize import dated
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.overlap import overlapping_pairs
 from tillworks.operators.pagerank import pagerank
@@ -47,7 +48,7 @@ def journey_ranks(orders: DataFrame, damping: float) -> DataFrame:
     1 to the weight of that edge.
     """
     journey = OrderedGroups(["customer_id"], ["order_date", "id", "product_id"])
-    stops = journey.slice(orders.select(*journey.keys, *journey.order).dropna().distinct())
+    stops = journey.slice(dated(orders).select(*journey.keys, *journey.order).dropna().distinct())
     edges = (
         journey.last_before(stops, source=F.col("product_id"))
         .where(F.col("source") != F.col("product_id"))

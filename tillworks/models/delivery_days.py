@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lookup
+from tillworks.operators.normalize import dated
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_catalogue, read_customers, read_orders
 
@@ -41,7 +42,7 @@ def predicted_lead_times(orders: DataFrame, customers: DataFrame, catalogue: Dat
     iterates over a small table.
     """
     lead = F.datediff("delivery_date", "order_date")
-    located = lookup(orders, customers.select("customer_id", "country"), "customer_id")
+    located = lookup(dated(orders), customers.select("customer_id", "country"), "customer_id", profile=orders)
     described = lookup(located, catalogue.select("product_id", "category"), "product_id", profile=orders).select(
         "id",
         "order_date",

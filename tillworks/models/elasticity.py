@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.as_of import as_of
 from tillworks.operators.lookup import lookup
-from tillworks.operators.normalize import product_catalogue
+from tillworks.operators.normalize import dated, product_catalogue
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.sales import closing_prices
 from tillworks.scratch import materialize
@@ -32,7 +32,7 @@ def demand_by_price(orders: DataFrame, product_history: DataFrame) -> DataFrame:
     Days on which the product did not sell count towards the season too. They are never listed: the season of
     a price is the difference between what the shop had yet to sell on its first day and on that of the next.
     """
-    sold = orders.dropna(subset=["product_id", "order_date"]).where(F.col("quantity_product") > 0)
+    sold = dated(orders).dropna(subset=["product_id"]).where(F.col("quantity_product") > 0)
     ordinary = sold.agg(F.percentile_approx("quantity_product", ORDINARY_QUANTITY)).scalar()
     daily = materialize(
         sold.withColumn("units", F.least("quantity_product", ordinary).cast("double"))

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.normalize import dated
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_orders
 
@@ -39,7 +40,7 @@ def repeat_probabilities(orders: DataFrame, cutoff: date, last_day: date) -> Dat
     earlier year, so that the season matches; where history is too short for that, as of the latest day whose
     answer is known. If that teaches nothing either, everyone gets the smoothed base rate.
     """
-    order_days = materialize(orders.select("customer_id", "order_date").dropna().distinct())
+    order_days = materialize(dated(orders).select("customer_id", "order_date").dropna().distinct())
     history = order_days.where(F.col("order_date") < cutoff)
     horizon = last_day - cutoff + timedelta(days=1)
     customers = customers_as_of(order_days, cutoff, horizon)

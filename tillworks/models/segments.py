@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import REPORT_DAY
+from tillworks.operators.normalize import dated
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_orders
 
@@ -19,7 +20,8 @@ HABITS = ("recency_days", "order_days", "products")
 def buying_habits(orders: DataFrame, report_day: date) -> DataFrame:
     """Per customer who ordered before the report day: days since then, days with orders, distinct products."""
     return (
-        orders.dropna(subset=["customer_id"])
+        dated(orders)
+        .dropna(subset=["customer_id"])
         .where(F.col("order_date") < report_day)
         .groupBy("customer_id")
         .agg(

@@ -45,10 +45,12 @@ def order_signals(orders: DataFrame, catalogue: DataFrame, customers: DataFrame)
     log_amount = F.signum("amount") * F.log1p(F.abs("amount"))
     by_category = lines.groupBy("category").agg(F.percentile_approx(log_amount, 0.5, 1000).alias("typical_amount"))
     rows = F.count("*")
-    by_card_country = (
+    # Few cards are used from several countries. Keeping only those usually saves a shuffle of the orders.
+    by_card_country = materialize(
         lines.dropna(subset=["card", "country"])
         .groupBy("card", "country")
         .agg((F.sum(rows).over(Window.partitionBy("card")) / rows).alias("country_rarity"))
+        .where(F.col("country_rarity") > 1)
     )
     by_customer_day = lines.groupBy("customer_id", "order_date").agg(
         (rows / F.avg(rows).over(Window.partitionBy("customer_id"))).alias("times_usual")
@@ -62,7 +64,7 @@ def order_signals(orders: DataFrame, catalogue: DataFrame, customers: DataFrame)
         "amount_deviation": F.abs(log_amount - F.col("typical_amount")),
         "quantity_size": F.log1p(F.abs(F.col("quantity_product").cast("double"))),
         "card_customers": F.log1p("customers_7d"),
-        "card_abroad": F.log("country_rarity"),
+        "card_abroad": F.when(F.col("card").isNotNull(), F.log(F.coalesce("country_rarity", F.lit(1)))),
         "card_orders": F.log1p("orders_7d"),
         "customer_burst": F.log("times_usual"),
     }

@@ -45,6 +45,15 @@ def typed_orders(raw: DataFrame, *keep: str | Column) -> DataFrame:
     return with_real_dates(flat_orders(raw, *keep))
 
 
+def dated(orders: DataFrame) -> DataFrame:
+    """The typed orders that have an order date.
+
+    Spark pushes a filter on the date below its parsing, and so parses it again for every condition. It pushes
+    none below `explode`, so here the date is parsed once, whatever filters follow.
+    """
+    return orders.withColumn("order_date", F.explode(F.array("order_date"))).dropna(subset=["order_date"])
+
+
 def staged_orders(raw: DataFrame, run_time: datetime | None) -> DataFrame:
     """Flat orders as the staging zone holds them: dates as yyyy-MM-dd text, and the load time."""
     normalised = flat_orders(raw).withColumns({name: iso_day(F.col(name)) for name in ORDER_DATES})

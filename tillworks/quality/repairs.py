@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import is_unreadable_day, parse_day, utc_day
 from tillworks.functions.numbers import parse_integer
+from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_table
 
 TIME_OF_DAY = r"[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?\z"
@@ -50,7 +51,7 @@ def spelling_variants(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     The usual spelling is the one in most rows; ties go to the least by code point.
     """
-    spellings = (
+    spellings = materialize(
         rows.unpivot([], list(names), "column_name", "spelling")
         .dropna()
         .groupBy("column_name", "spelling")

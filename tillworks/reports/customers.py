@@ -9,6 +9,7 @@ from tillworks.defaults import REPORT_DAY
 from tillworks.functions.dates import month_number, utc_day
 from tillworks.functions.numbers import MONEY, money_or_zero
 from tillworks.operators.as_of import as_of
+from tillworks.operators.normalize import dated
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.sales import sales_lines
 from tillworks.operators.versions import greatest_row, is_deletion
@@ -24,36 +25,30 @@ def lifetime_summaries(customers: DataFrame, orders: DataFrame, catalogue: DataF
     Sales are folded to one row per customer, day and category first. From there on the calendar and the
     list of categories bound a customer's rows, even the walk-in account's.
     """
-    counted = [F.sum("orders").alias("orders"), F.sum("sales").alias("sales")]
-    cells = materialize(
+    cells = (
         sales_lines(orders, catalogue)
+        .dropna(subset=["customer_id"])
         .groupBy("customer_id", "order_date", "category")
         .agg(F.count("*").alias("orders"), F.sum("amount").alias("sales"))
     )
     day_before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    bought_most = F.when(F.col("category").isNotNull(), F.struct(-F.col("category_orders"), "category"))
     histories = (
-        cells.groupBy("customer_id", "order_date")
-        .agg(*counted)
-        .withColumn("gap", F.datediff("order_date", day_before))
+        cells.withColumn("gap", F.datediff("order_date", day_before))
+        .withColumn("category_orders", F.sum("orders").over(Window.partitionBy("customer_id", "category")))
         .groupBy("customer_id")
         .agg(
-            *counted,
+            F.sum("orders").alias("orders"),
+            F.sum("sales").alias("sales"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
-            F.max("gap").alias("longest_gap_days"),
+            F.max(F.when(F.col("gap") > 0, F.col("gap"))).alias("longest_gap_days"),
+            F.min(bought_most)["category"].alias("top_category"),
         )
     )
-    favourites = (
-        cells.dropna(subset=["category"])
-        .groupBy("customer_id", "category")
-        .agg((-F.sum("orders")).alias("lead"))
-        .groupBy("customer_id")
-        .agg(F.min(F.struct("lead", "category"))["category"].alias("top_category"))
-    )
     return (
         customers.select("customer_id")
         .join(histories, "customer_id", "left")
-        .join(favourites, "customer_id", "left")
         .withColumns({"orders": F.coalesce("orders", F.lit(0)), "sales": money_or_zero(F.col("sales"))})
     )
 
@@ -66,7 +61,7 @@ def rfm_scores(orders: DataFrame, catalogue: DataFrame, report_day: date) -> Dat
     histogram, and those few thresholds are applied to everyone.
     """
     buyers = materialize(
-        sales_lines(orders, catalogue)
+        dated(sales_lines(orders, catalogue))
         .dropna(subset=["customer_id", "amount"])
         .where(F.col("order_date") < report_day)
         .groupBy("customer_id")
@@ -101,7 +96,7 @@ def rfm_scores(orders: DataFrame, catalogue: DataFrame, report_day: date) -> Dat
 
 def retention_by_cohort(orders: DataFrame) -> DataFrame:
     """For the customers who first ordered in each month, how many order in each later month."""
-    active = orders.select("customer_id", F.trunc("order_date", "month").alias("month")).dropna().distinct()
+    active = dated(orders).select("customer_id", F.trunc("order_date", "month").alias("month")).dropna().distinct()
     cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     months_since = month_number(F.col("month")) - month_number(F.col("cohort_month"))
     return (
@@ -131,7 +126,7 @@ def by_country_of_the_day(orders: DataFrame, customers: DataFrame, updates: Data
         .unionByName(customers.select("customer_id", "country"), allowMissingColumns=True)
     )
     today = greatest_row(homes, ["customer_id"], ["day"]).select("customer_id", F.col("country").alias("country_today"))
-    order_days = orders.groupBy("customer_id", F.col("order_date").alias("day")).count().dropna(subset=["day"])
+    order_days = dated(orders).groupBy("customer_id", F.col("order_date").alias("day")).count()
     has_moved = ~F.col("country").eqNullSafe(F.col("country_today"))
     return (
         as_of(order_days, homes, "customer_id")

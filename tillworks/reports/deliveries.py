@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lookup
+from tillworks.operators.normalize import dated
 from tillworks.sources.extracts import read_customers, read_orders
 
 
@@ -48,28 +49,28 @@ def daily_backlog(orders: DataFrame, customers: DataFrame, first_day: date, last
     unreadable or precedes the order are left out, as nobody can tell when they closed.
     """
     closes_properly = (F.col("is_delivered") == 0) | (F.col("delivery_date") >= F.col("order_date"))
-    usable = orders.dropna(subset=["order_date"]).where(closes_properly)
-    located = lookup(usable, customers.select("customer_id", "country"), "customer_id", profile=orders)
-    spans = located.groupBy("country", "order_date", "delivery_date").count()
-
-    def step(day: str, placed: Column, delivered: Column) -> Column:
-        return F.struct(F.col(day).alias("report_day"), placed.alias("placed"), delivered.alias("delivered"))
-
-    count, none = F.col("count"), F.lit(0).cast("bigint")
-    steps = spans.select(
-        "country", F.inline(F.array(step("order_date", count, none), step("delivery_date", none, count)))
-    ).dropna(subset=["report_day"])
-    every_day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("report_day")
-    quiet_days = spans.select("country").distinct().select("country", every_day, none, none)
-
-    daily = (
-        steps.union(quiet_days)
-        .groupBy("country", "report_day")
+    countries = customers.select("customer_id", "country")
+    located = lookup(dated(orders).where(closes_properly), countries, "customer_id", profile=orders)
+
+    def step(day: Column, placed: int, delivered: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(placed).alias("placed"), F.lit(delivered).alias("delivered"))
+
+    # The empty step gives every country a row on the first day, from which quiet days are filled forward.
+    steps = F.array(step(F.col("order_date"), 1, 0), step(F.col("delivery_date"), 0, 1), step(F.lit(first_day), 0, 0))
+    so_far = Window.partitionBy("country").orderBy("day")
+    backlog = (
+        located.select("country", F.inline(steps))
+        .where(F.col("day") <= last_day)
+        .groupBy("country", "day")
         .agg(F.sum("placed").alias("placed"), F.sum("delivered").alias("delivered"))
+        .withColumn("open_orders", F.sum(F.col("placed") - F.col("delivered")).over(so_far))
+        .withColumn("quiet_until", F.coalesce(F.lead("day").over(so_far) - 1, F.lit(last_day)))
+        .where(F.col("day") >= first_day)
+        .withColumn("report_day", F.explode(F.sequence("day", "quiet_until")))
     )
-    so_far = Window.partitionBy("country").orderBy("report_day")
-    backlog = daily.withColumn("open_orders", F.sum(F.col("placed") - F.col("delivered")).over(so_far))
-    return backlog.where(F.col("report_day").between(first_day, last_day))
+    is_quiet = F.col("report_day") > F.col("day")
+    moves = [F.when(is_quiet, 0).otherwise(F.col(name)).alias(name) for name in ("placed", "delivered")]
+    return backlog.select("country", "report_day", *moves, "open_orders")
 
 
 def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.defaults import REPORT_DAY
 from tillworks.functions.numbers import line_amount
 from tillworks.operators.lookup import lookup
+from tillworks.operators.normalize import dated
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.sales import product_totals
 from tillworks.sources.extracts import read_catalogue, read_orders, read_table
@@ -20,7 +21,8 @@ CLASS_B_PERCENT = 95
 def trailing_demand(orders: DataFrame) -> DataFrame:
     """Per product and day with orders: its units, and those of the 7 and 28 calendar days ending then."""
     daily = (
-        orders.dropna(subset=["product_id", "quantity_product", "order_date"])
+        dated(orders)
+        .dropna(subset=["product_id", "quantity_product"])
         .groupBy("product_id", "order_date")
         .agg(F.sum("quantity_product").alias("units"))
     )
@@ -75,7 +77,8 @@ def abc_classes(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
 def idle_stock(products: DataFrame, orders: DataFrame, report_day: date, idle_days: int) -> DataFrame:
     """Products in stock that nobody ordered in the `idle_days` before the report day, with their value."""
     last_orders = (
-        orders.where(F.col("order_date") < report_day)
+        dated(orders)
+        .where(F.col("order_date") < report_day)
         .groupBy("product_id")
         .agg(F.max("order_date").alias("last_order_date"))
     )
@@ -95,8 +98,9 @@ def stock_allocation(orders: DataFrame, products: DataFrame) -> DataFrame:
     Versions of one order are one demand, with their earliest date and their greatest quantity.
     """
     demands = (
-        orders.where((F.col("is_delivered") == 0) & (F.col("quantity_product") > 0))
-        .dropna(subset=["id", "product_id", "order_date"])
+        dated(orders)
+        .where((F.col("is_delivered") == 0) & (F.col("quantity_product") > 0))
+        .dropna(subset=["id", "product_id"])
         .groupBy("product_id", F.col("id").alias("order_id"))
         .agg(F.min("order_date").alias("order_date"), F.max("quantity_product").alias("wanted"))
     )

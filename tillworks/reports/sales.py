@@ -7,6 +7,7 @@ from tillworks.functions.dates import completed_years, month_number, utc_day
 from tillworks.functions.numbers import line_amount, money_or_zero, total_units
 from tillworks.operators.as_of import as_of
 from tillworks.operators.lookup import lookup
+from tillworks.operators.normalize import dated
 from tillworks.operators.sales import closing_prices, product_totals, sales_lines
 from tillworks.sources.extracts import read_catalogue, read_customers, read_orders, read_table
 
@@ -21,12 +22,18 @@ def cube(orders: DataFrame, catalogue: DataFrame, customers: DataFrame) -> DataF
     `rolled_up` has a bit for each dimension that a row sums over, 8 for the first down to 1 for the last,
     which tells subtotals from real nulls. Only the finest cells are expanded sixteenfold, not the orders.
     """
-    located = lookup(orders, customers.select("customer_id", "country"), "customer_id")
-    totals = product_totals(
-        located.withColumn("year", F.year("order_date")), catalogue, "year", "country", "cash_or_card"
+    countries = customers.select("customer_id", "country")
+    cells = (
+        lookup(sales_lines(orders, catalogue), countries, "customer_id", profile=orders)
+        .withColumn("year", F.year("order_date"))
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(
+            F.count("*").alias("orders"),
+            total_units(F.col("quantity_product")).alias("units"),
+            F.sum("amount").alias("sales"),
+        )
     )
     sums = [F.sum(name).alias(name) for name in ("orders", "units", "sales")]
-    cells = totals.groupBy(*CUBE_DIMENSIONS).agg(*sums)
     subtotals = cells.cube(*CUBE_DIMENSIONS).agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
     return subtotals.select("rolled_up", *CUBE_DIMENSIONS, "orders", F.col("units").cast("bigint"), "sales")
 
@@ -82,9 +89,10 @@ def at_historic_prices(orders: DataFrame, product_history: DataFrame) -> DataFra
     Orders from before a product's first load have no price and are counted as `unpriced_orders`.
     """
     product_days = (
-        orders.groupBy("product_id", F.col("order_date").alias("day"))
+        dated(orders)
+        .dropna(subset=["product_id"])
+        .groupBy("product_id", F.col("order_date").alias("day"))
         .agg(F.count("*").alias("orders"), total_units(F.col("quantity_product")).alias("units"))
-        .dropna(subset=["product_id", "day"])
     )
     priced = as_of(product_days, closing_prices(product_history), "product_id")
     return priced.groupBy("product_id", F.year("day").alias("year")).agg(
