@@ -2,8 +2,10 @@
 
 import csv
 import json
+import random
 import re
 from collections import defaultdict
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -43,18 +45,34 @@ ODD_CSV = [
 ]
 
 
+def randomly_damaged_json(count: int, seed: int = 1) -> list[str]:
+    """A sound file, with one or two of its tokens dropped, replaced or added to."""
+    record = {"id": 1, "credit_card": "tok_1", "order_date": None, "product": {"product_id": 2}, "note": [0.5, "x"]}
+    tokens = re.findall(r'"[^"]*"|[\w.]+|\S', json.dumps([record, record]))
+    others = [*tokens, "", "", "true", "-7", "1e999", "1.0", "[]", "{}", '"\\q"', '"quantity"', str(2**63), "\n", '"']
+    dice = random.Random(seed)
+    texts = []
+    for _ in range(count):
+        damaged = list(tokens)
+        for place in dice.sample(range(len(tokens)), dice.randint(1, 2)):
+            damaged[place] = dice.choice(["", "", tokens[place]]) + dice.choice(others)
+        texts.append("".join(damaged))
+    return texts
+
+
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory, medium_dir) -> str:
     def with_odd(name: str, texts: list[str]) -> list[dict]:
+        start = instant("2020-01-01")
         odd = [
-            {"file_name": f"odd_{number}", "landed_at": instant(f"2020-01-01T00:{number:02d}"), "file_text": text}
+            {"file_name": f"odd_{number}", "landed_at": start + timedelta(minutes=number), "file_text": text}
             for number, text in enumerate(texts)
         ]
         return odd + table_rows(medium_dir, name)
 
     return write_tables(
         tmp_path_factory.mktemp("drops"),
-        order_files=with_odd("order_files", ODD_JSON),
+        order_files=with_odd("order_files", ODD_JSON + randomly_damaged_json(6000)),
         product_files=with_odd("product_files", ODD_CSV),
     )
 

@@ -27,7 +27,7 @@ from tillworks.sources.landing import land_files, read_whole_files
 INTEGER_FIELDS = ("id", "customer_id", "product.product_id", "product.quantity")
 TEXT_FIELDS = ("credit_card", "order_date", "delivery_date")
 # The order schema reads any JSON value into a text field. Text like this may have been no string or integer.
-MAY_BE_OTHER_VALUE = r"\A([\[{]|true|false|-?[0-9]+[.eE])"
+MAY_BE_OTHER_VALUE = r'\A([\[{"]|true|false|-?[0-9]+[.eE])'
 
 
 def _record_fault(element: Column, order: Column) -> Column:
@@ -54,7 +54,7 @@ def _examine_order_files(drops: DataFrame) -> DataFrame:
     """Add each file's `orders`, and a `reason` to reject it if there is one.
 
     One pass with the order schema clears nearly all files. Only the doubtful rest is parsed again as VARIANT,
-    which is ten times slower but shows each value's own type.
+    which is much slower but shows each value's own type.
     """
 
     def may_hold_other_value(order: Column) -> Column:

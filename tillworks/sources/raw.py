@@ -38,8 +38,8 @@ def read_json_arrays(
 ) -> DataFrame:
     """One row per element of each file's top-level array. Without a schema, an extra pass infers one.
 
-    Files of more than `split_above` bytes are read in parallel. A folder without files is an error rather than a
-    table without rows.
+    Files of more than `split_above` bytes are read in parallel. Files of zero bytes are skipped, but a folder
+    without any file is an error rather than a table without rows.
     """
     if files.count_matches(spark, f"{folder}/[!._]*") == 0:
         raise FileNotFoundError(f"There are no JSON files in {folder}.")
