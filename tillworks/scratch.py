@@ -12,8 +12,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import session_settings
 from tillworks.sources.files import resolve
 
+# Once rows are written, nothing reads the shuffles behind them. Spark would keep those until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _written_in_block: ContextVar[list[str] | None] = ContextVar("written_in_block", default=None)
 
 
@@ -38,7 +41,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as read from the shared folder, with their lineage cut."""
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder, mode="errorifexists")
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder, mode="errorifexists")
     written = _written_in_block.get()
     if written is not None:
         written.append(folder)
