@@ -99,3 +99,11 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         return range_hasher(self.data)(self.bounds[:-1], self.bounds[1:])
+
+
+def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of a text's `Words` starts and ends, in code points."""
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    in_word = (points != SPACE) & ((points < ord("\t")) | (points > ord("\r")))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    return edges[::2], edges[1::2]

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,36 +30,45 @@ _NO_MERGE = np.iinfo(np.int32).max
 _WALL, _MERGED_AWAY = -1, -2
 
 
-class Vocabulary:
+class Vocabulary(NamedTuple):
     """Tokens by rank, which is also their id. Two tokens can merge if their bytes together are a token."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    tokens: pa.Array
+    byte_ids: np.ndarray
+    pairs: np.ndarray
+    pair_ranks: np.ndarray
+
+    @classmethod
+    def from_ranks(cls, ranks: Mapping[bytes, int]) -> "Vocabulary":
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         if not all(0 <= rank < MAX_VOCABULARY for rank in ranks.values()):
             raise ValueError(f"Every task holds the vocabulary, so ranks must lie below {MAX_VOCABULARY}.")
         by_rank = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
-        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
-        self._pairs = np.array([*(pair for pair, _ in merges), np.iinfo(np.int64).max])
-        self._ranks = np.array([*(rank for _, rank in merges), _NO_MERGE], np.int32)
+        pairs, pair_ranks = zip(*merges, (np.iinfo(np.int64).max, _NO_MERGE), strict=True)
+        return cls(
+            pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary()),
+            np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
+            np.array(pairs),
+            np.array(pair_ranks, np.int32),
+        )
 
     @classmethod
     def from_rank_file(cls, path: str) -> "Vocabulary":
         """Read lines of a base64 token and its rank, the `.tiktoken` format."""
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
+        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
-        found = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[found] == pairs, self._ranks[found], _NO_MERGE)
+        found = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[found] == pairs, self.pair_ranks[found], _NO_MERGE)
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, *, replay_bytes: int = 8 * 2**20) -> DataFrame:
@@ -66,11 +76,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, replay_bytes: int =
 
     One replay serves about `replay_bytes` of text. More saves time and takes memory, and the ids stay the same.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return encode_by_fragment(texts, partial(encode_strings, vocabulary=shared.value), replay_bytes)
+        return encode_by_fragment(texts, partial(encode_strings, vocabulary=Vocabulary(*shared.value)), replay_bytes)
 
     # The flag keeps Spark from encoding once more for every expression that uses the ids.
     return documents.withColumn("ids", token_ids.asNondeterministic()("text"))
@@ -79,7 +89,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, replay_bytes: int =
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `ids` stand for. A null list is empty; a null or unknown id becomes U+FFFD."""
     unknown = len(vocabulary.tokens)
-    spellings = pa.concat_arrays([vocabulary.tokens, pa.nulls(1, pa.large_binary())]).fill_null("�".encode())
+    spellings = pa.concat_arrays([vocabulary.tokens, pa.nulls(1, pa.large_binary())]).fill_null("\ufffd".encode())
     shared = rows.sparkSession.sparkContext.broadcast(spellings)
 
     def list_bounds(lists: pa.Array) -> np.ndarray:

@@ -3,8 +3,11 @@
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 ROW = "row"
 _LAST_ID = 2**63 - 1
@@ -21,6 +24,10 @@ def document_key() -> Column:
     return F.struct(place.alias("place"), F.xxhash64(whole_text()).alias("digest"))
 
 
+def id_in(key: Column) -> Column:
+    return F.nullif(key["place"], F.lit(_LAST_ID))
+
+
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
     """Working columns beside one struct, `row`, that keeps the caller's columns out of their way."""
     return rows.select(F.struct("*").alias(ROW), *(value.alias(name) for name, value in working.items()))
@@ -28,9 +35,9 @@ def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that `wrapped` put away, and the results, which replace columns of the same name."""
-    holder = f"results_{uuid.uuid4().hex}"
-    both = rows.select(f"{ROW}.*", F.struct(*(value.alias(name) for name, value in results.items())).alias(holder))
-    return both.withColumns({name: F.col(holder)[name] for name in results}).drop(holder)
+    unused = {name: f"{name}_{uuid.uuid4().hex}" for name in results}
+    both = rows.select(f"{ROW}.*", *(value.alias(unused[name]) for name, value in results.items()))
+    return both.withColumns({name: F.col(unused[name]) for name in results}).drop(*unused.values())
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -51,3 +58,15 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, one_pass)
 
     return let(values, all_passes)
+
+
+def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
+    """A function of one row's values as a UDF that exchanges Arrow batches and unpacks one row at a time."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def over_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array([function(*(cell.as_py() for cell in row)) for row in zip(*columns, strict=True)], arrow_type)
+
+    over_batch.__name__ = function.__name__
+    # The flag keeps Spark from calling the function once more for every field that is read from its result.
+    return F.arrow_udf(over_batch, result_type).asNondeterministic()
