@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillworks.functions.binding import let
+
 ROW = "row"
 _LAST_ID = 2**63 - 1
 
@@ -40,11 +42,6 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     return both.withColumns({name: F.col(unused[name]) for name in results}).drop(*unused.values())
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once. Inside a lambda Spark would compute it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum, maximum or other associative fold of an array, in log n passes of doubling stride."""
 

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.columns import ROW, document_key, let, unwrapped, whole_text, wrapped
+from tillworks.functions.binding import let
+from tillworks.llm.columns import ROW, document_key, unwrapped, whole_text, wrapped
 from tillworks.operators.lookup import lookup
 from tillworks.scratch import materialize
 

@@ -11,7 +11,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.columns import ROW, let, running, unwrapped, wrapped
+from tillworks.functions.binding import let
+from tillworks.llm.columns import ROW, running, unwrapped, wrapped
 from tillworks.llm.trigrams import candidates, postings, trigram_query, trigrams_in
 from tillworks.operators.lookup import lookup
 from tillworks.scratch import materialize
