@@ -27,13 +27,16 @@ SEPARATORS = string.whitespace + '.,;:!?"()[]{}<>#%&|'
 # Every bag also holds this many zero vectors, about 20 words' worth, so that one word cannot swing a tiny text.
 PADDING = 400
 _BLOCK_BYTES = 2**19
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 16
 
 
 @dataclass(frozen=True)
 class Training:
     """The sample has at most `max_examples` rows, half of them for each label, and `max_bytes` of whole texts.
 
-    Only the `vocabulary` n-grams whose presence tells most about the label get a vector; the others stay at zero.
+    Only the `vocabulary` n-grams that are most typical of toxic texts get a vector; the others stay at zero.
+    `label_noise` is the share of labels expected to be wrong, which the model then does not strain to reproduce.
     """
 
     max_examples: int = 6000
@@ -43,6 +46,7 @@ class Training:
     steps: int = 300
     learning_rate: float = 0.03
     weight_decay: float = 0.01
+    label_noise: float = 0.01
     seed: int = 0
 
 
@@ -58,20 +62,22 @@ class SubwordModel(NamedTuple):
 def train_classifier(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordModel:
     """Fit a model on the texts of the documents that `labels` (`doc_id`, `toxic` as 0 or 1) names.
 
-    Null ids and labels are ignored. An id counts once, with its greatest label and least text. A null text is empty.
+    Null ids and labels are ignored. An id counts once, with its greatest label and least text, and so does a group of
+    copies, whose words would otherwise pass for typical of its label. A null text is empty.
     Without any example, or with one label only, the model gives every text the same score.
     """
     texts, toxic, weights = _sample(documents, labels, training)
     blocks = list(arrays.slices(arrays.unpack(texts)[1], _BLOCK_BYTES))
-    presence = np.zeros((2, BUCKETS), np.int32)
+    uses = np.zeros((2, BUCKETS))
     for block in blocks:
-        text, bucket, _ = _Bags.of(texts[block]).shares()
-        np.add.at(presence.ravel(), toxic[block][text] * BUCKETS + bucket, np.int32(1))
-    buckets, relevance = _telling_buckets(presence, training.vocabulary)
+        text, bucket, count, _ = _Bags.of(texts[block]).entries()
+        # Repeats within a text are evidence too, but less so than uses in different texts.
+        np.add.at(uses.ravel(), toxic[block][text] * BUCKETS + bucket, np.log2(1 + count))
+    buckets, relevance = _telling_buckets(uses, training.vocabulary)
 
     is_chosen = np.isin(np.arange(BUCKETS), buckets)
-    entries = [_Bags.of(texts[block]).shares(is_chosen, first_text=block.start) for block in blocks]
-    text, bucket, share = map(np.concatenate, zip(*entries, strict=True))
+    entries = [_Bags.of(texts[block]).entries(is_chosen, first_text=block.start) for block in blocks]
+    text, bucket, _, share = map(np.concatenate, zip(*entries, strict=True))
     row = np.searchsorted(buckets, bucket)
     # Each vector is trained in units of its own: the rarer and the more telling its n-gram, the longer it may grow.
     units = relevance * np.bincount(row) / np.bincount(row, share)
@@ -125,15 +131,15 @@ class _Bags(NamedTuple):
     def means(self, by_bucket: np.ndarray) -> np.ndarray:
         return sums(sums(by_bucket[self.buckets], self.word_bounds)[self.words], self.text_bounds) / self.sizes()
 
-    def shares(self, is_chosen: np.ndarray | None = None, first_text: int = 0) -> tuple[np.ndarray, ...]:
-        """As a sparse matrix of text, bucket and value: the share that each chosen bucket has in each text's bag."""
+    def entries(self, is_chosen: np.ndarray | None = None, first_text: int = 0) -> tuple[np.ndarray, ...]:
+        """The bags as a sparse matrix: a text, a chosen bucket, its count there, and its share of the bag."""
         kept = np.ones(len(self.buckets), bool) if is_chosen is None else is_chosen[self.buckets]
         bounds = arrays.bounds_of(kept)[self.word_bounds]
         per_word = np.diff(bounds)[self.words]
         texts = np.repeat(np.arange(len(self.text_bounds) - 1), sums(per_word, self.text_bounds))
         cells = texts * BUCKETS + self.buckets[kept][ranges(bounds[self.words], per_word)]
         cells, counts = np.unique(cells, return_counts=True)
-        return cells // BUCKETS + first_text, cells % BUCKETS, counts / self.sizes()[cells // BUCKETS]
+        return cells // BUCKETS + first_text, cells % BUCKETS, counts, counts / self.sizes()[cells // BUCKETS]
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -152,21 +158,35 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tupl
             fitting.append(doc_id)
     sample = drawn.where(F.array_contains(F.from_json(F.lit(str(fitting)), "array<long>"), F.col("doc_id"))).toArrow()
     sample = sample.sort_by("doc_id")
+    sample = sample.filter(_unlike_earlier(sample["text"].combine_chunks()))
     sampled = sample["toxic"].to_numpy().astype(np.int64)
     totals = np.array(known.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first())
     weights = totals[sampled] / max(totals.sum(), 1) * len(sampled) / np.bincount(sampled)[sampled]
     return sample["text"].combine_chunks(), sampled, weights
 
 
-def _telling_buckets(presence: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence depends most on the label, by a G-test, and how relevant each is."""
-    seen = np.flatnonzero(presence.any(axis=0) & presence.any(axis=1).all())
-    counts = presence[:, seen]
-    prior = counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
+def _unlike_earlier(texts: pa.Array) -> pa.Array:
+    """Whether each text is new. Of a near copy's least shingle hashes, half or more have been seen before."""
+    seen: set[int] = set()
+    verdicts = []
+    for number in range(len(texts)):
+        words = Words.of(texts[number : number + 1])
+        shingles = arrays.range_hasher(words.data)(words.bounds[:-_SHINGLE_WORDS], words.bounds[_SHINGLE_WORDS:])
+        least = np.sort(shingles)[:_SKETCH_SIZE].tolist()
+        verdicts.append(2 * len(seen.intersection(least)) < _SKETCH_SIZE)
+        seen.update(least)
+    return pa.array(verdicts, pa.bool_())
+
+
+def _telling_buckets(uses: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that toxic texts use most clearly beyond their share, by a G-test, and how relevant each is."""
+    prior = uses.sum(axis=1, keepdims=True) / max(uses.sum(), 1)
+    leaning = np.flatnonzero(uses[1] * prior[0] > uses[0] * prior[1])
+    counts = uses[:, leaning]
     evidence = (counts * np.log(np.maximum(counts, 1) / (prior * counts.sum(axis=0)))).sum(axis=0)
     best = np.sort(np.argsort(-evidence, kind="stable")[:limit])
-    relevance = evidence[best] * np.abs(np.diff(np.log(counts[:, best] / prior + 2), axis=0)[0])
-    return seen[best], relevance / (np.linalg.norm(relevance) or 1)
+    relevance = evidence[best] * np.diff(np.log(counts[:, best] / prior + 2), axis=0)[0] ** 2
+    return leaning[best], relevance / (np.linalg.norm(relevance) or 1)
 
 
 def _fit(
@@ -174,12 +194,14 @@ def _fit(
 ) -> list[np.ndarray]:
     """The vectors, softmax and bias that minimise the weighted cross-entropy of a sparse matrix of bags."""
     rows, sides = row.max(initial=-1) + 1, np.array([-1.0, 1.0])
+    label_odds = sides[toxic] * np.log(1 / training.label_noise - 1)
 
     def gradients(vectors: np.ndarray, softmax: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
         # With two labels the softmax depends only on the difference of the logits, and so does its gradient.
         direction = softmax @ sides
         margins = np.bincount(text, share * (vectors @ direction)[row], len(toxic)) + bias @ sides
-        errors = weights * (_logistic(margins) - toxic)
+        # The target is the chance that a text is toxic, given both its margin and its possibly wrong label.
+        errors = weights * (_logistic(margins) - _logistic(margins + label_odds))
         pull = np.bincount(row, share * errors[text], rows)
         return [
             np.outer(pull, direction) + training.weight_decay * vectors,
