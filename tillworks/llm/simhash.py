@@ -5,13 +5,14 @@ distance of two points never exceeds the bit distance of their fingerprints, so
 link. For that join the axes are dealt to several grids. Two points within the distance are at most
 `distance // grids` apart in one of them, so each point lives in one cell per grid and visits the cells that near.
 
-Copies are folded first, crowded cells are cut into tiles, and a task returns a spanning forest instead of its pairs.
+Copies are folded first. Where a cell is overfull, finer grids over further axes are laid on it. What stays crowded is
+cut into tiles, and a task returns a spanning forest instead of its pairs.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ from tillworks.llm.arrays import Words, bounds_of, in_blocks, ranges, slices, su
 from tillworks.llm.columns import ROW, document_key, unwrapped, wrapped
 from tillworks.operators.components import connected_components
 from tillworks.operators.lookup import lookup
-from tillworks.operators.pairs import CROWD, with_crowd
 from tillworks.scratch import materialize
 from tillworks.session import shuffle_partitions
 
@@ -39,12 +39,14 @@ class PopcountGrids:
     """How the range join is laid out. Every layout finds the same links.
 
     Fewer `grids` have more axes each: points then meet fewer strangers but visit more cells, which pays off for a large
-    corpus. A cell with more than `tile` points is shared between tasks.
+    corpus. A cell with more than `tile` points is shared between tasks, or, where that takes fewer copies of its
+    points, divided by finer grids up to `refinements` times.
     """
 
     segment_bits: int = 2
     grids: int = 3
     tile: int = 2048
+    refinements: int = 3
 
     def __post_init__(self):
         if self.segment_bits not in (2, 4, 8, 16) or not 1 <= self.grids <= BITS // self.segment_bits:
@@ -59,8 +61,8 @@ class PopcountGrids:
         """Each coordinate as that many ones, so that the Manhattan distance of two points is one XOR and bit count."""
         return np.bitwise_or.reduce(((1 << points) - 1).astype(np.uint64) << self._shifts(), axis=1)
 
-    def cells(self, points: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-        """Triples of some points' row numbers, a cell for each, and whether they live there or only visit."""
+    def cells(self, points: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
+        """A grid, some points' row numbers, a cell for each, and whether they live there or only visit."""
         for grid in range(self.grids):
             coordinates = points[:, grid :: self.grids]
             place_values = (self.segment_bits + 1) ** np.arange(coordinates.shape[1])
@@ -69,7 +71,21 @@ class PopcountGrids:
             for step in (step for step in _steps(len(home), distance // self.grids) if step >= home):
                 moved = coordinates + step
                 inside = np.flatnonzero(((moved >= 0) & (moved <= self.segment_bits)).all(axis=1))
-                yield inside, moved[inside] @ place_values * self.grids + grid, step == home
+                yield grid, inside, moved[inside] @ place_values * self.grids + grid, step == home
+
+    def finer_grids(self, distance: int) -> Iterator[list[list[int]]]:
+        """Per refinement and grid of the one before: the axes of its finer grids, as masks of the `unary` form.
+
+        The axes that a grid has left over are dealt to `distance + 1` grids, so near points share a cell in one.
+        """
+        axes = [(2**self.segment_bits - 1) << shift for shift in range(0, BITS, self.segment_bits)]
+        left_over = [sorted(set(axes) - set(axes[grid :: self.grids])) for grid in range(self.grids)]
+        for _ in range(self.refinements):
+            if min(map(len, left_over)) <= distance:
+                return
+            dealt = [[free[grid :: distance + 1] for grid in range(distance + 1)] for free in left_over]
+            yield np.array([[*map(sum, grids)] for grids in dealt], np.uint64).view(np.int64).tolist()
+            left_over = [sorted(set(free) - set(own)) for free, grids in zip(left_over, dealt, strict=True) for own in grids]
 
     def _shifts(self) -> np.ndarray:
         return np.arange(0, BITS, self.segment_bits, dtype=np.uint64)
@@ -152,29 +168,53 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, layout: PopcountGr
     def enter_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["fingerprint"].to_numpy()
-            for rows, cells, lives_there in layout.cells(layout.embed(values), max_distance):
-                yield pa.record_batch({"cell": cells, "point": values[rows], "resident": np.full(len(rows), lives_there)})
+            points = layout.embed(values)
+            unary = layout.unary(points).view(np.int64)
+            for grid, rows, cells, lives_there in layout.cells(points, max_distance):
+                columns = [np.full(len(rows), grid), cells, values[rows], unary[rows], np.full(len(rows), lives_there)]
+                yield pa.record_batch(columns, ["grid", "cell", "point", "unary", "resident"])
 
     def link_tiles(entries: pa.Table) -> pa.Table:
         return _link_within_tiles(entries, max_distance, layout)
 
     tasks = shuffle_partitions(distinct.sparkSession)
     spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
-    entries = spread.mapInArrow(enter_cells, "cell long, point long, resident boolean")
-    parts = F.coalesce(F.ceil(F.col(CROWD) / layout.tile), F.lit(1))
+    entries = spread.mapInArrow(enter_cells, "grid long, cell long, point long, unary long, resident boolean")
+    sized, more_rows = _refined(entries, max_distance, layout)
+    parts = F.coalesce(F.ceil(F.col("crowd") / layout.tile), F.lit(1))
     own, other = F.pmod(F.xxhash64("point"), parts), F.col("other_part")
-    tiled = (
-        with_crowd(entries, ["cell"], layout.tile)
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("cell", (F.least(own, other) * parts + F.greatest(own, other)).alias("tile"), "point", "resident")
+    tiled = sized.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        "cell", (F.least(own, other) * parts + F.greatest(own, other)).alias("tile"), "point", "resident"
     )
     # Most cells hold a handful of points, so each call gets a bundle of them.
     visits = layout.grids * len(_steps(BITS // layout.segment_bits // layout.grids, max_distance // layout.grids)) / 2
-    bundles = max(1, math.ceil(distinct.count() * visits / _ROWS_PER_CALL))
+    bundles = max(1, math.ceil((distinct.count() * visits + more_rows) / _ROWS_PER_CALL))
     bundled = tiled.withColumn("bundle", F.pmod(F.xxhash64("cell", "tile"), F.lit(bundles)))
     return bundled.repartition(tasks, "bundle").groupBy("bundle").applyInArrow(link_tiles, "node long, other long")
 
 
+def _refined(entries: DataFrame, max_distance: int, layout: PopcountGrids) -> tuple[DataFrame, int]:
+    """The entries, moved on from overfull cells into finer ones, with the `crowd` of a cell beyond one tile.
+
+    Also about how many rows the crowded cells make.
+    """
+    copies, crowd = max_distance + 1, F.col("crowd")
+    settled, rows = [], 0
+    for masks in (*layout.finer_grids(max_distance), None):
+        crowds = materialize(entries.groupBy("cell").agg(F.count("*").alias("crowd")).where(crowd > layout.tile))
+        is_overfull = (crowd > copies * layout.tile).eqNullSafe(True) & F.lit(masks is not None)
+        made = crowd * F.when(is_overfull, copies).otherwise(crowd / layout.tile)
+        overfull, more_rows = crowds.agg(F.count_if(is_overfull), F.sum(made)).first()
+        sized, rows = lookup(entries, crowds, "cell"), rows + int(more_rows or 0)
+        settled.append(sized.where(~is_overfull))
+        if not overfull:
+            break
+        finer = F.posexplode(F.lit(masks)[F.col("grid").cast("int")]).alias("nth", "mask")
+        moved = {"grid": F.col("grid") * copies + F.col("nth"), "cell": F.xxhash64("cell", "nth", F.expr("unary & mask"))}
+        entries = materialize(sized.where(is_overfull).select("*", finer).withColumns(moved).select(entries.columns))
+    return reduce(DataFrame.unionByName, settled), rows
+
+
 def _link_within_tiles(entries: pa.Table, max_distance: int, layout: PopcountGrids) -> pa.Table:
     """Compare each resident with the later residents and all visitors of its tile: first the bound, then the bits."""
     entries = entries.sort_by([("cell", "ascending"), ("tile", "ascending"), ("resident", "descending")])
