@@ -7,7 +7,7 @@ once and re-indexes only their two neighbours. Nothing is shuffled.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -107,9 +107,9 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", token_bytes("ids"))
 
 
-def encode_strings(strings: list[str], vocabulary: Vocabulary) -> pa.ListArray:
+def encode_strings(strings: Iterable[str], vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each string, from one replay over their distinct words."""
-    split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, strings), pa.list_(pa.large_binary()), size=len(strings))
+    split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, strings), pa.list_(pa.large_binary()))
     words = split.values.dictionary_encode()
     return joined_lists(_Replay(words.dictionary, vocabulary).run().take(words.indices), split.offsets)
 

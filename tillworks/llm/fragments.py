@@ -5,34 +5,55 @@ which that pattern is sure to split, so texts can be cut there with array operat
 about a tenth of all, have to be matched and encoded.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 
-from tillworks.llm.arrays import SPACE, byte_strings, in_blocks, unpack
+from tillworks.llm.arrays import SPACE, byte_strings, slices, unpack
 
 # The words of byte-level BPE: contractions; letters, digits or signs after an optional space; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _NEVER_BEGINS_SPACE = np.array([byte > SPACE and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
+_CUT_AT_ONCE = 2**20
+_DECODED_AT_ONCE = 2**12
 
 
-def encode_by_fragment(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray], block_bytes: int) -> pa.ListArray:
+def encode_by_fragment(
+    texts: pa.Array, encode: Callable[[Iterable[str]], pa.ListArray], block_bytes: int
+) -> pa.ListArray:
     """Each text's token ids, given a function that encodes strings by `SPLIT_PATTERN`. A null text has none."""
 
-    def encode_block(block: pa.Array) -> pa.ListArray:
-        data, text_bounds = unpack(block)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == SPACE) & _NEVER_BEGINS_SPACE[data[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        fragments = byte_strings(data, cuts).dictionary_encode()
-        ids = encode([fragment.decode(errors="replace") for fragment in fragments.dictionary.to_numpy(False)])
-        return joined_lists(ids.take(fragments.indices), np.searchsorted(cuts, text_bounds))
-
-    return in_blocks(encode_block, texts, block_bytes)
+    def encode_block(block: pa.Array) -> Iterator[pa.ListArray]:
+        parts, bounds = zip(*(_cut(block[some]) for some in slices(unpack(block)[1], _CUT_AT_ONCE)), strict=True)
+        numbered = pa.concat_arrays(
+            pa.chunked_array(parts).dictionary_encode().chunks or [parts[0].dictionary_encode()]
+        )
+        ids = encode(_decoded(numbered.dictionary))
+        for start, text_bounds in zip(accumulate(map(len, parts), initial=0), bounds, strict=False):
+            yield joined_lists(ids.take(numbered.indices[start : start + text_bounds[-1]]), text_bounds)
+
+    blocks = (texts[block] for block in slices(unpack(texts)[1], block_bytes))
+    return pa.concat_arrays([lists for block in blocks for lists in encode_block(block)])
+
+
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All fragments of some texts, and the bounds of each text among them."""
+    data, text_bounds = unpack(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == SPACE) & _NEVER_BEGINS_SPACE[data[1:]]
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return byte_strings(data, cuts), np.searchsorted(cuts, text_bounds)
+
+
+def _decoded(fragments: pa.Array) -> Iterator[str]:
+    for start in range(0, len(fragments), _DECODED_AT_ONCE):
+        some = fragments[start : start + _DECODED_AT_ONCE].to_numpy(zero_copy_only=False)
+        yield from [fragment.decode(errors="replace") for fragment in some]
 
 
 def joined_lists(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:

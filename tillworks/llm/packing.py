@@ -7,9 +7,9 @@ are packed again, until one group is left. Only numbers go through the tree; the
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import partial, reduce
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,9 @@ def tokenize(documents: DataFrame, tokenizer_file: str, *, end_id: int) -> DataF
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
+    if tokenizer.normalizer or not isinstance(
+        splitter, ByteLevel
+    ) or splitter.add_prefix_space or not splitter.use_regex:
         raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer.")
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -55,17 +57,17 @@ def tokenize(documents: DataFrame, tokenizer_file: str, *, end_id: int) -> DataF
     return documents.withColumn("ids", token_ids.asNondeterministic()("text"))
 
 
-def _encode_fragments(tokenizer: Tokenizer, token_bytes: np.ndarray, fragments: list[str]) -> pa.ListArray:
+def _encode_fragments(tokenizer: Tokenizer, token_bytes: np.ndarray, fragments: Iterable[str]) -> pa.ListArray:
     """Many fragments go into one call. Tokens cover the bytes exactly, which shows where each fragment's ids end."""
     tokenizer.encode_special_tokens = True
 
-    def calls() -> Iterator[list[int]]:
-        for some in batched(fragments, _FRAGMENTS_PER_CALL):
-            yield tokenizer.encode_batch_fast([list(some)], is_pretokenized=True, add_special_tokens=False)[0].ids
+    def encode(some: tuple[str, ...]) -> pa.ListArray:
+        [encoding] = tokenizer.encode_batch_fast([list(some)], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        fragment_bytes = np.fromiter(map(len, map(str.encode, some)), np.int64)
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(fragment_bytes)), ids)
 
-    ids = np.fromiter(chain.from_iterable(calls()), np.int32)
-    fragment_bytes = np.fromiter(map(len, map(str.encode, fragments)), np.int64)
-    return pa.ListArray.from_arrays(np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(fragment_bytes)), ids)
+    return pa.chunked_array(map(encode, batched(fragments, _FRAGMENTS_PER_CALL)), pa.list_(pa.int32())).combine_chunks()
 
 
 def cut_into_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
@@ -103,11 +105,15 @@ def pack(
     items = numbered.select(F.pmod(F.xxhash64("item"), F.lit(groups)).alias("group"), "item", "size")
 
     def pack_group(group: pa.Table) -> pa.Table:
-        return _pack_group(group, capacity, full_from=math.ceil(nearly_full * capacity), passed_up=group_items // fan_in)
+        return _pack_group(
+            group, capacity, full_from=math.ceil(nearly_full * capacity), passed_up=group_items // fan_in
+        )
 
     levels = []
     while True:
-        packed = items.groupBy("group").applyInArrow(pack_group, "group long, item long, bin long, offset long, open long")
+        packed = items.groupBy("group").applyInArrow(
+            pack_group, "group long, item long, bin long, offset long, open long"
+        )
         levels.append(materialize(packed))
         if groups == 1:
             break
@@ -161,4 +167,6 @@ def _nest(upper: DataFrame, lower: DataFrame) -> DataFrame:
     """Where the items of a lower level end up, given where the levels above put their bins."""
     moves = upper.select(F.col("item").alias("bin"), F.col("bin").alias("outer"), F.col("offset").alias("shift"))
     offset = F.col("offset") + F.coalesce("shift", F.lit(0))
-    return lower.join(moves, "bin", "left").select("item", F.coalesce("outer", "bin").alias("bin"), offset.alias("offset"))
+    return lower.join(moves, "bin", "left").select(
+        "item", F.coalesce("outer", "bin").alias("bin"), offset.alias("offset")
+    )
