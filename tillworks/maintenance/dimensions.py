@@ -62,7 +62,7 @@ def merge_extract(extract: DataFrame, spec: TableSpec, table: KeyedTable, lake:
     Unreadable and conflicting rows go to the quarantine `merged_<table>` with their reasons. Text of any
     length is taken.
     """
-    with temporary_intermediates(lake.spark):
+    with temporary_intermediates():
         accepted, refused = screen(extract, spec.without_length_limits())
         lake.quarantine(f"merged_{spec.name}", refused, run_time)
         table.merge(changed_rows(accepted, table.read(), spec, run_time))

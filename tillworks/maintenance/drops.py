@@ -52,7 +52,7 @@ def apply_product_drops(
     lake = Lake.open(spark, lake_root)
     table = lake.keyed_table("products", "id")
     table.create_if_missing(read_table(spark, data_dir, "served_products").select(PRODUCTS.column_names))
-    with temporary_intermediates(spark):
+    with temporary_intermediates():
         offers = materialize(offers_in(read_table(spark, data_dir, "product_files")))
         fits = is_valid(offers, PRODUCTS)
         lake.quarantine("product_offers", offers.where(~fits).withColumn(REASONS, faults(offers, PRODUCTS)), run_time)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.lookup import lookup
 from tillworks.operators.sales import sales_lines
 from tillworks.sources.extracts import read_catalogue, read_customers, read_orders
 from tillworks.sources.lake import Lake
@@ -14,7 +13,7 @@ def order_facts(orders: DataFrame, catalogue: DataFrame, customers: DataFrame) -
     """Exactly one row per order row, with its customer's and its product's attributes where they are known."""
     products = catalogue.select("product_id", F.lit(True).alias("product_found"), "category", "price")
     people = customers.select("customer_id", F.lit(True).alias("customer_found"), "country", "city")
-    wide = lookup(sales_lines(orders, products, "left"), people, "customer_id", profile=orders)
+    wide = sales_lines(orders, products, "left", customers=people)
     return wide.fillna(False, ["customer_found", "product_found"]).select(
         "id",
         "order_date",

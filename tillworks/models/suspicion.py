@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.orders import card_token
 from tillworks.mining.cards import weekly_card_use
-from tillworks.operators.lookup import lookup
+from tillworks.operators.lookup import KeyProfile, lookup
 from tillworks.operators.sales import sales_lines
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_catalogue, read_customers, read_orders
@@ -36,12 +36,9 @@ def order_signals(orders: DataFrame, catalogue: DataFrame, customers: DataFrame)
     card_abroad: how seldom the card is used by customers from this customer's country.
     customer_burst: the customer's orders that day, relative to their usual day.
     """
-    priced = sales_lines(orders, catalogue, "left")
-    lines = materialize(
-        lookup(priced, customers.select("customer_id", "country"), "customer_id", profile=orders).select(
-            *ORDER_COLUMNS, "quantity_product", "category", "country", card_token(F.col("credit_card")).alias("card")
-        )
-    )
+    priced = sales_lines(orders, catalogue, "left", customers=customers.select("customer_id", "country"))
+    details = ["quantity_product", "category", "country", card_token(F.col("credit_card")).alias("card")]
+    lines = materialize(priced.select(*ORDER_COLUMNS, *details))
     log_amount = F.signum("amount") * F.log1p(F.abs("amount"))
     by_category = lines.groupBy("category").agg(F.percentile_approx(log_amount, 0.5, 1000).alias("typical_amount"))
     rows = F.count("*")
@@ -56,10 +53,15 @@ def order_signals(orders: DataFrame, catalogue: DataFrame, customers: DataFrame)
         (rows / F.avg(rows).over(Window.partitionBy("customer_id"))).alias("times_usual")
     )
 
-    described = lookup(lines, materialize(by_category), "category")
-    described = lookup(described, by_card_country, ["card", "country"], profile=lines)
-    described = lookup(described, weekly_card_use(orders), ["card", "order_date"], profile=lines)
-    described = lookup(described, by_customer_day, ["customer_id", "order_date"], profile=lines)
+    features = {
+        ("category",): materialize(by_category),
+        ("card", "country"): by_card_country,
+        ("card", "order_date"): weekly_card_use(lines.withColumnRenamed("card", "credit_card")),
+        ("customer_id", "order_date"): by_customer_day,
+    }
+    described, profile = lines, KeyProfile(lines, *features)
+    for key, feature in features.items():
+        described = lookup(described, feature, key, profile=profile)
     signals = {
         "amount_deviation": F.abs(log_amount - F.col("typical_amount")),
         "quantity_size": F.log1p(F.abs(F.col("quantity_product").cast("double"))),

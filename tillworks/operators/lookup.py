@@ -1,17 +1,37 @@
 """Join facts to a dimension when a single key, such as the walk-in account, may hold a third of them."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.session import shuffle_partitions
 
 # A key with this share of the rows counts as hot. Adaptive execution deals with milder skew.
 HOT_SHARE = 0.01
-_SALT = "_salt"
+SALT = "_salt"
+
+
+class KeyProfile:
+    """The hot values of several keys of the same rows, found together in one pass when a join first asks for any."""
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]) -> None:
+        self.rows = rows
+        self.keys = [_names(key) for key in keys]
+
+    def hot(self, key: str | Sequence[str]) -> list[int]:
+        """The hashes of at most 1 / HOT_SHARE values, among them every one that holds HOT_SHARE of the rows."""
+        return [value for value in self._frequent[self.keys.index(_names(key))] if value is not None]
+
+    @cached_property
+    def _frequent(self) -> Sequence[list[int | None]]:
+        def hashed(names: list[str]) -> Column:
+            return F.when(~reduce(or_, map(F.isnull, names)), F.xxhash64(*names))
+
+        hashes = self.rows.select(*(hashed(names).alias(f"key_{place}") for place, names in enumerate(self.keys)))
+        return hashes.freqItems(hashes.columns, HOT_SHARE).first()
 
 
 def lookup(
@@ -20,19 +40,21 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    profile: DataFrame | None = None,
+    profile: DataFrame | KeyProfile | None = None,
 ) -> DataFrame:
     """`facts.join(dimension, on, how)` for a left, inner or left semi join, without a hot task.
 
     A dimension under the session's broadcast threshold is broadcast, and the facts do not move. A larger one
     is joined by shuffle, with the hot keys spread over all tasks. They are found in one pass over the key of
-    `profile`, by default the facts themselves. Pass the table that the facts come from if they are a stream
-    or costly to compute.
+    `profile`, by default the facts themselves. Pass the table that the facts come from if they are costly to
+    compute, or one `KeyProfile` to all joins of the same facts.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    return salted_join(facts, dimension, keys, hot_keys(facts if profile is None else profile, keys), how)
+    if not isinstance(profile, KeyProfile):
+        profile = KeyProfile(facts if profile is None else profile, keys)
+    return salted_join(facts, dimension, keys, profile.hot(keys), how)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -41,12 +63,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of at most 1 / HOT_SHARE keys, among them every key that holds HOT_SHARE of the rows."""
-    hashes = rows.dropna(subset=list(keys)).select(F.xxhash64(*keys).alias("key"))
-    return hashes.freqItems(["key"], HOT_SHARE).first()[0]
-
-
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: list[int], how: str) -> DataFrame:
     """Join on `keys`, spreading facts with a hot or null key and copying the hot dimension rows to match.
 
@@ -60,9 +76,21 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot
     if how != "left":
         facts = facts.dropna(subset=list(keys))
     salts = shuffle_partitions(facts.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot)
-    is_spread = reduce(or_, (F.col(key).isNull() for key in keys), is_hot)
-    own_salt = F.when(is_spread, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copied = dimension.dropna(subset=list(keys)).withColumn(_SALT, every_salt)
-    return facts.withColumn(_SALT, own_salt).join(copied, [*keys, _SALT], how).drop(_SALT)
+    copied = copied_for_salts(dimension, keys, hot, salts)
+    return salted(facts, keys, hot, salts).join(copied, [*keys, SALT], how).drop(SALT)
+
+
+def salted(facts: DataFrame, keys: Sequence[str], hot: list[int], salts: int) -> DataFrame:
+    """The facts' side of a salted join."""
+    is_spread = reduce(or_, map(F.isnull, keys), F.xxhash64(*keys).isin(hot))
+    return facts.withColumn(SALT, F.when(is_spread, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0))
+
+
+def copied_for_salts(dimension: DataFrame, keys: Sequence[str], hot: list[int], salts: int) -> DataFrame:
+    """The dimension's side of a salted join."""
+    every_salt = F.sequence(F.lit(0), F.when(F.xxhash64(*keys).isin(hot), salts - 1).otherwise(0))
+    return dimension.dropna(subset=list(keys)).withColumn(SALT, F.explode(every_salt))
+
+
+def _names(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

@@ -8,12 +8,15 @@ Iterating this takes over a hundred steps where the graph falls into loosely lin
 steps starts from the mix of the last few results whose movements cancel best.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.lookup import fits_broadcast, hot_keys, lookup, salted_join
-from tillworks.scratch import materialize
+from tillworks.operators.lookup import SALT, KeyProfile, copied_for_salts, fits_broadcast, lookup, salted
+from tillworks.scratch import Intermediate, materialize
+from tillworks.session import shuffle_partitions
 
 # The steps of a stretch are planned as one query.
 STEPS_PER_STRETCH = 5
@@ -31,27 +34,45 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         raise ValueError("The walk converges only with a damping from 0 up to, but not including, 1.")
     nodes = materialize(nodes)
     moves = materialize(_moves(nodes, edges, damping))
-    hot = None if fits_broadcast(nodes) else hot_keys(moves, ["node"])
+    tasks = shuffle_partitions(nodes.sparkSession)
+    if fits_broadcast(nodes.withColumn("visits", F.lit(1.0))):
+        return _iterate(nodes, lambda visited: moves.join(F.broadcast(visited), "node"), damping, tolerance)
+
+    # The edges are salted, shuffled and sorted once and stay where they are; from then on only the visits move.
+    # What a lost executor held of them is rebuilt from the shared folder.
+    hot, key = KeyProfile(moves, "node").hot("node"), ["node", SALT]
+    placed = salted(moves, ["node"], hot, tasks).repartition(tasks, *key).sortWithinPartitions(*key).persist()
+
+    def walk(visited: DataFrame) -> DataFrame:
+        return placed.join(copied_for_salts(visited, ["node"], hot, tasks).repartition(tasks, *key), key)
+
+    try:
+        return _iterate(nodes, walk, damping, tolerance)
+    finally:
+        placed.unpersist()
+
+
+def _iterate(nodes: DataFrame, walk: Callable[[DataFrame], DataFrame], damping: float, tolerance: float) -> DataFrame:
+    """The scores, given a function that joins the nodes' visits to the moves that leave them."""
 
     def step(visited: DataFrame) -> DataFrame:
-        if hot is None:
-            walked = moves.join(F.broadcast(visited), "node")
-        else:
-            walked = salted_join(moves, visited, ["node"], hot, "inner")
         arriving = 1 + F.sum(F.col("share") * F.col("visits"))
-        return walked.groupBy(F.col("target").alias("node")).agg(arriving.alias("visits"))
+        return walk(visited).groupBy(F.col("target").alias("node")).agg(arriving.alias("visits"))
 
     # Per node, the visits after each of the last stretches and how far they moved during it, newest first.
     state = nodes.withColumns({"results": F.lit([1 / (1 - damping)]), "movements": F.array().cast("array<double>")})
-    mix, stretches, movement = [1.0], 0, np.inf
+    mix, stretches, movement, written = [1.0], 0, np.inf, None
     while movement > tolerance:
         start = sum(weight * F.col("results")[age] for age, weight in enumerate(mix))
         visited = state.select("node", start.alias("visits"))
         for _ in range(STEPS_PER_STRETCH):
             visited = step(visited)
         newest = {"results": F.col("visits"), "movements": F.col("visits") - start}
-        state = materialize(state.join(visited, "node").select("node", *map(_remembered, newest, newest.values())))
-        stretches += 1
+        advanced = state.join(visited, "node").select("node", *map(_remembered, newest, newest.values()))
+        outdated, written = written, Intermediate(advanced)
+        if outdated:
+            outdated.remove()
+        state, stretches = written.rows, stretches + 1
         movement, mix = _movement_and_best_mix(state, min(stretches, STRETCHES_MIXED))
     visits = F.col("results")[0]
     return state.select("node", (visits / state.agg(F.sum(visits)).scalar()).alias("score"))

@@ -5,13 +5,28 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day
 from tillworks.functions.numbers import line_amount, total_units
-from tillworks.operators.lookup import lookup
+from tillworks.operators.lookup import KeyProfile, lookup
 from tillworks.operators.normalize import typed_products
 
 
-def sales_lines(orders: DataFrame, catalogue: DataFrame, how: str = "inner") -> DataFrame:
-    """Each order with its product's attributes and its `amount`. An inner join keeps listed products only."""
-    lines = lookup(orders, catalogue, "product_id", how)
+def with_dimensions(orders: DataFrame, catalogue: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
+    """Each order with its product's attributes, joined `how`, and its customer's. Orders are profiled once."""
+    profile = KeyProfile(orders, "product_id", "customer_id")
+    listed = lookup(orders, catalogue, "product_id", how, profile=profile)
+    return lookup(listed, customers, "customer_id", profile=profile)
+
+
+def sales_lines(
+    orders: DataFrame, catalogue: DataFrame, how: str = "inner", *, customers: DataFrame | None = None
+) -> DataFrame:
+    """Each order with its product's attributes, those in `customers`, and its `amount`.
+
+    An inner join keeps listed products only.
+    """
+    if customers is None:
+        lines = lookup(orders, catalogue, "product_id", how)
+    else:
+        lines = with_dimensions(orders, catalogue, customers, how)
     return lines.withColumn("amount", line_amount(F.col("price"), F.col("quantity_product")))
 
 

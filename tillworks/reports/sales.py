@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import completed_years, month_number, utc_day
 from tillworks.functions.numbers import line_amount, money_or_zero, total_units
 from tillworks.operators.as_of import as_of
-from tillworks.operators.lookup import lookup
 from tillworks.operators.normalize import dated
 from tillworks.operators.sales import closing_prices, product_totals, sales_lines
 from tillworks.sources.extracts import read_catalogue, read_customers, read_orders, read_table
@@ -24,7 +23,7 @@ def cube(orders: DataFrame, catalogue: DataFrame, customers: DataFrame) -> DataF
     """
     countries = customers.select("customer_id", "country")
     cells = (
-        lookup(sales_lines(orders, catalogue), countries, "customer_id", profile=orders)
+        sales_lines(orders, catalogue, customers=countries)
         .withColumn("year", F.year("order_date"))
         .groupBy(*CUBE_DIMENSIONS)
         .agg(
@@ -70,7 +69,7 @@ def by_age_and_gender(orders: DataFrame, catalogue: DataFrame, customers: DataFr
     The band is null where the age is unknown or implausible.
     """
     people = customers.select("customer_id", "gender", "birthday")
-    lines = lookup(sales_lines(orders, catalogue), people, "customer_id", profile=orders)
+    lines = sales_lines(orders, catalogue, customers=people)
     age = F.col("age")
     return (
         lines.withColumn("age", completed_years(F.col("birthday"), F.col("order_date")))

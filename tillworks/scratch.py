@@ -17,7 +17,7 @@ from tillworks.sources.files import resolve
 
 # Once rows are written, nothing reads the shuffles behind them. Spark would keep those until a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_written_in_block: ContextVar[list[str] | None] = ContextVar("written_in_block", default=None)
+_written_in_block: ContextVar[list["Intermediate"] | None] = ContextVar("written_in_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,30 +37,39 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillworks/{label}-{uuid.uuid4().hex}"
 
 
+class Intermediate:
+    """Rows computed once and written to a new place in the shared folder. `rows` reads them from there."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        self._folder = new_folder(spark, "intermediate")
+        with session_settings(spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(self._folder, mode="errorifexists")
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+        if (written := _written_in_block.get()) is not None:
+            written.append(self)
+
+    def remove(self) -> None:
+        file_system, path = resolve(self.rows.sparkSession, self._folder)
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as read from the shared folder, with their lineage cut."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    with session_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder, mode="errorifexists")
-    written = _written_in_block.get()
-    if written is not None:
-        written.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Intermediate(rows).rows
 
 
 @contextmanager
-def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+def temporary_intermediates() -> Iterator[None]:
     """Remove what `materialize` writes inside the block, once the block has succeeded.
 
     After a failure the folders stay, for inspection and recovery.
     """
-    written: list[str] = []
+    written: list[Intermediate] = []
     token = _written_in_block.set(written)
     try:
         yield
     finally:
         _written_in_block.reset(token)
-    for folder in written:
-        file_system, path = resolve(spark, folder)
-        file_system.delete(path, True)
+    for intermediate in written:
+        intermediate.remove()
