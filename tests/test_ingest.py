@@ -9,18 +9,29 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import S3FileSystem
 
-from tests.support import assert_rows, instant, table_rows, write_tables
+from tests.support import assert_rows, instant, rows_of, table_rows, write_tables
 from tillworks.defaults import RUN_TIME
-from tillworks.plans.ingest import apply_product_defaults, ingest_order_files, ingest_product_files
+from tillworks.plans.ingest import (
+    apply_product_defaults,
+    ingest_order_files,
+    ingest_orders,
+    ingest_product_files,
+    ingest_products,
+    land_raw_files,
+)
 from tillworks.quality.drift import DECLARED_FIELDS, order_json_schema_drift
 from tillworks.schemas import RAW_ORDER_COLUMNS, RAW_PRODUCT_COLUMNS
-from tillworks.sources.landing import land_files, read_whole_files
+from tillworks.session import session_settings
+from tillworks.sources.landing import land_files, read_drops
+from tillworks.sources.stores import s3_options
 
 ODD_JSON = [
     *("", " ", "[]", " [\n] \n", "[{}]", "null", '"[]"', "7", '{"id": 1}', '{"id": 1}\n{"id": 2}\n'),
     *('[{"id": 1}', '[{"id": 1}]]', '[{"id": 1}] x', '[{"id": 1}][{"id": 2}]', '[{"id": 1}],[]', '[{"id": 1},]'),
     *('\ufeff[{"id": 1}]', "[{'id': 1}]", '[{"id": 01}]', '[{"note": NaN}]', '[{"note": "a\tb"}]'),
+    *('[{"id":1}],"x":1', '[{"id":1}],"complete":true} junk', '[{"id":1}],"records":[{"id":2}]', '[{"id":1}],[{}]]} x'),
     *('[{"id": 1}, null]', '[{"id": 1}, 2]', '[[{"id": 1}]]', '["{\\"id\\": 1}"]'),
     *('[{"id": "1"}]', '[{"id": ""}]', '[{"id": 1.0}]', '[{"id": 1e2}]', '[{"id": true}]', f'[{{"id": {2**63}}}]'),
     *('[{"product": []}]', '[{"product": "{}"}]', '[{"product": {"quantity": "2"}}]', '[{"product": {}}]'),
@@ -134,6 +145,25 @@ def test_product_files_bind_by_their_own_header(spark, lake, data_dir):
     assert_rows(lake.quarantined("product_files").where("reason <> ''").select("file_name", "file_text"), rejected)
 
 
+@pytest.mark.parametrize(
+    ("ingest", "quarantine", "texts"),
+    [
+        (ingest_orders, "order_files", ODD_JSON + randomly_damaged_json(300)),
+        (ingest_products, "product_files", ODD_CSV),
+    ],
+    ids=["orders", "products"],
+)
+def test_files_fare_the_same_whole_and_record_by_record(spark, lake, ingest, quarantine, texts):
+    archive = spark.createDataFrame(
+        [(str(n), text) for n, text in enumerate(texts)], "file_name string, file_text string"
+    )
+    land_files(archive, lake.raw("drops"))
+    whole = rows_of(ingest(lake, lake.raw("drops"), RUN_TIME))
+    rejected = rows_of(lake.quarantined(quarantine).drop("reason"))
+    assert_rows(ingest(lake, lake.raw("drops"), RUN_TIME, split_above=10), whole)
+    assert_rows(lake.quarantined(quarantine).drop("reason"), rejected)
+
+
 def test_stock_defaults_only_where_the_column_is_absent(spark, data_dir):
     def stock(record: dict) -> int | None:
         text = record.get("stock_quantity", "0") or ""
@@ -171,4 +201,39 @@ def test_any_file_name_lands_inside_the_folder_and_comes_back(spark, tmp_path):
     land_files(archive, str(tmp_path / "drop zone"))
     assert [path.name for path in tmp_path.iterdir()] == ["drop zone"]
     assert Path(tmp_path, "drop zone", "plain.json").exists()
-    assert_rows(read_whole_files(spark, str(tmp_path / "drop zone")), archive)
+    assert_rows(read_drops(spark, str(tmp_path / "drop zone")).select(archive.columns), archive)
+
+
+def test_landing_again_uploads_only_what_is_missing_or_differs(spark, lake, tmp_path):
+    texts = {"same": "\ufeff[]\r\n", "empty": "", "damaged": "[{}]"}
+    data_dir = write_tables(tmp_path / "data", order_files=[{"file_name": n, "file_text": t} for n, t in texts.items()])
+    listing = land_raw_files(spark, data_dir, lake_root=lake.root).collect()
+    Path(lake.raw("orders"), "damaged").write_text("[{]}")
+    before = {name: Path(lake.raw("orders"), name).stat().st_mtime_ns for name in texts}
+    assert_rows(land_raw_files(spark, data_dir, lake_root=lake.root), listing)
+    assert [name for name in texts if Path(lake.raw("orders"), name).stat().st_mtime_ns != before[name]] == ["damaged"]
+
+
+def test_files_land_where_the_sessions_settings_point(spark, tmp_path):
+    archive = spark.createDataFrame([("a.json", "[]")], "file_name string, file_text string")
+    with session_settings(spark, {"fs.viewfs.mounttable.shop.link./lake": tmp_path.as_uri()}):
+        land_files(archive, "viewfs://shop/lake/orders")
+        assert_rows(read_drops(spark, "viewfs://shop/lake/orders").select(archive.columns), archive)
+    assert (tmp_path / "orders" / "a.json").read_text() == "[]"
+
+
+def test_object_store_is_opened_with_the_sessions_endpoint_and_keys():
+    # The address and the keys are made up for the test.
+    settings = {
+        "fs.s3a.endpoint": "store.example:9000",
+        "fs.s3a.endpoint.region": "somewhere",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.shop.access.key": "own",
+        "fs.s3a.secret.key": "made-up",
+    }
+    expected = {"endpoint_override": "store.example:9000", "region": "somewhere", "scheme": "http"}
+    assert S3FileSystem(**s3_options(settings.get, "shop")) == S3FileSystem(
+        access_key="own", secret_key="made-up", **expected
+    )

@@ -6,7 +6,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, instant, write_tables
+from tillworks.plans.ingest import ingest_order_files
+from tillworks.quality.drift import order_json_schema_drift
 from tillworks.session import session_settings
 from tillworks.sources.raw import read_csv, read_json_arrays
 
@@ -29,10 +31,11 @@ def tiny_splits(spark):
 
 @pytest.fixture
 def read(spark, tmp_path):
-    def read_texts(**texts: str):
+    def read_texts(split_above: int = 2000, **texts: str):
         for name, text in texts.items():
             (tmp_path / f"{name}.json").write_bytes(text.encode())
-        return read_json_arrays(spark, str(tmp_path), SCHEMA, split_above=2000).select("id", "note", "product.quantity")
+        records = read_json_arrays(spark, str(tmp_path), SCHEMA, split_above=split_above)
+        return records.select("id", "note", "product.quantity")
 
     return read_texts
 
@@ -52,15 +55,18 @@ def test_large_json_array_is_split(read, layout):
     assert tasks_with_rows(rows) > 10
 
 
-@pytest.mark.parametrize("layout", ["indented", "record_per_line"])
-def test_nested_arrays_and_misleading_text_are_not_cut(read, layout):
-    records = [{**record, "note": "}, {", "parcels": [{"id": -1}, {"id": -2}]} for record in RECORDS]
-    assert_rows(read(large=LAYOUTS[layout](records)), flat(records))
+@pytest.mark.parametrize("split_above", [2000, 10**9])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_nested_arrays_and_misleading_text_read_alike_at_every_size(read, layout, split_above):
+    parcels = [{"id": -1, "label": '\\"},{"['}, {"id": -2}]
+    records = [{"parcels": parcels, **record, "note": "}, {},{"} for record in RECORDS]
+    assert_rows(read(split_above, large=LAYOUTS[layout](records)), flat(records))
 
 
-def test_small_files_and_other_layouts_are_read_whole(read):
-    rows = read(a=LAYOUTS["indented"](RECORDS), b=LAYOUTS["record_per_line"](RECORDS), c=json.dumps(RECORDS[:2]))
-    assert_rows(rows, flat([*RECORDS, *RECORDS, *RECORDS[:2]]))
+def test_files_of_every_size_and_layout_share_a_folder(read):
+    large = {name: layout(RECORDS) for name, layout in LAYOUTS.items()}
+    rows = read(**large, small=json.dumps(RECORDS[:2]), blank=f"[{' ' * 3000}]")
+    assert_rows(rows, flat([*RECORDS * len(large), *RECORDS[:2]]))
 
 
 @pytest.mark.parametrize(
@@ -71,8 +77,15 @@ def test_small_files_and_other_layouts_are_read_whole(read):
         lambda text: text + "\n" + text,
         lambda text: text.replace('"id": 150', '"id": "150"'),
         lambda text: text.replace('{"id": 150', 'null,\n{"id": 150'),
+        lambda text: text + ",\n{",
+        lambda text: text + "{",
+        lambda text: text.replace("[", "[,\n", 1),
+        lambda text: '"id": 1},\n{' + text,
+    ],
+    ids=[
+        *("cut_after_record", "cut_within_record", "two_arrays", "wrong_type", "null_element"),
+        *("separator_at_end", "brace_at_end", "comma_at_start", "array_opens_late"),
     ],
-    ids=["cut_after_record", "cut_within_record", "two_arrays", "wrong_type", "null_element"],
 )
 def test_damaged_large_file_fails(read, damage):
     with pytest.raises(Exception, match="large.json is not one"):
@@ -84,6 +97,16 @@ def test_csv_is_split_unless_a_field_spans_lines(spark, tmp_path, name):
     records = [(str(n), name) for n in range(1000)]
     with open(tmp_path / "products.csv", "w", newline="") as file:
         csv.writer(file).writerows([("id", "product"), *records])
-    rows = read_csv(spark, str(tmp_path))
+    rows = read_csv(spark, str(tmp_path), multi_line="\n" in name)
     assert_rows(rows, records)
     assert (tasks_with_rows(rows) > 10) == ("\n" not in name)
+
+
+def test_file_beyond_the_size_of_one_variant_is_examined_record_by_record(spark, tmp_path):
+    # A card that looks like a boolean makes ingestion look at every value's own type.
+    text = json.dumps([{"id": 1, "credit_card": "true", "padding": "x" * 10**6}] * 140)
+    archive = [{"file_name": "large.json", "landed_at": instant("2024-01-01"), "file_text": text}]
+    data_dir = write_tables(tmp_path, order_files=archive)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "128m"}):
+        assert_rows(order_json_schema_drift(spark, data_dir).select("record_count"), [(140,)] * 3)
+        assert_rows(ingest_order_files(spark, data_dir).groupBy("status").count(), [("read", 140)])

@@ -11,7 +11,7 @@ from tillworks.scratch import materialize, shared_folder, temporary_intermediate
 from tillworks.sources import files
 from tillworks.sources.database import DatabaseLoadError, embedded_database
 from tillworks.sources.parquet import StagedDataError, read_staged, replace_folder
-from tillworks.sources.tables import DELETED, KeyedTable
+from tillworks.sources.tables import DELETED, FoldedTable, KeyedTable
 
 
 def failing(rows):
@@ -108,6 +108,17 @@ def test_keyed_table_merges_deletes_and_compacts(spark, tmp_path):
     assert len(table.superseded_folders()) == 4
 
 
+def test_small_merges_neither_list_nor_rewrite_what_is_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "list_matches", None)
+    table = FoldedTable(spark, str(tmp_path), lambda rows: rows.distinct(), compact_every=3)
+    table.replace(spark.range(50_000))
+    stored = set(table.read().inputFiles())
+    for number in range(9):
+        table.merge(spark.range(-number, 1, numPartitions=1))
+    assert table.read().count() == 50_008
+    assert stored < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= len(stored) + 2
+
+
 def test_keyed_table_survives_a_failed_merge_and_ignores_a_replayed_one(spark, lake):
     table = lake.keyed_table("things", "id")
     table.replace(spark.range(2))
@@ -128,6 +139,18 @@ def test_folder_can_be_replaced_from_itself_and_survives_a_failure(spark, tmp_pa
     assert_rows(read_staged(spark, folder), [(2,), (3,)])
 
 
+@pytest.mark.parametrize("renames_done", range(3))
+def test_replacement_that_stops_between_renames_leaves_old_or_new_rows(spark, tmp_path, monkeypatch, renames_done):
+    folder, moves = str(tmp_path / "things"), iter([files.move] * renames_done)
+    replace_folder(spark.range(1), folder)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "move", lambda *arguments: next(moves)(*arguments))
+        replace_folder(spark.range(2), folder)
+    assert read_staged(spark, folder).count() == (2 if renames_done == 2 else 1)
+    replace_folder(spark.range(3), folder)
+    assert read_staged(spark, folder).count() == 3
+
+
 def test_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "orders.json").write_text("[]")
     with pytest.raises(FileExistsError):
@@ -145,7 +168,7 @@ def test_empty_and_half_written_folders_are_not_read(spark, tmp_path):
 
 def test_intermediates_lie_in_the_shared_folder_and_only_a_blocks_own_are_removed(spark):
     kept = materialize(spark.range(3)).inputFiles()[0]
-    with temporary_intermediates(spark):
+    with temporary_intermediates():
         temporary = materialize(spark.range(3)).inputFiles()[0]
     assert Path(shared_folder(spark).removeprefix("file:")) in Path(kept.removeprefix("file:")).parents
     assert files.exists(spark, kept)

@@ -13,7 +13,11 @@ from tillworks.schemas import FLAT_ORDER_COLUMNS
 from tillworks.scratch import materialize, temporary_intermediates
 from tillworks.sources.extracts import read_customers, read_orders, read_table
 from tillworks.sources.lake import Lake
-from tillworks.sources.parquet import replace_folder, replace_partitions, start_folder
+from tillworks.sources.parquet import gathered_by, parquet_writer, replace_folder, replace_partitions, start_folder
+
+# Stored customers are split by their id, so that an erasure rewrites only some of them.
+BUCKET = "id_bucket"
+BUCKETS = 32
 
 
 def erased_ids(updates: DataFrame) -> DataFrame:
@@ -23,10 +27,21 @@ def erased_ids(updates: DataFrame) -> DataFrame:
 
 
 def erase_from_customers(customers: DataFrame, folder: str, erased: DataFrame) -> None:
-    """Rewrite `folder`, from which `customers` are read, without the erased ones."""
+    """Rewrite the buckets of `folder`, from which `customers` are read, that hold an erased customer."""
     is_erased = customers.id == erased.customer_id
-    if not customers.join(erased, is_erased, "left_semi").isEmpty():
-        replace_folder(customers.join(erased, is_erased, "left_anti"), folder)
+    marked = customers.join(erased, is_erased, "left").groupBy(BUCKET)
+    counts = (
+        marked.agg(F.count("customer_id").alias("erased"), F.count("*").alias("held"))
+        .where("erased > 0")
+        .collect()
+    )
+    touched = customers.where(F.col(BUCKET).isin([row[BUCKET] for row in counts]))
+    kept = touched.join(erased, is_erased, "left_anti")
+    if any(row.erased < row.held for row in counts):
+        replace_partitions(kept, folder, [BUCKET])
+    # A bucket that has no customer left is not among those that the kept rows replace.
+    for bucket in (row[BUCKET] for row in counts if row.erased == row.held):
+        parquet_writer(kept.drop(BUCKET).limit(0)).mode("overwrite").save(f"{folder}/{BUCKET}={bucket}")
 
 
 def erase_from_orders(orders: DataFrame, folder: str, erased: DataFrame) -> None:
@@ -76,9 +91,10 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, *, lake_root: st
     lake = Lake.open(spark, lake_root)
     customer_folder, order_folder = lake.folder("stored", "customers"), lake.folder("stored", "orders")
     first_orders = flat_orders(read_table(spark, data_dir, "raw_orders")).select(*FLAT_ORDER_COLUMNS, "cash_or_card")
-    customers = start_folder(read_table(spark, data_dir, "served_customers"), customer_folder)
+    first_customers = read_table(spark, data_dir, "served_customers").withColumn(BUCKET, F.pmod("id", F.lit(BUCKETS)))
+    customers = start_folder(gathered_by(first_customers, BUCKET), customer_folder, [BUCKET])
     orders = start_folder(by_month(first_orders.withColumn("erased", F.lit(False))), order_folder, [MONTH])
-    with temporary_intermediates(spark):
+    with temporary_intermediates():
         erased = materialize(erased_ids(read_table(spark, data_dir, "customer_updates")))
         erase_from_orders(orders, order_folder, erased)
         erase_from_customers(customers, customer_folder, erased)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import RUN_TIME
 from tillworks.operators.constraints import converted, default_value
+from tillworks.operators.lookup import lookup
 from tillworks.operators.normalize import flat_orders, with_load_time
 from tillworks.schemas import (
     FLAT_ORDER_COLUMNS,
@@ -22,8 +23,18 @@ from tillworks.scratch import materialize
 from tillworks.sources import csv_drops, json_drops
 from tillworks.sources.extracts import read_table
 from tillworks.sources.lake import Lake
-from tillworks.sources.landing import land_files, read_whole_files
+from tillworks.sources.landing import (
+    WHOLE_DROP_BYTES,
+    cut_files,
+    is_one_of,
+    land_files,
+    read_drops,
+    stored_files,
+    with_large_texts,
+)
+from tillworks.sources.large_json import read_in_pieces
 
+NOT_ORDER_RECORDS = "the text is not exactly one JSON array of order records"
 INTEGER_FIELDS = ("id", "customer_id", "product.product_id", "product.quantity")
 TEXT_FIELDS = ("credit_card", "order_date", "delivery_date")
 # The order schema reads any JSON value into a text field. Text like this may have been no string or integer.
@@ -51,7 +62,7 @@ def _record_fault(element: Column, order: Column) -> Column:
 
 
 def _examine_order_files(drops: DataFrame) -> DataFrame:
-    """Add each file's `orders`, and a `reason` to reject it if there is one.
+    """Add each text's `records`, and a `reason` to reject it if there is one.
 
     One pass with the order schema clears nearly all files. Only the doubtful rest is parsed again as VARIANT,
     which is much slower but shows each value's own type.
@@ -69,44 +80,90 @@ def _examine_order_files(drops: DataFrame) -> DataFrame:
     )
     return (
         drops.withColumn("parsed", json_drops.parse_array(text, RAW_ORDER_SCHEMA))
-        .withColumn("doubtful", ~json_drops.is_clean(parsed) | F.exists(parsed["records"], may_hold_other_value))
+        .withColumn("doubtful", ~parsed["is_clean"] | F.exists(parsed["records"], may_hold_other_value))
         .withColumn("elements", F.when(F.col("doubtful"), json_drops.array_elements(text)))
-        .select(*drops.columns, parsed["records"].alias("orders"), F.when(F.col("doubtful"), reason).alias("reason"))
+        .select(*drops.columns, "parsed.records", F.when(F.col("doubtful"), reason).alias("reason"))
+    )
+
+
+def examined_order_files(drops: DataFrame, folder: str, *, allow_byte_order_mark: bool = False) -> DataFrame:
+    """A folder's drops, parsed: rows with the `records` at a `place` of each sound file, and one row for each other.
+
+    That has the `file_text` and a `reason`. A small file is one piece, and a large one is examined record by record.
+    """
+    spark, is_sound = drops.sparkSession, F.isnull("reason")
+    if allow_byte_order_mark:
+        drops = drops.withColumn("file_text", json_drops.without_byte_order_mark("file_text"))
+    needed = {"records": F.when(is_sound, F.col("records")), "file_text": F.when(~is_sound, F.col("file_text"))}
+    with json_drops.repeated_names_allowed(spark):
+        whole = materialize(
+            _examine_order_files(drops).withColumns(needed)
+        ).withColumn("place", F.lit([0, 0]).cast("array<long>"))
+        if not (paths := _large_paths(whole)):
+            return whole
+        pieces = read_in_pieces(
+            spark, folder, is_one_of(paths), _examine_order_files, allow_byte_order_mark=allow_byte_order_mark
+        )
+    large = whole.select("file_path", "file_name", "landed_at")
+    unsound = large.where(F.col("file_path").isin(pieces.unsound_paths)).withColumn("reason", F.lit(NOT_ORDER_RECORDS))
+    return (
+        whole.where(F.isnull("file_path"))
+        .unionByName(lookup(pieces.sound, large, "file_path", "inner"), allowMissingColumns=True)
+        .unionByName(with_large_texts(unsound, folder, pieces.unsound_paths), allowMissingColumns=True)
     )
 
 
+def examined_product_files(drops: DataFrame, folder: str) -> DataFrame:
+    """A folder's drops `with_headers`. A large file that is usable comes as one small drop for each of its lines."""
+    small = csv_drops.with_headers(drops.where(F.isnull("file_path")), RAW_PRODUCT_COLUMNS)
+    if not (paths := _large_paths(drops)):
+        return small
+    lines = cut_files(drops.sparkSession, folder, is_one_of(paths), "\n").where(~F.col("value").isin("", "\r"))
+    lines = materialize(lines.select("file_path", "place", F.concat("value", F.lit("\n")).alias("line")))
+    firsts = lines.groupBy("file_path").agg(F.min("place").alias("top"), F.min_by("line", "place").alias("file_text"))
+    heads = materialize(csv_drops.with_headers(drops.drop("file_text").join(firsts, "file_path"), RAW_PRODUCT_COLUMNS))
+    body = lookup(lines, heads.where(F.isnull("reason")), "file_path", "inner").where(F.col("place") > F.col("top"))
+    unusable = heads.dropna(subset=["reason"])
+    large = [
+        body.withColumn("file_text", F.concat("file_text", "line")),
+        with_large_texts(unusable, folder, _large_paths(unusable)),
+    ]
+    return reduce(DataFrame.union, (rows.select(small.columns) for rows in large), small)
+
+
+def _large_paths(drops: DataFrame) -> list[str]:
+    return [row.file_path for row in drops.select("file_path").dropna().collect()]
+
+
 def _outcome(records: DataFrame, rejected: DataFrame) -> DataFrame:
     read = records.select("file_name", F.lit("read").alias("status"), *records.drop("file_name").columns)
     return read.unionByName(rejected.select("file_name", F.lit("rejected").alias("status")), allowMissingColumns=True)
 
 
-def _rejected(examined: DataFrame) -> DataFrame:
+def rejected_files(examined: DataFrame) -> DataFrame:
     return examined.dropna(subset=["reason"]).select("file_name", "reason", "file_text")
 
 
-def ingest_orders(lake: Lake, folder: str, run_time: datetime) -> DataFrame:
+def ingest_orders(lake: Lake, folder: str, run_time: datetime, split_above: int = WHOLE_DROP_BYTES) -> DataFrame:
     """One row per record of each sound JSON file in `folder`, and one 'rejected' row per other file.
 
     A file is sound if it is exactly one array of objects whose known fields have the declared types. Absent
     fields are null and unknown ones are ignored. Rejected files go to quarantine with their text and a reason.
     """
-    is_sound = F.col("reason").isNull()
-    needed = {"orders": F.when(is_sound, F.col("orders")), "file_text": F.when(~is_sound, F.col("file_text"))}
-    with json_drops.repeated_names_allowed(lake.spark):
-        examined = materialize(_examine_order_files(read_whole_files(lake.spark, folder)).withColumns(needed))
-    rejected = lake.quarantine("order_files", _rejected(examined), run_time)
-    records = flat_orders(examined.select("file_name", F.inline("orders")), "file_name")
+    examined = examined_order_files(read_drops(lake.spark, folder, split_above), folder)
+    rejected = lake.quarantine("order_files", rejected_files(examined), run_time)
+    records = flat_orders(examined.select("file_name", F.inline("records")), "file_name")
     return _outcome(records.select("file_name", *FLAT_ORDER_COLUMNS), rejected)
 
 
-def ingest_products(lake: Lake, folder: str, run_time: datetime) -> DataFrame:
+def ingest_products(lake: Lake, folder: str, run_time: datetime, split_above: int = WHOLE_DROP_BYTES) -> DataFrame:
     """One row per record of each usable CSV file in `folder`, and one 'rejected' row per other file.
 
     A file is usable if its header names each catalogue column once, in any order. Rejected files go to
     quarantine with their text and a reason.
     """
-    examined = csv_drops.with_headers(read_whole_files(lake.spark, folder), RAW_PRODUCT_COLUMNS)
-    rejected = lake.quarantine("product_files", _rejected(examined), run_time)
+    examined = examined_product_files(read_drops(lake.spark, folder, split_above), folder)
+    rejected = lake.quarantine("product_files", rejected_files(examined), run_time)
     return _outcome(csv_drops.records(examined, RAW_PRODUCT_COLUMNS), rejected)
 
 
@@ -134,6 +191,20 @@ def _land_archive(lake: Lake, data_dir: str, name: str) -> str:
     return folder
 
 
+def land_raw_files(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
+    """Upload the archived order and product files to the raw zone byte for byte, and list what it then holds.
+
+    A rerun uploads only what is missing or differs.
+    """
+    lake = Lake.open(spark, lake_root)
+
+    def landed(dataset: str, archive: str) -> DataFrame:
+        land_files(read_table(spark, data_dir, archive), lake.raw(dataset))
+        return stored_files(spark, lake.raw(dataset)).select(F.lit(dataset).alias("dataset"), "*")
+
+    return landed("orders", "order_files").union(landed("products", "product_files"))
+
+
 def ingest_order_files(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

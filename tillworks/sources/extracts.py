@@ -9,6 +9,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_source(spark: SparkSession, data_dir: str, name: str, warehouse: str | None) -> DataFrame:
+    """A table of the warehouse, named like `<catalog>.<schema>`, or without one that of the folder."""
+    return spark.table(f"{warehouse}.{name}") if warehouse else read_table(spark, data_dir, name)
+
+
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order row, flat and with real dates, and the time it landed."""
     return typed_orders(read_table(spark, data_dir, "raw_orders"), "landed_at")

@@ -1,13 +1,26 @@
 """File system access through Hadoop, so that a path may be local, on HDFS or in an object store."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def storage_settings(spark: SparkSession) -> JavaObject:
+    """The Hadoop configuration that the session's readers and writers use."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path for a location, under the session's storage settings."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(storage_settings(spark)), path
+
+
+def physical_uri(spark: SparkSession, location: str) -> str:
+    """Where an existing location really lies, past any mount table."""
+    file_system, path = resolve(spark, location)
+    return file_system.resolvePath(path).toUri().toASCIIString()
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
@@ -38,11 +51,38 @@ def list_matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small new file, such as a marker or a journal entry. An existing file is an error."""
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
     file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def move(spark: SparkSession, location: str, unused_location: str) -> None:
+    """Rename a file or folder. Nothing is ever overwritten."""
+    (file_system, path), (_, target) = resolve(spark, location), resolve(spark, unused_location)
+    if file_system.exists(target):
+        raise FileExistsError(f"{unused_location} exists already.")
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(path, target):
+        raise OSError(f"{location} could not be moved to {unused_location}.")
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small new file, such as a journal entry, whole or not at all. An existing file is an error."""
+    unfinished = f"{location.rpartition('/')[0]}/.writing-{uuid.uuid4().hex}"
+    file_system, path = resolve(spark, unfinished)
     stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    move(spark, unfinished, location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -1,33 +1,46 @@
 """The text of JSON order files: read with a schema, or examined as VARIANT values where that is in doubt.
 
 Spark's JSON parsers stop after the first value and ignore the rest, even in FAILFAST mode. They would keep one
-record of a file with an object per line and drop the others in silence. So a file's text is always parsed inside
-an envelope, whose end is reached only if nothing follows the array.
+record of a file with an object per line and drop the others in silence. So a file's text is always parsed as
+the first element of a pair. The second is a value that no file can know, and it lands in its place only if the text is
+exactly one JSON value.
 """
 
+import uuid
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.binding import let
 from tillworks.session import session_settings
 
 # How the types of VARIANT are called in JSON. Every other one is a number.
 JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
 # Turns off the liberties that Spark takes with JSON, and has it say when a record does not fit the schema.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_END = f"end_{uuid.uuid4().hex}"
+
+
+def without_byte_order_mark(text: Column | str) -> Column:
+    return F.ltrim(text, F.lit("\ufeff"))
 
 
 def parse_array(text: Column, schema: str) -> Column:
-    """A struct whose `records` are what `schema` can read of a JSON array. `is_clean` tells whether that is all."""
-    envelope = F.concat(F.lit('{"records":'), text, F.lit(',"complete":true}'))
-    return F.from_json(envelope, f"records ARRAY<STRUCT<{schema}>>, complete BOOLEAN, corrupt STRING", STRICT_JSON)
+    """A struct of the `records` that `schema` can read of a JSON array, and `is_clean`.
 
+    That tells whether the text is exactly one array of objects, without a value that the schema cannot take.
+    """
+    envelope = F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f',[{{"{_END}":true}}]]}}'))
+    envelope_schema = f"{_END} ARRAY<ARRAY<STRUCT<{schema}, {_END} BOOLEAN>>>, corrupt STRING"
 
-def is_clean(parsed: Column) -> Column:
-    """Whether `parse_array` met exactly one array of objects, and no value that its schema could not take."""
-    all_read = parsed["complete"] & parsed["corrupt"].isNull() & F.forall(parsed["records"], F.isnotnull)
-    return all_read.eqNullSafe(True)
+    def opened(parsed: Column) -> Column:
+        records, end = F.get(parsed[_END], 0), F.get(F.get(parsed[_END], 1), 0)
+        is_clean = end[_END] & parsed["corrupt"].isNull() & F.forall(records, F.isnotnull)
+        declared = F.transform(records, lambda record: record.dropFields(_END))
+        return F.struct(declared.alias("records"), is_clean.eqNullSafe(True).alias("is_clean"))
+
+    return let(F.from_json(envelope, envelope_schema, STRICT_JSON), opened)
 
 
 def repeated_names_allowed(spark: SparkSession) -> AbstractContextManager[None]:
@@ -36,15 +49,12 @@ def repeated_names_allowed(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def array_elements(text: Column) -> Column:
-    """The elements of text that is exactly one JSON array, as variants; null for any other text."""
-    digest = F.md5(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-
-    def first_half(parsed: Column) -> Column:
-        ends_cleanly = F.try_variant_get(parsed, "$[1]", "string") == digest
-        return F.when(ends_cleanly, F.try_variant_get(parsed, "$[0]", "array<variant>"))
+    """The elements of text that is exactly one JSON array; null for any other text.
 
-    return F.transform(F.array(pair), first_half)[0]
+    Each is a variant of its own, so that the size limit of a variant holds per element and not per file.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_END}"]]')), "ARRAY<ARRAY<VARIANT>>", STRICT_JSON)
+    return let(pair, lambda parsed: F.when(F.get(F.get(parsed, 1), 0).try_cast("string") == _END, F.get(parsed, 0)))
 
 
 def members(value: Column) -> Column:

@@ -3,6 +3,7 @@
 import hashlib
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tillworks.sources import files
 from tillworks.sources.catalog import CatalogTable
 from tillworks.sources.parquet import read_staged, replace_folder
 from tillworks.sources.raw import read_csv, read_json_arrays
-from tillworks.sources.tables import KeyedTable, LakeTable
+from tillworks.sources.tables import FoldedTable, KeyedTable, LakeTable
 
 # Folder names of the landing zone and the staging zone.
 RAW_ZONE = "raw_data"
@@ -26,15 +27,19 @@ def run_id(run_time: datetime) -> str:
 
 @dataclass(frozen=True)
 class Lake:
-    """One root folder, on any file system that Spark can reach, with a zone for each kind of data."""
+    """One root folder, on any file system that Spark can reach, with a zone for each kind of data.
+
+    `multi_line_csv` says that the supplier of its CSV files puts line breaks into quoted fields.
+    """
 
     spark: SparkSession
     root: str
+    multi_line_csv: bool = False
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str | None = None) -> "Lake":
+    def open(cls, spark: SparkSession, root: str | None = None, *, multi_line_csv: bool = False) -> "Lake":
         """The lake at `root`, or a new empty one in the cluster's shared folder."""
-        return cls(spark, root.rstrip("/") if root else new_folder(spark, "lake"))
+        return cls(spark, root.rstrip("/") if root else new_folder(spark, "lake"), multi_line_csv)
 
     def folder(self, zone: str, name: str) -> str:
         return f"{self.root}/{zone}/{name}"
@@ -47,7 +52,8 @@ class Lake:
 
     def read(self, zone: str, name: str, file_format: str = "parquet") -> DataFrame:
         """A folder of 'csv' drops, 'json' order files or staged 'parquet', through the matching strict reader."""
-        readers = {"csv": read_csv, "json": read_json_arrays, "parquet": read_staged}
+        csv_reader = partial(read_csv, multi_line=self.multi_line_csv)
+        readers = {"csv": csv_reader, "json": read_json_arrays, "parquet": read_staged}
         return readers[file_format](self.spark, self.folder(zone, name))
 
     def table(self, name: str) -> LakeTable:
@@ -56,6 +62,9 @@ class Lake:
     def keyed_table(self, name: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, self.folder("merged", name), key)
 
+    def folded_table(self, name: str, **layout) -> FoldedTable:
+        return FoldedTable(self.spark, self.folder("merged", name), **layout)
+
     def catalog_table(self, name: str) -> CatalogTable:
         """A table in this lake's own database of the session catalog."""
         database = "tillworks_" + hashlib.sha256(self.root.encode()).hexdigest()[:16]

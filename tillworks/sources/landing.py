@@ -1,4 +1,4 @@
-"""Whole files as rows of `file_name` and `file_text`, and back."""
+"""Files as rows, whole or in pieces, and rows of `file_name` and `file_text` as files."""
 
 import re
 import uuid
@@ -6,60 +6,119 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.session import shuffle_partitions
 from tillworks.sources import files
+from tillworks.sources.stores import open_store
 
 # Spark skips files whose name begins with a dot or an underscore, or ends in "._COPYING_".
 HIDES_FILE = r"\A[._]|(?<=\._COPYING)_\Z"
+FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Up to this size a drop is examined as one value. Larger ones are cut up and examined record by record.
+WHOLE_DROP_BYTES = 8 * 2**20
+# A rejected file beyond this size is quarantined by name only, and has to be looked at in the raw zone.
+QUARANTINED_TEXT_BYTES = 64 * 2**20
 
 
 def land_files(archive: DataFrame, folder: str) -> None:
-    """Unpack an archive table into a folder, one file per row, written by the executors.
+    """Unpack an archive table into a folder, one file per row, written by the executors to the session's store.
 
-    Names are percent-encoded where they could leave the folder or hide the file from Spark. A file gets its
-    name only once it is whole, so a lost or repeated task leaves nothing partial behind.
+    Files that the folder already holds with the same bytes are left alone. Names are percent-encoded where they could
+    leave the folder or hide the file from Spark. A file gets its name only once it is whole, so a lost or repeated task
+    leaves nothing partial behind.
     """
     spark = archive.sparkSession
+    due = archive.select("file_name", "file_text")
+    if files.exists(spark, folder):
+        due = due.withColumn("sha256", F.sha2("file_text", 256)).join(
+            stored_files(spark, folder), ["file_name", "sha256"], "left_anti"
+        )
     files.make_folder(spark, folder)
-    uri = files.full_uri(spark, folder).replace("s3a://", "s3://", 1)
+    store, root = open_store(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
         unfinished = f"{root}/.landing-{uuid.uuid4().hex}"
         for batch in batches:
             for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"], strict=True):
-                with file_system.open_output_stream(unfinished, compression=None) as stream:
+                with store.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(text.as_buffer())
                 safe_name = re.sub(HIDES_FILE, lambda found: f"%{ord(found[0]):X}", quote(name, safe=""))
-                file_system.move(unfinished, f"{root}/{safe_name}")
+                store.move(unfinished, f"{root}/{safe_name}")
             yield batch.select(["file_name"])
 
-    spread = archive.select("file_name", "file_text").repartition(shuffle_partitions(spark), "file_name")
+    spread = due.repartition(shuffle_partitions(spark), "file_name")
     spread.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in a folder, with its UTF-8 text.
+def stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name`, `size_bytes` and `sha256` of every file in a folder, measured on the store."""
+    scan = file_scan(spark, folder)
+    contents = scan.select(source_file_name(), "content").union(empty_files(scan).select("*", F.lit(b"")))
+    size = F.length("content").cast("long").alias("size_bytes")
+    return contents.select("file_name", size, F.sha2("content", 256).alias("sha256"))
 
-    Spark's scan skips files of zero bytes. They are usually failed uploads that somebody should hear about,
-    so they are added from the listing.
-    """
-    scan = spark.read.format("binaryFile").load(folder)
+
+def read_drops(spark: SparkSession, folder: str, split_above: int = WHOLE_DROP_BYTES) -> DataFrame:
+    """`as_drops` for every file in a folder, empty ones too."""
+    scan = file_scan(spark, folder)
     # Spark charges every file as 4 MiB, which would make a task, and an output file, of every 32 small drops.
     tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    filled = scan.select(source_file_name(), F.col("content").cast("string").alias("file_text")).coalesce(tasks)
-    empty = listed_files(scan).join(filled, "file_name", "left_anti")
-    return filled.unionByName(empty.withColumn("file_text", F.lit("")))
+    empty = empty_files(scan).withColumn("file_text", F.lit(""))
+    return as_drops(scan, split_above, tasks).unionByName(empty, allowMissingColumns=True)
+
+
+def as_drops(scan: DataFrame, split_above: int, tasks: int) -> DataFrame:
+    """Per file: its `file_name` and `landed_at`, and its UTF-8 `file_text` or, above that size, its `file_path`."""
+    known, is_large = [source_file_name(), F.col("modificationTime").alias("landed_at")], F.col("length") > split_above
+    small = scan.where(~is_large).select(*known, F.col("content").cast("string").alias("file_text")).coalesce(tasks)
+    large = scan.where(is_large).select(*known, "_metadata.file_path").coalesce(tasks)
+    return small.unionByName(large, allowMissingColumns=True)
+
+
+def with_large_texts(rejected: DataFrame, folder: str, paths: list[str]) -> DataFrame:
+    """Fill in the `file_text` of these large files, for their quarantine."""
+    scan = file_scan(rejected.sparkSession, folder).where(
+        is_one_of(paths) & (F.col("length") <= QUARANTINED_TEXT_BYTES)
+    )
+    texts = scan.select("_metadata.file_path", F.col("content").cast("string").alias("file_text"))
+    return rejected.drop("file_text").join(texts, "file_path", "left")
+
+
+def cut_files(spark: SparkSession, folder: str, which: Column, separator: str) -> DataFrame:
+    """Read in parallel: each `value` between separators, its `place` in its file, and its `bytes` with a separator."""
+    place = F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    size = (F.octet_length("value") + len(separator)).alias("bytes")
+    scan = spark.read.text(folder, lineSep=separator).where(which)
+    return scan.select("_metadata.file_path", "_metadata.file_size", place, size, "value")
+
+
+def is_one_of(paths: list[str]) -> Column:
+    """A condition on a file scan that keeps it from opening any other file."""
+    return F.col("_metadata.file_path").isin(paths)
+
+
+def file_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """A row per file that is not empty. The files are opened only if `content` is selected."""
+    return spark.read.format("binaryFile").load(folder)
+
+
+def empty_files(scan: DataFrame) -> DataFrame:
+    """The `file_name` of each file of zero bytes. Spark lists these, but gives no row for them."""
+    return listed_files(scan).exceptAll(scan.select(source_file_name()))
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The `file_name` of every file that Spark has listed for a scan, whether or not it yields a row."""
-    listing = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return listing.select(_name_in(F.col("uri")))
+    """The `file_name` of every file that Spark has listed for a scan. The listing stays in the JVM that made it."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).select(_name_in(F.col("value")))
+
+
+def count_listed(scan: DataFrame) -> int:
+    return len(scan._jdf.inputFiles())
 
 
 def source_file_name() -> Column:

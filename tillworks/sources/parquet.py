@@ -1,14 +1,16 @@
 """Plain Parquet folders, as other tools read them: the staged zone, exports and fact tables."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillworks.scratch import materialize, temporary_intermediates
 from tillworks.sources import files
 
 DATA_FILES = "*.parquet"
 COMPLETION_MARKER = "_SUCCESS"
+# A stream stages each of its batches as a folder of this name within the staged folder.
+BATCH_FOLDER = "batch={}"
 # What a Spark write leaves in its folder: data files, markers, checksums and partition folders.
 WRITTEN_BY_SPARK = "{part-*.parquet,_*,.*,*=*}"
 
@@ -40,21 +42,55 @@ def gathered_by(rows: DataFrame, partition: str) -> DataFrame:
 
 
 def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet folder with `rows` and return them as stored. If they fail, it stays untouched.
+    """Replace a Parquet folder with `rows`, which may be derived from it, and return them as stored.
 
-    Spark empties the target before it computes anything. So where there is earlier data to lose, the new
-    rows are first written out in full elsewhere, which also lets them be derived from the folder itself.
+    The rows are written once, beside the folder, and then take its place. Wherever that stops, the old or the new rows
+    stay readable. The old ones are kept under `.retired` beside the folder, for a retention policy to expire.
     A folder that holds anything but Spark's own Parquet output is taken for a wrong path and refused.
     """
     spark = rows.sparkSession
-    entries = files.count_matches(spark, f"{folder}/*")
-    if entries > files.count_matches(spark, f"{folder}/{WRITTEN_BY_SPARK}"):
+    if files.count_matches(spark, f"{folder}/*") > files.count_matches(spark, f"{folder}/{WRITTEN_BY_SPARK}"):
         raise FileExistsError(f"{folder} holds files that are not Parquet output, and will not be replaced.")
-    with temporary_intermediates(spark):
-        parquet_writer(materialize(rows) if entries else rows, partition_by).mode("overwrite").save(folder)
+    incoming = incoming_folder(folder)
+    parquet_writer(rows, partition_by).save(incoming)
+    swap_in(spark, incoming, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def incoming_folder(folder: str) -> str:
+    """A new, hidden place beside a folder, in which to write its replacement."""
+    return f"{_beside(folder, 'incoming')}-{uuid.uuid4().hex}"
+
+
+def swap_in(spark: SparkSession, incoming: str, folder: str) -> None:
+    """Put a complete replacement in a folder's place. It is first marked as ready, so anyone can finish the swap."""
+    _finish_swap(spark, folder)
+    files.move(spark, incoming, _beside(folder, "ready"))
+    _finish_swap(spark, folder)
+
+
+def finish_stopped_swaps(spark: SparkSession, parent: str) -> None:
+    for ready in files.list_matches(spark, _beside(f"{parent}/*", "ready")):
+        _finish_swap(spark, f"{parent}/{ready.rpartition('/')[2]}")
+
+
+def _finish_swap(spark: SparkSession, folder: str) -> None:
+    if files.exists(spark, _beside(folder, "ready")):
+        if files.exists(spark, folder):
+            files.move(spark, folder, f"{_beside(folder, 'retired')}-{uuid.uuid4().hex}")
+        files.move(spark, _beside(folder, "ready"), folder)
+
+
+def _recover_if_missing(spark: SparkSession, folder: str) -> None:
+    if not files.exists(spark, folder):
+        _finish_swap(spark, folder)
+
+
+def _beside(folder: str, purpose: str) -> str:
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{purpose}/{name}"
+
+
 def start_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """What a Parquet folder holds, after filling it with `rows` if no earlier run has filled it."""
     if is_complete(rows.sparkSession, folder):
@@ -72,11 +108,15 @@ def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder has run to its end."""
+    _recover_if_missing(spark, folder)
     return files.exists(spark, f"{folder}/{COMPLETION_MARKER}")
 
 
 def count_data_files(spark: SparkSession, folder: str) -> int:
-    return files.count_matches(spark, f"{folder}/{DATA_FILES}")
+    _recover_if_missing(spark, folder)
+    return sum(
+        files.count_matches(spark, f"{own}/{DATA_FILES}") for own in (folder, f"{folder}/{BATCH_FOLDER.format('*')}")
+    )
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,4 +129,8 @@ def read_staged(spark: SparkSession, folder: str) -> DataFrame:
         raise StagedDataError(f"{folder} holds no Parquet files.")
     if not is_complete(spark, folder):
         raise StagedDataError(f"{folder} is half written: it has no {COMPLETION_MARKER} marker.")
-    return spark.read.parquet(folder, pathGlobFilter=DATA_FILES)
+    return read_data_files(spark, folder)
+
+
+def read_data_files(spark: SparkSession, *folders: str) -> DataFrame:
+    return spark.read.parquet(*folders, pathGlobFilter=DATA_FILES, recursiveFileLookup=True)

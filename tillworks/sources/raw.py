@@ -1,89 +1,94 @@
-"""Strict readers for the raw zone: a bad file fails the read instead of losing or inventing rows.
+"""Strict readers for the raw zone: a bad file fails the read, by name, instead of losing or inventing rows.
 
-Both formats allow a record to span lines, which makes Spark's own sources read each file in one task. These
-readers spread a large file over many tasks wherever that is safe.
+Records are checked in the pass that reads them, so a job that writes them commits only if all files were sound.
+Large files are spread over many tasks. That changes how fast a file is read, but never what is read from it.
 """
 
+import csv
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.schemas import RAW_ORDER_SCHEMA
-from tillworks.sources import files
-from tillworks.sources.json_drops import is_clean, parse_array
+from tillworks.sources.json_drops import parse_array, without_byte_order_mark
+from tillworks.sources.landing import count_listed, empty_files, file_scan
+from tillworks.sources.large_json import read_in_pieces
 
 # Comma-separated, with a header, and with quotes doubled inside quoted fields.
 CSV_DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
-BYTE_ORDER_MARK = "\ufeff"
-WHOLE_FILE_BYTES = 64 * 2**20
-# How an export separates its records shows in what follows the first objects of a file.
-AFTER_OBJECT = r"\}\s*(,\s*)\z"
-OBJECTS_INSPECTED = 100
+# Whole fields, and then a quoted one that the line does not close.
+ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+SPLIT_ABOVE_BYTES = 32 * 2**20
+NOT_AN_ARRAY = "is not one JSON array of records with the declared types"
 
 
 class MalformedFileError(ValueError):
     """A raw file does not have the form that its folder promises."""
 
 
-def read_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files as text columns named by their header. Files whose headers differ are an error.
+def read_csv(spark: SparkSession, folder: str, *, multi_line: bool = False) -> DataFrame:
+    """CSV files as text columns named by their header line, which must be the same in all of them.
 
-    Files are split between tasks unless some line ends inside quotes.
+    An empty file or an unclosed quote is an error. Only with `multi_line` may a quoted field hold line breaks; then
+    each file is read by one task, after a pass that counts its quotes.
     """
-    unclosed = spark.read.text(folder).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=not unclosed.isEmpty()).csv(folder)
+    _largest_file_size(spark, folder)
+    if multi_line:
+        quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")
+        if unclosed := spark.read.text(folder).groupBy(
+            "_metadata.file_path"
+        ).agg(quotes).where("quotes % 2 = 1").first():
+            raise MalformedFileError(f"{unclosed.file_path} has a quote that is never closed.")
+        return spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=True).csv(folder)
+
+    # With a separator that occurs nowhere, the scan compares the files' headers and hands over the other lines whole.
+    lines = spark.read.csv(folder, header=True, enforceSchema=False, sep=f"\x01{uuid.uuid4().hex}", quote="")
+    names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader(lines.columns)))]
+    fields = F.from_csv("line", ", ".join(f"_c{place} STRING" for place in range(len(names))), CSV_DIALECT)
+    checked = F.when(F.col("line").rlike(ENDS_INSIDE_QUOTES), _failure("has a quote that its line never closes"))
+    named = lines.select("*", "_metadata.file_path").toDF("line", "file_path")
+    return named.select(F.inline(F.array(checked.otherwise(fields)))).toDF(*names)
 
 
 def read_json_arrays(
-    spark: SparkSession, folder: str, schema: str | None = RAW_ORDER_SCHEMA, *, split_above: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, schema: str | None = RAW_ORDER_SCHEMA, *, split_above: int = SPLIT_ABOVE_BYTES
 ) -> DataFrame:
     """One row per element of each file's top-level array. Without a schema, an extra pass infers one.
 
-    Files of more than `split_above` bytes are read in parallel. Files of zero bytes are skipped, but a folder
-    without any file is an error rather than a table without rows.
+    A file that is empty, or anything but one array of such records, is an error, and so is a folder without files.
+    Files of more than `split_above` bytes are read in parallel.
     """
-    if files.count_matches(spark, f"{folder}/[!._]*") == 0:
-        raise FileNotFoundError(f"There are no JSON files in {folder}.")
+    has_large_files = _largest_file_size(spark, folder) > split_above
     schema = schema or spark.read.json(folder, multiLine=True, mode="FAILFAST").schema.toDDL()
-    whole = spark.read.text(folder, wholetext=True)
     is_large = F.col("_metadata.file_size") > split_above
-    separator = _record_separator(spark.read.text(folder, lineSep="{").where(is_large))
-    if separator is None:
-        return array_records(whole, schema)
-    pieces = spark.read.text(folder, lineSep=separator).where(is_large)
-    return array_records(whole.where(~is_large), schema).union(_piece_records(pieces, schema))
-
-
-def array_records(file_texts: DataFrame, schema: str) -> DataFrame:
-    """The records in a whole-text scan of JSON files, batch or streaming. Each file must be one array of them."""
-    return _records(file_texts, F.ltrim("value", F.lit(BYTE_ORDER_MARK)), schema)
-
-
-def _record_separator(between_braces: DataFrame) -> str | None:
-    """The comma, white space and brace with which an export begins each further record; None if none shows.
 
-    One with a line break is preferred, as it cannot occur within a string, and of these the least indented.
-    """
-    gaps = between_braces.select(F.regexp_extract("value", AFTER_OBJECT, 1)).head(OBJECTS_INSPECTED)
-    separators = [gap + "{" for (gap,) in gaps if gap]
-    return min(separators, key=lambda separator: ("\n" not in separator, len(separator)), default=None)
-
-
-def _piece_records(pieces: DataFrame, schema: str) -> DataFrame:
-    """The records in files that the scan cuts at their record separator.
-
-    Each piece gets back what the cuts took from it and is parsed as an array of its own. A cut in the wrong place,
-    such as inside a string of a file without line breaks, leaves pieces that do not parse and fails the read.
-    """
-    opens, closes = F.col("value").rlike(r"\A\s*\["), F.rtrim("value", F.lit(" \t\r\n")).endswith("]")
-    is_whole = (F.count_if(opens) == 1) & (F.count_if(closes) == 1)
-    broken = pieces.groupBy("_metadata.file_path").agg(is_whole.alias("is_whole")).where("NOT is_whole").first()
-    if broken:
-        raise MalformedFileError(f"{broken.file_path} is not one complete JSON array.")
-    array = F.concat(F.when(opens, "").otherwise("[{"), "value", F.when(closes, "").otherwise("]"))
-    return _records(pieces, array, schema)
-
-
-def _records(scan: DataFrame, array: Column, schema: str) -> DataFrame:
-    parsed = scan.select("_metadata.file_path", parse_array(array, schema).alias("array"))
-    failure = F.raise_error(F.concat("file_path", F.lit(" is not one JSON array of records with the declared types")))
-    return parsed.select(F.inline(F.when(is_clean(parsed.array), parsed.array["records"]).otherwise(failure)))
+    def examine(arrays: DataFrame) -> DataFrame:
+        parsed = arrays.withColumn("parsed", parse_array(F.col("file_text"), schema))
+        reason = F.when(~F.col("parsed.is_clean"), NOT_AN_ARRAY).alias("reason")
+        return parsed.select(*arrays.columns, "parsed.records", reason)
+
+    small = spark.read.text(folder, wholetext=True).where(~is_large)
+    examined = examine(small.select("_metadata.file_path", without_byte_order_mark("value").alias("file_text")))
+    records = examined.select(F.inline(F.when(F.isnull("reason"), F.col("records")).otherwise(_failure(NOT_AN_ARRAY))))
+    if not has_large_files:
+        return records
+    large = read_in_pieces(spark, folder, is_large, examine)
+    if large.unsound_paths:
+        raise MalformedFileError(f"{large.unsound_paths[0]} {NOT_AN_ARRAY}")
+    return records.union(large.sound.select(F.inline("records")))
+
+
+def _largest_file_size(spark: SparkSession, folder: str) -> int:
+    """Fails unless there are files and all have content. An empty one is a failed upload, which a scan would skip."""
+    scan = file_scan(spark, folder)
+    if not count_listed(scan):
+        raise FileNotFoundError(f"There are no files in {folder}.")
+    filled, largest = scan.agg(F.count("*"), F.max("length")).first()
+    if filled < count_listed(scan):
+        raise MalformedFileError(f"{folder}/{empty_files(scan).first().file_name} is empty.")
+    return largest
+
+
+def _failure(fault: str) -> Column:
+    return F.raise_error(F.concat("file_path", F.lit(f" {fault}")))

@@ -1,22 +1,27 @@
 """Serving tables kept in the lake.
 
-A table is a folder of numbered Parquet writes, such as `000001.full` and `000002.part`. Readers see the
-last complete `full` write and the complete `part` writes after it. A write that stops halfway therefore
-leaves the table as it was, and no write disturbs a running reader. Each table takes one writer at a time.
+A table is a folder of numbered Parquet writes. Each ends by adding a small file that names the writes which now make up
+the table, and readers follow the newest such file. A write that stops halfway therefore leaves the table as it was, no
+write disturbs a running reader, and past writes need never be listed. Each table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.sources import files
-from tillworks.sources.parquet import COMPLETION_MARKER, parquet_writer
+from tillworks.sources.parquet import gathered_by, parquet_writer
 
 # Marks a change that removes its key instead of replacing the key's row.
 DELETED = "_deleted"
 _WRITE_NUMBER = "_write_number"
+_STATE_FILE = "_table.json"
 
 
 class Table(Protocol):
@@ -51,31 +56,29 @@ def align_columns(rows: DataFrame, table_rows: DataFrame) -> DataFrame:
     return rows.select(*(cast(name, sql_type) for name, sql_type in table_rows.dtypes))
 
 
-class _Write(NamedTuple):
-    folder: str
-    number: int
-    kind: str
-    tag: str = ""
+class _State(NamedTuple):
+    """The writes that make up a table, oldest first, their sizes in bytes, their columns, and the last merge's tag."""
 
-    @classmethod
-    def at(cls, folder: str) -> "_Write":
-        number, *rest = folder.rsplit("/", 1)[1].split(".", 2)
-        return cls(folder, int(number), *rest)
+    writes: list[int]
+    sizes: list[int]
+    schema: dict
+    tag: str
 
 
 class _NumberedWrites:
-    """The bookkeeping that both kinds of lake table share."""
+    """The bookkeeping that all kinds of lake table share."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, partition: str | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        self.partition = partition
 
     def exists(self) -> bool:
-        return bool(self._complete_writes())
+        return self._find_state() is not None
 
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows and columns. They may be derived from the table itself."""
-        self._write(rows, "full")
+        self._write(rows)
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table with `rows`, unless an earlier run has started it."""
@@ -83,85 +86,134 @@ class _NumberedWrites:
             self.replace(rows)
 
     def superseded_folders(self) -> list[str]:
-        """Writes that new readers no longer see, for the lake's retention policy to expire."""
-        current = self._current_writes()
-        return [write.folder for write in self._complete_writes() if write not in current]
-
-    def _complete_writes(self) -> list[_Write]:
-        markers = files.list_matches(self.spark, f"{self.folder}/[0-9]*/{COMPLETION_MARKER}")
-        writes = (_Write.at(marker.removesuffix(f"/{COMPLETION_MARKER}")) for marker in markers)
-        return sorted(writes, key=lambda write: write.number)
-
-    def _current_writes(self) -> list[_Write]:
-        writes = self._complete_writes()
-        if not writes:
-            raise FileNotFoundError(f"There is no table in {self.folder}.")
-        last_full = max(place for place, write in enumerate(writes) if write.kind == "full")
-        return writes[last_full:]
-
-    def _next_number(self) -> int:
-        begun = files.list_matches(self.spark, f"{self.folder}/[0-9]*")
-        return max((_Write.at(folder).number for folder in begun), default=0) + 1
-
-    def _write(self, rows: DataFrame, kind: str, tag: str = "") -> None:
-        name = f"{self._next_number():06d}.{kind}" + (f".{tag}" if tag else "")
-        parquet_writer(rows).save(f"{self.folder}/{name}")
+        """Writes that new readers no longer see. A retention policy may expire their Parquet files only."""
+        current = self._state().writes
+        return [self._folder_of(number) for number in range(1, current[-1]) if number not in current]
+
+    def _folder_of(self, number: int) -> str:
+        return f"{self.folder}/{number:06d}"
+
+    def _last_begun(self) -> int:
+        """Numbers have no gaps, so the last is found by doubling and halving."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._folder_of(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+    def _find_state(self) -> _State | None:
+        for number in range(self._last_begun(), 0, -1):
+            if files.exists(self.spark, path := f"{self._folder_of(number)}/{_STATE_FILE}"):
+                return _State(**json.loads(files.read_text(self.spark, path)))
+        return None
+
+    def _state(self) -> _State:
+        if state := self._find_state():
+            return state
+        raise FileNotFoundError(f"There is no table in {self.folder}.")
+
+    def _read(self, state: _State, *numbers: int) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder_of, numbers))
+        return rows.select(schema.names) if self.partition else rows
+
+    def _write(self, rows: DataFrame, after: _State | None = None, tag: str = "") -> _State:
+        """Make the table the writes of `after`, if any, and then these rows."""
+        number = self._last_begun() + 1
+        folder = self._folder_of(number)
+        if self.partition:
+            parquet_writer(gathered_by(rows, self.partition), [self.partition]).save(folder)
+        else:
+            parquet_writer(rows).save(folder)
+        after = after or _State([], [], rows.schema.jsonValue(), "")
+        state = _State([*after.writes, number], [*after.sizes, files.size(self.spark, folder)], after.schema, tag)
+        files.write_text(self.spark, f"{folder}/{_STATE_FILE}", json.dumps(state._asdict()))
+        return state
 
 
 class LakeTable(_NumberedWrites):
     """A table without a key, which is replaced whole or appended to."""
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(*(write.folder for write in self._current_writes()))
+        state = self._state()
+        return self._read(state, *state.writes)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name, creating the table if it is missing."""
         if self.exists():
-            self._write(align_columns(rows, self.read()), "part")
+            self._write(align_columns(rows, self.read()), self._state())
         else:
             self.replace(rows)
 
 
-class KeyedTable(_NumberedWrites):
-    """A table with one row per key, into which changes are merged.
+class FoldedTable(_NumberedWrites):
+    """A table that is all rows ever merged, as `fold` combines them: summed by key, say. Folding twice must do no harm.
 
-    A merge writes only the changes, so its cost does not grow with the table. Readers lay them over the
-    last full write, and every `compact_every` merges they are folded into a new full write.
+    A merge writes only its own rows and reads none. Once there are more than `compact_every` writes, the newest are
+    folded into one, back to the oldest that they outweigh. So a row is rewritten only when its write doubles in size.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], compact_every: int = 20) -> None:
-        super().__init__(spark, folder)
-        self.key = list(key)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        *,
+        partition: str | None = None,
+        compact_every: int = 20,
+    ) -> None:
+        super().__init__(spark, folder, partition)
+        self.fold = fold
         self.compact_every = compact_every
 
     def read(self) -> DataFrame:
-        full, *parts = self._current_writes()
-        stored = self.spark.read.parquet(full.folder)
-        if not parts:
-            return stored
-        changes = self.spark.read.parquet(*(part.folder for part in parts))
-        same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
-        untouched = stored.join(changes, same_key, "left_anti")
-        if len(parts) > 1:
-            newest = F.max_by(F.struct(*changes.drop(*self.key).columns), _WRITE_NUMBER)
-            changes = changes.groupBy(*self.key).agg(newest.alias("newest")).select(*self.key, "newest.*")
-        return untouched.unionByName(changes.where(~F.col(DELETED)).select(*stored.columns))
+        state = self._state()
+        return self._folded(state, state.writes)
 
-    def merge(self, changes: DataFrame, tag: str = "") -> None:
-        """Insert or replace one row per key; a row whose `_deleted` column is true removes its key.
-
-        A merge with a tag takes effect once only, so that a replayed batch changes nothing.
-        """
-        if tag and self.has_merged(tag):
-            return
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if not self.exists():
-            self._write(changes.where(~F.col(DELETED)).drop(DELETED), "full", tag)
+    def merge(self, rows: DataFrame, tag: str = "") -> None:
+        """Fold in more rows. A merge with the tag of the one before it is a replay, and changes nothing."""
+        if tag and tag == self.last_tag():
             return
-        self._write(changes.withColumn(_WRITE_NUMBER, F.lit(self._next_number())), "part", tag)
-        if len(self._current_writes()) > self.compact_every:
-            self._write(self.read(), "full", tag)
+        state = self._write(rows, self._find_state(), tag)
+        is_outweighed = [size <= sum(state.sizes[later:]) for later, size in enumerate(state.sizes[:-1], 1)]
+        if len(state.writes) > self.compact_every and any(is_outweighed):
+            kept = is_outweighed.index(True)
+            earlier = state._replace(writes=state.writes[:kept], sizes=state.sizes[:kept])
+            self._write(self._folded(state, state.writes[kept:]).hint("rebalance"), earlier, tag)
+
+    def last_tag(self) -> str:
+        state = self._find_state()
+        return state.tag if state else ""
+
+    def _folded(self, state: _State, numbers: list[int]) -> DataFrame:
+        return self.fold(reduce(DataFrame.union, (self._read(state, number) for number in numbers)))
 
-    def has_merged(self, tag: str) -> bool:
-        return any(write.tag == tag for write in self._complete_writes())
+
+class KeyedTable(FoldedTable):
+    """A table with one row per key: the one merged last. A row whose `_deleted` column is true removes its key."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], compact_every: int = 20) -> None:
+        super().__init__(spark, folder, compact_every=compact_every)
+        self.key = list(key)
+
+    def read(self) -> DataFrame:
+        return super().read().where(~F.col(DELETED)).drop(DELETED)
+
+    def _write(self, rows: DataFrame, after: _State | None = None, tag: str = "") -> _State:
+        return super()._write(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), after, tag)
+
+    def _folded(self, state: _State, numbers: list[int]) -> DataFrame:
+        """The oldest write is the largest, and only loses rows to the others, so it need not be aggregated."""
+        oldest = self._read(state, numbers[0])
+        if len(numbers) == 1:
+            return oldest
+        later = (self._read(state, number).withColumn(_WRITE_NUMBER, F.lit(number)) for number in numbers[1:])
+        changes = reduce(DataFrame.union, later)
+        untouched = oldest.join(changes, [oldest[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
+        if len(numbers) > 2:
+            newest = F.max_by(F.struct(*changes.drop(*self.key).columns), _WRITE_NUMBER)
+            changes = changes.groupBy(*self.key).agg(newest.alias("newest")).select(*self.key, "newest.*")
+        return untouched.unionByName(changes.drop(_WRITE_NUMBER))
