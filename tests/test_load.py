@@ -1,6 +1,7 @@
 """Staging, publishing and the whole load. All records and damaged files are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -8,16 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_rows, order, rows_of, table_rows, write_tables
+from tests.support import arrow_table, assert_rows, instant, order, rows_of, table_rows, write_tables
 from tillworks.defaults import RUN_TIME
 from tillworks.operators.constraints import conform
 from tillworks.operators.normalize import extracted_customers
 from tillworks.plans.customers import append_once, etl_customers, fill_source_table
+from tillworks.plans.increments import extract_warehouse_increments
 from tillworks.plans.load import Journal, LoadFailed, run_load, served_kpis, served_summary
 from tillworks.plans.publish import publish, served_columns, serving_database
 from tillworks.plans.staging import check_staged_files, stage, stage_orders, stage_products
-from tillworks.plans.typed import append_customers_checked, load_typed_orders
-from tillworks.schemas import CUSTOMERS
+from tillworks.plans.typed import append_customers_checked, load_declared_database, load_typed_orders
+from tillworks.schemas import CUSTOMERS, PRODUCTS
+from tillworks.schemas import ORDERS as ORDER_TABLE
+from tillworks.sources import files
 from tillworks.sources.parquet import StagedDataError
 from tillworks.sources.raw import read_json_arrays
 
@@ -83,7 +87,7 @@ def test_products_bind_by_header_and_keep_their_text(lake):
     text = 'price,id,product,category,sub_category\n $5 ,007,"Tea, ""green"" \\ 😀\nloose","",\n'
     drop(lake, "products", "a.csv", text)
     for _ in range(2):
-        staged = stage_products(lake, RUN_TIME)
+        staged = stage_products(replace(lake, multi_line_csv=True), RUN_TIME)
         assert_rows(staged, [("007", None, None, 'Tea, "green" \\ 😀\nloose', " $5 ", RUN_TIME)])
     assert all(name.endswith(".snappy.parquet") for name in staged.inputFiles())
 
@@ -97,6 +101,22 @@ def test_differing_product_headers_fail_and_keep_the_staged_rows(filled, header)
     assert_rows(filled.spark.read.parquet(filled.staged("products")), staged)
 
 
+def test_quotes_that_close_on_their_line_and_stray_ones_are_text(filled):
+    drop(filled, "products", "a.csv", "\ufeff" + HEADER + '1,"Tea, ""green""", \\ ,5" pot,""\r\n\n#2,short\n')
+    expected = [("1", 'Tea, "green"', " \\ ", '5" pot', None), ("#2", "short", None, None, None)]
+    assert_rows(stage_products(filled, RUN_TIME), [(*row, RUN_TIME) for row in expected])
+
+
+@pytest.mark.parametrize("multi_line_csv", [False, True])
+@pytest.mark.parametrize("text", ["", HEADER + '1,"Tea,b,c,2\n2,Tea,b,c,2\n', HEADER + '1,Tea,b,c,2\n2,Tea,b,c,"2'])
+def test_empty_file_or_unclosed_quote_fails_and_keeps_the_staged_rows(filled, text, multi_line_csv):
+    staged = rows_of(stage_products(filled, RUN_TIME))
+    drop(filled, "products", "b.csv", text)
+    with pytest.raises(Exception, match="b.csv (is empty|has a quote)"):
+        stage_products(replace(filled, multi_line_csv=multi_line_csv), RUN_TIME)
+    assert_rows(filled.spark.read.parquet(filled.staged("products")), staged)
+
+
 def test_orders_are_flattened_flagged_and_dated(filled):
     assert_rows(
         stage_orders(filled, RUN_TIME),
@@ -113,6 +133,13 @@ def test_orders_are_flattened_flagged_and_dated(filled):
     [
         *('[{"id": 4}, {"id": 5', '[{"id": "four"}]', '[{"product": "n/a"}]', "[4]", "[null]", "null", " "),
         *('{"id": 4}\n{"id": 5}\n', '[{"id": 4}]\n[{"id": 5}]', '[{"id": 4}]}, {"id": 5}]'),
+        *(
+            "",
+            '[{"id":1}],"x":1',
+            '[{"id":1}],"complete":true} junk',
+            '[{"id":1}],"records":[{"id":2}]',
+            '[{"id":1}],[{}]',
+        ),
     ],
 )
 def test_malformed_order_file_fails_and_keeps_the_staged_rows(filled, text):
@@ -204,6 +231,26 @@ def test_load_resumes_after_stops_and_answers_the_kpis(filled, customers, store)
     )
 
 
+def test_later_load_fails_on_served_ids_unless_it_replaces_the_customers(filled, customers):
+    run_load(customers, filled, filled.table, RUN_TIME)
+    kpis, tomorrow = rows_of(served_kpis(filled.table)), RUN_TIME + timedelta(days=1)
+    with pytest.raises(LoadFailed) as failure:
+        run_load(customers, filled, filled.table, tomorrow)
+    assert failure.value.__cause__.ids == 1
+    assert_rows(served_summary(filled.table), SUMMARY)
+    run_load(customers, filled, filled.table, tomorrow, replace_customers=True)
+    assert_rows(served_kpis(filled.table), kpis)
+    assert_rows(served_summary(filled.table), [(*row[:3], tomorrow, tomorrow) for row in SUMMARY])
+
+
+def test_failed_upload_stops_the_load_before_it_empties_the_orders(filled, customers):
+    run_load(customers, filled, filled.table, RUN_TIME)
+    drop(filled, "orders", "b.json", "")
+    with pytest.raises(LoadFailed, match="stage_orders"):
+        run_load(customers.limit(0), filled, filled.table, RUN_TIME + timedelta(days=1))
+    assert_rows(served_summary(filled.table), SUMMARY)
+
+
 def test_failed_task_is_retried_once(filled, customers):
     run_load(customers, filled, Faulty(filled.table, "customers", "append", OSError, after=True), RUN_TIME)
     attempts = Journal(filled, RUN_TIME).read().where("task = 'append_customers'")
@@ -247,6 +294,51 @@ def test_loaded_and_refused_customers_add_up_and_a_rerun_appends(spark, lake, aw
     assert etl_customers(spark, awkward_dir, lake_root=lake.root).count() == 2 * loaded
 
 
+def test_customers_are_extracted_from_a_warehouse_table(spark, lake, customers):
+    warehouse = serving_database(lake)
+    warehouse.table("people").replace(customers)
+    loaded = etl_customers(spark, "unused", source_table="PEOPLE", warehouse=warehouse.name)
+    assert_rows(loaded.select("id", "birthday"), [(1, "1981-08-02")] * 2)
+
+
+def test_increments_are_fetched_once_even_after_a_stop(spark, lake, tmp_path, monkeypatch):
+    def extract(day: int, *update_ids: int):
+        changes = [{"update_id": id, "changed_at": instant(f"2024-0{9 - id}-01"), "id": 1} for id in update_ids]
+        data_dir = write_tables(tmp_path / str(day), customer_updates=changes)
+        rows = extract_warehouse_increments(spark, data_dir, lake_root=lake.root, run_time=instant(f"2025-01-0{day}"))
+        return rows.select("update_id", F.day("load_date"))
+
+    assert_rows(extract(1), [])
+    assert_rows(extract(2, 1, 2, 2), [(1, 2), (2, 2)])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(files, "write_text", None)
+        extract(3, 1, 2, 3)
+    assert_rows(extract(4, 1, 1, 2, 3, 4), [(1, 2), (2, 2), (3, 4), (4, 4)])
+    assert extract(5, 1, 2, 3, 4).count() == 4
+
+
+def test_declared_database_keeps_its_constraints_across_loads(spark, lake, tmp_path):
+    tables = {"raw_orders": [order(card="😀" * 20)], "raw_customers": CUSTOMER_ROWS}
+    data_dir, database = write_tables(tmp_path / "data", **tables), serving_database(lake)
+    stored = load_declared_database(spark, data_dir, lake_root=lake.root)
+    assert_rows(stored.select("table_name", "id"), [("customers", 1), ("orders", 1)])
+    orders = rows_of(load_typed_orders(spark, data_dir, database=database.name))
+    table = database.declared_table(ORDER_TABLE)
+    other = table.read().withColumn("id", F.lit(2))
+    faults = {
+        "duplicate key": table.read(),
+        "NULL value": other.drop("product_id"),
+        "check constraint": other.withColumn("credit_card", F.lit("x" * 21)),
+    }
+    for complaint, rows in faults.items():
+        with pytest.raises(Exception, match=complaint):
+            table.insert(rows, overwrite=complaint != "duplicate key")
+    assert_rows(table.read(), orders)
+    products = database.declared_table(PRODUCTS)
+    products.insert(spark.sql("SELECT 1 AS id, 'a' AS name, 1.50 AS price"))
+    assert [(row.stock_quantity, row.load_date is None) for row in products.read().collect()] == [(0, False)]
+
+
 def test_source_table_takes_batches_by_name(lake, customers):
     reordered = customers.select(customers.columns[::-1])
     assert_rows(fill_source_table(lake, [customers, reordered]), customers.union(customers))

@@ -88,9 +88,10 @@ def _load(args: argparse.Namespace) -> None:
         customers = CatalogTable(spark, args.customers_table).read()
     else:
         customers = spark.read.load(args.customers_path, format=args.customers_format)
-    lake, target = Lake.open(spark, args.lake), _target(spark, args)
-    with temporary_intermediates(spark):
-        run_load(customers, lake, target, args.run_time, through=args.through, retry_delay_seconds=args.retry_delay)
+    lake, target = Lake.open(spark, args.lake, multi_line_csv=args.multi_line_csv), _target(spark, args)
+    options = {"replace_customers": args.replace_customers, "through": args.through}
+    with temporary_intermediates():
+        run_load(customers, lake, target, args.run_time, retry_delay_seconds=args.retry_delay, **options)
     if args.through == TASKS[-1]:
         served_summary(target).show(truncate=False)
 
@@ -111,7 +112,7 @@ def _run(args: argparse.Namespace) -> None:
     except ValueError as error:
         raise SystemExit(f"tillworks: {error}") from error
     spark = build_session()
-    with temporary_intermediates(spark):
+    with temporary_intermediates():
         _deliver(JOBS[args.job](spark, args.data, **arguments), args.output)
 
 
@@ -129,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--customers-format", default="parquet", help="data source of --customers-path")
     load.add_argument("--database", help="<JDBC catalog>.<schema> to serve from; without it, tables in the lake")
     load.add_argument("--run-time", required=True, type=parse_instant, help="names the run; repeat it to resume")
+    load.add_argument("--replace-customers", action="store_true", help="instead of failing on ids already served")
+    load.add_argument("--multi-line-csv", action="store_true", help="quoted product fields may hold line breaks")
     load.add_argument("--through", choices=TASKS, default=TASKS[-1], help="the last task to run")
     load.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed task is retried")
 

@@ -12,11 +12,19 @@ from tillworks.operators.constraints import REASONS
 from tillworks.operators.normalize import extracted_customers
 from tillworks.schemas import CUSTOMER_COLUMNS, LOAD_DATE, SOURCE_CUSTOMERS
 from tillworks.scratch import materialize
-from tillworks.sources.extracts import read_table
+from tillworks.sources.extracts import read_source
 from tillworks.sources.lake import Lake
 from tillworks.sources.tables import Table, align_columns
 
 
+class KeyClash(RuntimeError):
+    """The extract holds customers that an earlier run has loaded. Appending them would double their orders."""
+
+    def __init__(self, ids: int) -> None:
+        super().__init__(f"{ids} customer ids are already served. Replace the customers instead of appending them.")
+        self.ids = ids
+
+
 def extract_customers(source: DataFrame, lake: Lake, run_time: datetime) -> DataFrame:
     """The source's customers, ready to load. Rows with an unreadable birthday go to quarantine instead."""
     customers = source.select(*CUSTOMER_COLUMNS)
@@ -26,6 +34,15 @@ def extract_customers(source: DataFrame, lake: Lake, run_time: datetime) -> Data
     return extracted_customers(customers.where(~unreadable), run_time)
 
 
+def append_new(customers: DataFrame, table: Table, run_time: datetime) -> None:
+    """`append_once`, as a primary key would allow it: `KeyClash` if another run has loaded any of the ids."""
+    if table.exists():
+        served = table.read().where(~F.col(LOAD_DATE).eqNullSafe(run_time)).select("id").distinct()
+        if clashes := customers.select("id").distinct().join(served, "id").count():
+            raise KeyClash(clashes)
+    append_once(customers, table, run_time)
+
+
 def append_once(customers: DataFrame, table: Table, run_time: datetime) -> None:
     """Append a run's customers, less those that an interrupted start of the same run already wrote.
 
@@ -56,14 +73,16 @@ def etl_customers(
     data_dir: str,
     *,
     source_table: str = "raw_customers",
+    warehouse: str | None = None,
     lake_root: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Append the warehouse's customers to the keyless serving table, and return that table.
 
+    `source_table` lies in `warehouse`, a schema of a Spark or JDBC catalog, or without one in the folder of tables.
     Every run adds the whole extract again. `upsert_customers` is the job that keeps one row per customer.
     """
     lake = Lake.open(spark, lake_root)
     table = lake.table("customers")
-    table.append(extract_customers(read_table(spark, data_dir, source_table), lake, run_time))
+    table.append(extract_customers(read_source(spark, data_dir, source_table, warehouse), lake, run_time))
     return table.read()

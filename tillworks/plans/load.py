@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.plans.customers import append_once, extract_customers
+from tillworks.plans.customers import KeyClash, append_new, extract_customers
 from tillworks.plans.publish import Target, publish
 from tillworks.plans.staging import stage_orders, stage_products
 from tillworks.reports.kpis import all_kpis
@@ -62,6 +62,7 @@ def run_load(
     target: Target,
     run_time: datetime,
     *,
+    replace_customers: bool = False,
     through: str = TASKS[-1],
     retries: int = 1,
     retry_delay_seconds: float = 0,
@@ -72,12 +73,21 @@ def run_load(
     run time names the run: a second start with the same time skips what the journal shows as done. Every
     task can be repeated safely, which covers a stop between its work and its journal entry.
 
+    If an earlier run has loaded any of the customer ids, the load fails before it changes staged or served data.
+    To load a whole extract again, pass `replace_customers`.
+
     A scheduler that wants one step per task starts the same run several times, each `through` the next task.
     """
+
+    def load_customers() -> None:
+        extract = extract_customers(customers, lake, run_time)
+        if replace_customers:
+            target("customers").replace(extract)
+        else:
+            append_new(extract, target("customers"), run_time)
+
     tasks = {
-        "append_customers": lambda: append_once(
-            extract_customers(customers, lake, run_time), target("customers"), run_time
-        ),
+        "append_customers": load_customers,
         "stage_products": lambda: stage_products(lake, run_time),
         "stage_orders": lambda: stage_orders(lake, run_time),
         "publish_products": lambda: publish(lake, target, ["products"]),
@@ -98,7 +108,7 @@ def _attempt(name: str, task: Callable[[], object], journal: Journal, retries: i
             task()
         except Exception as error:
             journal.record(name, error)
-            if retries_left == 0:
+            if retries_left == 0 or isinstance(error, KeyClash):
                 raise LoadFailed(f"The load stopped because {name} failed; see {journal.folder}.") from error
             log.warning("%s failed and will be retried: %s", name, error)
             time.sleep(delay)
