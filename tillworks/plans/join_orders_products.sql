@@ -1,4 +1 @@
-SELECT id, product_id, category, count(*) AS listings, sum(price)::DECIMAL(28, 2) AS price_sum, quantity_product
-FROM (SELECT *, row_number() OVER () AS order_row FROM order_rows)
-JOIN product_rows USING (product_id)
-GROUP BY order_row, id, product_id, category, quantity_product
+SELECT id, product_id, category, price, quantity_product FROM order_rows JOIN product_rows USING (product_id)

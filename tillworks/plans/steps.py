@@ -104,15 +104,16 @@ def join_orders_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_orders_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order of a listed product with its category. The sales KPIs count it once per `listings`."""
-    listings = product_listings(read_table(spark, data_dir, "raw_products"), "category")
+    """Each pair of an order and a catalogue row of its product, with that row's category and price."""
+    listings = typed_products(read_table(spark, data_dir, "raw_products")).drop("sub_category")
     matched = lookup(read_orders(spark, data_dir), listings, "product_id", "inner")
     return matched.select("id", *listings.columns, "quantity_product")
 
 
 def line_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each order adds to the sales of its product's category."""
-    lines = join_orders_products(spark, data_dir)
+    """What each order adds to the sales of its product's category, over all its listings there."""
+    listings = product_listings(read_table(spark, data_dir, "raw_products"), "category")
+    lines = lookup(read_orders(spark, data_dir), listings, "product_id", "inner")
     return lines.select("id", "category", line_amount(lines.price_sum, lines.quantity_product).alias("sales"))
 
 
