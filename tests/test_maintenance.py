@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import arrow_table, assert_rows, instant, order, rows_of, table_rows, write_tables
 from tillworks.defaults import RUN_TIME
+from tillworks.maintenance.compaction import compact_order_store
 from tillworks.maintenance.dimensions import upsert_customers, upsert_products
 from tillworks.maintenance.drops import apply_product_drops
 from tillworks.maintenance.facts import build_order_facts
@@ -16,6 +17,7 @@ from tillworks.maintenance.order_months import MonthlyOrderStore, backfill_order
 from tillworks.maintenance.orders import dedupe_orders, upsert_orders
 from tillworks.maintenance.privacy import erase_deleted_customers, export_masked_orders
 from tillworks.maintenance.summaries import refresh_category_sales
+from tillworks.sources import files
 
 
 def data_files(folder: str | Path) -> set[Path]:
@@ -40,6 +42,44 @@ def test_merging_the_same_extract_later_keeps_the_load_times(spark, lake, awkwar
     assert {"id: missing", "id: conflicting rows"} <= reasons
 
 
+def test_refreshes_equal_a_recomputation_as_orders_feed_and_prices_change(spark, lake, tmp_path):
+    def change(update_id: int, kind: str, record: dict) -> dict:
+        return {**record, "update_id": update_id, "changed_at": instant(f"2024-03-0{update_id}"), "change_type": kind}
+
+    feed = [
+        change(1, "upsert", order(2, day="1/1/2023")),
+        change(2, "delete", {"id": 1}),
+        change(3, "delete", {"id": 2}),
+    ]
+    late = order(3, quantity=2, landed_at=instant("2024-04-01"))
+    days = [
+        ([order(1)], feed[:1], "Tea", "10", [(2023, "Tea", 0, 1, 0, 10), (2024, "Tea", 1, 1, 10, 10)]),
+        ([order(1)], feed, "Tea", "15", [(2024, "Tea", 1, 0, 15, 0)]),
+        ([order(1), late], feed, "Drinks", "15", [(2024, "Drinks", 2, 1, 45, 30)]),
+    ]
+    for day, (orders, updates, category, price, expected) in enumerate(days):
+        products = [{"id": "1", "category": category, "price": price}]
+        data_dir = write_tables(tmp_path / str(day), raw_orders=orders, order_updates=updates, raw_products=products)
+        assert_rows(refresh_category_sales(spark, data_dir, lake_root=lake.root), expected)
+
+
+def test_compaction_survives_a_stop_and_rewrites_only_what_needs_it(spark, lake, tmp_path, monkeypatch):
+    days = [*(f"2024-{month:02d}-{day:02d}" for month in (1, 2) for day in range(1, 11)), "2024-03-31T23:59"]
+    data_dir = write_tables(tmp_path / "data", raw_orders=[order(7, landed_at=instant(day)) for day in days] * 20)
+    store = lake.folder("stored", "landed_orders")
+    compact_order_store(spark, data_dir, lake_root=lake.root, target_bytes=1)
+    march, moves = data_files(f"{store}/landing_month=2024-03"), iter([files.move] * 2)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "move", lambda *arguments: next(moves)(*arguments))
+        compact_order_store(spark, data_dir, lake_root=lake.root, target_bytes=15_000)
+    report = compact_order_store(spark, data_dir, lake_root=lake.root, target_bytes=15_000)
+    expected = [("2024-01", 200, 1, 10, 200), ("2024-02", 200, 1, 10, 200), ("2024-03", 20, 1, 1, 20)]
+    assert_rows(report.drop("files_before", "bytes_before", "files_after"), expected)
+    # The month that the stopped run had reached has shrunk so much that one file now does for it.
+    assert_rows(report.select("files_before", "files_after"), [(2, 1), (10, 2), (1, 1)])
+    assert data_files(f"{store}/landing_month=2024-03") == march
+
+
 def test_product_drops_apply_column_by_column_in_landing_order(spark, lake, tmp_path):
     # The drops and their damage are made up for the test.
     header = "id,category,sub_category,product,price"

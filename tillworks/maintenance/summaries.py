@@ -1,67 +1,75 @@
 """Keep the yearly category summary current from order changes, without summing all orders again.
 
-The summary is stored as two layers: the totals of the orders as loaded, and the net correction that the
-change feed makes to them. A refresh replaces the correction rather than adding to it, so no change can
-count twice, and it values only the orders that the feed names.
+What is stored is the demand behind the summary: orders and units per product and year, as loaded. It knows no prices,
+so a repriced product is valued alike before and after its changes. A refresh works out the whole feed's net effect
+afresh, from the orders that the feed names, so no change can count twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import money_or_zero
+from tillworks.functions.numbers import line_amount, money_or_zero, total_units
 from tillworks.operators.lookup import lookup
 from tillworks.operators.normalize import typed_orders
-from tillworks.operators.sales import product_totals
 from tillworks.operators.versions import is_deletion, latest_changes
-from tillworks.schemas import RAW_ORDER_COLUMNS
 from tillworks.sources.extracts import read_catalogue, read_table
 from tillworks.sources.lake import Lake
 from tillworks.sources.tables import Table
 
-GROUP = ("year", "category")
-MEASURES = ("orders_before", "orders_after", "sales_before", "sales_after")
 
-
-def _signed_totals(signed_raw_orders: DataFrame, catalogue: DataFrame) -> DataFrame:
-    orders = typed_orders(signed_raw_orders, "sign").withColumn("year", F.year("order_date"))
+def demand(raw_orders: DataFrame, time: str = "landed_at") -> DataFrame:
+    """Per product and year: its `orders`, their `units`, and the `latest` of their times."""
     return (
-        product_totals(orders, catalogue, "year", "sign")
-        .groupBy(*GROUP)
+        typed_orders(raw_orders, time)
+        .groupBy("product_id", F.year("order_date").alias("year"))
         .agg(
-            F.sum(F.col("orders") * F.col("sign")).alias("orders_after"),
-            money_or_zero(F.sum(F.col("sales") * F.col("sign"))).alias("sales_after"),
+            F.count("*").alias("orders"),
+            total_units(F.col("quantity_product")).alias("units"),
+            F.max(time).alias("latest"),
         )
     )
 
 
-def initial_summary(raw_orders: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Orders and sales per year and category, with nothing changed yet."""
-    totals = _signed_totals(raw_orders.withColumn("sign", F.lit(1)), catalogue)
-    unchanged = {"orders_before": F.col("orders_after"), "sales_before": F.col("sales_after")}
-    return totals.withColumns(unchanged).select(*GROUP, *MEASURES)
+def extend_demand(stored: Table, raw_orders: DataFrame) -> None:
+    """Add the demand of the orders that landed after all those that are counted already."""
+    counted_until = stored.read().agg(F.unix_micros(F.max("latest"))).first()[0] if stored.exists() else None
+    if counted_until is None:
+        stored.replace(demand(raw_orders))
+    elif not (new := raw_orders.where(F.col("landed_at") > F.timestamp_micros(F.lit(counted_until)))).isEmpty():
+        stored.append(demand(new))
 
 
-def net_correction(raw_orders: DataFrame, updates: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """What the feed does to the totals: every loaded row of a changed order out, its latest version in."""
-    taken_back = lookup(raw_orders, updates.select("id").distinct(), "id", "left_semi")
-    brought_in = latest_changes(updates).where(~is_deletion())
-    signed = taken_back.select(*RAW_ORDER_COLUMNS, F.lit(-1).alias("sign")).unionByName(
-        brought_in.select(*RAW_ORDER_COLUMNS, F.lit(1).alias("sign"))
-    )
-    return _signed_totals(signed, catalogue)
+def changed_summary(loaded: DataFrame, raw_orders: DataFrame, updates: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Orders and sales per year and category: of the `loaded` demand, and with the feed's changes made to it.
+
+    Every loaded row of a changed order is taken back, and its latest version, unless deleted, is brought in.
+    """
+    taken_back = demand(lookup(raw_orders, updates.select("id").distinct(), "id", "left_semi"))
+    brought_in = demand(latest_changes(updates).where(~is_deletion()), "changed_at")
+
+    def counting(layer: DataFrame, before: int, after: int) -> DataFrame:
+        return layer.withColumns({"before": F.lit(before), "after": F.lit(after)})
 
+    def sales(state: str) -> Column:
+        amount = line_amount(F.col("price"), F.col("units"))
+        return money_or_zero(F.sum(F.when(F.col(state) > 0, amount).when(F.col(state) < 0, -amount)))
 
-def refresh_summary(summary: Table, correction: DataFrame) -> None:
-    """Set the stored `_after` figures to the stored `_before` figures plus the correction."""
-    loaded = summary.read().withColumns({"orders_after": F.col("orders_before"), "sales_after": F.col("sales_before")})
-    layers = loaded.unionByName(correction, allowMissingColumns=True)
-    summary.replace(layers.groupBy(*GROUP).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MEASURES)))
+    layers = counting(loaded, 1, 1).union(counting(taken_back, 0, -1)).union(counting(brought_in, 0, 1))
+    return (
+        layers.join(catalogue, "product_id")
+        .groupBy("year", "category")
+        .agg(
+            *(F.sum(F.col("orders") * F.col(state)).alias(f"orders_{state}") for state in ("before", "after")),
+            *(sales(state).alias(f"sales_{state}") for state in ("before", "after")),
+        )
+    )
 
 
 def refresh_category_sales(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Carry corrected, cancelled and new orders into the stored summary; return it before and after."""
-    raw_orders, catalogue = read_table(spark, data_dir, "raw_orders"), read_catalogue(spark, data_dir)
-    summary = Lake.open(spark, lake_root).table("category_sales")
-    summary.create_if_missing(initial_summary(raw_orders, catalogue))
-    refresh_summary(summary, net_correction(raw_orders, read_table(spark, data_dir, "order_updates"), catalogue))
+    raw_orders, updates = (read_table(spark, data_dir, name) for name in ("raw_orders", "order_updates"))
+    lake = Lake.open(spark, lake_root)
+    loaded, summary = lake.table("loaded_demand"), lake.table("category_sales")
+    extend_demand(loaded, raw_orders)
+    summary.replace(changed_summary(loaded.read(), raw_orders, updates, read_catalogue(spark, data_dir)))
     return summary.read()
