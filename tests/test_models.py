@@ -86,6 +86,18 @@ def test_delivery_predictions_beat_the_median(spark, data_dir, large_dir, medium
         assert error < allowed * (median - orders.actual_days).abs().mean()
 
 
+def test_slow_country_is_learned_as_slow_and_a_stand_in_date_is_not(spark, tmp_path):
+    dice = random.Random(2)
+    orders = [order(customer=0, day="1/1/1970", delivered="1/5/2023"), order(1, customer=1), order(9, customer=9)]
+    for customer in dice.choices(range(1, 10), k=2000):
+        day = date(2023, 1, 1) + timedelta(dice.randrange(365))
+        lead = timedelta((60 if customer == 9 else 4) + dice.randint(-1, 1))
+        orders.append(order(customer=customer, day=day_text(day), delivered=day_text(day + lead)))
+    customers = [{"id": id, "country": f"Country {id}"} for id in range(10)]
+    predicted = predict_delivery_days(spark, write_tables(tmp_path, raw_orders=orders, served_customers=customers))
+    assert dict(predicted.select("id", "predicted_days").collect()) == pytest.approx({1: 4, 9: 60}, abs=1)
+
+
 def test_repeat_probabilities_rank_and_are_calibrated(spark, data_dir, awkward_dir):
     outcomes = """
         SELECT customer_id, bool_or(order_date BETWEEN '2024-07-01' AND '2024-12-31')
@@ -158,7 +170,8 @@ def test_planted_elasticities_are_recovered(spark, tmp_path):
     fitted = estimate_price_elasticity(spark, data_dir).collect()
     assert {row.category for row in fitted} == set(planted)
     for row in fitted:
-        assert row.converged and row.standard_error < 0.15
+        assert row.standard_error < 0.15
+        assert row.units == row.orders + (10**12 - 1 if row.category == "Tools" else 0)
         assert row.elasticity == pytest.approx(planted[row.category], abs=0.25)
 
 

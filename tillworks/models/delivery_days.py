@@ -1,15 +1,15 @@
-"""Delivery times, learned with ridge regression."""
+"""Delivery times, learned with Huber regression."""
 
 from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.lookup import lookup
 from tillworks.operators.normalize import dated
+from tillworks.operators.sales import with_dimensions
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_catalogue, read_customers, read_orders
 
@@ -21,17 +21,12 @@ FEATURE_SLOTS = 2**15
 def _typical_lead_times(timed: DataFrame) -> DataFrame:
     """Per combination of `FACTORS`: its median lead time as `label`, and its number of `orders`.
 
-    A stand-in order date of 1970 makes a lead time of decades, and in a rare combination that is the median.
-    So labels stop at the outer fence of all lead times, three interquartile ranges above the upper quartile.
+    A stand-in order date of 1970 makes a lead time of decades, and in a rare combination that is the median. The
+    Huber loss bounds the pull of such a label, while a country whose orders really are slow is learned as slow.
     """
-    histogram = materialize(timed.groupBy(*FACTORS, "actual_days").count())
-
-    def quantile(share: float) -> Column:
-        return F.percentile("actual_days", share, F.col("count"))
-
-    fence = histogram.agg(quantile(0.75) + 3 * (quantile(0.75) - quantile(0.25))).scalar()
-    cells = histogram.groupBy(*FACTORS).agg(quantile(0.5).alias("label"), F.sum("count").alias("orders"))
-    return materialize(cells.withColumn("label", F.least("label", fence)))
+    histogram = timed.groupBy(*FACTORS, "actual_days").count()
+    median = F.percentile("actual_days", 0.5, F.col("count"))
+    return materialize(histogram.groupBy(*FACTORS).agg(median.alias("label"), F.sum("count").alias("orders")))
 
 
 def predicted_lead_times(orders: DataFrame, customers: DataFrame, catalogue: DataFrame, cutoff: date) -> DataFrame:
@@ -42,8 +37,8 @@ def predicted_lead_times(orders: DataFrame, customers: DataFrame, catalogue: Dat
     iterates over a small table.
     """
     lead = F.datediff("delivery_date", "order_date")
-    located = lookup(dated(orders), customers.select("customer_id", "country"), "customer_id", profile=orders)
-    described = lookup(located, catalogue.select("product_id", "category"), "product_id", profile=orders).select(
+    categories, countries = catalogue.select("product_id", "category"), customers.select("customer_id", "country")
+    described = with_dimensions(dated(orders), categories, countries).select(
         "id",
         "order_date",
         F.when(lead >= 0, lead).alias("actual_days"),
@@ -57,7 +52,7 @@ def predicted_lead_times(orders: DataFrame, customers: DataFrame, catalogue: Dat
         scored = newer.withColumn("prediction", F.lit(0.0))
     else:
         encoder = FeatureHasher(inputCols=FACTORS, outputCol="features", numFeatures=FEATURE_SLOTS)
-        regression = LinearRegression(weightCol="orders", regParam=0.01, maxIter=50, tol=1e-4)
+        regression = LinearRegression(loss="huber", weightCol="orders", regParam=0.01, maxIter=100, tol=1e-5)
         scored = Pipeline(stages=[encoder, regression]).fit(cells).transform(newer)
     never_negative = F.greatest("prediction", F.lit(0.0))
     return scored.select("id", "order_date", "actual_days", never_negative.alias("predicted_days"))

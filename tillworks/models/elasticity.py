@@ -1,8 +1,9 @@
 """Price elasticity of demand per category, by Poisson regression with a fixed effect for every product.
 
-    expected units = level of the product x season of the day x price ^ elasticity of the category
+    expected orders = level of the product x season of the day x price ^ elasticity of the category
 
-The season is the whole shop's units on that day, so it carries growth too. Product levels drop out of
+Demand is counted in orders, so that neither a bulk deal nor a mistyped quantity outweighs any other purchase.
+The season is the whole shop's orders on that day, so it carries growth too. Product levels drop out of
 the likelihood, which leaves only the product's own price changes as evidence and one unknown per category.
 All categories take their Newton steps together, as one aggregation.
 """
@@ -10,46 +11,41 @@ All categories take their Newton steps together, as one aggregation.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.numbers import total_units
 from tillworks.operators.as_of import as_of
-from tillworks.operators.lookup import lookup
+from tillworks.operators.lookup import KeyProfile, lookup
 from tillworks.operators.normalize import dated, product_catalogue
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.sales import closing_prices
 from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_orders, read_table
 
-# An order counts with at most this quantile of all quantities; above it lie typing errors and bulk deals.
-ORDINARY_QUANTITY = 0.995
 # A weak prior around 0, with a standard deviation of 3, keeps the estimate finite on thin evidence.
 PRIOR_PRECISION = 1 / 9
 TOLERANCE = 1e-3
-MOST_STEPS = 25
+MOST_STEPS = 100
 
 
 def demand_by_price(orders: DataFrame, product_history: DataFrame) -> DataFrame:
-    """Per product and `log_price` it has had: the `units` sold at it, and the shop's units meanwhile (`season`).
+    """Per product and `log_price` it has had: its `orders` and `units` at it, and all orders meanwhile (`season`).
 
     Days on which the product did not sell count towards the season too. They are never listed: the season of
     a price is the difference between what the shop had yet to sell on its first day and on that of the next.
     """
     sold = dated(orders).dropna(subset=["product_id"]).where(F.col("quantity_product") > 0)
-    ordinary = sold.agg(F.percentile_approx("quantity_product", ORDINARY_QUANTITY)).scalar()
-    daily = materialize(
-        sold.withColumn("units", F.least("quantity_product", ordinary).cast("double"))
-        .groupBy("product_id", F.col("order_date").alias("day"))
-        .agg(F.sum("units").alias("units"))
-    )
+    totals = [F.count("*").cast("double").alias("orders"), total_units(F.col("quantity_product")).alias("units")]
+    daily = materialize(sold.groupBy("product_id", F.col("order_date").alias("day")).agg(*totals))
     prices = materialize(closing_prices(product_history))
 
     calendar = (
-        daily.select("day", "units")
+        daily.select("day", "orders")
         .union(prices.select("day", F.lit(0.0)))
         .groupBy("day", (-F.unix_date("day")).alias("age"))
-        .agg(F.sum("units").alias("units"))
+        .agg(F.sum("orders").alias("orders"))
     )
     backwards = OrderedGroups([], ["age"])
-    yet_to_sell = backwards.total_before(backwards.slice(calendar), later=F.col("units")).select(
-        "day", (F.col("units") + F.col("later")).alias("yet_to_sell")
+    yet_to_sell = backwards.total_before(backwards.slice(calendar), later=F.col("orders")).select(
+        "day", (F.col("orders") + F.col("later")).alias("yet_to_sell")
     )
     at_next_price = F.lead("yet_to_sell", default=0.0).over(Window.partitionBy("product_id").orderBy("day"))
     seasons = lookup(prices, materialize(yet_to_sell), "day", "inner").withColumn(
@@ -60,11 +56,11 @@ def demand_by_price(orders: DataFrame, product_history: DataFrame) -> DataFrame:
         .unionByName(seasons, allowMissingColumns=True)
         .where(F.col("price") > 0)
         .groupBy("product_id", F.log("price").alias("log_price"))
-        .agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"), F.sum("season").alias("season"))
+        .agg(*(F.sum(name).alias(name) for name in ("orders", "units", "season")))
     )
 
 
-def _newton_step(products: DataFrame) -> DataFrame:
+def _newton_step(products: DataFrame, longest: float) -> DataFrame:
     """Improve each category's `elasticity`, given one row per product with its array of price `levels`."""
 
     def weighted_sum(power: int) -> Column:
@@ -76,26 +72,27 @@ def _newton_step(products: DataFrame) -> DataFrame:
 
     moments = products.withColumns({f"sum_{power}": weighted_sum(power) for power in range(3)})
     mean = F.col("sum_1") / F.col("sum_0")
-    slope = F.col("units") * (F.col("mean_log_price") - F.col("levels")[0]["log_price"] - mean)
-    curvature = F.sum(F.col("units") * (F.col("sum_2") / F.col("sum_0") - mean**2)) + PRIOR_PRECISION
+    slope = F.col("orders") * (F.col("mean_log_price") - F.col("levels")[0]["log_price"] - mean)
+    curvature = F.sum(F.col("orders") * (F.col("sum_2") / F.col("sum_0") - mean**2)) + PRIOR_PRECISION
     step = (F.sum(slope) - PRIOR_PRECISION * F.col("elasticity")) / curvature
     return (
         moments.groupBy("category", "elasticity")
         .agg(
             F.count("*").alias("products"),
+            F.sum("orders").cast("long").alias("orders"),
             F.sum("units").alias("units"),
             (F.sqrt(F.sum(slope**2) + PRIOR_PRECISION) / curvature).alias("standard_error"),
-            F.greatest(F.least(step, F.lit(2.0)), F.lit(-2.0)).alias("step"),
+            F.greatest(F.least(step, F.lit(longest)), F.lit(-longest)).alias("step"),
         )
         .withColumn("elasticity", F.col("elasticity") + F.col("step"))
     )
 
 
 def category_elasticities(orders: DataFrame, product_history: DataFrame) -> DataFrame:
-    """Per category: its `elasticity`, the `standard_error`, and the repriced `products` and `units` behind it.
+    """Per category: its `elasticity`, the `standard_error`, and the repriced `products`, `orders` and `units`.
 
-    An elasticity of -1.2 means that 1% more in price sells 1.2% fewer units. The error is clustered by
-    product, so it does not assume that units are Poisson distributed.
+    An elasticity of -1.2 means that 1% more in price brings 1.2% fewer orders. The error is clustered by
+    product, so it does not assume that orders are Poisson distributed.
     """
     levels = (
         demand_by_price(orders, product_history)
@@ -103,19 +100,21 @@ def category_elasticities(orders: DataFrame, product_history: DataFrame) -> Data
         .agg(
             F.collect_list(F.struct("log_price", "season")).alias("levels"),
             F.sum("units").alias("units"),
-            F.try_divide(F.sum(F.col("units") * F.col("log_price")), F.sum("units")).alias("mean_log_price"),
+            F.sum("orders").alias("orders"),
+            F.try_divide(F.sum(F.col("orders") * F.col("log_price")), F.sum("orders")).alias("mean_log_price"),
         )
-        .where((F.size("levels") > 1) & (F.col("units") > 0))
+        .where((F.size("levels") > 1) & (F.col("orders") > 0))
     )
     categories = product_catalogue(product_history).select("product_id", "category").dropna()
     products = materialize(levels.join(categories, "product_id"))
-    fit = materialize(_newton_step(products.withColumn("elasticity", F.lit(0.0))))
-    for _ in range(MOST_STEPS):
+    estimated, profile = products.withColumn("elasticity", F.lit(0.0)), KeyProfile(products, "category")
+    for taken in range(MOST_STEPS):
+        # The bound on a step shrinks slowly, so that steps cannot jump to and fro across the optimum for ever.
+        fit = materialize(_newton_step(estimated, longest=20 / (10 + taken)))
         if fit.where(F.abs("step") > TOLERANCE).isEmpty():
-            break
-        fit = materialize(_newton_step(lookup(products, fit.select("category", "elasticity"), "category", "inner")))
-    converged = (F.abs("step") <= TOLERANCE).alias("converged")
-    return fit.select("category", "elasticity", "standard_error", "products", "units", converged)
+            return fit.select("category", "elasticity", "standard_error", "products", "orders", "units")
+        estimated = lookup(products, fit.select("category", "elasticity"), "category", "inner", profile=profile)
+    raise ArithmeticError(f"The elasticities have not converged after {MOST_STEPS} steps.")
 
 
 def estimate_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
