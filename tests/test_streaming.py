@@ -10,14 +10,16 @@ import pytest
 from tests.support import arrow_table, assert_matches_sql, assert_rows, instant, order, table_rows
 from tillworks.jobs import JOBS
 from tillworks.plain_sql import plain_sql
-from tillworks.sources.tables import KeyedTable
+from tillworks.plans.publish import publish
+from tillworks.plans.staging import stage
+from tillworks.sources.tables import FoldedTable
 from tillworks.streaming import orders
 from tillworks.streaming.customers import stream_customer_buying_spells, stream_upsert_customers
 from tillworks.streaming.deliveries import stream_delivery_confirmations
 from tillworks.streaming.runtime import StreamOptions
 
 FOLLOWED = ("raw_orders", "order_updates", "customer_updates")
-STREAMS = [name for name in JOBS if name.startswith("stream_")]
+STREAMS = [name for name in JOBS if name.startswith("stream_") and plain_sql(JOBS[name])]
 
 
 class Landing:
@@ -27,14 +29,16 @@ class Landing:
         self.folder = folder / "landing"
         self.options = StreamOptions(lake_root=str(folder / "lake"), landing_dir=str(self.folder), max_batch_bytes=1)
         self.files = 0
-        for name in (*(f"{table}.parquet" for table in FOLLOWED), "orders"):
-            (self.folder / name).mkdir(parents=True)
+
+    def place(self, folder: str, name: str) -> Path:
+        (self.folder / folder).mkdir(parents=True, exist_ok=True)
+        return self.folder / folder / name
 
     def deliver(self, table: str, rows: list[dict]) -> None:
         self.files += 1
-        pq.write_table(arrow_table(table, rows), self.folder / f"{table}.parquet" / f"{self.files}.parquet")
+        pq.write_table(arrow_table(table, rows), self.place(f"{table}.parquet", f"{self.files}.parquet"))
         if table == "raw_orders":
-            (self.folder / "orders" / f"{self.files}.json").write_text(json.dumps(rows, indent=1, default=str))
+            self.place("orders", f"{self.files}.json").write_text(json.dumps(rows, indent=1, default=str))
 
     def deliver_share(self, data_dir: str, share: int, shares: int) -> None:
         for table in FOLLOWED:
@@ -50,13 +54,13 @@ def landing(tmp_path) -> Landing:
 
 def crash_after_merge(monkeypatch) -> None:
     """Let a merge do its work and then fail, so that the batch is written, or half written, but not committed."""
-    merge = KeyedTable.merge
+    merge = FoldedTable.merge
 
     def crashing(*args, **kwargs):
         merge(*args, **kwargs)
         raise OSError("crashed after writing")
 
-    monkeypatch.setattr(KeyedTable, "merge", crashing)
+    monkeypatch.setattr(FoldedTable, "merge", crashing)
 
 
 def forget_last_commit(lake_root: str) -> None:
@@ -68,8 +72,9 @@ def forget_last_commit(lake_root: str) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_a_stop_and_a_crash(spark, awkward_dir, landing, monkeypatch, name):
+def test_early_start_shuffled_batches_a_stop_and_a_crash(spark, awkward_dir, landing, monkeypatch, name):
     job = JOBS[name]
+    job(spark, awkward_dir, options=landing.options)
     landing.deliver_share(awkward_dir, 0, 3)
     job(spark, awkward_dir, options=landing.options)
     landing.deliver_share(awkward_dir, 1, 3)
@@ -84,6 +89,43 @@ def test_shuffled_batches_with_a_stop_and_a_crash(spark, awkward_dir, landing, m
     assert_matches_sql(job(spark, awkward_dir, options=landing.options), awkward_dir, plain_sql(job))
 
 
+def test_streamed_orders_can_be_published_and_bad_files_are_set_aside(spark, lake, empty_dir, landing):
+    # The damaged files are made up for the test.
+    texts = {"good": '\ufeff[{"id": 1}, {"id": 2}]', "cut": '[{"id": 3}, {"id"', "empty": ""}
+    for name, text in texts.items():
+        landing.place("orders", name).write_text(text)
+    for _ in range(2):
+        orders.stream_stage_orders(spark, empty_dir, options=landing.options)
+    stage(lake, "products", spark.range(1))
+    publish(lake, lake.table)
+    assert_rows(lake.table("orders").read().select("id"), [(1,), (2,)])
+    assert "batch" not in lake.table("orders").read().columns
+    assert_rows(orders.rejected_order_files(lake).read().drop("reason"), [("cut", texts["cut"]), ("empty", "")])
+    stage(lake, "orders", spark.range(1))
+    with pytest.raises(FileExistsError):
+        orders.stream_stage_orders(spark, empty_dir, options=landing.options)
+
+
+def test_last_record_of_the_latest_file_is_served_whenever_it_arrives(spark, lake, empty_dir, landing, monkeypatch):
+    def served(arriving: dict[str, list[tuple]]):
+        for name, records in arriving.items():
+            text = json.dumps([order(id, quantity=quantity) for id, quantity in records], default=str)
+            landing.place("orders", name).write_text(text)
+        return orders.stream_files_to_serving(
+            spark, empty_dir, options=landing.options
+        ).select("id", "quantity_product")
+
+    monkeypatch.setattr(orders, "WHOLE_DROP_BYTES", 600)
+    assert_rows(served({}), [])
+    assert_rows(served({"10~a": [(1, 9), (1, 2), (2, 9), (None, 9)], "11~bad": [(1, "many")]}), [(1, 2), (2, 9)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed after writing"):
+        crash_after_merge(patch)
+        served({"9~z": [(1, 7), (3, 7)], "10~b": [(2, 1)]})
+    assert_rows(served({}), [(1, 2), (2, 1), (3, 7)])
+    assert lake.read("transformed_data", "order_versions").count() == 7
+    assert_rows(orders.rejected_order_files(lake, "order_versions").read().select("file_name"), [("11~bad",)])
+
+
 def test_late_order_unites_two_spells(spark, empty_dir, landing):
     def spells():
         return stream_customer_buying_spells(spark, empty_dir, options=landing.options).select("orders", "units")

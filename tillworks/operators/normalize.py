@@ -54,9 +54,9 @@ def dated(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_date", F.explode(F.array("order_date"))).dropna(subset=["order_date"])
 
 
-def staged_orders(raw: DataFrame, run_time: datetime | None) -> DataFrame:
+def staged_orders(raw: DataFrame, run_time: datetime | None, *keep: str) -> DataFrame:
     """Flat orders as the staging zone holds them: dates as yyyy-MM-dd text, and the load time."""
-    normalised = flat_orders(raw).withColumns({name: iso_day(F.col(name)) for name in ORDER_DATES})
+    normalised = flat_orders(raw, *keep).withColumns({name: iso_day(F.col(name)) for name in ORDER_DATES})
     return with_load_time(normalised, STAGED_AT, run_time)
 
 

@@ -1,5 +1,7 @@
 """Follow customers: their records through the change feed, and their buying through the orders."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,12 +9,9 @@ from tillworks.functions.dates import parse_day
 from tillworks.operators.normalize import typed_orders
 from tillworks.operators.versions import is_deletion, latest_changes
 from tillworks.schemas import CUSTOMERS, LOAD_DATE
-from tillworks.scratch import materialize
 from tillworks.sources.extracts import read_table
-from tillworks.sources.tables import DELETED, KeyedTable
-from tillworks.streaming.runtime import StreamingJob, StreamOptions, no_rows
-
-SPELL_COLUMNS = ("first_order_date", "last_order_date", "orders", "units")
+from tillworks.sources.tables import DELETED
+from tillworks.streaming.runtime import StreamingJob, StreamOptions
 
 
 def one_day_spells(orders: DataFrame) -> DataFrame:
@@ -29,10 +28,7 @@ def one_day_spells(orders: DataFrame) -> DataFrame:
 
 
 def united_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
-    """Per customer, the array `spells`, in which those that overlap or lie within the gap have become one.
-
-    Spells are more than the gap apart, so the calendar bounds the array.
-    """
+    """A customer's spells that overlap or lie within the gap, made one. The calendar bounds what a customer has."""
     in_order = Window.partitionBy("customer_id").orderBy("first_order_date", "last_order_date")
     reached = F.max("last_order_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -45,35 +41,22 @@ def united_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
             F.sum("orders").alias("orders"),
             F.sum("units").alias("units"),
         )
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct(*SPELL_COLUMNS)).alias("spells"))
+        .drop("spell")
     )
 
 
-def extend_spells(table: KeyedTable, orders: DataFrame, max_gap_days: int, tag: str) -> None:
-    """Fold a batch of orders into the stored spells of the customers it names, once per tag."""
-    spells = one_day_spells(orders)
-    if table.exists():
-        spells = materialize(spells)
-        known = table.read().join(spells.select("customer_id").distinct(), "customer_id", "left_semi")
-        spells = known.select("customer_id", F.inline("spells")).unionByName(spells)
-    table.merge(united_spells(spells, max_gap_days), tag)
-
-
 def stream_customer_buying_spells(
     spark: SparkSession, data_dir: str, *, options: StreamOptions | None = None, max_gap_days: int = 30
 ) -> DataFrame:
     """Keep each customer's spells of buying current: runs of orders at most `max_gap_days` apart.
 
-    Spark's session windows close for good at a watermark, but a late order may unite two old spells. So the
-    spells themselves are the state, and each batch revises those of its own customers.
+    Spark's session windows close for good at a watermark, but a late order may unite two old spells. So each batch
+    stores its own spells, without looking at any other, and the table unites those that touch.
     """
     job = StreamingJob(spark, "buying_spells", data_dir, options)
-    table = job.lake.keyed_table(job.name, "customer_id")
+    unite = partial(united_spells, max_gap_days=max_gap_days)
     orders = typed_orders(job.follow("raw_orders"))
-    job.run_batches(orders, lambda batch, batch_id: extend_spells(table, batch, max_gap_days, f"batch-{batch_id}"))
-    table.create_if_missing(united_spells(one_day_spells(no_rows(spark, orders.schema)), max_gap_days))
-    return table.read().select("customer_id", F.inline("spells"))
+    return job.keep_current(job.lake.folded_table(job.name, fold=unite), orders, lambda new: unite(one_day_spells(new)))
 
 
 def stream_upsert_customers(spark: SparkSession, data_dir: str, *, options: StreamOptions | None = None) -> DataFrame:

@@ -1,13 +1,17 @@
-"""Running totals over the order stream, each kept in a table that dashboards read."""
+"""Running totals over the order stream, each kept in a table that dashboards read.
+
+A batch is summed by its join key before it meets a dimension, so it does not matter which key is hot, or since when.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day
-from tillworks.functions.numbers import line_amount
-from tillworks.operators.lookup import lookup
-from tillworks.operators.normalize import typed_orders
-from tillworks.reports.kpis import product_listings
+from tillworks.operators.normalize import dated, typed_orders
+from tillworks.reports.kpis import category_sales
 from tillworks.schemas import ORDERS
 from tillworks.sources.extracts import read_customers, read_table
 from tillworks.streaming.runtime import StreamingJob, StreamOptions
@@ -32,20 +36,31 @@ def landing_quality(orders: DataFrame, late_after_days: int, alert_above_percent
     )
 
 
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A fold that adds up all other columns."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
+
+
+def weekly_orders(orders: DataFrame, countries: DataFrame) -> DataFrame:
+    """Orders and card orders per country and seven-day window. A customer joins as one row per day at most."""
+    counts = [F.count("*").alias("orders"), F.count("credit_card").alias("card_orders")]
+    located = dated(orders).groupBy("customer_id", "order_date").agg(*counts).join(countries, "customer_id", "left")
+    daily = summed_by("order_date", "country")(located.drop("customer_id"))
+    week = F.window(F.col("order_date").cast("timestamp_ntz"), "7 days", "1 day")
+    windows = daily.select(week["start"].cast("date").alias("window_start"), "country", "orders", "card_orders")
+    return summed_by("window_start", "country")(windows)
+
+
 def stream_category_sales(spark: SparkSession, data_dir: str, *, options: StreamOptions | None = None) -> DataFrame:
     """Keep the yearly category KPI current. A late order updates its own year."""
+
+    def summarize(orders: DataFrame) -> DataFrame:
+        return category_sales(orders, products).withColumnRenamed("orders", "quantity")
+
     job = StreamingJob(spark, "live_category_sales", data_dir, options)
-    listings = product_listings(read_table(spark, data_dir, "raw_products"), "category")
-    orders, landed = typed_orders(job.follow("raw_orders")), typed_orders(job.landed("raw_orders"))
-    totals = (
-        lookup(orders, listings, "product_id", "inner", profile=landed)
-        .groupBy(F.year("order_date").alias("year"), "category")
-        .agg(
-            F.sum(F.nvl2("id", "listings", F.lit(0))).alias("quantity"),
-            F.sum(line_amount(F.col("price_sum"), F.col("quantity_product"))).alias("sales"),
-        )
-    )
-    return job.keep_current(job.lake.keyed_table(job.name, "year", "category"), totals)
+    products = read_table(spark, data_dir, "raw_products")
+    totals = job.lake.folded_table(job.name, fold=summed_by("year", "category"))
+    return job.keep_current(totals, typed_orders(job.follow("raw_orders")), summarize)
 
 
 def stream_weekly_orders_by_country(
@@ -54,15 +69,8 @@ def stream_weekly_orders_by_country(
     """Keep each country's orders and card orders current for a seven-day window starting on every day."""
     job = StreamingJob(spark, "weekly_orders_by_country", data_dir, options)
     countries = read_customers(spark, data_dir).select("customer_id", "country")
-    orders = typed_orders(job.follow("raw_orders"))
-    week = F.window(F.col("order_date").cast("timestamp_ntz"), "7 days", "1 day")
-    weeks = (
-        lookup(orders, countries, "customer_id", profile=job.landed("raw_orders"))
-        .select(week["start"].cast("date").alias("window_start"), "country", "credit_card")
-        .groupBy("window_start", "country")
-        .agg(F.count("*").alias("orders"), F.count("credit_card").alias("card_orders"))
-    )
-    return job.keep_current(job.lake.keyed_table(job.name, "window_start", "country"), weeks)
+    totals = job.lake.folded_table(job.name, fold=summed_by("window_start", "country"))
+    return job.keep_current(totals, typed_orders(job.follow("raw_orders")), partial(weekly_orders, countries=countries))
 
 
 def stream_landing_quality(

@@ -6,6 +6,7 @@ timeline, and each batch decides afresh those orders that it can have affected.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from tillworks.operators.lookup import lookup
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.versions import is_deletion
 from tillworks.scratch import materialize
-from tillworks.sources.tables import KeyedTable
+from tillworks.sources.tables import FoldedTable
 from tillworks.streaming.runtime import StreamingJob, StreamOptions, no_rows
 
+PERIOD = timedelta(days=28)
+
 
 def delivery_events(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Rows of `id`, `at` and `is_notice`: orders that landed undelivered, and changes that report a delivery."""
@@ -36,23 +39,28 @@ def confirmations(events: DataFrame, deadline: timedelta) -> DataFrame:
         "id",
         F.col("at").alias("landed_at"),
         F.when(in_time, F.col("next_notice")).alias("confirmed_at"),
-        F.when(in_time, "confirmed").otherwise("unconfirmed").alias("status"),
     )
 
 
-def match_batch(batch: DataFrame, timeline: KeyedTable, results: KeyedTable, deadline: timedelta) -> None:
-    """Store a batch of events and decide the orders within the deadline of them. Safe to repeat."""
-    arrived = materialize(batch.distinct())
-    first, last = arrived.agg(F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()
-    if first is None:
+def match_batch(batch: DataFrame, tag: str, timeline: FoldedTable, results: FoldedTable, deadline: timedelta) -> None:
+    """Store a batch of events and decide the orders within the deadline of them. Safe to repeat.
+
+    The timeline is laid out in periods no shorter than the deadline, and only the batch's own and those next to them
+    are read. An order decided without all its notices in view does no harm, as the earliest confirmation stands.
+    """
+    period = F.floor(F.unix_micros("at") / (max(deadline, PERIOD) // timedelta(microseconds=1)))
+    arrived = materialize(batch.distinct().withColumn("period", period))
+    periods = arrived.agg(F.collect_set("period")).first()[0]
+    if not periods:
         return
-    timeline.merge(arrived)
-    reach = deadline // timedelta(microseconds=1)
-    earliest, latest = F.timestamp_micros(F.lit(first - reach)), F.timestamp_micros(F.lit(last + reach))
-    nearby = timeline.read().where(F.col("at").between(earliest, latest))
-    affected = lookup(nearby, arrived.select("id").distinct(), "id", "left_semi", profile=arrived)
-    # An order that landed after the batch's last event is not affected, and its notices may lie out of reach.
-    results.merge(confirmations(affected, deadline).where(F.unix_micros("landed_at") <= last))
+    timeline.merge(arrived, tag)
+    nearby = timeline.read().where(F.col("period").isin({own + step for own in periods for step in (-1, 0, 1)}))
+    affected = lookup(nearby.drop("period"), arrived.select("id").distinct(), "id", "left_semi")
+    results.merge(confirmations(affected.distinct(), deadline), tag)
+
+
+def earliest_confirmations(decisions: DataFrame) -> DataFrame:
+    return decisions.groupBy("id", "landed_at").agg(F.min("confirmed_at").alias("confirmed_at"))
 
 
 def stream_delivery_confirmations(
@@ -64,10 +72,10 @@ def stream_delivery_confirmations(
     """
     job = StreamingJob(spark, "delivery_confirmations", data_dir, options)
     deadline = timedelta(hours=deadline_hours)
-    timeline = job.lake.keyed_table("delivery_events", "id", "at", "is_notice")
-    results = job.lake.keyed_table(job.name, "id", "landed_at")
+    timeline = job.lake.folded_table("delivery_events", partition="period")
+    results = job.lake.folded_table(job.name, fold=earliest_confirmations)
     events = delivery_events(job.follow("raw_orders"), job.follow("order_updates"))
-    job.run_batches(events, lambda batch, _: match_batch(batch, timeline, results, deadline))
+    job.run_batches(events, partial(match_batch, timeline=timeline, results=results, deadline=deadline))
     if not results.exists():
         results.replace(confirmations(no_rows(spark, events.schema), deadline))
-    return results.read()
+    return results.read().withColumn("status", F.nvl2("confirmed_at", F.lit("confirmed"), F.lit("unconfirmed")))

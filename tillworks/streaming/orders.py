@@ -1,30 +1,96 @@
 """Pass orders on as they land."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.operators.normalize import flat_orders, staged_orders
-from tillworks.schemas import FLAT_ORDER_COLUMNS, RAW_ORDER_SCHEMA, STAGED_AT
-from tillworks.sources.raw import array_records
-from tillworks.streaming.runtime import StreamingJob, StreamOptions
+from tillworks.operators.normalize import ORDER_DATES, flat_orders, staged_orders
+from tillworks.operators.versions import greatest_row
+from tillworks.plans.ingest import examined_order_files, rejected_files
+from tillworks.schemas import FLAT_ORDER_COLUMNS, STAGED_AT
+from tillworks.scratch import materialize, temporary_intermediates
+from tillworks.session import shuffle_partitions
+from tillworks.sources import files
+from tillworks.sources.lake import Lake
+from tillworks.sources.landing import FILE_SCHEMA, WHOLE_DROP_BYTES, as_drops, empty_files, file_scan
+from tillworks.sources.parquet import (
+    BATCH_FOLDER,
+    COMPLETION_MARKER,
+    DATA_FILES,
+    is_complete,
+    read_staged,
+    replace_folder,
+)
+from tillworks.sources.tables import KeyedTable
+from tillworks.streaming.runtime import StreamingJob, StreamOptions, no_rows
 
+# A file's name may begin with the moment at which it was sent, in microseconds since 1970, and a tilde.
+SENT_AT_PREFIX = r"\A(-?[0-9]{1,18})~"
+# Of an order's records, that one counts which is greatest by these.
+RECENCY = ("landed_at", "file_name", "place", "record_number")
+
+
+def rejected_order_files(lake: Lake, dataset: str = "orders") -> KeyedTable:
+    """The quarantine of a staging stream: each rejected file's name, the reason and its whole text."""
+    return KeyedTable(lake.spark, lake.folder("quarantine", f"streamed_{dataset}"), ["file_name"])
 
-def first_occurrences(records: DataFrame) -> DataFrame:
-    """Each distinct record of a stream, in the micro-batch that first brings it.
 
-    On a stream, `dropDuplicates` shuffles every copy of a record to one task. So each task first folds the
-    copies within its own Arrow batches, which thins a flood of them by thousands to one.
+def stage_arriving_files(
+    job: StreamingJob,
+    dataset: str,
+    stage: Callable[[DataFrame], DataFrame],
+    publish: Callable[[DataFrame, str], None] = lambda staged, tag: None,
+    *,
+    allow_byte_order_mark: bool = False,
+) -> None:
+    """Stage the sound JSON files that land in the folder `orders`, each once, and quarantine the others.
+
+    `stage` makes rows of a batch's examined files. They replace the batch's own folder within the staged dataset, so a
+    replayed batch adds nothing, and are then handed to `publish`.
     """
-    names = records.columns
+    spark, source, staged = job.spark, f"{job.landing_dir}/orders", job.lake.staged(dataset)
+    if files.count_matches(spark, f"{staged}/{DATA_FILES}"):
+        raise FileExistsError(
+            f"{staged} was filled by a batch load, and a stream would stage its orders a second time."
+        )
+    quarantine = rejected_order_files(job.lake, dataset)
+
+    def set_aside(rejected: DataFrame) -> None:
+        if not (rejected := materialize(rejected)).isEmpty():
+            quarantine.merge(rejected)
+
+    def newly_empty() -> DataFrame:
+        names = empty_files(file_scan(spark, source)) if files.exists(spark, source) else no_files.select("file_name")
+        names = names.join(quarantine.read(), "file_name", "left_anti") if quarantine.exists() else names
+        return names.select("file_name", F.lit("the file is empty").alias("reason"), F.lit("").alias("file_text"))
 
-    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(names, use_threads=False).aggregate([]).to_batches()
+    def handle(batch: DataFrame, tag: str) -> None:
+        examined = examined_order_files(batch, source, allow_byte_order_mark=allow_byte_order_mark)
+        set_aside(rejected_files(examined).union(newly_empty()))
+        publish(replace_folder(stage(examined), f"{staged}/{BATCH_FOLDER.format(tag)}"), tag)
+        if not is_complete(spark, staged):
+            files.write_text(spark, f"{staged}/{COMPLETION_MARKER}", "")
 
-    return records.mapInArrow(fold_copies, records.schema).dropDuplicates()
+    scan = job.reader().load(f"{job.landing_dir}/{{orders}}", "binaryFile", FILE_SCHEMA)
+    arriving = as_drops(scan, WHOLE_DROP_BYTES, shuffle_partitions(spark))
+    no_files = no_rows(spark, arriving.schema)
+    job.run_batches(arriving, handle)
+    if not is_complete(spark, staged):
+        with temporary_intermediates():
+            handle(no_files, "none")
+
+
+def first_occurrences(records: DataFrame) -> DataFrame:
+    """Each distinct record of a stream, in the micro-batch that first brings it.
+
+    On a stream, `dropDuplicates` sends every copy of a record to one task, while an aggregation folds copies before the
+    shuffle. A record is new if the first and the last batch that brought it are the same.
+    """
+    stamped = records.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*records.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").select(records.columns)
 
 
 def stream_stage_orders(
@@ -32,11 +98,46 @@ def stream_stage_orders(
 ) -> DataFrame:
     """Stage each JSON file that lands in the folder `orders` exactly once; return all rows staged so far.
 
+    They can be published like those of a batch load. An empty or malformed file goes to `rejected_order_files`.
     The stored load time is `run_time`, or else that of the micro-batch. It is not returned.
     """
+
+    def stage(examined: DataFrame) -> DataFrame:
+        return staged_orders(examined.select(F.inline("records")), run_time)
+
     job = StreamingJob(spark, "staged_orders", data_dir, options)
-    raw = array_records(job.reader().text(f"{job.landing_dir}/orders", wholetext=True), RAW_ORDER_SCHEMA)
-    return job.append_to(job.lake.staged("streamed_orders"), staged_orders(raw, run_time)).drop(STAGED_AT)
+    stage_arriving_files(job, "orders", stage, allow_byte_order_mark=True)
+    return read_staged(spark, job.lake.staged("orders")).drop(STAGED_AT)
+
+
+def stream_files_to_serving(
+    spark: SparkSession, data_dir: str, *, options: StreamOptions | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Keep the keyed serving orders current from the JSON files that land in the folder `orders`; return the table.
+
+    An order is served as its last record in the latest file, however late that is picked up. A file's time is that in
+    its name, `<microseconds>~<name>`, or else that of its last change. Bad files go to `rejected_order_files`.
+    """
+
+    def stage(examined: DataFrame) -> DataFrame:
+        sent_at = F.timestamp_micros(F.regexp_extract("file_name", SENT_AT_PREFIX, 1).try_cast("long"))
+        dated = examined.withColumn("landed_at", F.coalesce(sent_at, "landed_at"))
+        records = dated.select(
+            "landed_at", "file_name", "place", F.posexplode("records").alias("record_number", "order")
+        )
+        return staged_orders(records.select("order.*", *RECENCY), run_time, *RECENCY)
+
+    def latest(versions: DataFrame) -> DataFrame:
+        return greatest_row(versions, ["id"], RECENCY)
+
+    def publish(staged: DataFrame, tag: str) -> None:
+        typed = staged.dropna(subset=["id"]).withColumns({name: F.col(name).cast("date") for name in ORDER_DATES})
+        served.merge(latest(typed), tag)
+
+    job = StreamingJob(spark, "live_orders", data_dir, options)
+    served = job.lake.folded_table(job.name, fold=latest)
+    stage_arriving_files(job, "order_versions", stage, publish)
+    return served.read().drop(*RECENCY, STAGED_AT)
 
 
 def stream_dedupe_orders(spark: SparkSession, data_dir: str, *, options: StreamOptions | None = None) -> DataFrame:
@@ -46,4 +147,4 @@ def stream_dedupe_orders(spark: SparkSession, data_dir: str, *, options: StreamO
     """
     job = StreamingJob(spark, "distinct_orders", data_dir, options)
     records = flat_orders(job.follow("raw_orders")).select(*FLAT_ORDER_COLUMNS)
-    return job.append_to(job.lake.staged(job.name), first_occurrences(records))
+    return job.keep_current(job.lake.folded_table(job.name), first_occurrences(records))

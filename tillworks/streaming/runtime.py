@@ -16,7 +16,7 @@ from tillworks.schemas import FEED_SCHEMAS
 from tillworks.scratch import temporary_intermediates
 from tillworks.session import session_settings
 from tillworks.sources.lake import Lake
-from tillworks.sources.tables import KeyedTable
+from tillworks.sources.tables import FoldedTable
 
 # Used unless the session has chosen a state store. Spark's default keeps all state on the executors' heap.
 STATE_ON_DISK = {
@@ -55,17 +55,14 @@ class StreamingJob:
         self.lake = Lake.open(spark, self.options.lake_root)
 
     def reader(self) -> DataStreamReader:
-        return self.spark.readStream.option("maxBytesPerTrigger", self.options.max_batch_bytes)
+        # By default Spark ignores a file that is a week older than the newest, as one copied in late may be.
+        return self.spark.readStream.options(maxBytesPerTrigger=self.options.max_batch_bytes, maxFileAge="36500d")
 
     def follow(self, table: str) -> DataFrame:
         """A source table as a stream of its Parquet files."""
         # A stream takes a folder or a pattern. This pattern also matches a table that is a single file.
         return self.reader().schema(FEED_SCHEMAS[table]).parquet(f"{self.landing_dir}/{{{table}.parquet}}")
 
-    def landed(self, table: str) -> DataFrame:
-        """What has landed of a followed table so far, as a batch."""
-        return self.spark.read.schema(FEED_SCHEMAS[table]).parquet(f"{self.landing_dir}/{table}.parquet")
-
     def run(self, writer: DataStreamWriter) -> None:
         """Run the query from where its checkpoint left off, and wait for it."""
         interval = self.options.interval
@@ -78,24 +75,30 @@ class StreamingJob:
         finally:
             query.stop()
 
-    def append_to(self, folder: str, rows: DataFrame) -> DataFrame:
-        """Append each row to a Parquet folder exactly once, and return what the folder then holds."""
-        self.run(rows.writeStream.format("parquet").options(path=folder, compression="snappy"))
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def run_batches(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Hand each micro-batch's new or changed rows to `handle`, which must tolerate a replayed batch."""
+    def run_batches(self, rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
+        """Hand each micro-batch's new or changed rows to `handle`, with a tag that a replay of the batch has too."""
 
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with temporary_intermediates(self.spark):
-                handle(batch, batch_id)
+            with temporary_intermediates():
+                handle(batch, str(batch_id))
 
         self.run(rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy))
 
-    def keep_current(self, table: KeyedTable, aggregates: DataFrame) -> DataFrame:
-        """Merge the groups of a streaming aggregation into a table as they change, and return the table."""
-        self.run_batches(aggregates, lambda changed, _: table.merge(changed))
-        table.create_if_missing(no_rows(self.spark, aggregates.schema))
+    def keep_current(
+        self, table: FoldedTable, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    ) -> DataFrame:
+        """Merge what `summarize` makes of each micro-batch into a table, exactly once, and return the table."""
+
+        def merge(batch: DataFrame, tag: str) -> None:
+            if table.last_tag() == tag:
+                # The table has this batch already, but a stream's own state moves on only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                table.merge(summarize(batch), tag)
+
+        self.run_batches(rows, merge)
+        if not table.exists():
+            table.replace(summarize(no_rows(self.spark, rows.schema)))
         return table.read()
 
 
