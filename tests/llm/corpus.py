@@ -20,7 +20,13 @@ DOCUMENTS = pa.schema(
 )
 ODD_TEXTS = [
     *(None, "", " ", "\n\t\x0b\x0c\r ", "one", "Two WORDS", "a b c", " a  b\tc\nd ", "a a a a a a a a a"),
-    *("ÉCOLE école İstanbul ǅ", "😀 😀😀 \u200d 字字 字", "no\u00a0break\u2003here\x1c\x85", "nul\x00inside", "it's\r\nCRLF\r\n"),
+    *(
+        "ÉCOLE école İstanbul ǅ",
+        "😀 😀😀 \u200d 字字 字",
+        "no\u00a0break\u2003here\x1c\x85",
+        "nul\x00inside",
+        "it's\r\nCRLF\r\n",
+    ),
 ]
 # Names that the operators use for working columns.
 WORKING_NAMES = ("row", "key", "_salt", "item", "size", "bin", "cut", "pieces", "words", "lines", "match", "a.b")

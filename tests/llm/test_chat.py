@@ -59,7 +59,9 @@ def test_events_fold_in_sequence_however_they_arrive(spark):
 def test_no_text_can_forge_a_turn(messages):
     text, spans = chat.render(messages)
     assert [*chat.parse(text)] == messages
-    assert [chat.unescape(text[start:end]) for start, end in spans] == [said for role, said in messages if role == "assistant"]
+    assert [
+        chat.unescape(text[start:end]) for start, end in spans
+    ] == [said for role, said in messages if role == "assistant"]
     assert not any(mark in chat.escape(said) for _, said in messages for mark in chat.CONTROL_STRINGS)
 
 

@@ -61,7 +61,9 @@ def test_run_packs_the_survivors(spark, data_dir):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, data_dir, name, stage):
     odd = corpus.documents(spark, [*enumerate(corpus.ODD_TEXTS), (None, None, None), (4, "one")])
-    docs = corpus.with_clashing_columns(odd).selectExpr("*", "'s' AS score", "'p' AS passages", "'s' AS secrets", "1 AS ids")
+    docs = corpus.with_clashing_columns(odd).selectExpr(
+        "*", "'s' AS score", "'p' AS passages", "'s' AS secrets", "1 AS ids"
+    )
     result = stage(spark, docs, data_dir)
     if name == "best_fit_packing":
         assert_rows(result.select("doc_id"), docs.select("doc_id"))

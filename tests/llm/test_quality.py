@@ -11,7 +11,9 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 def test_verdicts_equal_the_plain_statement(spark, cluster_like, tmp_path, medium_dir):
     dice = random.Random(1)
-    jumbles = ["".join(dice.choices(["a ", "b ", "C\n", "c\n", "#1\n", "#22\n", " \n", "\r"], k=90)) for _ in range(200)]
+    jumbles = [
+        "".join(dice.choices(["a ", "b ", "C\n", "c\n", "#1\n", "#22\n", " \n", "\r"], k=90)) for _ in range(200)
+    ]
     texts = [*corpus.ODD_TEXTS, *jumbles, prose(200_000, 1), "la " * 50_000]
     rows = [(row["doc_id"], row["text"], row["source"]) for row in table_rows(medium_dir, "documents")]
     rows += [(-number, text, dice.choice([None, "", "site"])) for number, text in enumerate(texts)]

@@ -49,10 +49,34 @@ def satisfies(text: str, query) -> bool:
 
 def test_spans_equal_those_of_a_plain_scan(spark, cluster_like, tmp_path, medium_dir):
     dice = random.Random(1)
-    parts = ["token", "SECRET", "api_key", "ApiKey", "passwd", "toKen", "to\u212aen", "=", ": ", ' = "', "'", " ", "\n", "😀", "İ"]
+    parts = [
+        "token",
+        "SECRET",
+        "api_key",
+        "ApiKey",
+        "passwd",
+        "toKen",
+        "to\u212aen",
+        "=",
+        ": ",
+        ' = "',
+        "'",
+        " ",
+        "\n",
+        "😀",
+        "İ",
+    ]
     parts += ["AKIA", "A1B2C3D", HEX[:8], "x" * 11]
     jumbles = ["".join(dice.choices(parts, k=40)) for _ in range(1500)]
-    edges = [f"token=secret: {HEX}", HEX, HEX[1:], "AKIA" + "Z" * 13, "AKIA" + "Z" * 14, f"é {HEX} " * 20_000, "a" * 10**6]
+    edges = [
+        f"token=secret: {HEX}",
+        HEX,
+        HEX[1:],
+        "AKIA" + "Z" * 13,
+        "AKIA" + "Z" * 14,
+        f"é {HEX} " * 20_000,
+        "a" * 10**6,
+    ]
     texts = [*corpus.ODD_TEXTS, *jumbles, *edges, *(row["text"] for row in table_rows(medium_dir, "documents"))]
     rows = [*enumerate(texts), (None, f"token={HEX}"), (4, f"Passwd:{HEX}"), (4, f"Passwd:{HEX}")]
     result = secret_spans(spark, corpus.write_folder(tmp_path, documents=corpus.documents_table(rows)))
@@ -103,7 +127,12 @@ def test_query_of_a_pattern(pattern, query):
 
 @pytest.mark.parametrize(
     "pattern",
-    [*(rule.pattern for rule in DEFAULT_RULES[:7]), r"a(bc){0,2}d{2,}e?fg", r"\b(x|yz+)[^ab]abc(?!q)(de|)f", r"a[b-d]{2}ef"],
+    [
+        *(rule.pattern for rule in DEFAULT_RULES[:7]),
+        r"a(bc){0,2}d{2,}e?fg",
+        r"\b(x|yz+)[^ab]abc(?!q)(de|)f",
+        r"a[b-d]{2}ef",
+    ],
 )
 @settings(deadline=None, max_examples=40, derandomize=True, database=None)
 @given(data=st.data())

@@ -65,7 +65,9 @@ def test_every_layout_links_exactly_the_near_fingerprints(spark, distance, layou
         flipped = sum(1 << bit for bit in dice.sample(range(64), dice.choice([1, distance, distance, distance + 1])))
         values.append((values[5] if number % 3 == 0 else dice.choice(values)) ^ flipped)
     signed = set(np.array(values, np.uint64).view(np.int64).tolist())
-    links = fingerprint_links(spark.createDataFrame([(value,) for value in signed], "fingerprint long"), distance, layout)
+    links = fingerprint_links(
+        spark.createDataFrame([(value,) for value in signed], "fingerprint long"), distance, layout
+    )
     assert groups_of(signed, links.collect()) == groups_by_all_pairs(signed, distance)
 
 

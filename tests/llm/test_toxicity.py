@@ -40,7 +40,9 @@ def test_held_out_documents_are_classified_well(spark, request, folder, least):
     assert len(rows) == len(table_rows(data_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    predicted, actual = np.array([(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]).T
+    predicted, actual = np.array(
+        [(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]
+    ).T
     assert 2 * (predicted & actual).sum() / (predicted.sum() + actual.sum()) >= least
 
 
@@ -60,7 +62,9 @@ def test_held_out_labels_and_row_order_do_not_change_a_score(spark, examples):
     documents, labels = examples
     flipped = labels.selectExpr("doc_id", "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic")
     noisy = flipped.union(flipped).union(spark.createDataFrame([(None, 1), (1, None), (9999, 1)], LABELS))
-    assert sorted(with_toxicity(documents.repartition(3), noisy).collect()) == sorted(with_toxicity(*examples).collect())
+    assert sorted(
+        with_toxicity(documents.repartition(3), noisy).collect()
+    ) == sorted(with_toxicity(*examples).collect())
 
 
 @pytest.mark.parametrize("bound", [{"max_examples": 80}, {"max_bytes": 30_000}])

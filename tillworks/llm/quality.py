@@ -76,7 +76,9 @@ def remove_frequent_lines(documents: DataFrame, host: str = "source", limits: Li
     removed = F.filter("lines", lambda line: line["frequent"])
     losses = marked.groupBy("key").agg(own_lines.alias("lines")).where(F.size(removed) > 0)
     losses = losses.select(
-        "key", removed["number"].alias("numbers"), _words_in(removed).alias("lost"), _words_in(F.col("lines")).alias("had")
+        "key", removed["number"].alias("numbers"), _words_in(removed).alias("lost"), _words_in(
+            F.col("lines")
+        ).alias("had")
     )
 
     judged = wrapped(documents, key=key).join(materialize(losses), "key", "left")
@@ -91,16 +93,24 @@ def remove_frequent_lines(documents: DataFrame, host: str = "source", limits: Li
 
 
 def apply_quality_rules(documents: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
-    """`measure_texts` on the texts as they came, `remove_frequent_lines`, and `kept` if neither rejects the document."""
+    """`measure_texts` on the texts as they came, `remove_frequent_lines`, and `kept` if neither rejects a text."""
     cleaned = remove_frequent_lines(measure_texts(documents), host, limits)
     return cleaned.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
 
 
 def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
     """The `host` and `line` of each line above the limits. Distinct counts shuffle by document, so no key is hot."""
-    held = lines.where(F.col("words") > 0).groupBy("key.host", "line").agg(F.count_distinct("key.document").alias("holders"))
+    held = (
+        lines.where(F.col("words") > 0)
+        .groupBy("key.host", "line")
+        .agg(F.count_distinct("key.document").alias("holders"))
+    )
     common = materialize(held.where(F.col("holders") > limits.max_documents))
-    hosts = lines.where(F.col("number") == 0).groupBy("key.host").agg(F.count_distinct("key.document").alias("documents"))
+    hosts = (
+        lines.where(F.col("number") == 0)
+        .groupBy("key.host")
+        .agg(F.count_distinct("key.document").alias("documents"))
+    )
     sized = lookup(common, hosts, "host", "inner")
     return materialize(sized.where(F.col("holders") > limits.max_share * F.col("documents")).select("host", "line"))
 

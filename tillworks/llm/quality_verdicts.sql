@@ -18,13 +18,15 @@ repeats AS (
 ),
 text_lines AS (
     SELECT document, source, line, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
-           trim(regexp_replace(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[\x20\x09-\x0D]+', ' ', 'g'), ' ') AS normal
+           trim(regexp_replace(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[\x20\x09-\x0D]+', ' ', 'g'), ' ')
+               AS normal
     FROM (SELECT document, source, unnest(string_split(text, chr(10))) AS line FROM texts)
     WHERE line_words > 0
 ),
 judged_lines AS (
     SELECT document, line, line_words,
-           count(DISTINCT document) OVER (PARTITION BY text_lines.source, normal) > greatest(5, 0.01 * documents) AS frequent
+           count(DISTINCT document) OVER (PARTITION BY text_lines.source, normal)
+               > greatest(5, 0.01 * documents) AS frequent
     FROM text_lines
     JOIN (SELECT source, count(*) AS documents FROM texts GROUP BY source) AS hosts
       ON hosts.source IS NOT DISTINCT FROM text_lines.source

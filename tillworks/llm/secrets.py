@@ -75,7 +75,11 @@ def find_secrets(
 
     def verified(number: int, rule: SecretRule) -> Column:
         text = F.col(ROW)["text"]
-        is_candidate = F.isnull("doc_id") | F.array_contains("satisfied", str(number)) if str(number) in queries else F.lit(True)
+        is_candidate = (
+            F.isnull("doc_id") | F.array_contains("satisfied", str(number))
+            if str(number) in queries
+            else F.lit(True)
+        )
         matches = F.when(is_candidate, F.when(text.rlike(rule.pattern), _spans(text, number, rule)))
         return F.coalesce(matches, F.array().cast(SECRETS_TYPE))
 
@@ -86,7 +90,10 @@ def find_secrets(
 def redact_secrets(
     documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, *, mask: str = "[REDACTED]"
 ) -> DataFrame:
-    """`find_secrets`, with each run of overlapping or abutting secrets in `text` replaced by one mask. Null stays null."""
+    """`find_secrets`, with each run of overlapping or abutting secrets in `text` replaced by one mask.
+
+    A text without secrets stays as it is, and so does a null.
+    """
     found = find_secrets(documents, rules)
     starts, ends = F.col("secrets")["start"], F.col("secrets")["end"]
 
@@ -94,7 +101,9 @@ def redact_secrets(
         resumes = F.array_prepend(running(ends, F.greatest), 0)
         gaps = F.zip_with(resumes, F.array_append(starts, F.size(characters)), lambda at, to: F.array(at, to - at))
         kept = F.filter(gaps, lambda gap, place: (gap[1] > 0) | (place == 0) | (place == F.size("secrets")))
-        return F.array_join(F.transform(kept, lambda gap: F.array_join(F.slice(characters, gap[0] + 1, gap[1]), "")), mask)
+        return F.array_join(
+            F.transform(kept, lambda gap: F.array_join(F.slice(characters, gap[0] + 1, gap[1]), "")), mask
+        )
 
     # Slices of an array of characters take constant time to find, while every substring is counted from the start.
     redacted = F.when(F.size("secrets") > 0, let(F.split("text", ""), masked))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import Words, bounds_of, in_blocks, ranges, slices, sums
-from tillworks.llm.columns import ROW, document_key, unwrapped, wrapped
+from tillworks.llm.columns import ROW, document_key, wrapped
 from tillworks.operators.components import connected_components
 from tillworks.operators.lookup import lookup
 from tillworks.scratch import materialize
@@ -85,7 +85,9 @@ class PopcountGrids:
                 return
             dealt = [[free[grid :: distance + 1] for grid in range(distance + 1)] for free in left_over]
             yield np.array([[*map(sum, grids)] for grids in dealt], np.uint64).view(np.int64).tolist()
-            left_over = [sorted(set(free) - set(own)) for free, grids in zip(left_over, dealt, strict=True) for own in grids]
+            left_over = [
+                sorted(set(free) - set(own)) for free, grids in zip(left_over, dealt, strict=True) for own in grids
+            ]
 
     def _shifts(self) -> np.ndarray:
         return np.arange(0, BITS, self.segment_bits, dtype=np.uint64)
@@ -129,7 +131,9 @@ def _group_members(documents: DataFrame, shingle_words: int, max_distance: int,
     linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(linked.drop("first"), leaders, "component", "inner")
-    firsts = distinct.join(led, "fingerprint", "left").select("fingerprint", F.coalesce("leader", "first").alias("first"))
+    firsts = distinct.join(led, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("leader", "first").alias("first")
+    )
     return lookup(members, firsts, "fingerprint", "inner")
 
 
@@ -210,7 +214,10 @@ def _refined(entries: DataFrame, max_distance: int, layout: PopcountGrids) -> tu
         if not overfull:
             break
         finer = F.posexplode(F.lit(masks)[F.col("grid").cast("int")]).alias("nth", "mask")
-        moved = {"grid": F.col("grid") * copies + F.col("nth"), "cell": F.xxhash64("cell", "nth", F.expr("unary & mask"))}
+        moved = {
+            "grid": F.col("grid") * copies + F.col("nth"),
+            "cell": F.xxhash64("cell", "nth", F.expr("unary & mask")),
+        }
         entries = materialize(sized.where(is_overfull).select("*", finer).withColumns(moved).select(entries.columns))
     return reduce(DataFrame.unionByName, settled), rows
 

@@ -143,11 +143,17 @@ class _Bags(NamedTuple):
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts in lower case, labels, and weights that restore each label's true share. Rows are drawn by their id's hash."""
-    known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    """Texts in lower case, labels, and weights that restore each label's true share. Ids are drawn by hash."""
+    known = (
+        labels.where(F.col("toxic").cast("int").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max("toxic").cast("int").alias("toxic"))
+    )
     known = materialize(known.join(documents.select("doc_id").distinct(), "doc_id"))
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    clean, toxic = (known.where(F.col("toxic") == label).orderBy(*draw).limit(training.max_examples // 2) for label in (0, 1))
+    clean, toxic = (
+        known.where(F.col("toxic") == label).orderBy(*draw).limit(training.max_examples // 2) for label in (0, 1)
+    )
     texts = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     drawn = materialize(texts.groupBy("doc_id", "toxic").agg(F.lower(F.min(whole_text())).alias("text")))
 
@@ -213,7 +219,9 @@ def _fit(
     return _adam([np.zeros((rows, training.dimensions)), softmax, -sides], gradients, training)
 
 
-def _adam(parameters: list[np.ndarray], gradients: Callable[..., list[np.ndarray]], training: Training) -> list[np.ndarray]:
+def _adam(
+    parameters: list[np.ndarray], gradients: Callable[..., list[np.ndarray]], training: Training
+) -> list[np.ndarray]:
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for step in range(1, training.steps + 1):
         for parameter, (mean, square), gradient in zip(parameters, moments, gradients(*parameters), strict=True):

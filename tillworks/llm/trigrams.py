@@ -49,7 +49,7 @@ def trigrams_in(query: Query) -> set[str]:
 
 
 def postings(documents: DataFrame, trigrams: Iterable[str] | None = None) -> DataFrame:
-    """The index: a row of `trigram` and `doc_id` for each of the given trigrams that a text holds, or for all it holds."""
+    """The index: a row of `trigram` and `doc_id` for each trigram, or each given one, that a text holds."""
     wanted = r"\p{ASCII}{3}" if trigrams is None else _alternatives(sorted(trigrams))
     found = F.regexp_extract_all(F.lower("text"), F.lit(f"(?=({wanted}))"), 1)
     return documents.select(F.explode(F.array_distinct(found)).alias("trigram"), "doc_id")
@@ -73,7 +73,10 @@ def _alternatives(words: list[str]) -> str:
     """A pattern for sorted words of one length that tests each shared beginning only once."""
     if not words[0]:
         return ""
-    branches = (rf"\x{ord(head):02x}" + _alternatives([word[1:] for word in same]) for head, same in groupby(words, itemgetter(0)))
+    branches = (
+        rf"\x{ord(head):02x}" + _alternatives([word[1:] for word in same])
+        for head, same in groupby(words, itemgetter(0))
+    )
     return f"(?:{'|'.join(branches)})"
 
 
