@@ -108,22 +108,24 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most `max_distance` bits. Null, empty and blank texts have the fingerprint
     zero and link like any other. Rows link by their text alone, whatever their ids; a group without any id is null.
     """
-    members = _group_members(documents, shingle_words, max_distance, layout)
-    return members.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    members, firsts = _groups(documents, shingle_words, max_distance, layout)
+    grouped = lookup(members, firsts, "fingerprint", "inner")
+    return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
     documents: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, layout: PopcountGrids = PopcountGrids()
 ) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`: one with the least id, and a null id last."""
-    members = _group_members(documents, shingle_words, max_distance, layout)
-    firsts = members.where(F.col("key") == F.col("first.key")).select("key").distinct()
+    _, firsts = _groups(documents, shingle_words, max_distance, layout)
     keyed = wrapped(documents, key=document_key())
-    return keyed.dropDuplicates(["key"]).join(firsts, "key").select(f"{ROW}.*")
+    return keyed.dropDuplicates(["key"]).join(firsts.select("first.key").distinct(), "key").select(f"{ROW}.*")
 
 
-def _group_members(documents: DataFrame, shingle_words: int, max_distance: int, layout: PopcountGrids) -> DataFrame:
-    """Per row: `key`, `doc_id`, `fingerprint`, and the key and id of its group's `first` document."""
+def _groups(
+    documents: DataFrame, shingle_words: int, max_distance: int, layout: PopcountGrids
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's `doc_id` and `fingerprint`; and per fingerprint, the key and id of its group's `first` document."""
     own = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     members = materialize(documents.select(document_key().alias("key"), "doc_id", own))
     distinct = materialize(members.groupBy("fingerprint").agg(F.min(F.struct("key", "doc_id")).alias("first")))
@@ -134,7 +136,7 @@ def _group_members(documents: DataFrame, shingle_words: int, max_distance: int,
     firsts = distinct.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("first")
     )
-    return lookup(members, firsts, "fingerprint", "inner")
+    return members, firsts
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
