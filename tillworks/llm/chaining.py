@@ -107,7 +107,9 @@ def align_chain(chain: list[Anchor], text: Sequence, source, reach: int, min_ide
         return anchor.start - words, edits
 
     def closed_at(anchor: Anchor, start: int, edits: int) -> Alignment:
-        after, source_after = text[anchor.end : anchor.end + reach], source[anchor.source_end : anchor.source_end + reach]
+        after, source_after = text[anchor.end : anchor.end + reach], source[
+            anchor.source_end : anchor.source_end + reach
+        ]
         words, more_edits = _extension(after, source_after, edit_cost)
         return Alignment(start, anchor.end + words, edits + more_edits)
 
@@ -116,7 +118,7 @@ def align_chain(chain: list[Anchor], text: Sequence, source, reach: int, min_ide
         gap, source_gap = slice(last.end, anchor.start + overlap), slice(last.source_end, anchor.source_start + overlap)
         if max(gap.stop - gap.start, source_gap.stop - source_gap.start) > 2 * reach:
             return None
-        return _edit_distance(text[gap], source[source_gap], min(int((anchor.end - last.end) / edit_cost), 2 * PATIENCE))
+        return edit_distance(text[gap], source[source_gap], min(int((anchor.end - last.end) / edit_cost), 2 * PATIENCE))
 
     last, (start, edits) = chain[0], opened_at(chain[0])
     for anchor in chain[1:]:
@@ -130,9 +132,9 @@ def align_chain(chain: list[Anchor], text: Sequence, source, reach: int, min_ide
     yield closed_at(last, start, edits)
 
 
-def _edit_distance(words: Sequence, others: Sequence, limit: int) -> int | None:
+def edit_distance(words: Sequence, others: Sequence, limit: int) -> int | None:
     """How many words must be replaced, added or dropped to turn one into the other; None if more than `limit`."""
-    for edits, front in zip(range(limit + 1), _wavefronts(words, others)):
+    for edits, front in zip(range(limit + 1), _wavefronts(words, others), strict=False):
         if front.get(len(others) - len(words)) == len(words):
             return edits
     return None
@@ -147,9 +149,19 @@ def _extension(words: Sequence, others: Sequence, edit_cost: float) -> tuple[int
             best_length, best_edits = length, edits
         if length == len(words) or edits - best_edits >= PATIENCE:
             break
+        # An edit pays only if a run of matches follows it. Beyond the end of most passages there is none.
+        if edits == 0 and not _share_a_run(words[length:], others[length:], max(int(edit_cost) - 1, 1)):
+            break
     return best_length, best_edits
 
 
+def _share_a_run(words: Sequence, others: Sequence, length: int) -> bool:
+    def runs(some: Sequence) -> Iterator[tuple]:
+        return zip(*(some[skipped:] for skipped in range(min(length, len(some) + 1))), strict=False)
+
+    return not set(runs(words)).isdisjoint(runs(others))
+
+
 def _wavefronts(words: Sequence, others: Sequence) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits, how far into `words` an alignment gets on each diagonal (Ukkonen, 1985)."""
     front = {0: -1}

@@ -47,7 +47,9 @@ class PassageSearch:
 
     def __post_init__(self):
         if not 1 <= self.window <= self.seed_words <= self.min_words - self.window + 1:
-            raise ValueError("Seeds must cover a passage: window <= seed_words, and seed_words + window - 1 <= min_words.")
+            raise ValueError(
+                "Seeds must cover a passage: window <= seed_words, and seed_words + window - 1 <= min_words."
+            )
 
 
 def cut_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -117,7 +119,9 @@ def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
         excerpts = {
             number
             for anchor in anchors
-            for number in range(max(anchor.source_start // EXCERPT_WORDS - 1, 0), anchor.source_end // EXCERPT_WORDS + 2)
+            for number in range(
+                max(anchor.source_start // EXCERPT_WORDS - 1, 0), anchor.source_end // EXCERPT_WORDS + 2
+            )
         }
         return {"chains": collinear_chains(anchors, search.seed_words, search.gap_cost), "excerpts": sorted(excerpts)}
 
@@ -160,7 +164,7 @@ class _Excerpts(dict):
 
 
 def _alignments(words: list[int], pieces: list[dict], search: PassageSearch) -> list[tuple[Alignment, int | None]]:
-    """The aligned stretches of a text with their sources' ids, by their start, and then with the earlier source first."""
+    """The aligned stretches of a text with their sources' ids, by their start and then by source."""
     sources: dict[tuple, _Excerpts] = defaultdict(_Excerpts)
     chained = {}
     for piece in pieces:
@@ -168,12 +172,15 @@ def _alignments(words: list[int], pieces: list[dict], search: PassageSearch) ->
         sources[source][piece["excerpt"]] = piece["words"]
         if piece["chains"]:
             chained[source] = piece
-    found = [
-        (alignment, piece["source_id"])
-        for source, piece in sorted(chained.items())
-        for chain in piece["chains"]
-        for alignment in align_chain([*map(Anchor._make, chain)], words, sources[source], EXCERPT_WORDS, search.min_identity)
-    ]
+    found, is_aligned = [], np.zeros(len(words), bool)
+    for source, piece in sorted(chained.items()):
+        for chain in ([*map(Anchor._make, anchors)] for anchors in piece["chains"]):
+            # A text that repeats itself has many small chains within its best one. They can add nothing.
+            if is_aligned[max(chain[0].start - EXCERPT_WORDS, 0) : chain[-1].end + EXCERPT_WORDS].all():
+                continue
+            for alignment in align_chain(chain, words, sources[source], EXCERPT_WORDS, search.min_identity):
+                found.append((alignment, piece["source_id"]))
+                is_aligned[alignment.start : alignment.end] = True
     return sorted(found, key=lambda entry: entry[0].start)
 
 
