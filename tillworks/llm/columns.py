@@ -23,7 +23,8 @@ def whole_text() -> Column:
 def document_key() -> Column:
     """Identifies a document even if its id is null or reused. Keys sort by id, nulls last; repeated rows share one."""
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return F.struct(place.alias("place"), F.xxhash64(whole_text()).alias("digest"))
+    # With the very type that a key has when read back from Parquet, joins need no cast and reuse a partitioning.
+    return F.struct(place, F.xxhash64(whole_text())).cast("struct<place: long, digest: long>")
 
 
 def id_in(key: Column) -> Column:
