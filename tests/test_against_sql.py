@@ -22,7 +22,17 @@ SORTED = {
 
 
 @pytest.fixture
-def check(spark, tmp_path):
+def check(spark, tmp_path, monkeypatch):
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def inspected_writer(rows):
+        assert not UNSCALABLE_STEP.search(physical_plan(rows))
+        return writer_of(rows)
+
+    # A job that writes returns a plain read, so the plans that do its work are inspected on their way out.
+    monkeypatch.setattr(frame, "write", property(inspected_writer))
+
     def compare(name: str, data_dir: str) -> None:
         job, source = JOBS[name], data_dir
         if job is stream_stage_orders:
