@@ -61,6 +61,15 @@ def test_passage_whose_parts_were_all_seen_apart_is_still_cut(spark):
     assert [row.text for row in cut(spark, [*parts, f"first {whole}", f"second {whole}"])][-1] == "second "
 
 
+def test_earlier_fragment_does_not_hide_a_passage(spark, cluster_like):
+    passages = [prose(50 + seed % 6, seed) for seed in range(90)]
+    fragments = [" ".join(passage.split()[seed % 2 :][:49]) for seed, passage in enumerate(passages)]
+    firsts = [f"{prose(3 * seed, 100 + seed)} {passage}" for seed, passage in enumerate(passages)]
+    seconds = [f"{passage} own{seed}" for seed, passage in enumerate(passages)]
+    expected = [*fragments, *firsts, *(f"own{seed}" for seed in range(90))]
+    assert [row.text for row in cut(spark, [*fragments, *firsts, *seconds])] == expected
+
+
 def test_passage_in_most_documents_stays_once(spark, cluster_like):
     passage = prose(60, 0)
     rows = cut(spark, [f"own{number} {passage}" for number in range(3000)])

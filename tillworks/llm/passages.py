@@ -5,6 +5,9 @@
    matches, not all their pairs.
 3. The matches of a document with each source are chained in order, with a cost for gaps.
 4. Chains are aligned word by word with excerpts of their sources, and long aligned stretches are cut.
+
+A seed's first occurrence may be a mere fragment of the passage, too short to count. So wherever matched seeds fall just
+short of a passage, every run of the full length around them is a seed as well, and goes through the same steps.
 """
 
 from collections import defaultdict
@@ -14,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import Words, in_blocks, range_hasher, ranges, word_spans
@@ -28,6 +31,7 @@ from tillworks.session import shuffle_partitions
 EXCERPT_WORDS = 64
 PASSAGES_TYPE = "array<struct<start: long, end: long, words: long, source_id: long, identity: double>>"
 _BLOCK_BYTES = 2**18
+_WORD_HASH = np.dtype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class PassageSearch:
 
     Two texts share a seed wherever `seed_words + window - 1` words in a row are the same. An exact repeat is cut whole
     if one of its seeds was first seen in a document that holds all of it. If each was first seen in a mere part of it,
-    the parts are joined up, and only up to `window - 1` words at either end can go unnoticed.
+    the parts are joined up, and at most `window - 1` words stay at either end.
     """
 
     min_words: int = 50
@@ -62,13 +66,19 @@ def cut_repeated_passages(documents: DataFrame, search: PassageSearch = PassageS
     counts as the greatest, texts under one id are ordered by their hash, and repeated rows are one document.
     """
     texts = documents.select(document_key().alias("key"), "text")
-    chains = materialize(_chains(_matches(texts, search), search))
-    evidence = _with_excerpts(chains, texts)
+    needs = _chains(_matches(_sparse_seeds(texts, search)), search.seed_words, search.gap_cost)
+    near_misses = _near_misses(needs, search)
+    excerpts = _excerpts(texts, needs.select("source", "excerpt").union(near_misses.select("source", "excerpt")))
+    full_seeds = _full_length_seeds(near_misses, excerpts, search)
+    needs = needs.union(_chains(_matches(full_seeds), search.min_words, search.gap_cost))
+    piece = F.struct("source", id_in(F.col("source")).alias("source_id"), "excerpt", "words", "chains")
+    supplied = lookup(needs, excerpts, ["source", "excerpt"], "inner")
+    evidence = supplied.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
 
     def cut(text: bytes | None, pieces: list[dict] | None) -> dict | None:
         return pieces and _cut_passages(text, pieces, search)
 
-    joined = wrapped(documents, key=document_key()).join(evidence, "key", "left")
+    joined = lookup(wrapped(documents, key=document_key()), evidence, "key")
     text = F.col(ROW)["text"]
     cut_text = per_row(cut, f"struct<text: string, passages: {PASSAGES_TYPE}>")
     result = joined.select(ROW, cut_text(F.when(F.isnotnull("pieces"), text.cast("binary")), "pieces").alias("cut"))
@@ -76,21 +86,63 @@ def cut_repeated_passages(documents: DataFrame, search: PassageSearch = PassageS
     return unwrapped(result, text=F.coalesce("cut.text", text), passages=passages)
 
 
-def _matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each seed that an earlier document holds too: its `key` and `place`, and the first `source` and place there."""
-
+def _sparse_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     @F.arrow_udf("array<struct<seed: long, place: int>>")
     def seeds_of(some: pa.Array) -> pa.Array:
         return in_blocks(partial(_seeds, search=search), some, _BLOCK_BYTES)
 
-    seeds = materialize(texts.select("key", F.inline_outer(seeds_of("text"))).where(F.isnotnull("seed")))
+    return texts.select("key", F.inline_outer(seeds_of("text"))).where(F.isnotnull("seed"))
+
+
+def _near_misses(needs: DataFrame, search: PassageSearch) -> DataFrame:
+    """Where matched seeds cover too few words, but a passage could begin from `earliest` to `latest` and hold them.
+
+    There is a row for each `excerpt` around such a place, with the text's own key as `source`.
+    """
+    anchors = needs.select("key", F.explode(F.flatten("chains")).alias("anchor"))
+    spans = anchors.select("key", F.expr("anchor[0] AS start"), F.expr("anchor[0] + anchor[2] AS end"))
+    in_order = Window.partitionBy("key").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    slack = search.window - 1
+    earliest, latest = F.greatest(F.min("start") - slack, F.lit(0)), F.max("end") + slack - search.min_words
+    covered = (
+        spans.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("stretch", F.count_if("after_gap").over(in_order))
+        .groupBy(F.col("key").alias("source"), "stretch")
+        .agg((F.max("end") - F.min("start")).alias("length"), earliest.alias("earliest"), latest.alias("latest"))
+        .where((F.col("length") < search.min_words) & (F.col("earliest") <= F.col("latest")))
+    )
+    first = F.greatest(F.floor(F.col("earliest") / EXCERPT_WORDS) - 1, F.lit(0))
+    around = F.sequence(first, F.floor((F.col("latest") + search.min_words) / EXCERPT_WORDS) + 1).cast("array<int>")
+    return materialize(covered.select("source", "earliest", "latest", F.explode(around).alias("excerpt")))
+
+
+def _full_length_seeds(near_misses: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("excerpt", "words")))["words"]
+    surroundings = (
+        near_misses.join(excerpts, ["source", "excerpt"])
+        .groupBy(F.col("source").alias("key"), "earliest", "latest")
+        .agg(
+            (F.min("excerpt") * EXCERPT_WORDS).alias("offset"),
+            F.aggregate(in_order, F.lit(b""), lambda so_far, words: F.concat(so_far, words)).alias("words"),
+        )
+    )
+    width = _WORD_HASH.itemsize
+    run = F.substring("words", (F.col("place") - F.col("offset")) * width + 1, search.min_words * width)
+    runs = surroundings.withColumn("place", F.explode(F.sequence("earliest", "latest")))
+    return runs.where(F.length(run) == search.min_words * width).select("key", F.xxhash64(run).alias("seed"), "place")
+
+
+def _matches(seeds: DataFrame) -> DataFrame:
+    """Each seed that an earlier document holds too: its `key` and `place`, and the first `source` and place there."""
+    seeds = materialize(seeds)
     shared = materialize(
         seeds.groupBy("seed")
         .agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("uses"))
         .where(F.col("uses") > 1)
     )
     # A seed is hot if it alone would fill a quarter of a task, so there are at most four hot seeds per task.
-    hot = shared.where(F.col("uses") > seeds.count() / (4 * shuffle_partitions(texts.sparkSession)))
+    hot = shared.where(F.col("uses") > seeds.count() / (4 * shuffle_partitions(seeds.sparkSession)))
     hot_hashes = [row[0] for row in hot.select(F.xxhash64("seed")).collect()]
     joined = salted_join(seeds, shared.drop("uses"), ["seed"], hot_hashes, "inner")
     later = joined.where(F.col("key") != F.col("first.key"))
@@ -111,47 +163,39 @@ def _seeds(texts: pa.Array, search: PassageSearch) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([runs[chosen], places], ["seed", "place"]))
 
 
-def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per `key` and `source`: the `chains` of anchors, and the numbers of the `excerpts` that aligning them takes."""
+def _chains(matches: DataFrame, seed_words: int, gap_cost: float) -> DataFrame:
+    """Per `key` and `source`, a row for each `excerpt` that aligning them takes. The first has their `chains`."""
 
     def chain(packed: list[int]) -> dict:
-        anchors = anchors_of([divmod(match, 2**32) for match in sorted(packed)], search.seed_words)
-        excerpts = {
-            number
-            for anchor in anchors
-            for number in range(
-                max(anchor.source_start // EXCERPT_WORDS - 1, 0), anchor.source_end // EXCERPT_WORDS + 2
-            )
-        }
-        return {"chains": collinear_chains(anchors, search.seed_words, search.gap_cost), "excerpts": sorted(excerpts)}
+        anchors = anchors_of([divmod(match, 2**32) for match in sorted(packed)], seed_words)
+        touched = ((anchor.source_start // EXCERPT_WORDS, anchor.source_end // EXCERPT_WORDS) for anchor in anchors)
+        excerpts = {number for first, last in touched for number in range(max(first - 1, 0), last + 2)}
+        return {"chains": collinear_chains(anchors, seed_words, gap_cost), "excerpts": sorted(excerpts)}
 
     # A text has at most one match per word, so these sets are bounded by its length.
     packed = F.collect_set(F.shiftleft(F.col("place").cast("long"), 32) + F.col("source_place"))
     pairs = matches.groupBy("key", "source").agg(packed.alias("matches"))
     chained = per_row(chain, "struct<chains: array<array<array<int>>>, excerpts: array<int>>")("matches")
-    return pairs.select("key", "source", chained.alias("chained")).select("key", "source", "chained.*")
+    pairs = materialize(pairs.select("key", "source", chained.alias("chained")))
+    needs = pairs.select("*", F.posexplode("chained.excerpts").alias("nth", "excerpt"))
+    return needs.select("key", "source", "excerpt", F.when(F.col("nth") == 0, F.col("chained.chains")).alias("chains"))
 
 
-def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per `key`, in `pieces`: its chains and the word hashes of their excerpts. Each excerpt is cut out only once."""
+def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The hashes of the `words` of each wanted `source` and `excerpt`, cut out once however many want it."""
 
     def cut_out(text: bytes, numbers: list[int]) -> list[dict]:
         hashes = _word_hashes(text)
         return [{"excerpt": n, "words": hashes[n * EXCERPT_WORDS : (n + 1) * EXCERPT_WORDS].tobytes()} for n in numbers]
 
-    needs = chains.select("key", "source", "chains", F.posexplode("excerpts").alias("nth", "excerpt"))
-    needs = needs.select("key", "source", "excerpt", F.when(F.col("nth") == 0, F.col("chains")).alias("chains"))
-    wanted = needs.groupBy("source").agg(F.collect_set("excerpt").alias("numbers"))
-    sources = texts.withColumnRenamed("key", "source").dropDuplicates(["source"]).join(wanted, "source")
+    numbers = wanted.groupBy("source").agg(F.collect_set("excerpt").alias("numbers"))
+    sources = texts.withColumnRenamed("key", "source").dropDuplicates(["source"]).join(numbers, "source")
     cut = per_row(cut_out, "array<struct<excerpt: int, words: binary>>")(F.col("text").cast("binary"), "numbers")
-    excerpts = materialize(sources.select("source", F.inline_outer(cut)))
-    supplied = lookup(needs, excerpts, ["source", "excerpt"], "inner")
-    piece = F.struct("source", id_in(F.col("source")).alias("source_id"), "excerpt", "words", "chains")
-    return supplied.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
+    return materialize(sources.select("source", F.inline_outer(cut)))
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
-    return Words.of(pa.array([text], pa.large_binary())).hashes().astype(np.uint32)
+    return Words.of(pa.array([text], pa.large_binary())).hashes().astype(_WORD_HASH)
 
 
 class _Excerpts(dict):
@@ -160,26 +204,26 @@ class _Excerpts(dict):
     def __getitem__(self, span: slice) -> list[int]:
         first, skipped = divmod(span.start, EXCERPT_WORDS)
         held = b"".join(self.get(number, b"") for number in range(first, span.stop // EXCERPT_WORDS + 1))
-        return np.frombuffer(held, np.uint32)[skipped : skipped + span.stop - span.start].tolist()
+        return np.frombuffer(held, _WORD_HASH)[skipped : skipped + span.stop - span.start].tolist()
 
 
 def _alignments(words: list[int], pieces: list[dict], search: PassageSearch) -> list[tuple[Alignment, int | None]]:
     """The aligned stretches of a text with their sources' ids, by their start and then by source."""
     sources: dict[tuple, _Excerpts] = defaultdict(_Excerpts)
-    chained = {}
+    chained = []
     for piece in pieces:
         source = tuple(piece["source"].values())
         sources[source][piece["excerpt"]] = piece["words"]
         if piece["chains"]:
-            chained[source] = piece
+            chained.append((source, piece["chains"], piece["source_id"]))
     found, is_aligned = [], np.zeros(len(words), bool)
-    for source, piece in sorted(chained.items()):
-        for chain in ([*map(Anchor._make, anchors)] for anchors in piece["chains"]):
+    for source, chains, source_id in sorted(chained):
+        for chain in ([*map(Anchor._make, anchors)] for anchors in chains):
             # A text that repeats itself has many small chains within its best one. They can add nothing.
             if is_aligned[max(chain[0].start - EXCERPT_WORDS, 0) : chain[-1].end + EXCERPT_WORDS].all():
                 continue
             for alignment in align_chain(chain, words, sources[source], EXCERPT_WORDS, search.min_identity):
-                found.append((alignment, piece["source_id"]))
+                found.append((alignment, source_id))
                 is_aligned[alignment.start : alignment.end] = True
     return sorted(found, key=lambda entry: entry[0].start)
 
