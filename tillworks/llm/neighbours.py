@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cross-polytope hashing (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
 A hash rotates a unit vector by three rounds of random signs and a fast Hadamard transform, and names the nearest signed
-axis. Every vector is filed in one bucket of each table. A query probes its likeliest buckets, and meets their members in
-a shuffle, where they are ranked by their exact inner product. Crowded buckets are shared between tasks.
+axis. Every vector is filed in one bucket of each table. A query probes its likeliest buckets, and meets their members
+in a shuffle, where they are ranked by their exact inner product. Crowded buckets are shared between tasks.
 
 How many probes a recall takes depends on the data. So a sample of the queries is first answered exactly, against all
 rows, and the search uses the fewest probes that reach the wanted share of those answers.
@@ -11,6 +11,7 @@ rows, and the search uses the fewest probes that reach the wanted share of those
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tillworks.session import shuffle_partitions
 
 ROTATION_ROUNDS = 3
 _HASHED_AT_ONCE = 1024
+_VALUES_PER_CALL = 2**23
 _SCORES_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -62,7 +64,9 @@ class CrossPolytopes:
         scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         units = np.zeros((self.width, len(vectors)), np.float32)
         units[: vectors.shape[1]] = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T
-        found = [self._probe_table(units, signs, probes) + table * self.buckets for table, signs in enumerate(self.signs)]
+        found = [
+            self._probe_table(units, signs, probes) + table * self.buckets for table, signs in enumerate(self.signs)
+        ]
         return np.stack(found, axis=1)
 
     def _probe_table(self, units: np.ndarray, signs: np.ndarray, probes: int) -> np.ndarray:
@@ -110,14 +114,15 @@ def nearest_neighbours(
         buckets = _buckets(F.col("vector"), hashes, dimensions, probes if is_query else 1)
         return rows.select("vec_id", "vector", F.lit(is_query).alias("is_query"), buckets.alias("buckets"))
 
-    def rank_tile(tile: pa.Table) -> pa.Table:
-        asking, found = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
-        return _exact_top(asking, found, dimensions, k)
+    def rank_tiles(bundle: pa.Table) -> pa.Table:
+        return _rank_bundle(bundle, dimensions, k)
 
     entries = materialize(filed(members, False).union(filed(askers, True)))
     tiles = _tiles(entries.withColumn("bucket", F.explode("buckets")).drop("buckets"), search.tile)
-    scores = tiles.repartition(tasks, "bucket", "tile").groupBy("bucket", "tile").applyInArrow(rank_tile, _SCORES_SCHEMA)
-    return _ranked(scores, k)
+    values = (members.count() + askers.count() * probes) * search.tables * dimensions
+    bundle = F.pmod(F.xxhash64("bucket", "tile"), F.lit(max(tasks, math.ceil(values / _VALUES_PER_CALL))))
+    bundled = tiles.withColumn("bundle", bundle.cast("int")).repartitionById(tasks, "bundle")
+    return _ranked(bundled.groupBy("bundle").applyInArrow(rank_tiles, _SCORES_SCHEMA), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -174,7 +179,9 @@ def _tiles(entries: DataFrame, tile: int) -> DataFrame:
     query_part, member_part = (F.pmod(F.xxhash64("vec_id"), own) for own in (query_parts, member_parts))
     in_row = F.sequence(query_part * member_parts, (query_part + 1) * member_parts - 1)
     in_column = F.sequence(member_part, query_parts * member_parts - 1, member_parts)
-    return sized.select(*entries.columns, F.explode(F.when(F.col("is_query"), in_row).otherwise(in_column)).alias("tile"))
+    return sized.select(
+        *entries.columns, F.explode(F.when(F.col("is_query"), in_row).otherwise(in_column)).alias("tile")
+    )
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
@@ -185,10 +192,24 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    matrix[
+        np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]
+    ] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
+def _rank_bundle(bundle: pa.Table, dimensions: int, k: int) -> pa.Table:
+    """Each query's `k` best members over all those tiles of a bundle that it is in."""
+    bundle = bundle.sort_by([("bucket", "ascending"), ("tile", "ascending"), ("is_query", "descending")])
+    bucket, tile, is_query = (bundle[name].to_numpy() for name in ("bucket", "tile", "is_query"))
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(tile, prepend=-1))
+    found = []
+    for start, end in pairwise([*starts.tolist(), len(bucket)]):
+        first_member = start + np.count_nonzero(is_query[start:end])
+        found.append(_exact_top(bundle[start:first_member], bundle[first_member:end], dimensions, k))
+    return _best(*(column.to_numpy() for column in pa.concat_tables(found).columns), k)
+
+
 def _exact_top(queries: pa.Table, members: pa.Table, dimensions: int, k: int) -> pa.Table:
     """Each query's `k` best members.
 
@@ -206,6 +227,13 @@ def _exact_top(queries: pa.Table, members: pa.Table, dimensions: int, k: int) ->
     scores = np.zeros(len(query))
     for own, other in zip(left.T, right.T, strict=True):
         scores += own[query] * other[member]
-    order = np.lexsort((member_ids[member], -scores, query))
-    best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return pa.table({"query_id": query_ids[query[best]], "vec_id": member_ids[member[best]], "score": scores[best]})
+    return _best(query_ids[query], member_ids[member], scores, k)
+
+
+def _best(query_ids: np.ndarray, member_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
+    """Of scored pairs, some of them repeated, each query's `k` best."""
+    order = np.lexsort((member_ids, -scores, query_ids))
+    is_repeat = (np.diff(query_ids[order]) == 0) & (np.diff(member_ids[order]) == 0)
+    order = np.delete(order, np.flatnonzero(is_repeat) + 1)
+    best = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
+    return pa.table({"query_id": query_ids[best], "vec_id": member_ids[best], "score": scores[best]})
