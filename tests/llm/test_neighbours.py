@@ -55,6 +55,12 @@ def test_a_third_of_the_rows_in_one_bucket_is_tiled_and_ties_go_to_the_lesser_id
     assert {row for row in exact_answers(vectors, 6, 10)} <= set(tiled)
 
 
+def test_query_far_from_everything_still_gets_all_its_neighbours(spark):
+    vectors = 1 + np.random.default_rng(5).normal(0, 0.01, (400, 16))
+    vectors[0] *= -1
+    assert recall(search_all(spark, vectors, 4, NeighbourSearch()), exact_answers(vectors, 4, 10)) >= 0.9
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (2, [4.0])]

@@ -11,6 +11,7 @@ rows, and the search uses the fewest probes that reach the wanted share of those
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -108,19 +109,34 @@ def nearest_neighbours(
     dimensions = members.union(askers).agg(F.max(F.size("vector"))).first()[0] or 1
     hashes = CrossPolytopes(dimensions, members.count() / search.bucket_rows, search.tables, search.seed)
     probes = _tuned_probes(members, askers, hashes, dimensions, k, search)
-    tasks = shuffle_partitions(vectors.sparkSession)
 
-    def filed(rows: DataFrame, is_query: bool) -> DataFrame:
-        buckets = _buckets(F.col("vector"), hashes, dimensions, probes if is_query else 1)
-        return rows.select("vec_id", "vector", F.lit(is_query).alias("is_query"), buckets.alias("buckets"))
+    def filed(rows: DataFrame, buckets_per_table: int, is_query: bool) -> DataFrame:
+        buckets = _buckets(F.col("vector"), hashes, dimensions, buckets_per_table).alias("buckets")
+        return materialize(rows.select("vec_id", "vector", F.lit(is_query).alias("is_query"), buckets))
+
+    index, answers = filed(members, 1, is_query=False), []
+    while True:
+        answers.append(
+            materialize(_meet(index.union(filed(askers, probes, is_query=True)), dimensions, k, search.tile))
+        )
+        served = answers[-1].where(F.col("rank") == k).select("query_id")
+        askers = materialize(askers.join(served, F.col("vec_id") == F.col("query_id"), "left_anti"))
+        if probes == hashes.buckets or askers.isEmpty():
+            return reduce(DataFrame.unionByName, answers)
+        # A query in a sparse region has met fewer than k vectors, and probes further.
+        answers[-1], probes = answers[-1].join(served, "query_id"), min(4 * probes, hashes.buckets)
+
+
+def _meet(entries: DataFrame, dimensions: int, k: int, tile: int) -> DataFrame:
+    """Bring members and queries together by their `buckets`, and rank what each query meets."""
 
     def rank_tiles(bundle: pa.Table) -> pa.Table:
         return _rank_bundle(bundle, dimensions, k)
 
-    entries = materialize(filed(members, False).union(filed(askers, True)))
-    tiles = _tiles(entries.withColumn("bucket", F.explode("buckets")).drop("buckets"), search.tile)
-    values = (members.count() + askers.count() * probes) * search.tables * dimensions
+    tasks = shuffle_partitions(entries.sparkSession)
+    values = (entries.agg(F.sum(F.size("buckets"))).first()[0] or 0) * dimensions
     bundle = F.pmod(F.xxhash64("bucket", "tile"), F.lit(max(tasks, math.ceil(values / _VALUES_PER_CALL))))
+    tiles = _tiles(entries.withColumn("bucket", F.explode("buckets")).drop("buckets"), tile)
     bundled = tiles.withColumn("bundle", bundle.cast("int")).repartitionById(tasks, "bundle")
     return _ranked(bundled.groupBy("bundle").applyInArrow(rank_tiles, _SCORES_SCHEMA), k)
 
@@ -136,8 +152,6 @@ def _tuned_probes(
     members: DataFrame, askers: DataFrame, hashes: CrossPolytopes, dimensions: int, k: int, search: NeighbourSearch
 ) -> int:
     """The fewest probes, in steps of a quarter, with which the sampled queries meet enough of their true neighbours."""
-    if members.count() <= search.bucket_rows // search.tables + k:
-        return hashes.buckets
     sample = askers.orderBy(F.xxhash64("vec_id")).limit(search.tuning_queries).toArrow()
 
     def answer_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
