@@ -94,11 +94,13 @@ def examined_order_files(drops: DataFrame, folder: str, *, allow_byte_order_mark
     spark, is_sound = drops.sparkSession, F.isnull("reason")
     if allow_byte_order_mark:
         drops = drops.withColumn("file_text", json_drops.without_byte_order_mark("file_text"))
-    needed = {"records": F.when(is_sound, F.col("records")), "file_text": F.when(~is_sound, F.col("file_text"))}
+    needed = {
+        "records": F.when(is_sound, F.col("records")),
+        "place": F.lit([0, 0]).cast("array<long>"),
+        "file_text": F.when(~is_sound, F.col("file_text")),
+    }
     with json_drops.repeated_names_allowed(spark):
-        whole = materialize(
-            _examine_order_files(drops).withColumns(needed)
-        ).withColumn("place", F.lit([0, 0]).cast("array<long>"))
+        whole = materialize(_examine_order_files(drops).withColumns(needed))
         if not (paths := _large_paths(whole)):
             return whole
         pieces = read_in_pieces(

@@ -52,9 +52,7 @@ def stage_arriving_files(
     """
     spark, source, staged = job.spark, f"{job.landing_dir}/orders", job.lake.staged(dataset)
     if files.count_matches(spark, f"{staged}/{DATA_FILES}"):
-        raise FileExistsError(
-            f"{staged} was filled by a batch load, and a stream would stage its orders a second time."
-        )
+        raise FileExistsError(f"{staged} was filled by a batch load, and a stream would stage its orders again.")
     quarantine = rejected_order_files(job.lake, dataset)
 
     def set_aside(rejected: DataFrame) -> None:
