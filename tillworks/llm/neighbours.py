@@ -34,7 +34,7 @@ _SCORES_SCHEMA = "query_id long, vec_id long, score double"
 class NeighbourSearch:
     """`bucket_rows` is the mean bucket size to aim for, and `tile` the most members or queries that one call compares.
 
-    The probes are tuned to reach `recall` on at most `tuning_queries` queries, the only vectors that reach the driver.
+    The probes are tuned to reach `recall` on at most `tuning_queries` queries, which bounds what is collected.
     """
 
     tables: int = 12
