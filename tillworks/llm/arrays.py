@@ -55,9 +55,14 @@ def slices(bounds: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(bounds) - 1]))
 
 
-def in_blocks(function: Callable[[pa.Array], pa.Array], texts: pa.Array, block_bytes: int) -> pa.Array:
-    """`function(texts)`, computed for a few whole texts at a time so that its working memory stays bounded."""
-    return pa.concat_arrays([function(texts[block]) for block in slices(unpack(texts)[1], block_bytes)])
+def list_bounds(lists: pa.ListArray) -> np.ndarray:
+    return bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def in_blocks(function: Callable[[pa.Array], pa.Array], items: pa.Array, budget: int) -> pa.Array:
+    """`function(items)`, for whole texts or lists of about `budget` bytes or elements at a time."""
+    bounds = list_bounds(items) if pa.types.is_list(items.type) else unpack(items)[1]
+    return pa.concat_arrays([function(items[block]) for block in slices(bounds, budget)])
 
 
 def range_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:

@@ -9,7 +9,7 @@ import base64
 import heapq
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,14 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import bounds_of, byte_strings, slices, unpack
+from tillworks.llm.arrays import byte_strings, in_blocks, list_bounds, unpack
 from tillworks.llm.fragments import SPLIT_PATTERN, encode_by_fragment, joined_lists
 
 MAX_VOCABULARY = 2**20
-_DECODED_AT_ONCE = 2**20
+DECODED_AT_ONCE = 2**20
+_SPLIT_AT_ONCE = 2**9
 _NO_MERGE = np.iinfo(np.int32).max
 # What a place holds instead of a token: the gap between two words, or a byte that joined the token to its left.
 _WALL, _MERGED_AWAY = -1, -2
@@ -70,46 +71,44 @@ class Vocabulary(NamedTuple):
         found = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[found] == pairs, self.pair_ranks[found], _NO_MERGE)
 
+    def spell(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids. A null list is empty, and a null or unknown id becomes U+FFFD."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens)))
+        data, token_bounds = unpack(self.tokens.take(known).fill_null("\ufffd".encode()))
+        return byte_strings(data, token_bounds[list_bounds(lists)])
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, *, replay_bytes: int = 8 * 2**20) -> DataFrame:
-    """Add `ids`, the tokens of each whole `text`. There are no special tokens; a null or empty text has no ids.
-
-    One replay serves about `replay_bytes` of text. More saves time and takes memory, and the ids stay the same.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return encode_by_fragment(texts, partial(encode_strings, vocabulary=Vocabulary(*shared.value)), replay_bytes)
 
-    # The flag keeps Spark from encoding once more for every expression that uses the ids.
-    return documents.withColumn("ids", token_ids.asNondeterministic()("text"))
+def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `ids`, the tokens of each whole `text`. There are no special tokens; a null or empty text has no ids."""
+    return documents.withColumn("ids", token_ids(F.col("text"), vocabulary))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `ids` stand for. A null list is empty; a null or unknown id becomes U+FFFD."""
-    unknown = len(vocabulary.tokens)
-    spellings = pa.concat_arrays([vocabulary.tokens, pa.nulls(1, pa.large_binary())]).fill_null("\ufffd".encode())
-    shared = rows.sparkSession.sparkContext.broadcast(spellings)
-
-    def list_bounds(lists: pa.Array) -> np.ndarray:
-        return bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        data, token_bounds = unpack(shared.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
-        return byte_strings(data, token_bounds[list_bounds(lists)])
 
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(lists[block]) for block in slices(list_bounds(lists), _DECODED_AT_ONCE)])
+        return in_blocks(vocabulary.spell, lists, DECODED_AT_ONCE)
 
     return rows.withColumn("decoded", token_bytes("ids"))
 
 
+def token_ids(text: Column, vocabulary: Vocabulary, replay_bytes: int = 8 * 2**20) -> Column:
+    """A text's ids. One replay serves about `replay_bytes` of text: more saves time and takes memory."""
+
+    @F.arrow_udf("array<int>")
+    def replay_merges(texts: pa.Array) -> pa.Array:
+        return encode_by_fragment(texts, partial(encode_strings, vocabulary=vocabulary), replay_bytes)
+
+    # The flag keeps Spark from encoding once more for every expression that uses the ids.
+    return replay_merges.asNondeterministic()(text)
+
+
 def encode_strings(strings: Iterable[str], vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each string, from one replay over their distinct words."""
-    split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, strings), pa.list_(pa.large_binary()))
+    word_lists = batched(map(regex.compile(SPLIT_PATTERN).findall, strings), _SPLIT_AT_ONCE)
+    split = pa.chunked_array(word_lists, pa.list_(pa.large_binary())).combine_chunks()
     words = split.values.dictionary_encode()
     return joined_lists(_Replay(words.dictionary, vocabulary).run().take(words.indices), split.offsets)
 
@@ -155,6 +154,9 @@ class _Replay:
         first = np.where(np.repeat(whole >= 0, np.diff(bounds)), _MERGED_AWAY, vocabulary.byte_ids[data])
         first[bounds[:-1][whole >= 0]] = whole[whole >= 0]
         self.vocabulary = vocabulary
+        self.lowest_use = np.full(len(vocabulary.tokens), _NO_MERGE, np.int32)
+        for side in np.divmod(vocabulary.pairs[:-1], 2**32):
+            np.minimum.at(self.lowest_use, side, vocabulary.pair_ranks[:-1])
         self.token = np.insert(first, bounds, _WALL)
         self.walls = bounds + np.arange(len(bounds))
         places = np.arange(len(self.token), dtype=np.int32)
@@ -165,7 +167,7 @@ class _Replay:
     def run(self) -> pa.ListArray:
         for rank, found in self.index.lowest_first():
             places = self._without_overlaps(found)
-            if self._opens_lower_rank(places, rank):
+            if self.lowest_use[rank] < rank and self._opens_lower_rank(places, rank):
                 self.index.put(found, np.full(len(found), rank))
                 places = places[np.diff(np.searchsorted(self.walls, places), prepend=-1) > 0]
             self._merge(places, rank)

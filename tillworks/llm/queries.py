@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import bpe
+from tillworks.llm.arrays import in_blocks
+from tillworks.llm.bpe import DECODED_AT_ONCE, Vocabulary, token_ids
 from tillworks.llm.neighbours import nearest_neighbours
 from tillworks.llm.packing import ID_TYPE, cut_into_pieces, pack, tokenize
 from tillworks.llm.passages import cut_repeated_passages
@@ -38,19 +39,21 @@ URL_RULES = (
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: the number of tokens, and digests of the ids and the decoded bytes."""
-    vocabulary = bpe.Vocabulary.from_rank_file(_tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    vocabulary = Vocabulary.from_rank_file(_tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
 
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype(ID_TYPE) for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+    def digests(lists: pa.Array) -> pa.Array:
+        ids = [hashlib.sha256(own.values.to_numpy().astype(ID_TYPE)).hexdigest() for own in lists]
+        decoded = [hashlib.sha256(text.as_buffer()).hexdigest() for text in vocabulary.spell(lists)]
+        columns = [lists.value_lengths().cast(pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def decode_and_digest(lists: pa.Array) -> pa.Array:
+        return in_blocks(digests, lists, DECODED_AT_ONCE)
+
+    # Nested calls run in one Python worker, so the ids, which outweigh the text, never leave it.
+    round_trip = decode_and_digest.asNondeterministic()(token_ids(F.col("text"), vocabulary))
+    return _texts(spark, data_dir).select("doc_id", round_trip.alias("digests")).select("doc_id", "digests.*")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str, *, query_every: int = 20, k: int = 20) -> DataFrame:
@@ -96,7 +99,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        return F.array_join(
+            F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
+        )
 
     generic = [rule.kind for rule in GENERIC_RULES]
     return find_secrets(_texts(spark, data_dir)).select(
@@ -113,7 +118,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality measures, the lines that it loses as boilerplate of its source, and whether it is kept."""
+    """Every document's quality measures, the lines it loses as its source's boilerplate, and whether it is kept."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return apply_quality_rules(documents).select("doc_id", *measures, "kept", "removed_lines", "removed_words")
