@@ -37,7 +37,10 @@ def encode_by_fragment(
             yield joined_lists(ids.take(numbered.indices[start : start + text_bounds[-1]]), text_bounds)
 
     blocks = (texts[block] for block in slices(unpack(texts)[1], block_bytes))
-    return pa.concat_arrays([lists for block in blocks for lists in encode_block(block)])
+    encoded = pa.concat_arrays([lists for block in blocks for lists in encode_block(block)])
+    # Spark reuses its Python workers, and Arrow would hold on to the working memory through their later tasks.
+    pa.default_memory_pool().release_unused()
+    return encoded
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

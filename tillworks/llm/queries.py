@@ -23,6 +23,8 @@ from tillworks.llm.toxicity import score_toxicity, train_classifier
 from tillworks.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from tillworks.sources.extracts import read_table
 
+# A batch of texts is held several times over outside the executor's heap. Spark's default is four times this.
+ARROW_BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -126,17 +128,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `score`, by a model trained on the labels that are not held out."""
+    _prefer_small_batches(documents.sparkSession)
     return score_toxicity(documents, train_classifier(documents, labels.where(~_is_held_out())))
 
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize, cut and pack documents. Each piece carries a checksum in place of its ids."""
+    _prefer_small_batches(documents.sparkSession)
     tokenized = tokenize(documents, _tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=END_OF_DOCUMENT)
     pieces = cut_into_pieces(tokenized, SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batch size, unless it has chosen one. Results are lazy, so the setting has to stay."""
+    name, size = ARROW_BATCH_SETTING
+    spark.conf.set(name, spark.conf.get(name, size))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    _prefer_small_batches(spark)
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
