@@ -17,7 +17,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -27,6 +27,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.columns import whole_text
+from tillworks.operators.lookup import lookup
+from tillworks.scratch import materialize
 
 ASSISTANT = "assistant"
 # What opens and closes a turn of each role. Any other role is spelt out between the two role marks.
@@ -35,7 +37,7 @@ ROLE_OPEN, ROLE_CLOSE, OTHER_CLOSE = "[ROLE]", "[/ROLE]", "[/TURN]"
 CONTROL_STRINGS = (*(mark for marks in TURN_MARKS.values() for mark in marks), ROLE_OPEN, ROLE_CLOSE, OTHER_CLOSE)
 
 TRANSCRIPT_SCHEMA = "conv_id long, part long, text string, loss_spans array<struct<start: long, end: long>>"
-AUDIT_SCHEMA = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+AUDIT_SCHEMA = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 _CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
 _NEEDS_ESCAPE = re.compile(rf"(?={_CONTROL.pattern}).|\\")
@@ -58,7 +60,8 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
 def format_conversations(events: DataFrame, *, turns_per_part: int = 1024) -> DataFrame:
     """One row of `conv_id`, `part`, `text` and `loss_spans` for each `turns_per_part` turn numbers of a conversation.
 
-    The texts in the order of `part` are the whole transcript. The spans cover what the assistant says, in code points.
+    The texts in the order of `part` are the transcript, and `is_whole` says that a row is known to be its only part.
+    The spans cover what the assistant says, in code points.
 
     A null text or role is empty, and a null kind is `message`; events of an unknown kind change nothing. Null ids are
     one conversation. Null turns and sequence numbers come last, ties are ordered by role and text, and a repeated
@@ -82,32 +85,45 @@ def format_conversations(events: DataFrame, *, turns_per_part: int = 1024) -> Da
             turns = (fold_events(row[3:] for row in same) for _, same in groupby(part, itemgetter(2)))
             yield *key, *render(message for messages in turns for message in messages)
 
-    return _map_rows(ordered, transcripts, TRANSCRIPT_SCHEMA)
+    split = materialize(log.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("is_split")).where("is_split"))
+    rendered = lookup(_map_rows(ordered, transcripts, TRANSCRIPT_SCHEMA), split, "conv_id", profile=log)
+    return rendered.withColumn("is_whole", F.isnotnull("conv_id") & F.isnull("is_split")).drop("is_split")
 
 
 def audit_transcripts(transcripts: DataFrame) -> DataFrame:
     """Read rendered conversations back, to show that formatting lost nothing: one row of counts and digests for each.
 
     `turns_sha256` covers the role and text of every turn, each ended by a line feed. `loss_chars` and `loss_sha256`
-    cover the unescaped text under the loss mask. A digest is sequential, so one task streams through a conversation's
-    parts, but holds only one at a time.
+    cover the unescaped text under the loss mask. A whole transcript is read where it is. A digest is sequential, so the
+    parts of any other meet in one task, which holds only one of them at a time.
     """
-    parts = transcripts.select("conv_id", "part", "text", "loss_spans")
 
-    def audits(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def audit_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, part, text, spans, is_whole in rows:
+            yield conv_id, part, *((None, None, _audit([(text, spans)])) if is_whole else (text, spans, None))
+
+    def audit_split(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, own in groupby(rows, itemgetter(0)):
-            turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-            turns = loss_chars = chars = 0
-            for _, _, text, spans in own:
-                for role, said in parse(text):
-                    turns_digest.update(f"{role}\n{said}\n".encode())
-                    turns += 1
-                trained_on = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-                loss_digest.update(trained_on.encode())
-                loss_chars, chars = loss_chars + len(trained_on), chars + len(text)
-            yield conv_id, turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), chars
+            *first, audit = next(own)
+            yield conv_id, tuple(audit.values()) if audit else _audit(row[2:4] for row in chain([first], own))
+
+    parts = transcripts.select("conv_id", "part", "text", "loss_spans", "is_whole")
+    begun = _map_rows(parts, audit_whole, f"{TRANSCRIPT_SCHEMA}, audit struct<{AUDIT_SCHEMA}>")
+    gathered = begun.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(gathered, audit_split, f"conv_id long, audit struct<{AUDIT_SCHEMA}>").select("conv_id", "audit.*")
+
 
-    return _map_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), audits, AUDIT_SCHEMA)
+def _audit(parts: Iterable[tuple[str, list[dict]]]) -> tuple:
+    turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
+    turns = loss_chars = chars = 0
+    for text, spans in parts:
+        for role, said in parse(text):
+            turns_digest.update(f"{role}\n{said}\n".encode())
+            turns += 1
+        trained_on = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+        loss_digest.update(trained_on.encode())
+        loss_chars, chars = loss_chars + len(trained_on), chars + len(text)
+    return turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), chars
 
 
 def fold_events(events: Iterable[tuple[str, str, str]]) -> list[tuple[str, str]]:
@@ -149,7 +165,7 @@ def parse(transcript: str) -> Iterator[tuple[str, str]]:
 
 
 def escape(text: str) -> str:
-    """Put a backslash after each backslash and after the first character of each control string, so that none is left."""
+    """Put a backslash after each backslash and after the first character of each control string."""
     return _NEEDS_ESCAPE.sub(r"\g<0>\\", text)
 
 
