@@ -116,7 +116,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(_texts(spark, data_dir), tokenizer_dir)
+    # Batches keep their size here: the larger one is, the more of its fragments are tokenized only once.
+    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,6 @@ def with_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize, cut and pack documents. Each piece carries a checksum in place of its ids."""
-    _prefer_small_batches(documents.sparkSession)
     tokenized = tokenize(documents, _tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=END_OF_DOCUMENT)
     pieces = cut_into_pieces(tokenized, SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
