@@ -47,6 +47,53 @@ def test_edited_passage_is_cut_as_one(spark):
     assert edits == [[14], [8], [0]]
 
 
+def replaced(passage: str, places) -> str:
+    """The passage with words made up for the test at these places."""
+    return " ".join(f"{word}0" if place in places else word for place, word in enumerate(passage.split()))
+
+
+def full_table_distance(one: list[str], other: list[str]) -> int:
+    row = [*range(len(other) + 1)]
+    for word in one:
+        above, row = row, [row[0] + 1]
+        for place, theirs in enumerate(other):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (word != theirs)))
+    return row[-1]
+
+
+def densely_edited_pairs() -> list[tuple[str, str]]:
+    """Passages and their copies, with edits made up for the test: evenly spread, of all kinds, and at random."""
+    dice, pairs = random.Random(0), []
+    for every in range(5, 21):
+        for length in (50, 60, 200):
+            passage = prose(length, len(pairs))
+            pairs.append((passage, replaced(passage, range(2, length - 2, every))))
+    for every in range(6, 21):
+        passage = prose(120, len(pairs))
+        pairs.append((passage, corpus.edited(passage, every, seed=every)))
+    for length in [50, 55, 80] * 20:
+        passage = prose(length, len(pairs))
+        pairs.append((passage, replaced(passage, dice.sample(range(4, length - 4), length // 5))))
+    return pairs
+
+
+def test_densely_edited_passages_are_cut_with_the_edits_of_the_full_table(spark, cluster_like):
+    passages, copies = zip(*densely_edited_pairs(), strict=True)
+    rows = cut(spark, [*passages, *(f"before{n} {copy} after{n}" for n, copy in enumerate(copies))])
+    assert [row.text for row in rows] == [*passages, *(f"before{n} after{n}" for n in range(len(copies)))]
+    for number, (passage, copy, row) in enumerate(zip(passages, copies, rows[len(passages) :], strict=True)):
+        identity = 1 - full_table_distance(passage.split(), copy.split()) / len(copy.split())
+        assert [(found.source_id, found.identity) for found in row.passages] == [(number, pytest.approx(identity))]
+
+
+def test_texts_below_the_least_identity_or_of_known_phrases_stay(spark):
+    one, two, words = prose(200, 1), prose(50, 2), prose(60, 3).split()
+    phrases = [" ".join(words[start : start + 5]) for start in range(0, 60, 5)]
+    loose = [replaced(one, [*range(6, 200, 8), *range(7, 200, 8)]), replaced(two, range(4, 45, 4))]
+    texts = [one, two, *loose, *phrases, " ".join(words)]
+    assert [row.text for row in cut(spark, texts)] == texts
+
+
 def test_new_text_between_reordered_passages_stays(spark):
     one, two, own = prose(300, 1), prose(300, 2), prose(30, 3)
     _, inserted, swapped = cut(spark, [f"{one} {two}", f"{one} {own} {two}", f"{two} between {one}"])

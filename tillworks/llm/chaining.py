@@ -1,11 +1,14 @@
 """Chain the seeds that two texts share, and align the texts along a chain. Places and lengths count words."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 # An alignment is given up after this many edits in a row that it has not earned back.
 PATIENCE = 8
+# Keeps a passage of exactly the least identity from failing by a rounding error.
+ROUNDING = 1e-6
 
 
 class Anchor(NamedTuple):
@@ -53,13 +56,18 @@ class FenwickMax:
 
 def anchors_of(matches: Sequence[tuple[int, int]], seed_words: int) -> list[Anchor]:
     """Fuse seed matches, sorted by their place in the text, wherever they overlap or abut on one diagonal."""
+    return fused(Anchor(start, source_start, seed_words) for start, source_start in matches)
+
+
+def fused(runs: Iterable[Anchor]) -> list[Anchor]:
+    """Like `anchors_of`, for matches of any length."""
     anchors: list[Anchor] = []
-    for start, source_start in matches:
+    for run in runs:
         last = anchors[-1] if anchors else None
-        if last and start - last.start == source_start - last.source_start and start <= last.end:
-            anchors[-1] = Anchor(last.start, last.source_start, start + seed_words - last.start)
+        if last and run.start - last.start == run.source_start - last.source_start and run.start <= last.end:
+            anchors[-1] = Anchor(last.start, last.source_start, run.end - last.start)
         else:
-            anchors.append(Anchor(start, source_start, seed_words))
+            anchors.append(run)
     return anchors
 
 
@@ -92,67 +100,92 @@ def collinear_chains(anchors: list[Anchor], seed_words: int, gap_cost: float) ->
     return chains
 
 
-def align_chain(chain: list[Anchor], text: Sequence, source, reach: int, min_identity: float) -> Iterator[Alignment]:
+def align_chain(
+    chain: list[Anchor], text: Sequence, source, reach: int, min_identity: float, min_words: int
+) -> Iterator[Alignment]:
     """The stretches of `text` that match the source along a chain, with at least `min_identity` of their words right.
 
-    A gap between anchors is bridged if the next anchor pays for its edits. Where it does not, and at both ends, the
-    alignment is extended by up to `reach` words. `source` need only give slices within that reach of the anchors.
+    A gap between anchors is bridged if a passage of `min_words` may have its edits, or if the next anchor pays for
+    them. Elsewhere, and at both ends, the alignment is extended by up to `reach` words. `source` need only give slices
+    within that reach of the anchors.
     """
-    edit_cost = 1 / max(1 - min_identity, 1e-9)
+    edit_share = 1 - min_identity
 
-    def opened_at(anchor: Anchor) -> tuple[int, int]:
+    def starts_at(anchor: Anchor) -> list[tuple[int, int]]:
         before = text[max(anchor.start - reach, 0) : anchor.start]
         source_before = source[max(anchor.source_start - reach, 0) : anchor.source_start]
-        words, edits = _extension(before[::-1], source_before[::-1], edit_cost)
-        return anchor.start - words, edits
+        return [(anchor.start - words, -edits) for words, edits in _extensions(before[::-1], source_before[::-1])][::-1]
 
-    def closed_at(anchor: Anchor, start: int, edits: int) -> Alignment:
-        after, source_after = text[anchor.end : anchor.end + reach], source[
-            anchor.source_end : anchor.source_end + reach
-        ]
-        words, more_edits = _extension(after, source_after, edit_cost)
-        return Alignment(start, anchor.end + words, edits + more_edits)
+    def ends_at(anchor: Anchor, edits: int) -> list[tuple[int, int]]:
+        after = text[anchor.end : anchor.end + reach]
+        source_after = source[anchor.source_end : anchor.source_end + reach]
+        return [(anchor.end + words, edits + more) for words, more in _extensions(after, source_after)]
 
     def bridge(last: Anchor, anchor: Anchor) -> int | None:
         overlap = max(last.end - anchor.start, last.source_end - anchor.source_start, 0)
         gap, source_gap = slice(last.end, anchor.start + overlap), slice(last.source_end, anchor.source_start + overlap)
         if max(gap.stop - gap.start, source_gap.stop - source_gap.start) > 2 * reach:
             return None
-        return edit_distance(text[gap], source[source_gap], min(int((anchor.end - last.end) / edit_cost), 2 * PATIENCE))
-
-    last, (start, edits) = chain[0], opened_at(chain[0])
-    for anchor in chain[1:]:
-        gap_edits = bridge(last, anchor)
-        if gap_edits is None:
-            yield closed_at(last, start, edits)
-            start, edits = opened_at(anchor)
+        paid = min(int((anchor.end - last.end) * edit_share), 2 * PATIENCE)
+        return edit_distance(text[gap], source[source_gap], max(paid, int(min_words * edit_share + ROUNDING)))
+
+    starts, ends, edits = starts_at(chain[0]), [], 0
+    for last, anchor in pairwise(chain):
+        bridged = bridge(last, anchor)
+        if bridged is None:
+            yield from _longest_stretches(starts, ends + ends_at(last, edits), edit_share, min_words)
+            starts, ends, edits = starts_at(anchor), [], 0
         else:
-            edits += gap_edits
-        last = anchor
-    yield closed_at(last, start, edits)
+            ends.append((last.end, edits))
+            edits += bridged
+            starts.append((anchor.start, edits))
+    yield from _longest_stretches(starts, ends + ends_at(chain[-1], edits), edit_share, min_words)
+
+
+def _longest_stretches(
+    starts: list[tuple[int, int]], ends: list[tuple[int, int]], edit_share: float, min_words: int
+) -> list[Alignment]:
+    """The stretches with at most `edit_share` edits a word that lie in no other. Bounds come with the edits so far.
+
+    Two that overlap have too many edits together, so each of them counts only if it has `min_words` by itself.
+    """
+    best_credits = [*accumulate((end * edit_share - edits for end, edits in reversed(ends)), max)]
+    found, reached = [], 0
+    for start, earlier_edits in starts:
+        too_far = bisect_left(best_credits, start * edit_share - earlier_edits - ROUNDING)
+        if too_far < len(ends):
+            end, edits = ends[-1 - too_far]
+            if end > max(start, reached):
+                reached = end
+                found.append(Alignment(start, end, edits - earlier_edits))
+    overlapping = {one for pair in pairwise(found) if pair[1].start <= pair[0].end for one in pair}
+    return [one for one in found if one.end - one.start >= min_words or one not in overlapping]
 
 
 def edit_distance(words: Sequence, others: Sequence, limit: int) -> int | None:
     """How many words must be replaced, added or dropped to turn one into the other; None if more than `limit`."""
+    if abs(len(words) - len(others)) > limit:
+        return None
     for edits, front in zip(range(limit + 1), _wavefronts(words, others), strict=False):
         if front.get(len(others) - len(words)) == len(words):
             return edits
     return None
 
 
-def _extension(words: Sequence, others: Sequence, edit_cost: float) -> tuple[int, int]:
-    """The length and edits of the best-scoring beginning of `words` that aligns with a beginning of `others`."""
-    best_length = best_edits = 0
+def _extensions(words: Sequence, others: Sequence) -> Iterator[tuple[int, int]]:
+    """Lengths and edits of beginnings of `words` that align with one of `others`. Each adds more matches than edits."""
+    best_score, best_edits = -1, 0
     for edits, front in enumerate(_wavefronts(words, others)):
-        length = max(front.values())
-        if length - best_length > edit_cost * (edits - best_edits):
-            best_length, best_edits = length, edits
+        span, length = max((place + max(diagonal, 0), place) for diagonal, place in front.items())
+        if span - 2 * edits > best_score:
+            best_score, best_edits = span - 2 * edits, edits
+            yield length, edits
         if length == len(words) or edits - best_edits >= PATIENCE:
             break
-        # An edit pays only if a run of matches follows it. Beyond the end of most passages there is none.
-        if edits == 0 and not _share_a_run(words[length:], others[length:], max(int(edit_cost) - 1, 1)):
+        # An edit pays only if a run of matches follows it soon. Beyond the end of most passages there is none.
+        soon = slice(length, length + 2 * PATIENCE + 2)
+        if edits == 0 and not _share_a_run(words[soon], others[soon], 2):
             break
-    return best_length, best_edits
 
 
 def _share_a_run(words: Sequence, others: Sequence, length: int) -> bool:

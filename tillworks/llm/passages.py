@@ -1,59 +1,57 @@
 """Cut passages that repeat an earlier document, exactly or with small edits, by collinear chaining.
 
-1. Every text gives seeds: of each `window` consecutive runs of `seed_words` words, the one with the least hash.
+1. Every run of `seed_words` words is a seed. They are so short that no passage can be edited to have none in common.
 2. Seeds are joined to their first occurrence in the corpus. A passage in a million documents so makes a million
    matches, not all their pairs.
 3. The matches of a document with each source are chained in order, with a cost for gaps.
 4. Chains are aligned word by word with excerpts of their sources, and long aligned stretches are cut.
-
-A seed's first occurrence may be a mere fragment of the passage, too short to count. So wherever matched seeds fall just
-short of a passage, every run of the full length around them is a seed as well, and goes through the same steps.
 """
 
+import math
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import Words, in_blocks, range_hasher, ranges, word_spans
-from tillworks.llm.chaining import Alignment, Anchor, align_chain, anchors_of, collinear_chains
+from tillworks.llm.arrays import Words, word_spans
+from tillworks.llm.chaining import ROUNDING, Alignment, Anchor, align_chain, collinear_chains, fused
 from tillworks.llm.columns import ROW, document_key, id_in, per_row, unwrapped, wrapped
-from tillworks.operators.lookup import lookup, salted_join
-from tillworks.scratch import materialize
-from tillworks.session import shuffle_partitions
+from tillworks.llm.seeds import WORD_HASH, shared_anchors, word_blocks
+from tillworks.operators.lookup import lookup
+from tillworks.scratch import Intermediate, materialize
 
 # Sources travel in excerpts of this many words, which is also how far an alignment can run on beyond its seeds.
 EXCERPT_WORDS = 64
 PASSAGES_TYPE = "array<struct<start: long, end: long, words: long, source_id: long, identity: double>>"
-_BLOCK_BYTES = 2**18
-_WORD_HASH = np.dtype(np.uint32)
 
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """What counts as a repeated passage, and how densely it is looked for.
+    """What counts as a repeated passage, and how it is looked for.
 
-    Two texts share a seed wherever `seed_words + window - 1` words in a row are the same. An exact repeat is cut whole
-    if one of its seeds was first seen in a document that holds all of it. If each was first seen in a mere part of it,
-    the parts are joined up, and at most `window - 1` words stay at either end.
+    A passage has `min_words` words or more, at least `min_identity` of them unchanged. It reaches as far as matching
+    words outnumber edits, so a lone matching word beyond the last edit is no part of it. Parts from different places
+    are joined up if each has `min_part_words` words; shorter phrases recur by chance.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 12
-    window: int = 12
+    seed_words: int = 4
+    min_part_words: int = 12
     gap_cost: float = 0.1
 
     def __post_init__(self):
-        if not 1 <= self.window <= self.seed_words <= self.min_words - self.window + 1:
-            raise ValueError(
-                "Seeds must cover a passage: window <= seed_words, and seed_words + window - 1 <= min_words."
-            )
+        if self.seed_words < 1 or self.least_seeds < 1:
+            raise ValueError("Seeds must be so short that a passage of min_words at min_identity is sure to keep one.")
+
+    @property
+    def least_seeds(self) -> int:
+        """How many seeds any passage shares with its source, as an edit spoils at most `seed_words` of them."""
+        spoilt = self.min_words * (1 - self.min_identity) * self.seed_words
+        return math.ceil(self.min_words - self.seed_words + 1 - spoilt - ROUNDING)
 
 
 def cut_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -66,11 +64,11 @@ def cut_repeated_passages(documents: DataFrame, search: PassageSearch = PassageS
     counts as the greatest, texts under one id are ordered by their hash, and repeated rows are one document.
     """
     texts = documents.select(document_key().alias("key"), "text")
-    needs = _chains(_matches(_sparse_seeds(texts, search)), search.seed_words, search.gap_cost)
-    near_misses = _near_misses(needs, search)
-    excerpts = _excerpts(texts, needs.select("source", "excerpt").union(near_misses.select("source", "excerpt")))
-    full_seeds = _full_length_seeds(near_misses, excerpts, search)
-    needs = needs.union(_chains(_matches(full_seeds), search.min_words, search.gap_cost))
+    blocks = Intermediate(word_blocks(texts))
+    short = shared_anchors(blocks.rows, search.seed_words, search.least_seeds, within=2 * search.min_words)
+    needs = _chains(short, search.seed_words, search.gap_cost)
+    blocks.remove()
+    excerpts = _excerpts(texts, needs.select("source", "excerpt"))
     piece = F.struct("source", id_in(F.col("source")).alias("source_id"), "excerpt", "words", "chains")
     supplied = lookup(needs, excerpts, ["source", "excerpt"], "inner")
     evidence = supplied.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
@@ -86,96 +84,16 @@ def cut_repeated_passages(documents: DataFrame, search: PassageSearch = PassageS
     return unwrapped(result, text=F.coalesce("cut.text", text), passages=passages)
 
 
-def _sparse_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    @F.arrow_udf("array<struct<seed: long, place: int>>")
-    def seeds_of(some: pa.Array) -> pa.Array:
-        return in_blocks(partial(_seeds, search=search), some, _BLOCK_BYTES)
-
-    return texts.select("key", F.inline_outer(seeds_of("text"))).where(F.isnotnull("seed"))
-
-
-def _near_misses(needs: DataFrame, search: PassageSearch) -> DataFrame:
-    """Where matched seeds cover too few words, but a passage could begin from `earliest` to `latest` and hold them.
-
-    There is a row for each `excerpt` around such a place, with the text's own key as `source`.
-    """
-    anchors = needs.select("key", F.explode(F.flatten("chains")).alias("anchor"))
-    spans = anchors.select("key", F.expr("anchor[0] AS start"), F.expr("anchor[0] + anchor[2] AS end"))
-    in_order = Window.partitionBy("key").orderBy("start")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    slack = search.window - 1
-    earliest, latest = F.greatest(F.min("start") - slack, F.lit(0)), F.max("end") + slack - search.min_words
-    covered = (
-        spans.withColumn("after_gap", F.col("start") > reached)
-        .withColumn("stretch", F.count_if("after_gap").over(in_order))
-        .groupBy(F.col("key").alias("source"), "stretch")
-        .agg((F.max("end") - F.min("start")).alias("length"), earliest.alias("earliest"), latest.alias("latest"))
-        .where((F.col("length") < search.min_words) & (F.col("earliest") <= F.col("latest")))
-    )
-    first = F.greatest(F.floor(F.col("earliest") / EXCERPT_WORDS) - 1, F.lit(0))
-    around = F.sequence(first, F.floor((F.col("latest") + search.min_words) / EXCERPT_WORDS) + 1).cast("array<int>")
-    return materialize(covered.select("source", "earliest", "latest", F.explode(around).alias("excerpt")))
-
-
-def _full_length_seeds(near_misses: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("excerpt", "words")))["words"]
-    surroundings = (
-        near_misses.join(excerpts, ["source", "excerpt"])
-        .groupBy(F.col("source").alias("key"), "earliest", "latest")
-        .agg(
-            (F.min("excerpt") * EXCERPT_WORDS).alias("offset"),
-            F.aggregate(in_order, F.lit(b""), lambda so_far, words: F.concat(so_far, words)).alias("words"),
-        )
-    )
-    width = _WORD_HASH.itemsize
-    run = F.substring("words", (F.col("place") - F.col("offset")) * width + 1, search.min_words * width)
-    runs = surroundings.withColumn("place", F.explode(F.sequence("earliest", "latest")))
-    return runs.where(F.length(run) == search.min_words * width).select("key", F.xxhash64(run).alias("seed"), "place")
-
-
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Each seed that an earlier document holds too: its `key` and `place`, and the first `source` and place there."""
-    seeds = materialize(seeds)
-    shared = materialize(
-        seeds.groupBy("seed")
-        .agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("uses"))
-        .where(F.col("uses") > 1)
-    )
-    # A seed is hot if it alone would fill a quarter of a task, so there are at most four hot seeds per task.
-    hot = shared.where(F.col("uses") > seeds.count() / (4 * shuffle_partitions(seeds.sparkSession)))
-    hot_hashes = [row[0] for row in hot.select(F.xxhash64("seed")).collect()]
-    joined = salted_join(seeds, shared.drop("uses"), ["seed"], hot_hashes, "inner")
-    later = joined.where(F.col("key") != F.col("first.key"))
-    return later.select("key", "place", F.col("first.key").alias("source"), F.col("first.place").alias("source_place"))
-
-
-def _seeds(texts: pa.Array, search: PassageSearch) -> pa.Array:
-    words = Words.of(texts)
-    starts = np.arange(max(words.text_bounds[-1] - search.seed_words + 1, 0))
-    runs = range_hasher(words.hashes())(starts, starts + search.seed_words).view(np.int64)
-    windows = np.maximum(np.diff(words.text_bounds) - search.seed_words - search.window + 2, 0)
-    chosen = ranges(words.text_bounds[:-1], windows)
-    if len(chosen):
-        chosen += sliding_window_view(runs, search.window).argmin(axis=1)[chosen]
-        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-    bounds = np.searchsorted(chosen, words.text_bounds)
-    places = (chosen - np.repeat(words.text_bounds[:-1], np.diff(bounds))).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([runs[chosen], places], ["seed", "place"]))
-
-
-def _chains(matches: DataFrame, seed_words: int, gap_cost: float) -> DataFrame:
+def _chains(pairs: DataFrame, seed_words: int, gap_cost: float) -> DataFrame:
     """Per `key` and `source`, a row for each `excerpt` that aligning them takes. The first has their `chains`."""
 
-    def chain(packed: list[int]) -> dict:
-        anchors = anchors_of([divmod(match, 2**32) for match in sorted(packed)], seed_words)
+    def chain(runs: list[list[int]]) -> dict:
+        anchors = fused(map(Anchor._make, runs))
         touched = ((anchor.source_start // EXCERPT_WORDS, anchor.source_end // EXCERPT_WORDS) for anchor in anchors)
         excerpts = {number for first, last in touched for number in range(max(first - 1, 0), last + 2)}
         return {"chains": collinear_chains(anchors, seed_words, gap_cost), "excerpts": sorted(excerpts)}
 
-    # A text has at most one match per word, so these sets are bounded by its length.
-    packed = F.collect_set(F.shiftleft(F.col("place").cast("long"), 32) + F.col("source_place"))
-    pairs = matches.groupBy("key", "source").agg(packed.alias("matches"))
-    chained = per_row(chain, "struct<chains: array<array<array<int>>>, excerpts: array<int>>")("matches")
+    chained = per_row(chain, "struct<chains: array<array<array<int>>>, excerpts: array<int>>")("anchors")
     pairs = materialize(pairs.select("key", "source", chained.alias("chained")))
     needs = pairs.select("*", F.posexplode("chained.excerpts").alias("nth", "excerpt"))
     return needs.select("key", "source", "excerpt", F.when(F.col("nth") == 0, F.col("chained.chains")).alias("chains"))
@@ -195,7 +113,7 @@ def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
-    return Words.of(pa.array([text], pa.large_binary())).hashes().astype(_WORD_HASH)
+    return Words.of(pa.array([text], pa.large_binary())).hashes().astype(WORD_HASH)
 
 
 class _Excerpts(dict):
@@ -204,27 +122,27 @@ class _Excerpts(dict):
     def __getitem__(self, span: slice) -> list[int]:
         first, skipped = divmod(span.start, EXCERPT_WORDS)
         held = b"".join(self.get(number, b"") for number in range(first, span.stop // EXCERPT_WORDS + 1))
-        return np.frombuffer(held, _WORD_HASH)[skipped : skipped + span.stop - span.start].tolist()
+        return np.frombuffer(held, WORD_HASH)[skipped : skipped + span.stop - span.start].tolist()
 
 
 def _alignments(words: list[int], pieces: list[dict], search: PassageSearch) -> list[tuple[Alignment, int | None]]:
-    """The aligned stretches of a text with their sources' ids, by their start and then by source."""
+    """The aligned stretches of a text with their sources' ids, by their start. The longest chains are aligned first."""
     sources: dict[tuple, _Excerpts] = defaultdict(_Excerpts)
     chained = []
     for piece in pieces:
         source = tuple(piece["source"].values())
         sources[source][piece["excerpt"]] = piece["words"]
-        if piece["chains"]:
-            chained.append((source, piece["chains"], piece["source_id"]))
+        for chain in ([*map(Anchor._make, anchors)] for anchors in piece["chains"] or []):
+            chained.append((-sum(anchor.length for anchor in chain), source, chain, piece["source_id"]))
     found, is_aligned = [], np.zeros(len(words), bool)
-    for source, chains, source_id in sorted(chained):
-        for chain in ([*map(Anchor._make, anchors)] for anchors in chains):
-            # A text that repeats itself has many small chains within its best one. They can add nothing.
-            if is_aligned[max(chain[0].start - EXCERPT_WORDS, 0) : chain[-1].end + EXCERPT_WORDS].all():
-                continue
-            for alignment in align_chain(chain, words, sources[source], EXCERPT_WORDS, search.min_identity):
-                found.append((alignment, source_id))
-                is_aligned[alignment.start : alignment.end] = True
+    for _, source, chain, source_id in sorted(chained):
+        # A text that repeats itself has many small chains within its best one. They can add nothing.
+        if is_aligned[max(chain[0].start - EXCERPT_WORDS, 0) : chain[-1].end + EXCERPT_WORDS].all():
+            continue
+        for part in align_chain(chain, words, sources[source], EXCERPT_WORDS, search.min_identity, search.min_words):
+            if part.end - part.start >= min(search.min_part_words, search.min_words):
+                found.append((part, source_id))
+                is_aligned[part.start : part.end] = True
     return sorted(found, key=lambda entry: entry[0].start)
 
 
