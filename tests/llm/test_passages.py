@@ -117,6 +117,33 @@ def test_earlier_fragment_does_not_hide_a_passage(spark, cluster_like):
     assert [row.text for row in cut(spark, [*fragments, *firsts, *seconds])] == expected
 
 
+def after_own_teaser(words: list[str], seed: int) -> list[list[str]]:
+    return [[*words[:49], prose(150, seed), *words]]
+
+
+def within_a_long_repeat(words: list[str], seed: int) -> list[list[str]]:
+    return [[prose(80, seed), *words[:49]], [prose(80, seed), *words]]
+
+
+def after_all_its_phrases(words: list[str], seed: int) -> list[list[str]]:
+    return [*(words[start : start + 8] for start in range(0, len(words), 4)), words]
+
+
+@pytest.mark.parametrize("hidden", [after_own_teaser, within_a_long_repeat, after_all_its_phrases])
+def test_exact_repeat_is_cut_wherever_its_parts_were_first_seen(spark, hidden):
+    passages = [prose(50 + seed % 4, seed) for seed in range(40)]
+    earlier = [" ".join(text) for seed, passage in enumerate(passages) for text in hidden(passage.split(), 100 + seed)]
+    rows = cut(spark, [*earlier, *(f"{passage} own{seed}" for seed, passage in enumerate(passages))])
+    assert [row.text for row in rows[len(earlier) :]] == [f"own{seed}" for seed in range(40)]
+
+
+def test_one_seed_that_leads_to_the_whole_passage_is_enough(spark):
+    words = prose(60, 1).split()
+    phrases = [" ".join(words[start : start + 4]) for start in range(57) if start != 30]
+    *_, row = cut(spark, [*phrases, " ".join(words), f"{replaced(' '.join(words), [29, 34])} own"])
+    assert row.text == "own"
+
+
 def test_passage_in_most_documents_stays_once(spark, cluster_like):
     passage = prose(60, 0)
     rows = cut(spark, [f"own{number} {passage}" for number in range(3000)])

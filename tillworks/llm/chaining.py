@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 # An alignment is given up after this many edits in a row that it has not earned back.
 PATIENCE = 8
+# To earn them back, two words in a row have to match within this many words.
+LOOKAHEAD = 2 * PATIENCE + 2
 # Keeps a passage of exactly the least identity from failing by a rounding error.
 ROUNDING = 1e-6
 
@@ -183,7 +185,7 @@ def _extensions(words: Sequence, others: Sequence) -> Iterator[tuple[int, int]]:
         if length == len(words) or edits - best_edits >= PATIENCE:
             break
         # An edit pays only if a run of matches follows it soon. Beyond the end of most passages there is none.
-        soon = slice(length, length + 2 * PATIENCE + 2)
+        soon = slice(length, length + LOOKAHEAD)
         if edits == 0 and not _share_a_run(words[soon], others[soon], 2):
             break
 

@@ -5,6 +5,10 @@
    matches, not all their pairs.
 3. The matches of a document with each source are chained in order, with a cost for gaps.
 4. Chains are aligned word by word with excerpts of their sources, and long aligned stretches are cut.
+
+A short seed's first occurrence may be a mere fragment of the passage. So every run of `min_words` words is a seed as
+well, and goes through the same steps. That finds every exact repeat, wherever its parts were first seen. An edited
+passage is aligned only with the places where its seeds were first seen, and can stay if all of those are fragments.
 """
 
 import math
@@ -65,8 +69,11 @@ def cut_repeated_passages(documents: DataFrame, search: PassageSearch = PassageS
     """
     texts = documents.select(document_key().alias("key"), "text")
     blocks = Intermediate(word_blocks(texts))
-    short = shared_anchors(blocks.rows, search.seed_words, search.least_seeds, within=2 * search.min_words)
-    needs = _chains(short, search.seed_words, search.gap_cost)
+    short = shared_anchors(
+        blocks.rows, search.seed_words, search.least_seeds, 2 * search.min_words, search.min_part_words
+    )
+    full = shared_anchors(blocks.rows, search.min_words)
+    needs = _chains(short, search.seed_words, search.gap_cost).union(_chains(full, search.min_words, search.gap_cost))
     blocks.remove()
     excerpts = _excerpts(texts, needs.select("source", "excerpt"))
     piece = F.struct("source", id_in(F.col("source")).alias("source_id"), "excerpt", "words", "chains")

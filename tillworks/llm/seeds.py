@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import Words, bounds_of, byte_strings, in_blocks, range_hasher, ranges, slices, unpack
+from tillworks.llm.chaining import LOOKAHEAD
 from tillworks.operators.lookup import lookup
 from tillworks.scratch import Intermediate, materialize
 from tillworks.session import shuffle_partitions
@@ -61,10 +62,13 @@ def word_blocks(texts: DataFrame) -> DataFrame:
     return numbered.mapInArrow(gather, f"block long, keys array<{key_type}>, lengths array<long>, words binary")
 
 
-def shared_anchors(blocks: DataFrame, seed_words: int, least_seeds: int = 1, within: int = 0) -> DataFrame:
+def shared_anchors(
+    blocks: DataFrame, seed_words: int, least_seeds: int = 1, within: int = 0, least_words: int = 0
+) -> DataFrame:
     """Per `key` and earlier `source`, the `anchors` that the text's seeds form with their first occurrences there.
 
     A seed counts if `least_seeds` of those up to `within` words from it occur in earlier texts, no matter in which.
+    A pair is left out if it has one anchor only, and the words beside it show that it cannot align to `least_words`.
     """
     words = blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
     buckets = max(2 * shuffle_partitions(blocks.sparkSession), words // (_PARTS * _BLOCK_WORDS))
@@ -77,15 +81,51 @@ def shared_anchors(blocks: DataFrame, seed_words: int, least_seeds: int = 1, wit
     key_type = blocks.schema["keys"].dataType.elementType.simpleString()
 
     def fuse(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _anchors(block, answers, seed_words, least_seeds, within)
+        return _anchors(block, answers, seed_words, least_seeds, within, least_words)
 
     answered = blocks.groupBy("block").cogroup(reduce(DataFrame.union, (part.rows for part in parts)).groupBy("block"))
-    pairs = materialize(answered.applyInArrow(fuse, f"key {key_type}, number long, anchors array<array<int>>"))
+    columns = f"key {key_type}, number long, anchors array<array<int>>, in_doubt boolean, flanks array<short>"
+    pairs = Intermediate(answered.applyInArrow(fuse, columns))
     for part in parts:
         part.remove()
-    placed = blocks.select("block", F.posexplode("keys").alias("nth", "source"))
-    sources = placed.select((F.col("block") + F.col("nth")).alias("number"), "source")
-    return lookup(pairs, sources, "number", "inner").select("key", "source", "anchors")
+    placed = blocks.select("block", F.posexplode("keys").alias("text", "source"))
+    sources = placed.withColumn("number", F.col("block") + F.col("text"))
+    kept = pairs.rows.where(~F.col("in_doubt")).select("key", "number", "anchors")
+    if least_words:
+        kept = materialize(kept.union(_extensible(pairs.rows.where("in_doubt"), sources, blocks)))
+        pairs.remove()
+    return lookup(kept, sources.select("number", "source"), "number", "inner").select("key", "source", "anchors")
+
+
+def _extensible(pairs: DataFrame, sources: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The pairs that share two words in a row beside their one anchor. Each place in a source is looked up once."""
+
+    def look_up(block: pa.Table, wanted: pa.Table) -> pa.Table:
+        flanks = _flanks(block, *(wanted[name].to_numpy() for name in ("text", "start", "length")))
+        return wanted.select(place).append_column("source_flanks", flanks)
+
+    place = ["number", "start", "length"]
+    placed = pairs.withColumns({"start": F.col("anchors")[0][1], "length": F.col("anchors")[0][2]})
+    wanted = placed.select(place).distinct().join(materialize(sources.drop("source")), "number")
+    flanks = blocks.drop("keys").groupBy("block").cogroup(wanted.groupBy("block"))
+    flanks = materialize(flanks.applyInArrow(look_up, "number long, start int, length int, source_flanks array<short>"))
+    both = lookup(placed, flanks, place, "inner")
+    return both.where(F.arrays_overlap("flanks", "source_flanks")).select("key", "number", "anchors")
+
+
+def _flanks(
+    block: pa.Table, text: np.ndarray, start: np.ndarray, length: np.ndarray, is_wanted: np.ndarray | bool = True
+) -> pa.Array:
+    """Short hashes of the word pairs that an alignment looks at before and after each anchor, told apart by side."""
+    bounds = bounds_of(block["lengths"][0].values.to_numpy())
+    words = np.frombuffer(block["words"][0].as_py(), WORD_HASH)
+    starts = np.arange(max(len(words) - 1, 0))
+    hashes = range_hasher(words)(starts, starts + 2).astype(np.int16)
+    first, beyond = bounds[text] + start, bounds[text] + start + length
+    low, high = np.maximum(first - LOOKAHEAD - 1, bounds[text]), np.minimum(beyond + LOOKAHEAD + 1, bounds[text + 1])
+    counts = np.maximum([first - low - 1, high - beyond - 1], 0) * is_wanted
+    places = ranges(np.column_stack([low, beyond + len(hashes)]).ravel(), counts.T.ravel())
+    return pa.ListArray.from_arrays(bounds_of(counts.sum(axis=0)), np.concatenate([hashes, ~hashes])[places])
 
 
 def _seeds(block: pa.RecordBatch | pa.Table, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +163,9 @@ def _answer(bucket: pa.Table) -> pa.Table:
     return pa.table([*_packed(block[later], answers)], ["block", "parcel"])
 
 
-def _anchors(block: pa.Table, parcels: pa.Table, seed_words: int, least_seeds: int, within: int) -> pa.Table:
+def _anchors(
+    block: pa.Table, parcels: pa.Table, seed_words: int, least_seeds: int, within: int, least_words: int
+) -> pa.Table:
     """Per text and source `number`, the start, source start and length of each run of matches on one diagonal."""
     seeds, bounds = _seeds(block, seed_words)
     text = _owners(bounds)
@@ -145,9 +187,12 @@ def _anchors(block: pa.Table, parcels: pa.Table, seed_words: int, least_seeds: i
     fields = np.column_stack([place[heads], source_place[heads], lengths]).astype(np.int32)
     anchors = pa.ListArray.from_arrays(np.arange(len(fields) + 1) * fields.shape[1], fields.ravel())
     pairs = _equal_runs(text[heads], source[heads])
-    heads = heads[pairs[:-1]]
+    heads, lengths = heads[pairs[:-1]], lengths[pairs[:-1]]
+    # Without two matching words in a row beside it, an anchor grows by one word on either side at most.
+    in_doubt = (np.diff(pairs) == 1) & (lengths + 2 < least_words)
+    flanks = _flanks(block, text[heads], place[heads], lengths, in_doubt)
     columns = [block["keys"][0].values.take(text[heads]), source[heads], pa.ListArray.from_arrays(pairs, anchors)]
-    return pa.table(columns, ["key", "number", "anchors"])
+    return pa.table([*columns, in_doubt, flanks], ["key", "number", "anchors", "in_doubt", "flanks"])
 
 
 def _owners(bounds: np.ndarray) -> np.ndarray:
