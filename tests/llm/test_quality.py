@@ -46,6 +46,14 @@ def test_lines_go_only_above_both_limits_and_only_in_their_host(spark):
     assert_rows(cleaned.select("doc_id", "text", "removed_lines", "removed_words"), expected)
 
 
+def test_line_in_over_a_thousand_documents_goes_however_large_its_host(spark, tmp_path):
+    texts = ["shop footer"] * 1001 + ["forum footer"] * 1000 + [""] * 100_000
+    folder = corpus.write_folder(tmp_path, documents=corpus.documents_table(enumerate(texts)))
+    result = quality_verdicts(spark, folder)
+    assert_rows(result.where("removed_lines > 0").select("doc_id"), [(number,) for number in range(1001)])
+    corpus.assert_matches_own_sql(quality_verdicts, result, folder)
+
+
 def test_document_that_loses_over_half_its_words_is_rejected(spark):
     banner = prose(60, 0)
     texts = [f"{banner}\n{prose(words, words)}" for words in (0, 59, 60, 61, 200, 300)]

@@ -25,12 +25,14 @@ WINDOW_WORDS = 3
 class LineLimits:
     """A line goes if it is in more than `max_documents` of a host's documents and in more than `max_share` of them.
 
+    In more than `always_above` documents it goes whatever the host's size, as a large host has many templates.
     A document is depleted if less than `min_share_left` of its words remain.
     """
 
     max_documents: int = 5
     max_share: float = 0.01
     min_share_left: float = 0.5
+    always_above: int = 1000
 
 
 def measure_texts(documents: DataFrame, *, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
@@ -105,14 +107,15 @@ def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
         .groupBy("key.host", "line")
         .agg(F.count_distinct("key.document").alias("holders"))
     )
-    common = materialize(held.where(F.col("holders") > limits.max_documents))
+    common = materialize(held.where(F.col("holders") > min(limits.max_documents, limits.always_above)))
     hosts = (
         lines.where(F.col("number") == 0)
         .groupBy("key.host")
         .agg(F.count_distinct("key.document").alias("documents"))
     )
     sized = lookup(common, hosts, "host", "inner")
-    return materialize(sized.where(F.col("holders") > limits.max_share * F.col("documents")).select("host", "line"))
+    allowed = F.least(limits.max_share * F.col("documents"), F.lit(limits.always_above))
+    return materialize(sized.where(F.col("holders") > allowed).select("host", "line"))
 
 
 def _normalised(line: Column) -> Column:

@@ -26,7 +26,7 @@ text_lines AS (
 judged_lines AS (
     SELECT document, line, line_words,
            count(DISTINCT document) OVER (PARTITION BY text_lines.source, normal)
-               > greatest(5, 0.01 * documents) AS frequent
+               > least(greatest(5, 0.01 * documents), 1000) AS frequent
     FROM text_lines
     JOIN (SELECT source, count(*) AS documents FROM texts GROUP BY source) AS hosts
       ON hosts.source IS NOT DISTINCT FROM text_lines.source
