@@ -52,6 +52,14 @@ def test_unseen_misspellings_score_like_the_known_words(spark, model):
     assert max(scores(spark, model, [prose(40, seed) for seed in range(1000, 1050)])) < 0.1
 
 
+def test_every_labelled_word_moves_the_score_towards_its_label(spark):
+    words = [chr(0x4E00 + number) * 3 for number in range(4400)]
+    labels = spark.createDataFrame([(number, number % 2) for number in range(len(words))], LABELS)
+    model = train_classifier(corpus.documents(spark, enumerate(words)), labels)
+    *scored, neutral = scores(spark, model, [*words, ""])
+    assert max(scored[::2]) < neutral < min(scored[1::2])
+
+
 def test_odd_texts_are_harmless_and_long_ones_are_read_to_the_end(spark, model):
     long = prose(100_000, 999)
     *harmless, toxic = scores(spark, model, [*corpus.ODD_TEXTS, long, long + " blockhead nincompoop" * 4000])

@@ -6,7 +6,7 @@ scores alike although it was never seen. The model is fitted on a bounded sample
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,13 +35,12 @@ _SKETCH_SIZE = 16
 class Training:
     """The sample has at most `max_examples` rows, half of them for each label, and `max_bytes` of whole texts.
 
-    Only the `vocabulary` n-grams that are most typical of toxic texts get a vector; the others stay at zero.
+    Every n-gram in the sample gets a vector, whichever label it leans to.
     `label_noise` is the share of labels expected to be wrong, which the model then does not strain to reproduce.
     """
 
     max_examples: int = 6000
     max_bytes: int = 24 * 2**20
-    vocabulary: int = 2000
     dimensions: int = 16
     steps: int = 300
     learning_rate: float = 0.03
@@ -67,21 +66,19 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
     Without any example, or with one label only, the model gives every text the same score.
     """
     texts, toxic, weights = _sample(documents, labels, training)
-    blocks = list(arrays.slices(arrays.unpack(texts)[1], _BLOCK_BYTES))
-    uses = np.zeros((2, BUCKETS))
-    for block in blocks:
-        text, bucket, count, _ = _Bags.of(texts[block]).entries()
+    uses, holders = np.zeros((2, BUCKETS)), np.zeros(BUCKETS, np.int64)
+    for block in _blocks(texts):
+        text, bucket, count = _Bags.of(texts[block]).entries()
         # Repeats within a text are evidence too, but less so than uses in different texts.
         np.add.at(uses.ravel(), toxic[block][text] * BUCKETS + bucket, np.log2(1 + count))
-    buckets, relevance = _telling_buckets(uses, training.vocabulary)
+        np.add.at(holders, bucket, 1)
+    buckets = np.flatnonzero(holders)
 
-    is_chosen = np.isin(np.arange(BUCKETS), buckets)
-    entries = [_Bags.of(texts[block]).entries(is_chosen, first_text=block.start) for block in blocks]
-    text, bucket, _, share = map(np.concatenate, zip(*entries, strict=True))
-    row = np.searchsorted(buckets, bucket)
+    bags = _Bags.of_many(texts)
+    bags = bags._replace(buckets=(np.cumsum(holders > 0) - 1)[bags.buckets])
     # Each vector is trained in units of its own: the rarer and the more telling its n-gram, the longer it may grow.
-    units = relevance * np.bincount(row) / np.bincount(row, share)
-    vectors, softmax, bias = _fit(text, row, share * units[row], toxic, weights, training)
+    units = _relevance(uses[:, buckets]) * holders[buckets] / bags.shares(np.ones(len(toxic)))
+    vectors, softmax, bias = _fit(bags, units, toxic, weights, training)
     return SubwordModel(buckets, vectors * units[:, None], softmax, bias)
 
 
@@ -125,21 +122,41 @@ class _Bags(NamedTuple):
         buckets = (arrays.range_hasher(data)(characters[starts], characters[ends]) & BUCKETS - 1).astype(np.int32)
         return cls(distinct.indices.to_numpy(), words.text_bounds, buckets, arrays.bounds_of(counts.sum(axis=1)))
 
+    @classmethod
+    def of_many(cls, texts: pa.Array) -> "_Bags":
+        """The same as `of`, built block by block to save memory."""
+        split = [Words.of(texts[block], SEPARATORS) for block in _blocks(texts)]
+        distinct = pa.concat_arrays([arrays.byte_strings(some.data, some.bounds) for some in split]).dictionary_encode()
+        spelt = [cls.of(distinct.dictionary[block]) for block in _blocks(distinct.dictionary)]
+        return cls(
+            distinct.indices.to_numpy(),
+            arrays.bounds_of(np.concatenate([np.diff(some.text_bounds) for some in split])),
+            np.concatenate([some.buckets for some in spelt]),
+            arrays.bounds_of(np.concatenate([np.diff(some.word_bounds) for some in spelt])),
+        )
+
     def sizes(self) -> np.ndarray:
         return sums(np.diff(self.word_bounds)[self.words], self.text_bounds) + PADDING
 
     def means(self, by_bucket: np.ndarray) -> np.ndarray:
         return sums(sums(by_bucket[self.buckets], self.word_bounds)[self.words], self.text_bounds) / self.sizes()
 
-    def entries(self, is_chosen: np.ndarray | None = None, first_text: int = 0) -> tuple[np.ndarray, ...]:
-        """The bags as a sparse matrix: a text, a chosen bucket, its count there, and its share of the bag."""
-        kept = np.ones(len(self.buckets), bool) if is_chosen is None else is_chosen[self.buckets]
-        bounds = arrays.bounds_of(kept)[self.word_bounds]
-        per_word = np.diff(bounds)[self.words]
+    def shares(self, by_text: np.ndarray) -> np.ndarray:
+        """The transpose of `means`: per bucket, the sum of each text's value times the bucket's share of that bag."""
+        by_word = np.bincount(self.words, np.repeat(by_text / self.sizes(), np.diff(self.text_bounds)))
+        return np.bincount(self.buckets, np.repeat(by_word, np.diff(self.word_bounds)))
+
+    def entries(self) -> tuple[np.ndarray, ...]:
+        """The bags as a sparse matrix: a text, a bucket, and its count there."""
+        per_word = np.diff(self.word_bounds)[self.words]
         texts = np.repeat(np.arange(len(self.text_bounds) - 1), sums(per_word, self.text_bounds))
-        cells = texts * BUCKETS + self.buckets[kept][ranges(bounds[self.words], per_word)]
+        cells = texts * BUCKETS + self.buckets[ranges(self.word_bounds[self.words], per_word)]
         cells, counts = np.unique(cells, return_counts=True)
-        return cells // BUCKETS + first_text, cells % BUCKETS, counts, counts / self.sizes()[cells // BUCKETS]
+        return cells // BUCKETS, cells % BUCKETS, counts
+
+
+def _blocks(texts: pa.Array) -> Iterator[slice]:
+    return arrays.slices(arrays.unpack(texts)[1], _BLOCK_BYTES)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -184,39 +201,43 @@ def _unlike_earlier(texts: pa.Array) -> pa.Array:
     return pa.array(verdicts, pa.bool_())
 
 
-def _telling_buckets(uses: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that toxic texts use most clearly beyond their share, by a G-test, and how relevant each is."""
+def _relevance(uses: np.ndarray) -> np.ndarray:
+    """How clearly, by a G-test, and how far one label uses each bucket beyond its share."""
     prior = uses.sum(axis=1, keepdims=True) / max(uses.sum(), 1)
-    leaning = np.flatnonzero(uses[1] * prior[0] > uses[0] * prior[1])
-    counts = uses[:, leaning]
-    evidence = (counts * np.log(np.maximum(counts, 1) / (prior * counts.sum(axis=0)))).sum(axis=0)
-    best = np.sort(np.argsort(-evidence, kind="stable")[:limit])
-    relevance = evidence[best] * np.diff(np.log(counts[:, best] / prior + 2), axis=0)[0] ** 2
-    return leaning[best], relevance / (np.linalg.norm(relevance) or 1)
+    if not prior.all():
+        return np.zeros(uses.shape[1])
+    evidence = (uses * np.log(np.maximum(uses, 1) / (prior * uses.sum(axis=0)))).sum(axis=0)
+    relevance = evidence * np.diff(np.log(uses / prior + 2), axis=0)[0] ** 2
+    return relevance / (np.linalg.norm(relevance) or 1)
 
 
 def _fit(
-    text: np.ndarray, row: np.ndarray, share: np.ndarray, toxic: np.ndarray, weights: np.ndarray, training: Training
+    bags: _Bags, units: np.ndarray, toxic: np.ndarray, weights: np.ndarray, training: Training
 ) -> list[np.ndarray]:
-    """The vectors, softmax and bias that minimise the weighted cross-entropy of a sparse matrix of bags."""
-    rows, sides = row.max(initial=-1) + 1, np.array([-1.0, 1.0])
+    """The vectors, softmax and bias that minimise the weighted cross-entropy of the bags.
+
+    With two labels the softmax depends only on the difference of the logits. So the best vectors all lie on one axis,
+    and only their lengths along it need to be kept.
+    """
+    sides = np.array([-1.0, 1.0])
     label_odds = sides[toxic] * np.log(1 / training.label_noise - 1)
+    softmax = np.random.default_rng(training.seed).normal(0, training.dimensions**-0.5, (training.dimensions, 2))
+    axis = np.sign(softmax @ sides)
 
-    def gradients(vectors: np.ndarray, softmax: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        # With two labels the softmax depends only on the difference of the logits, and so does its gradient.
-        direction = softmax @ sides
-        margins = np.bincount(text, share * (vectors @ direction)[row], len(toxic)) + bias @ sides
+    def gradients(lengths: np.ndarray, softmax: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
+        gain = axis @ softmax @ sides
+        margins = bags.means(units * lengths) * gain + bias @ sides
         # The target is the chance that a text is toxic, given both its margin and its possibly wrong label.
         errors = weights * (_logistic(margins) - _logistic(margins + label_odds))
-        pull = np.bincount(row, share * errors[text], rows)
+        pull = units * bags.shares(errors)
         return [
-            np.outer(pull, direction) + training.weight_decay * vectors,
-            np.outer(pull @ vectors, sides) + training.weight_decay * softmax,
+            pull * gain + training.weight_decay * (axis @ axis) * lengths,
+            np.outer(pull @ lengths * axis, sides) + training.weight_decay * softmax,
             errors.sum() * sides,
         ]
 
-    softmax = np.random.default_rng(training.seed).normal(0, training.dimensions**-0.5, (training.dimensions, 2))
-    return _adam([np.zeros((rows, training.dimensions)), softmax, -sides], gradients, training)
+    lengths, softmax, bias = _adam([np.zeros(len(units)), softmax, -sides], gradients, training)
+    return [np.outer(lengths, axis), softmax, bias]
 
 
 def _adam(
