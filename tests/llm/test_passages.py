@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 from tests.llm import corpus
 from tests.llm.corpus import prose
 from tests.support import assert_rows, table_rows
+from tillworks import scratch
+from tillworks.llm import seeds
 from tillworks.llm.chaining import Anchor, anchors_of, collinear_chains, edit_distance
 from tillworks.llm.passages import cut_repeated_passages
 from tillworks.llm.queries import repeated_passages
@@ -150,6 +152,23 @@ def test_passage_in_most_documents_stays_once(spark, cluster_like):
     assert [row.text for row in rows] == [f"own0 {passage}", *(f"own{number} " for number in range(1, 3000))]
 
 
+def test_several_passes_cut_every_passage_and_leave_only_their_outcome(spark, cluster_like, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    for module in ("seeds", "passages"):
+        monkeypatch.setattr(f"tillworks.llm.{module}.passes_for", lambda *_: 3)
+    originals = [prose(60, seed) for seed in range(8)]
+    phrases = [" ".join(text.split()[start : start + 4]) for text in originals for start in range(57) if start != 30]
+    copies = [f"{replaced(text, [29, 34])} own{number}" for number, text in enumerate(originals)]
+    rows = cut(spark, [*phrases, *originals, *copies])
+    assert [row.text for row in rows] == [*phrases, *originals, *(f"own{number}" for number in range(8))]
+    assert len([*tmp_path.glob("tillworks/*")]) == 1
+
+
+def test_passes_follow_the_matches_per_word_and_not_the_size_of_the_corpus():
+    assert [seeds.passes_for(words // 200, words, 100) for words in (10**8, 10**12)] == [1, 1]
+    assert [seeds.passes_for(words // 22, words, 100) for words in (0, 10**4, 10**8, 10**12)] == [1, 1, 5, 5]
+
+
 def test_odd_rows(spark):
     text, long, periodic = prose(60, 1), prose(200_000, 2), "la " * 3000
     untouched = [

@@ -9,6 +9,9 @@
 A short seed's first occurrence may be a mere fragment of the passage. So every run of `min_words` words is a seed as
 well, and goes through the same steps. That finds every exact repeat, wherever its parts were first seen. An edited
 passage is aligned only with the places where its seeds were first seen, and can stay if all of those are fragments.
+
+The larger a corpus, the more of its short seeds recur by chance. So matches are examined in as many passes as keep the
+working space in proportion to the corpus, and of each pass only the places of its passages stay on disk.
 """
 
 import math
@@ -17,19 +20,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import Words, word_spans
 from tillworks.llm.chaining import ROUNDING, Alignment, Anchor, align_chain, collinear_chains, fused
 from tillworks.llm.columns import ROW, document_key, id_in, per_row, unwrapped, wrapped
-from tillworks.llm.seeds import WORD_HASH, shared_anchors, word_blocks
-from tillworks.operators.lookup import lookup
-from tillworks.scratch import Intermediate, materialize
+from tillworks.llm.seeds import WORD_HASH, count_words, passes_for, shared_anchors, word_blocks
+from tillworks.operators.lookup import KeyProfile, lookup
+from tillworks.scratch import Intermediate, in_passes, materialize, outcome_of
 
 # Sources travel in excerpts of this many words, which is also how far an alignment can run on beyond its seeds.
 EXCERPT_WORDS = 64
 PASSAGES_TYPE = "array<struct<start: long, end: long, words: long, source_id: long, identity: double>>"
+_STRETCHES_TYPE = "array<struct<first: long, beyond: long, source_id: long, identity: double>>"
+# A pass delivers one excerpt for this many words of the corpus, and so about their size on disk.
+_WORDS_PER_DELIVERY = 80
 
 
 @dataclass(frozen=True)
@@ -68,31 +74,47 @@ def cut_repeated_passages(documents: DataFrame, search: PassageSearch = PassageS
     counts as the greatest, texts under one id are ordered by their hash, and repeated rows are one document.
     """
     texts = documents.select(document_key().alias("key"), "text")
+    joined = lookup(wrapped(documents, key=document_key()), outcome_of(_repeats, texts, search).rows, "key")
+    text = F.col(ROW)["text"]
+    cut_text = per_row(_cut_passages, f"struct<text: string, passages: {PASSAGES_TYPE}>")
+    cut = cut_text(F.when(F.isnotnull("stretches"), text.cast("binary")), "stretches")
+    result = joined.select(ROW, cut.alias("cut"))
+    passages = F.coalesce("cut.passages", F.array().cast(PASSAGES_TYPE))
+    return unwrapped(result, text=F.coalesce("cut.text", text), passages=passages)
+
+
+def _repeats(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The `key` of each text that repeats an earlier one, and the `stretches` of words to cut from it."""
     blocks = Intermediate(word_blocks(texts))
-    short = shared_anchors(
-        blocks.rows, search.seed_words, search.least_seeds, 2 * search.min_words, search.min_part_words
-    )
-    full = shared_anchors(blocks.rows, search.min_words)
-    needs = _chains(short, search.seed_words, search.gap_cost).union(_chains(full, search.min_words, search.gap_cost))
+    words = count_words(blocks.rows)
+
+    def chains_of(seed_words: int, *conditions: int) -> DataFrame:
+        return _chains(shared_anchors(blocks.rows, seed_words, *conditions), seed_words, search.gap_cost)
+
+    full = outcome_of(chains_of, search.min_words)
+    short = outcome_of(chains_of, search.seed_words, search.least_seeds, 2 * search.min_words, search.min_part_words)
     blocks.remove()
+    needs = short.rows.union(full.rows).select("*", F.posexplode("chained.excerpts").alias("nth", "excerpt"))
+    needs = needs.select("key", "source", "excerpt", F.when(F.col("nth") == 0, F.col("chained.chains")).alias("chains"))
     excerpts = _excerpts(texts, needs.select("source", "excerpt"))
-    piece = F.struct("source", id_in(F.col("source")).alias("source_id"), "excerpt", "words", "chains")
-    supplied = lookup(needs, excerpts, ["source", "excerpt"], "inner")
-    evidence = supplied.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
+    profile = KeyProfile(needs, ["source", "excerpt"])
 
-    def cut(text: bytes | None, pieces: list[dict] | None) -> dict | None:
-        return pieces and _cut_passages(text, pieces, search)
+    def align(text: bytes, pieces: list[dict]) -> list[tuple]:
+        return _long_stretches(text, pieces, search)
 
-    joined = lookup(wrapped(documents, key=document_key()), evidence, "key")
-    text = F.col(ROW)["text"]
-    cut_text = per_row(cut, f"struct<text: string, passages: {PASSAGES_TYPE}>")
-    result = joined.select(ROW, cut_text(F.when(F.isnotnull("pieces"), text.cast("binary")), "pieces").alias("cut"))
-    passages = F.coalesce("cut.passages", F.array().cast(PASSAGES_TYPE))
-    return unwrapped(result, text=F.coalesce("cut.text", text), passages=passages)
+    def aligned(is_due: Column) -> DataFrame:
+        piece = F.struct("source", id_in(F.col("source")).alias("source_id"), "excerpt", "words", "chains")
+        supplied = lookup(needs.where(is_due), excerpts, ["source", "excerpt"], "inner", profile=profile)
+        evidence = supplied.repartition("key").groupBy("key").agg(F.collect_list(piece).alias("pieces"))
+        stretches = per_row(align, _STRETCHES_TYPE)(F.col("text").cast("binary"), "pieces").alias("stretches")
+        suspects = texts.where(is_due).dropDuplicates(["key"]).join(evidence, "key")
+        return suspects.select("key", stretches).where(F.size("stretches") > 0)
+
+    return in_passes(aligned, "key", passes_for(needs.count(), words, _WORDS_PER_DELIVERY))
 
 
 def _chains(pairs: DataFrame, seed_words: int, gap_cost: float) -> DataFrame:
-    """Per `key` and `source`, a row for each `excerpt` that aligning them takes. The first has their `chains`."""
+    """Per `key` and `source`, a struct `chained` of their `chains` and the `excerpts` that aligning them takes."""
 
     def chain(runs: list[list[int]]) -> dict:
         anchors = fused(map(Anchor._make, runs))
@@ -101,9 +123,7 @@ def _chains(pairs: DataFrame, seed_words: int, gap_cost: float) -> DataFrame:
         return {"chains": collinear_chains(anchors, seed_words, gap_cost), "excerpts": sorted(excerpts)}
 
     chained = per_row(chain, "struct<chains: array<array<array<int>>>, excerpts: array<int>>")("anchors")
-    pairs = materialize(pairs.select("key", "source", chained.alias("chained")))
-    needs = pairs.select("*", F.posexplode("chained.excerpts").alias("nth", "excerpt"))
-    return needs.select("key", "source", "excerpt", F.when(F.col("nth") == 0, F.col("chained.chains")).alias("chains"))
+    return pairs.select("key", "source", chained.alias("chained"))
 
 
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -153,8 +173,8 @@ def _alignments(words: list[int], pieces: list[dict], search: PassageSearch) ->
     return sorted(found, key=lambda entry: entry[0].start)
 
 
-def _cut_passages(raw: bytes, pieces: list[dict], search: PassageSearch) -> dict | None:
-    """Join alignments that overlap or abut, and cut those stretches that are long enough with the space after them."""
+def _long_stretches(raw: bytes, pieces: list[dict], search: PassageSearch) -> list[tuple]:
+    """Join alignments that overlap or abut, and give those stretches that are long enough as `_STRETCHES_TYPE`."""
     stretches: list[list[tuple[Alignment, int | None]]] = []
     reached = -1
     for alignment, source_id in _alignments(_word_hashes(raw).tolist(), pieces, search):
@@ -163,16 +183,23 @@ def _cut_passages(raw: bytes, pieces: list[dict], search: PassageSearch) -> dict
         stretches[-1].append((alignment, source_id))
         reached = max(reached, alignment.end)
 
-    extents = [(stretch[0][0].start, max(alignment.end for alignment, _ in stretch), stretch) for stretch in stretches]
-    extents = [extent for extent in extents if extent[1] - extent[0] >= search.min_words]
-    if not extents:
+    found = []
+    for stretch in stretches:
+        first, beyond = stretch[0][0].start, max(alignment.end for alignment, _ in stretch)
+        if beyond - first >= search.min_words:
+            longest, source_id = max(stretch, key=lambda entry: entry[0].end - entry[0].start)
+            found.append((first, beyond, source_id, 1 - longest.edits / (longest.end - longest.start)))
+    return found
+
+
+def _cut_passages(raw: bytes | None, stretches: list[dict] | None) -> dict | None:
+    """Cut stretches of words from a text, each with the space after it."""
+    if not stretches:
         return None
     text = raw.decode(errors="replace")
     starts, ends = word_spans(text)
     passages, kept, resume_at = [], [], 0
-    for first, beyond, stretch in extents:
-        longest, source_id = max(stretch, key=lambda entry: entry[0].end - entry[0].start)
-        identity = 1 - longest.edits / (longest.end - longest.start)
+    for first, beyond, source_id, identity in map(dict.values, stretches):
         passages.append((starts[first], ends[beyond - 1], beyond - first, source_id, identity))
         kept.append(text[resume_at : starts[first]])
         resume_at = starts[beyond] if beyond < len(starts) else len(text)

@@ -12,18 +12,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, ShortType, StructField, StructType
 
 from tillworks.llm.arrays import Words, bounds_of, byte_strings, in_blocks, range_hasher, ranges, slices, unpack
-from tillworks.llm.chaining import LOOKAHEAD
+from tillworks.llm.chaining import LOOKAHEAD, Anchor
 from tillworks.operators.lookup import lookup
-from tillworks.scratch import Intermediate, materialize
+from tillworks.scratch import Intermediate, in_passes, materialize
 from tillworks.session import shuffle_partitions
 
 WORD_HASH = np.dtype(np.uint32)
 _TEXT_BYTES = 2**18
 _BLOCK_WORDS = 2**19
 # Seeds outweigh their texts, so they are shuffled in this many parts, one after the other.
-_PARTS = 2
+_PARTS = 3
+# Chance matches grow faster than the corpus. A pass examines one for this many words, and so about their size on disk.
+_WORDS_PER_DOUBT = 100
+# A corpus of fewer words may take as much working space as one of this many.
+_SMALL_CORPUS_WORDS = 2**25
 _QUESTION = np.dtype([("seed", "<u8"), ("text", "<i4"), ("place", "<i4")])
 _ANSWER = np.dtype([("text", "<i4"), ("place", "<i4"), ("source", "<i8"), ("source_place", "<i4")])
 
@@ -38,14 +43,11 @@ def word_blocks(texts: DataFrame) -> DataFrame:
         words = Words.of(some)
         return byte_strings(words.hashes().astype(WORD_HASH), words.text_bounds * WORD_HASH.itemsize).cast(pa.binary())
 
-    @F.arrow_udf("binary")
-    def words_of(some: pa.Array) -> pa.Array:
-        return in_blocks(hash_words, some, _TEXT_BYTES)
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for span in slices(unpack(batch["words"])[1], _BLOCK_WORDS * WORD_HASH.itemsize):
-                data, bounds = unpack(batch["words"][span])
+        for batch in _without_repeated_keys(batches):
+            words = in_blocks(hash_words, batch["text"], _TEXT_BYTES)
+            for span in slices(unpack(words)[1], _BLOCK_WORDS * WORD_HASH.itemsize):
+                data, bounds = unpack(words[span])
                 whole = [0, len(bounds) - 1]
                 yield pa.record_batch(
                     {
@@ -56,12 +58,30 @@ def word_blocks(texts: DataFrame) -> DataFrame:
                     }
                 )
 
-    hashed = texts.select("key", words_of("text").alias("words")).dropDuplicates(["key"])
-    numbered = hashed.orderBy("key").withColumn("number", F.monotonically_increasing_id())
+    numbered = texts.select("key", "text").orderBy("key").withColumn("number", F.monotonically_increasing_id())
     key_type = texts.schema["key"].dataType.simpleString()
     return numbered.mapInArrow(gather, f"block long, keys array<{key_type}>, lengths array<long>, words binary")
 
 
+def _without_repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each `key`, of rows that are sorted by it."""
+    keys = [None]
+    for batch in batches:
+        keys = [keys[-1], *batch["key"].to_pylist()]
+        is_new = [key != last for last, key in pairwise(keys)]
+        if any(is_new):
+            yield batch if all(is_new) else batch.filter(pa.array(is_new))
+
+
+def count_words(blocks: DataFrame) -> int:
+    return blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
+
+
+def passes_for(rows: int, words: int, words_per_row: int) -> int:
+    """How many passes leave each with one of the `rows` at most for every `words_per_row` of a corpus's `words`."""
+    return rows * words_per_row // max(words, _SMALL_CORPUS_WORDS) + 1
+
+
 def shared_anchors(
     blocks: DataFrame, seed_words: int, least_seeds: int = 1, within: int = 0, least_words: int = 0
 ) -> DataFrame:
@@ -70,7 +90,7 @@ def shared_anchors(
     A seed counts if `least_seeds` of those up to `within` words from it occur in earlier texts, no matter in which.
     A pair is left out if it has one anchor only, and the words beside it show that it cannot align to `least_words`.
     """
-    words = blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
+    words = count_words(blocks)
     buckets = max(2 * shuffle_partitions(blocks.sparkSession), words // (_PARTS * _BLOCK_WORDS))
     parts = []
     for part in range(_PARTS):
@@ -84,16 +104,16 @@ def shared_anchors(
         return _anchors(block, answers, seed_words, least_seeds, within, least_words)
 
     answered = blocks.groupBy("block").cogroup(reduce(DataFrame.union, (part.rows for part in parts)).groupBy("block"))
-    columns = f"key {key_type}, number long, anchors array<array<int>>, in_doubt boolean, flanks array<short>"
+    columns = f"key {key_type}, number long, anchors array<array<int>>, in_doubt boolean, block long, text long"
     pairs = Intermediate(answered.applyInArrow(fuse, columns))
     for part in parts:
         part.remove()
     placed = blocks.select("block", F.posexplode("keys").alias("text", "source"))
-    sources = placed.withColumn("number", F.col("block") + F.col("text"))
-    kept = pairs.rows.where(~F.col("in_doubt")).select("key", "number", "anchors")
+    sources = materialize(placed.withColumn("number", F.col("block") + F.col("text")))
+    kept, doubts = pairs.rows.where(~F.col("in_doubt")).select("key", "number", "anchors"), pairs.rows.where("in_doubt")
     if least_words:
-        kept = materialize(kept.union(_extensible(pairs.rows.where("in_doubt"), sources, blocks)))
-        pairs.remove()
+        passes = passes_for(doubts.count(), words, _WORDS_PER_DOUBT)
+        kept = kept.union(in_passes(lambda is_due: _extensible(doubts.where(is_due), sources, blocks), "key", passes))
     return lookup(kept, sources.select("number", "source"), "number", "inner").select("key", "source", "anchors")
 
 
@@ -102,20 +122,25 @@ def _extensible(pairs: DataFrame, sources: DataFrame, blocks: DataFrame) -> Data
 
     def look_up(block: pa.Table, wanted: pa.Table) -> pa.Table:
         flanks = _flanks(block, *(wanted[name].to_numpy() for name in ("text", "start", "length")))
-        return wanted.select(place).append_column("source_flanks", flanks)
-
-    place = ["number", "start", "length"]
-    placed = pairs.withColumns({"start": F.col("anchors")[0][1], "length": F.col("anchors")[0][2]})
-    wanted = placed.select(place).distinct().join(materialize(sources.drop("source")), "number")
-    flanks = blocks.drop("keys").groupBy("block").cogroup(wanted.groupBy("block"))
-    flanks = materialize(flanks.applyInArrow(look_up, "number long, start int, length int, source_flanks array<short>"))
-    both = lookup(placed, flanks, place, "inner")
-    return both.where(F.arrays_overlap("flanks", "source_flanks")).select("key", "number", "anchors")
-
-
-def _flanks(
-    block: pa.Table, text: np.ndarray, start: np.ndarray, length: np.ndarray, is_wanted: np.ndarray | bool = True
-) -> pa.Array:
+        return wanted.select(carried).append_column("flanks", flanks)
+
+    place = ["number", "source_start", "length"]
+    carried = ["key", "start", *place]
+    in_texts = pairs.withColumns({name: F.col("anchors")[0][field] for field, name in enumerate(Anchor._fields)})
+    in_sources = in_texts.select(place).distinct().join(sources.drop("source"), "number")
+    wanted = in_texts.select("block", "text", *carried).unionByName(
+        in_sources.withColumn("start", F.col("source_start")), allowMissingColumns=True
+    )
+    columns = StructType([*wanted.select(carried).schema, StructField("flanks", ArrayType(ShortType()))])
+    asked = blocks.drop("keys").groupBy("block").cogroup(wanted.groupBy("block"))
+    flanked = materialize(asked.applyInArrow(look_up, columns))
+    of_sources = flanked.where(F.isnull("key")).select(*place, F.col("flanks").alias("source_flanks"))
+    both = lookup(flanked.where(F.isnotnull("key")), of_sources, place, "inner")
+    anchors = F.array(F.array(*Anchor._fields)).alias("anchors")
+    return both.where(F.arrays_overlap("flanks", "source_flanks")).select("key", "number", anchors)
+
+
+def _flanks(block: pa.Table, text: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
     """Short hashes of the word pairs that an alignment looks at before and after each anchor, told apart by side."""
     bounds = bounds_of(block["lengths"][0].values.to_numpy())
     words = np.frombuffer(block["words"][0].as_py(), WORD_HASH)
@@ -123,7 +148,7 @@ def _flanks(
     hashes = range_hasher(words)(starts, starts + 2).astype(np.int16)
     first, beyond = bounds[text] + start, bounds[text] + start + length
     low, high = np.maximum(first - LOOKAHEAD - 1, bounds[text]), np.minimum(beyond + LOOKAHEAD + 1, bounds[text + 1])
-    counts = np.maximum([first - low - 1, high - beyond - 1], 0) * is_wanted
+    counts = np.maximum([first - low - 1, high - beyond - 1], 0)
     places = ranges(np.column_stack([low, beyond + len(hashes)]).ravel(), counts.T.ravel())
     return pa.ListArray.from_arrays(bounds_of(counts.sum(axis=0)), np.concatenate([hashes, ~hashes])[places])
 
@@ -190,9 +215,16 @@ def _anchors(
     heads, lengths = heads[pairs[:-1]], lengths[pairs[:-1]]
     # Without two matching words in a row beside it, an anchor grows by one word on either side at most.
     in_doubt = (np.diff(pairs) == 1) & (lengths + 2 < least_words)
-    flanks = _flanks(block, text[heads], place[heads], lengths, in_doubt)
-    columns = [block["keys"][0].values.take(text[heads]), source[heads], pa.ListArray.from_arrays(pairs, anchors)]
-    return pa.table([*columns, in_doubt, flanks], ["key", "number", "anchors", "in_doubt", "flanks"])
+    return pa.table(
+        {
+            "key": block["keys"][0].values.take(text[heads]),
+            "number": source[heads],
+            "anchors": pa.ListArray.from_arrays(pairs, anchors),
+            "in_doubt": in_doubt,
+            "block": pa.repeat(block["block"][0], len(heads)),
+            "text": text[heads],
+        }
+    )
 
 
 def _owners(bounds: np.ndarray) -> np.ndarray:

@@ -6,11 +6,13 @@ a lost executor, and they give the optimizer a true size to plan the next join w
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.session import session_settings
 from tillworks.sources.files import resolve
@@ -73,3 +75,23 @@ def temporary_intermediates() -> Iterator[None]:
         _written_in_block.reset(token)
     for intermediate in written:
         intermediate.remove()
+
+
+def outcome_of(compute: Callable[..., DataFrame], *arguments) -> Intermediate:
+    """Write down the rows that `compute` returns, and remove the intermediates that it wrote on the way to them."""
+    enclosing = _written_in_block.get()
+    with temporary_intermediates():
+        outcome = Intermediate(compute(*arguments))
+        _written_in_block.get().remove(outcome)
+    if enclosing is not None:
+        enclosing.append(outcome)
+    return outcome
+
+
+def in_passes(compute: Callable[[Column], DataFrame], key: str, passes: int) -> DataFrame:
+    """The union of what `compute` returns for each of several conditions, which share out the values of `key`.
+
+    For work whose shuffles and intermediates outweigh its outcome: only those of one pass are on disk at a time.
+    """
+    share = F.pmod(F.xxhash64(key), F.lit(passes))
+    return reduce(DataFrame.union, [outcome_of(compute, share == number).rows for number in range(passes)])
