@@ -2,7 +2,7 @@
 
 Each stage takes all documents that the one before it kept. All but the last return documents again, with the same
 columns, and `n_chars` follows the text wherever a stage changes it. Stages are written to the shared folder and read
-back, so a lost executor costs part of one stage only.
+back, so a lost executor costs part of one stage only. Once a stage is written, its input and working files are removed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tillworks.llm.columns import ROW, unwrapped, wrapped
 from tillworks.llm.passages import cut_repeated_passages
 from tillworks.llm.secrets import redact_secrets
 from tillworks.llm.simhash import drop_near_duplicates
-from tillworks.scratch import materialize
+from tillworks.scratch import outcome_of
 from tillworks.sources.extracts import read_table
 
 
@@ -55,9 +55,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, written = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        outdated, written = written, outcome_of(stage, spark, docs, sf_dir)
+        if outdated:
+            outdated.remove()
+        docs = written.rows
     return docs
 
 

@@ -9,6 +9,7 @@ import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import prose
 from tests.support import assert_rows
+from tillworks import scratch
 from tillworks.llm import bpe
 from tillworks.llm.packing import tokenize
 from tillworks.llm.passages import cut_repeated_passages
@@ -58,6 +59,18 @@ def test_run_packs_the_survivors(spark, data_dir):
     assert_rows(*(rows.drop("sequence_id", "offset") for rows in (corpus_pipeline.run(spark, data_dir), expected)))
 
 
+def test_run_keeps_no_working_files_of_finished_stages(spark, data_dir, tmp_path, monkeypatch):
+    def stage(spark, docs, folder):
+        held.append(len([*tmp_path.glob("tillworks/*")]))
+        return materialize(docs)
+
+    held: list[int] = []
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    assert_rows(corpus_pipeline.run(spark, data_dir), spark.read.parquet(f"{data_dir}/documents.parquet"))
+    assert held == [0, 1, 1, 1]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, data_dir, name, stage):
     odd = corpus.documents(spark, [*enumerate(corpus.ODD_TEXTS), (None, None, None), (4, "one")])

@@ -1,5 +1,6 @@
 """The insults and their misspellings are made up for the tests."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -81,6 +82,18 @@ def test_bounded_sample_still_learns(spark, examples, bound):
     assert clean < 0.3 < toxic
 
 
+def test_training_never_expands_the_whole_sample_at_once(spark):
+    documents = corpus.documents(spark, [(n, prose(2000, n)) for n in range(100)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(100)], LABELS)
+    tracemalloc.start()
+    try:
+        model = train_classifier(documents, labels, Training(steps=2))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * model.vectors.nbytes + 40 * 2**20
+
+
 @pytest.mark.parametrize("condition", ["false", "toxic = 0"])
 def test_without_toxic_examples_nothing_is_toxic(spark, examples, condition):
     documents, labels = examples

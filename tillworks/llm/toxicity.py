@@ -27,6 +27,8 @@ SEPARATORS = string.whitespace + '.,;:!?"()[]{}<>#%&|'
 # Every bag also holds this many zero vectors, about 20 words' worth, so that one word cannot swing a tiny text.
 PADDING = 400
 _BLOCK_BYTES = 2**19
+# Training shares its machine with Spark's own process. It expands this many bytes, words or n-grams at a time.
+_TRAINING_BLOCK = 2**16
 _SHINGLE_WORDS = 5
 _SKETCH_SIZE = 16
 
@@ -66,20 +68,11 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
     Without any example, or with one label only, the model gives every text the same score.
     """
     texts, toxic, weights = _sample(documents, labels, training)
-    uses, holders = np.zeros((2, BUCKETS)), np.zeros(BUCKETS, np.int64)
-    for block in _blocks(texts):
-        text, bucket, count = _Bags.of(texts[block]).entries()
-        # Repeats within a text are evidence too, but less so than uses in different texts.
-        np.add.at(uses.ravel(), toxic[block][text] * BUCKETS + bucket, np.log2(1 + count))
-        np.add.at(holders, bucket, 1)
-    buckets = np.flatnonzero(holders)
-
     bags = _Bags.of_many(texts)
-    bags = bags._replace(buckets=(np.cumsum(holders > 0) - 1)[bags.buckets])
-    # Each vector is trained in units of its own: the rarer and the more telling its n-gram, the longer it may grow.
-    units = _relevance(uses[:, buckets]) * holders[buckets] / bags.shares(np.ones(len(toxic)))
-    vectors, softmax, bias = _fit(bags, units, toxic, weights, training)
-    return SubwordModel(buckets, vectors * units[:, None], softmax, bias)
+    del texts
+    pa.default_memory_pool().release_unused()
+    buckets = bags.renumber_buckets()
+    return SubwordModel(buckets, *_fit(bags, _units(bags, len(buckets), toxic), toxic, weights, training))
 
 
 def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
@@ -125,38 +118,69 @@ class _Bags(NamedTuple):
     @classmethod
     def of_many(cls, texts: pa.Array) -> "_Bags":
         """The same as `of`, built block by block to save memory."""
-        split = [Words.of(texts[block], SEPARATORS) for block in _blocks(texts)]
-        distinct = pa.concat_arrays([arrays.byte_strings(some.data, some.bounds) for some in split]).dictionary_encode()
-        spelt = [cls.of(distinct.dictionary[block]) for block in _blocks(distinct.dictionary)]
-        return cls(
-            distinct.indices.to_numpy(),
-            arrays.bounds_of(np.concatenate([np.diff(some.text_bounds) for some in split])),
-            np.concatenate([some.buckets for some in spelt]),
-            arrays.bounds_of(np.concatenate([np.diff(some.word_bounds) for some in spelt])),
-        )
+        numbers: dict[bytes, int] = {}
+        words, lengths, buckets, widths = [], [], [], []
+        for block in arrays.slices(arrays.unpack(texts)[1], _TRAINING_BLOCK):
+            split = Words.of(texts[block], SEPARATORS)
+            distinct, known = arrays.byte_strings(split.data, split.bounds).dictionary_encode(), len(numbers)
+            own = np.array([numbers.setdefault(one, len(numbers)) for one in distinct.dictionary.to_pylist()], np.int32)
+            spelt = cls.of(distinct.dictionary.filter(own >= known))
+            words.append(own[distinct.indices.to_numpy()])
+            lengths.append(np.diff(split.text_bounds))
+            buckets.append(spelt.buckets)
+            widths.append(np.diff(spelt.word_bounds))
+        numbers.clear()
+        text_bounds, word_bounds = (arrays.bounds_of(np.concatenate(counts)) for counts in (lengths, widths))
+        return cls(np.concatenate(words), text_bounds, np.concatenate(buckets), word_bounds)
+
+    def renumber_buckets(self) -> np.ndarray:
+        """Number the buckets in use from 0, in place, and return their old numbers."""
+        is_used = np.zeros(BUCKETS, bool)
+        is_used[self.buckets] = True
+        numbers = np.cumsum(is_used, dtype=np.int32)
+        for _, span, _ in _blocks(self.word_bounds):
+            self.buckets[span] = numbers[self.buckets[span]] - 1
+        return np.flatnonzero(is_used)
 
     def sizes(self) -> np.ndarray:
-        return sums(np.diff(self.word_bounds)[self.words], self.text_bounds) + PADDING
+        return _gathered(np.diff(self.word_bounds), self.words, self.text_bounds) + PADDING
 
     def means(self, by_bucket: np.ndarray) -> np.ndarray:
-        return sums(sums(by_bucket[self.buckets], self.word_bounds)[self.words], self.text_bounds) / self.sizes()
+        by_word = _gathered(by_bucket, self.buckets, self.word_bounds)
+        return _gathered(by_word, self.words, self.text_bounds) / self.sizes()
 
     def shares(self, by_text: np.ndarray) -> np.ndarray:
         """The transpose of `means`: per bucket, the sum of each text's value times the bucket's share of that bag."""
-        by_word = np.bincount(self.words, np.repeat(by_text / self.sizes(), np.diff(self.text_bounds)))
-        return np.bincount(self.buckets, np.repeat(by_word, np.diff(self.word_bounds)))
+        by_word = _scattered(by_text / self.sizes(), self.words, self.text_bounds)
+        return _scattered(by_word, self.buckets, self.word_bounds)
 
     def entries(self) -> tuple[np.ndarray, ...]:
         """The bags as a sparse matrix: a text, a bucket, and its count there."""
-        per_word = np.diff(self.word_bounds)[self.words]
+        per_word = self.word_bounds[self.words + 1] - self.word_bounds[self.words]
         texts = np.repeat(np.arange(len(self.text_bounds) - 1), sums(per_word, self.text_bounds))
         cells = texts * BUCKETS + self.buckets[ranges(self.word_bounds[self.words], per_word)]
         cells, counts = np.unique(cells, return_counts=True)
         return cells // BUCKETS, cells % BUCKETS, counts
 
 
-def _blocks(texts: pa.Array) -> Iterator[slice]:
-    return arrays.slices(arrays.unpack(texts)[1], _BLOCK_BYTES)
+def _blocks(bounds: np.ndarray, budget: int = _TRAINING_BLOCK) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Runs of whole items, each with the span of its members and its bounds within that span."""
+    for items in arrays.slices(bounds, budget):
+        own = bounds[items.start : items.stop + 1]
+        yield items, slice(own[0], own[-1]), own - own[0]
+
+
+def _gathered(values: np.ndarray, members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per item, the sum of its members' values."""
+    return np.concatenate([sums(values.take(members[span]), own) for _, span, own in _blocks(bounds)])
+
+
+def _scattered(values: np.ndarray, members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per member, the sum of the values of the items that hold it."""
+    totals = np.zeros(members.max(initial=-1) + 1)
+    for items, span, own in _blocks(bounds):
+        np.add.at(totals, members[span], np.repeat(values[items], np.diff(own)))
+    return totals
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -201,6 +225,17 @@ def _unlike_earlier(texts: pa.Array) -> pa.Array:
     return pa.array(verdicts, pa.bool_())
 
 
+def _units(bags: _Bags, buckets: int, toxic: np.ndarray) -> np.ndarray:
+    """Each vector is trained in units of its own: the rarer and the more telling its n-gram, the longer it may grow."""
+    uses, holders = np.zeros((2, buckets)), np.zeros(buckets, np.int64)
+    for block, span, bounds in _blocks(bags.text_bounds, _TRAINING_BLOCK // 8):
+        text, bucket, count = bags._replace(words=bags.words[span], text_bounds=bounds).entries()
+        # Repeats within a text are evidence too, but less so than uses in different texts.
+        np.add.at(uses.ravel(), toxic[block][text] * buckets + bucket, np.log2(1 + count))
+        np.add.at(holders, bucket, 1)
+    return _relevance(uses) * holders / bags.shares(np.ones(len(toxic)))
+
+
 def _relevance(uses: np.ndarray) -> np.ndarray:
     """How clearly, by a G-test, and how far one label uses each bucket beyond its share."""
     prior = uses.sum(axis=1, keepdims=True) / max(uses.sum(), 1)
@@ -237,7 +272,7 @@ def _fit(
         ]
 
     lengths, softmax, bias = _adam([np.zeros(len(units)), softmax, -sides], gradients, training)
-    return [np.outer(lengths, axis), softmax, bias]
+    return [np.outer(units * lengths, axis), softmax, bias]
 
 
 def _adam(
