@@ -31,7 +31,7 @@ KNOWN_FORMATS = {
 
 def plain_row(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), number, kind, match.end(group))
+        (match.start(), number, kind, match.end())
         for number, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -84,6 +84,13 @@ def test_spans_equal_those_of_a_plain_scan(spark, cluster_like, tmp_path, medium
     assert "Python" not in physical_plan(result)
 
 
+def test_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}"'), (2, f"AKIA{'Z' * 14}SECRET:{'x' * 12}")]
+    result = secret_spans(spark, corpus.write_folder(tmp_path, documents=corpus.documents_table(rows)))
+    expected = ["assign:2:27,hex:11:27", "access:0:24,assign:18:37"]
+    assert_rows(result.select("spans", "base_sha256"), [(s, hashlib.sha256(s.encode()).hexdigest()) for s in expected])
+
+
 def test_known_formats_are_found(spark):
     texts = {kind: f"use {token} now" for kind, token in KNOWN_FORMATS.items()}
     texts |= {"url_password": "db://me:xyzzy@host", "private_key": "-----BEGIN RSA PRIVATE KEY-----\nxyzzy-----END"}

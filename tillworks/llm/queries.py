@@ -95,17 +95,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each generic rule finds, a digest of their spans, and the spans of all rules."""
+    """Per document: how many secrets each generic rule finds, a digest of their spans, and the spans of all rules.
+
+    A generic rule's span is its whole match, so that of an assignment begins with the name.
+    """
+    generic = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def span(secret: Column) -> Column:
+        start = F.when(secret["kind"].isin(generic), secret["match_start"]).otherwise(secret["start"])
+        spelt = F.concat_ws(":", secret["kind"], start, secret["end"])
+        return F.struct(start.alias("start"), secret["rule"].alias("rule"), spelt.alias("spelt"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(
-            F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
-        )
+        return F.array_join(F.sort_array(F.transform(secrets, span))["spelt"], ",")
 
-    generic = [rule.kind for rule in GENERIC_RULES]
     return find_secrets(_texts(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),

@@ -17,7 +17,7 @@ from tillworks.llm.trigrams import candidates, postings, trigram_query, trigrams
 from tillworks.operators.lookup import lookup
 from tillworks.scratch import materialize
 
-SECRETS_TYPE = "array<struct<start: int, rule: int, end: int, kind: string>>"
+SECRETS_TYPE = "array<struct<start: int, rule: int, end: int, kind: string, match_start: int>>"
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,7 @@ def find_secrets(
 ) -> DataFrame:
     """Add `secrets`: each one's `start`, `rule` number, `end` and `kind`, sorted so, in code points, end exclusive.
 
+    `match_start` is where the rule's whole match begins, such as at the name to which the secret is assigned.
     Secrets of different rules may overlap. A null or empty text has none. Rows that share an id are candidates
     together but verified each on its own, and a row without an id is scanned in full. `index` may be stored `postings`
     of these documents; otherwise only the trigrams that the rules ask for are indexed.
@@ -119,9 +120,15 @@ def _spans(text: Column, number: int, rule: SecretRule) -> Column:
     def extracted(group: int) -> Column:
         return lengths(F.regexp_extract_all(text, F.lit(rule.pattern), group))
 
-    def span(end: Column, length: Column) -> Column:
+    def span(match: Column, length: Column) -> Column:
+        end = match["end"]
         fields = {"start": end - length, "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
+        fields["match_start"] = end - match["length"]
         return F.when(length >= rule.min_length, F.struct(*(value.alias(name) for name, value in fields.items())))
 
-    advances = F.zip_with(lengths(F.split(text, rule.pattern)), extracted(0), lambda gap, match: gap + match)
-    return F.array_compact(F.zip_with(running(advances, add), extracted(rule.group), span))
+    def placed(matches: Column) -> Column:
+        advances = F.zip_with(lengths(F.split(text, rule.pattern)), matches, lambda gap, match: gap + match)
+        ends = running(advances, add)
+        return F.zip_with(ends, matches, lambda end, length: F.struct(end.alias("end"), length.alias("length")))
+
+    return F.array_compact(F.zip_with(let(extracted(0), placed), extracted(rule.group), span))
