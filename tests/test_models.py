@@ -8,6 +8,8 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import ask, assert_rows, day_text, instant, order, rows_of, table_rows, write_tables
 from tillworks.models.categories import classify_product_category
@@ -208,3 +210,11 @@ def test_scores_and_elasticities_are_finite_on_awkward_tables(spark, cluster_lik
     assert np.isfinite(scores["score"].to_numpy()).all()
     fitted = estimate_price_elasticity(spark, awkward_dir).collect()
     assert fitted and all(math.isfinite(row.elasticity) and math.isfinite(row.standard_error) for row in fitted)
+
+
+def test_repeat_purchases_are_predicted_in_a_session_that_has_observed_a_query(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    loyal = [order(customer=n, day=f"{month}/5/{year}") for n in range(5) for year in (2023, 2024) for month in (6, 9)]
+    lapsed = [order(customer=n, day="1/5/2022") for n in range(5, 10)]
+    rows = predict_repeat_purchase(spark, write_tables(tmp_path, raw_orders=[*loyal, *lapsed])).collect()
+    assert sorted((row.customer_id, row.probability > 0.5) for row in rows) == [(n, n < 5) for n in range(10)]

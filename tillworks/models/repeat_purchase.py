@@ -3,9 +3,9 @@
 from datetime import date, timedelta
 from math import ceil
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.normalize import dated
@@ -49,11 +49,22 @@ def repeat_probabilities(orders: DataFrame, cutoff: date, last_day: date) -> Dat
         examples = materialize(examples.select("features", examples.ordered_again.cast("double").alias("label")))
         total, repeats = examples.agg(F.count("*"), F.count_if(examples.label == 1)).first()
         if 0 < repeats < total:
-            scored = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5).fit(examples).transform(customers)
-            return scored.select("customer_id", "ordered_again", vector_to_array("probability")[1].alias("probability"))
+            model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5).fit(examples)
+            return customers.select("customer_id", "ordered_again", _probability(model).alias("probability"))
     return customers.select("customer_id", "ordered_again", F.lit((repeats + 1) / (total + 2)).alias("probability"))
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's estimate for `features`, from its coefficients.
+
+    `transform` would send tasks the model's training summary and with it the session, which cannot be serialized once
+    any job has used an `Observation` in it.
+    """
+    features, weights = vector_to_array("features"), model.coefficients.toArray().tolist()
+    margin = sum(features[place] * weight for place, weight in enumerate(weights)) + model.intercept
+    return 1 / (1 + F.exp(-margin))
+
+
 def predict_repeat_purchase(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 7, 1), last_day: date = date(2024, 12, 31)
 ) -> DataFrame:
