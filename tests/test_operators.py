@@ -19,7 +19,7 @@ from tillworks.operators.ordered import SLICE, OrderedGroups
 from tillworks.operators.overlap import overlapping_pairs
 from tillworks.operators.pagerank import pagerank
 from tillworks.operators.pairs import pairs_within
-from tillworks.scratch import materialize
+from tillworks.scratch import Intermediate, materialize
 from tillworks.session import session_settings
 
 
@@ -180,3 +180,15 @@ def test_itemsets_of_any_size(stored, dice):
     counts = Counter(items for basket in baskets for n in range(1, 7) for items in combinations(sorted(basket), n))
     memberships = stored([(n, item) for n, basket in enumerate(baskets) for item in basket], "n int, item string")
     assert_rows(frequent_itemsets(memberships, ["n"], 6), [(list(items), n) for items, n in counts.items() if n >= 6])
+
+
+def test_pagerank_steps_broadcast_nothing(spark, monkeypatch):
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return Intermediate(rows)
+
+    plans: list[str] = []
+    monkeypatch.setattr("tillworks.operators.pagerank.Intermediate", recorded)
+    edges = spark.createDataFrame([(0, 1, 1)], "source long, target long, weight long")
+    assert_rows(pagerank(spark.range(2).toDF("node"), edges), [(0, 1 / 2.85), (1, 1.85 / 2.85)])
+    assert plans and not any("Broadcast" in plan for plan in plans)

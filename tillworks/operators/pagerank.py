@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.lookup import SALT, KeyProfile, copied_for_salts, fits_broadcast, lookup, salted
+from tillworks.operators.lookup import SALT, KeyProfile, copied_for_salts, lookup, salted
 from tillworks.scratch import Intermediate, materialize
-from tillworks.session import shuffle_partitions
+from tillworks.session import shuffle_partitions, tasks_for
 
 # The steps of a stretch are planned as one query.
 STEPS_PER_STRETCH = 5
@@ -34,9 +34,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         raise ValueError("The walk converges only with a damping from 0 up to, but not including, 1.")
     nodes = materialize(nodes)
     moves = materialize(_moves(nodes, edges, damping))
-    tasks = shuffle_partitions(nodes.sparkSession)
-    if fits_broadcast(nodes.withColumn("visits", F.lit(1.0))):
-        return _iterate(nodes, lambda visited: moves.join(F.broadcast(visited), "node"), damping, tolerance)
+    tasks = min(shuffle_partitions(nodes.sparkSession), tasks_for(nodes.sparkSession, moves.count()))
 
     # The edges are salted, shuffled and sorted once and stay where they are; from then on only the visits move.
     # What a lost executor held of them is rebuilt from the shared folder.
@@ -44,7 +42,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     placed = salted(moves, ["node"], hot, tasks).repartition(tasks, *key).sortWithinPartitions(*key).persist()
 
     def walk(visited: DataFrame) -> DataFrame:
-        return placed.join(copied_for_salts(visited, ["node"], hot, tasks).repartition(tasks, *key), key)
+        # The hints rule out a broadcast, which would gather all nodes' visits in one process at every step.
+        return placed.join(copied_for_salts(visited, ["node"], hot, tasks).repartition(tasks, *key).hint("merge"), key)
 
     try:
         return _iterate(nodes, walk, damping, tolerance)
@@ -68,7 +67,7 @@ def _iterate(nodes: DataFrame, walk: Callable[[DataFrame], DataFrame], damping:
         for _ in range(STEPS_PER_STRETCH):
             visited = step(visited)
         newest = {"results": F.col("visits"), "movements": F.col("visits") - start}
-        advanced = state.join(visited, "node").select("node", *map(_remembered, newest, newest.values()))
+        advanced = state.join(visited.hint("merge"), "node").select("node", *map(_remembered, newest, newest.values()))
         outdated, written = written, Intermediate(advanced)
         if outdated:
             outdated.remove()

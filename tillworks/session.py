@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A task sorts or aggregates this many narrow rows in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,3 +48,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep the cores busy, and to leave each with `ROWS_PER_TASK` of these rows at most."""
+    return max(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), -(-rows // ROWS_PER_TASK))
