@@ -1,13 +1,16 @@
 """Helpers for building source tables and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plain_sql import with_readings
 from tillworks.schemas import CUSTOMER_ATTRIBUTES, RAW_PRODUCT_COLUMNS
@@ -137,3 +140,19 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, *, orde
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, how many tasks each of the block's stages ran."""
+    context = spark.sparkContext
+
+    def next_stage() -> int:
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()[0]
+
+    tasks, before = [], next_stage()
+    yield tasks
+    after = next_stage()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = map(context.statusTracker().getStageInfo, range(before + 1, after))
+    tasks.extend(stage.numCompletedTasks for stage in stages if stage)

@@ -14,6 +14,7 @@ from tillworks.mining.products import distinct_purchases, similar_products
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.scratch import materialize
+from tillworks.session import shuffle_partitions, shuffles_sized_for
 from tillworks.sources.extracts import read_orders
 
 # Two products are related if this many customers, and this share of all their buyers, bought both.
@@ -58,13 +59,26 @@ def _ranks_to_consider(histories: DataFrame, picks: int) -> DataFrame:
 
 def recommendations(orders: DataFrame, cutoff: date, picks: int) -> DataFrame:
     """For everyone who ordered before `cutoff`, the `picks` best-scoring products that are new to them."""
-    key = ["customer_id", "product_id"]
     purchases = distinct_purchases(orders.where(F.col("order_date") < cutoff))
-    histories = purchases.groupBy("customer_id").agg(F.count("*").alias("products"))
     bestsellers = materialize(_bestseller_list(purchases))
     rules = materialize(association_rules(purchases))
+    with shuffles_sized_for(orders.sparkSession, _count_candidates(purchases, rules, picks)):
+        return materialize(_best_picks(purchases, rules, bestsellers, picks))
+
+
+def _count_candidates(purchases: DataFrame, rules: DataFrame, picks: int) -> int:
+    """About how many suggestions the rules and the bestseller list make. They far outnumber the purchases."""
+    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    by_rule = rules.join(buyers.hint("merge"), "product_id").agg(F.sum("buyers")).first()[0] or 0
+    return by_rule + purchases.agg(F.count("*") + picks * F.approx_count_distinct("customer_id")).first()[0]
 
-    by_rule = lookup(purchases, rules, "product_id", "inner").select("customer_id", "suggestion", "confidence")
+
+def _best_picks(purchases: DataFrame, rules: DataFrame, bestsellers: DataFrame, picks: int) -> DataFrame:
+    key = ["customer_id", "product_id"]
+    histories = purchases.groupBy("customer_id").agg(F.count("*").alias("products"))
+    spread = purchases.repartition(shuffle_partitions(purchases.sparkSession), *key)
+    by_rule = lookup(spread, rules, "product_id", "inner", profile=purchases)
+    by_rule = by_rule.select("customer_id", "suggestion", "confidence")
     by_rank = lookup(_ranks_to_consider(histories, picks), bestsellers, "rank", "inner").select(*key, F.lit(0.0))
     candidates = (
         by_rule.union(by_rank)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.lookup import lookup
 from tillworks.operators.pairs import CROWD, pairs_within, with_crowd
 from tillworks.scratch import materialize
+from tillworks.session import shuffles_sized_for
 
 PAIR = ("item_a", "item_b", "size_a", "size_b")
 
@@ -36,7 +37,8 @@ def overlapping_pairs(
     items = materialize(_prefixes(tiered, least_size, qualifies))
     members = materialize(lookup(tiered, items, "item", "inner", profile=memberships))
     in_prefix = F.col("tier") <= F.col("reach")
-    candidates = materialize(_candidates(members.where(in_prefix), group, qualifies))
+    with shuffles_sized_for(members.sparkSession, _rows_and_pairs(members.where(in_prefix), group)):
+        candidates = materialize(_candidates(members.where(in_prefix), group, qualifies))
 
     sat_out = members.where(~in_prefix).select(*group, F.col("item").alias("absent"))
     crowded = members.where(F.col("tier") > 0).select(*group, F.col("item").alias("partner"))
@@ -67,6 +69,12 @@ def _prefixes(tiered: DataFrame, least_size: int, qualifies: Qualifies) -> DataF
     )
 
 
+def _rows_and_pairs(rows: DataFrame, group: Sequence[str]) -> int:
+    """The number of rows plus that of their pairs within groups."""
+    size = F.col("count")
+    return (rows.groupBy(*group).count().agg(F.sum(size * (size + 1))).first()[0] or 0) // 2
+
+
 def _candidates(prefixes: DataFrame, group: Sequence[str], qualifies: Qualifies) -> DataFrame:
     """The pairs that can still qualify, with the groups `shared` up to the lower of their two reaches.
 

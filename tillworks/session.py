@@ -1,7 +1,7 @@
 """Spark session settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +53,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """Enough tasks to keep the cores busy, and to leave each with `ROWS_PER_TASK` of these rows at most."""
     return max(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), -(-rows // ROWS_PER_TASK))
+
+
+def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Queries that run within this block spread each shuffle over `tasks_for` these rows.
+
+    Adaptive execution goes by the compressed bytes that a task reads, not by the rows that it makes of them, and it
+    never splits an aggregation or a window.
+    """
+    tasks = str(tasks_for(spark, rows))
+    settings = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return session_settings(spark, settings)
