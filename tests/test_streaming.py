@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, instant, order, table_rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, instant, order, table_rows, tasks_per_stage
 from tillworks.jobs import JOBS
 from tillworks.plain_sql import plain_sql
 from tillworks.plans.publish import publish
@@ -126,6 +126,17 @@ def test_last_record_of_the_latest_file_is_served_whenever_it_arrives(spark, lak
     assert_rows(orders.rejected_order_files(lake, "order_versions").read().select("file_name"), [("11~bad",)])
 
 
+def test_small_files_do_not_take_a_task_each(spark, empty_dir, landing):
+    ids = range(20 * spark.sparkContext.defaultParallelism + 40)
+    for id in ids:
+        landing.place("orders", f"{id}.json").write_text(json.dumps([order(id)], default=str))
+    options = StreamOptions(lake_root=landing.options.lake_root, landing_dir=landing.options.landing_dir)
+    with tasks_per_stage(spark) as tasks:
+        served = orders.stream_files_to_serving(spark, empty_dir, options=options)
+    assert_rows(served.select("id"), [(id,) for id in ids])
+    assert max(tasks) < len(ids) / 2
+
+
 def test_late_order_unites_two_spells(spark, empty_dir, landing):
     def spells():
         return stream_customer_buying_spells(spark, empty_dir, options=landing.options).select("orders", "units")

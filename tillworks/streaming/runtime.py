@@ -26,6 +26,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Spark looks up every file of a micro-batch again before it reads them, by default in a task for each, up to 10,000.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -68,12 +70,15 @@ class StreamingJob:
         interval = self.options.interval
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         unset = {name: value for name, value in STATE_ON_DISK.items() if not self.spark.conf.get(name, None)}
-        with session_settings(self.spark, unset):
-            query = writer.option("checkpointLocation", self.lake.folder("checkpoints", self.name)).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        listing_tasks = self.spark.conf.get(LISTING_TASKS, None) or str(2 * self.spark.sparkContext.defaultParallelism)
+        # A file source reads this setting from the caller's session at every batch, not from the query's copy.
+        with session_settings(self.spark, {LISTING_TASKS: listing_tasks}):
+            with session_settings(self.spark, unset):
+                query = writer.option("checkpointLocation", self.lake.folder("checkpoints", self.name)).start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def run_batches(self, rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
         """Hand each micro-batch's new or changed rows to `handle`, with a tag that a replay of the batch has too."""
