@@ -28,3 +28,8 @@ def test_recommendations_take_tasks_by_their_suggestions(most_tasks):
     """Each of the 56 purchases leads to 7 suggestions."""
     orders = [order(customer=one, product=other) for one in range(8) for other in range(8) if one != other]
     assert most_tasks("recommend_products", orders, 14) >= 56 * 7 / 14
+
+
+def test_weekly_card_use_takes_tasks_by_its_orders(most_tasks):
+    orders = [order(id, customer=id % 7, card=f"made-up-{id % 3}", day=f"1/{id % 28 + 1}/2024") for id in range(100)]
+    assert most_tasks("card_velocity_alerts", orders, 10) >= 2 * 100 / 10

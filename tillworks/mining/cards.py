@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.orders import card_token
 from tillworks.operators.normalize import dated
+from tillworks.scratch import materialize
+from tillworks.session import shuffles_sized_for
 from tillworks.sources.extracts import read_orders
 
 WINDOW_DAYS = 7
@@ -17,6 +19,12 @@ def weekly_card_use(orders: DataFrame) -> DataFrame:
     a week after it last appeared; the distinct count is the running sum of those entries and exits. Both
     windows have at most one row per day, however much a stand-in card is used.
     """
+    # An order is sighted twice: by its id and by its customer.
+    with shuffles_sized_for(orders.sparkSession, 2 * orders.count()):
+        return materialize(_running_counts(orders))
+
+
+def _running_counts(orders: DataFrame) -> DataFrame:
     card_and_day = {"card": card_token(F.col("credit_card")), "day": F.unix_date("order_date")}
     uses = dated(orders).withColumns(card_and_day).dropna(subset=["card"])
     sightings = uses.unpivot(["card", "day"], ["id", "customer_id"], "kind", "value").distinct()
