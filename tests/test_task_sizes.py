@@ -33,3 +33,8 @@ def test_recommendations_take_tasks_by_their_suggestions(most_tasks):
 def test_weekly_card_use_takes_tasks_by_its_orders(most_tasks):
     orders = [order(id, customer=id % 7, card=f"made-up-{id % 3}", day=f"1/{id % 28 + 1}/2024") for id in range(100)]
     assert most_tasks("card_velocity_alerts", orders, 10) >= 2 * 100 / 10
+
+
+def test_suspicion_scores_take_tasks_by_their_orders(most_tasks):
+    orders = [order(id, customer=id % 7, quantity=id, card=f"made-up-{id % 3}") for id in range(100)]
+    assert most_tasks("score_suspicious_orders", orders, 10) >= 2 * 100 / 10

@@ -13,6 +13,7 @@ from tillworks.mining.cards import weekly_card_use
 from tillworks.operators.lookup import KeyProfile, lookup
 from tillworks.operators.sales import sales_lines
 from tillworks.scratch import materialize
+from tillworks.session import shuffles_sized_for
 from tillworks.sources.extracts import read_catalogue, read_customers, read_orders
 
 # The signals behind each part of the score. A part takes its most surprising signal.
@@ -84,7 +85,8 @@ def learned_surprises(signals: DataFrame) -> DataFrame:
 
 def suspicion_scores(orders: DataFrame, catalogue: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order row: its surprise in bits for amount, card and timing, their sum, and the largest."""
-    signals = materialize(order_signals(orders, catalogue, customers))
+    with shuffles_sized_for(orders.sparkSession, orders.count()):
+        signals = materialize(order_signals(orders, catalogue, customers))
     surprises = materialize(learned_surprises(signals))
 
     def surprise(signal: str) -> Column:
