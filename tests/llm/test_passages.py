@@ -13,6 +13,7 @@ from tillworks.llm import seeds
 from tillworks.llm.chaining import Anchor, anchors_of, collinear_chains, edit_distance
 from tillworks.llm.passages import cut_repeated_passages
 from tillworks.llm.queries import repeated_passages
+from tillworks.session import session_settings
 
 
 def cut(spark, texts: list[str]) -> list:
@@ -169,6 +170,33 @@ def test_passes_follow_the_matches_per_word_and_not_the_size_of_the_corpus():
     assert [seeds.passes_for(words // 22, words, 100) for words in (0, 10**4, 10**8, 10**12)] == [1, 1, 5, 5]
 
 
+def test_parcels_do_not_grow_with_the_square_of_the_partitions(spark, monkeypatch):
+    parcels = []
+
+    def counted(rows):
+        written = scratch.Intermediate(rows)
+        parcels.append(written.rows.count() if "parcel" in rows.columns else 0)
+        return written
+
+    monkeypatch.setattr(seeds, "Intermediate", counted)
+    texts = corpus.documents(spark, enumerate([prose(400, 0)] * 60)).selectExpr("doc_id as key", "text")
+    many = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many):
+        blocks = scratch.materialize(seeds.word_blocks(texts))
+        pairs = sorted(seeds.shared_anchors(blocks, 4).collect())
+    assert pairs == [(key, 0, [[0, 0, 400]]) for key in range(1, 60)]
+    assert 0 < sum(parcels) <= 3 * blocks.count()
+
+
+def test_relayed_seeds_lead_to_their_first_occurrence(spark, monkeypatch):
+    monkeypatch.setattr("tillworks.llm.parcels.FAN_OUT", 3)
+    monkeypatch.setattr(seeds, "_BLOCK_WORDS", 200)
+    texts = corpus.documents(spark, [(key, f"{prose(key, 100 + key)} {prose(60, key % 7)}") for key in range(40)])
+    blocks = scratch.materialize(seeds.word_blocks(texts.selectExpr("doc_id as key", "text")))
+    pairs = sorted(seeds.shared_anchors(blocks, 4).collect())
+    assert pairs == [(key, key % 7, [[key, key % 7, 60]]) for key in range(7, 40)]
+
+
 def test_odd_rows(spark):
     text, long, periodic = prose(60, 1), prose(200_000, 2), "la " * 3000
     untouched = [

@@ -15,6 +15,8 @@ SPACE = ord(" ")
 # Odd multipliers: the golden ratio for the polynomial, and those of the SplitMix64 finaliser.
 _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# This many hashes stay in a processor's cache from one step to the next.
+_HASHED_AT_ONCE = 2**14
 
 
 def unpack(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +84,21 @@ def range_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.nd
     return hash_ranges
 
 
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` values from each place on, with zeros beyond the end. Its leading bits are mixed best."""
+    hashes = np.zeros(len(values) + width - 1, np.uint64)
+    np.multiply(values, np.uint64(_MIXERS[0]), out=hashes[: len(values)])
+    for start in range(0, len(values), _HASHED_AT_ONCE):
+        single = wide = hashes[start : start + _HASHED_AT_ONCE + width - 1]
+        covered = 1
+        for digit in f"{width:b}"[1:]:
+            wide, covered = wide[:-covered] * np.uint64(pow(_BASE, covered, 2**64)) + wide[covered:], 2 * covered
+            if digit == "1":
+                wide, covered = wide[:-1] * np.uint64(_BASE) + single[covered:], covered + 1
+        hashes[start : start + len(wide)] = wide
+    return hashes[: len(values)]
+
+
 class Words(NamedTuple):
     """The words of some texts, with A-Z in lower case. In `data` every word ends with exactly one space."""
 

@@ -5,7 +5,7 @@ block asks once for each of its distinct seeds, in the bucket of that seed's has
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ShortType, StructField, StructType
 
-from tillworks.llm.arrays import Words, bounds_of, byte_strings, in_blocks, range_hasher, ranges, slices, unpack
+from tillworks.llm.arrays import Words, bounds_of, byte_strings, in_blocks, ranges, slices, unpack, window_hashes
 from tillworks.llm.chaining import LOOKAHEAD, Anchor
+from tillworks.llm.parcels import PARCELS, Route, sorted_records, stable_sort, unpacked
 from tillworks.operators.lookup import lookup
 from tillworks.scratch import Intermediate, in_passes, materialize
-from tillworks.session import shuffle_partitions
 
 WORD_HASH = np.dtype(np.uint32)
 _TEXT_BYTES = 2**18
@@ -29,8 +29,8 @@ _PARTS = 3
 _WORDS_PER_DOUBT = 100
 # A corpus of fewer words may take as much working space as one of this many.
 _SMALL_CORPUS_WORDS = 2**25
-_QUESTION = np.dtype([("seed", "<u8"), ("text", "<i4"), ("place", "<i4")])
-_ANSWER = np.dtype([("text", "<i4"), ("place", "<i4"), ("source", "<i8"), ("source_place", "<i4")])
+# Seeds are hashed to this many values, so that a signed long holds any of them.
+_SEED_VALUES = 2**63
 
 
 def word_blocks(texts: DataFrame) -> DataFrame:
@@ -91,19 +91,21 @@ def shared_anchors(
     A pair is left out if it has one anchor only, and the words beside it show that it cannot align to `least_words`.
     """
     words = count_words(blocks)
-    buckets = max(2 * shuffle_partitions(blocks.sparkSession), words // (_PARTS * _BLOCK_WORDS))
-    parts = []
-    for part in range(_PARTS):
-        ask = partial(_ask, seed_words=seed_words, part=part, buckets=buckets)
-        questions = blocks.drop("keys").mapInArrow(ask, "bucket long, block long, parcel binary")
-        parts.append(Intermediate(questions.groupBy("bucket").applyInArrow(_answer, "block long, parcel binary")))
+    to_blocks = Route(sorted(row.block for row in blocks.select("block").collect()))
+    buckets = _PARTS * (words // (_PARTS * _BLOCK_WORDS) + 1)
+    least_hashes = np.array([_SEED_VALUES * bucket // buckets for bucket in range(buckets)]).reshape(_PARTS, -1)
+    parts = [
+        Intermediate(_first_occurrences(blocks, seed_words, part, Route(least_hashes[part]), to_blocks))
+        for part in range(_PARTS)
+    ]
 
     key_type = blocks.schema["keys"].dataType.elementType.simpleString()
 
     def fuse(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _anchors(block, answers, seed_words, least_seeds, within, least_words)
 
-    answered = blocks.groupBy("block").cogroup(reduce(DataFrame.union, (part.rows for part in parts)).groupBy("block"))
+    parcels = reduce(DataFrame.union, (part.rows for part in parts))
+    answered = blocks.groupBy("block").cogroup(parcels.withColumnRenamed("receiver", "block").groupBy("block"))
     columns = f"key {key_type}, number long, anchors array<array<int>>, in_doubt boolean, block long, text long"
     pairs = Intermediate(answered.applyInArrow(fuse, columns))
     for part in parts:
@@ -117,6 +119,21 @@ def shared_anchors(
     return lookup(kept, sources.select("number", "source"), "number", "inner").select("key", "source", "anchors")
 
 
+def _first_occurrences(blocks: DataFrame, seed_words: int, part: int, to_buckets: Route, to_blocks: Route) -> DataFrame:
+    """Parcels that tell each block which seeds of this `part` an earlier block holds, and where they were first."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            sender = to_blocks.rank(block["block"][0].as_py())
+            yield from to_buckets.packed(sender, _questions(block, seed_words, part)).to_batches()
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        return to_blocks.packed(to_buckets.rank(bucket["receiver"][0].as_py()), _answers(unpacked(bucket)))
+
+    questions = to_buckets.relayed(blocks.drop("keys").mapInArrow(ask, PARCELS))
+    return to_blocks.relayed(questions.groupBy("receiver").applyInArrow(answer, PARCELS))
+
+
 def _extensible(pairs: DataFrame, sources: DataFrame, blocks: DataFrame) -> DataFrame:
     """The pairs that share two words in a row beside their one anchor. Each place in a source is looked up once."""
 
@@ -143,9 +160,7 @@ def _extensible(pairs: DataFrame, sources: DataFrame, blocks: DataFrame) -> Data
 def _flanks(block: pa.Table, text: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
     """Short hashes of the word pairs that an alignment looks at before and after each anchor, told apart by side."""
     bounds = bounds_of(block["lengths"][0].values.to_numpy())
-    words = np.frombuffer(block["words"][0].as_py(), WORD_HASH)
-    starts = np.arange(max(len(words) - 1, 0))
-    hashes = range_hasher(words)(starts, starts + 2).astype(np.int16)
+    hashes = (window_hashes(np.frombuffer(block["words"][0].as_buffer(), WORD_HASH), 2) >> 48).astype(np.int16)
     first, beyond = bounds[text] + start, bounds[text] + start + length
     low, high = np.maximum(first - LOOKAHEAD - 1, bounds[text]), np.minimum(beyond + LOOKAHEAD + 1, bounds[text + 1])
     counts = np.maximum([first - low - 1, high - beyond - 1], 0)
@@ -154,38 +169,31 @@ def _flanks(block: pa.Table, text: np.ndarray, start: np.ndarray, length: np.nda
 
 
 def _seeds(block: pa.RecordBatch | pa.Table, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all seeds of one block, and each text's bounds among them."""
+    """The hash of the seed at each word of a block, or `_SEED_VALUES` if its text ends too soon; the texts' bounds."""
     lengths = block["lengths"][0].values.to_numpy()
-    counts = np.maximum(lengths - seed_words + 1, 0)
-    starts = ranges(bounds_of(lengths)[:-1], counts)
-    words = np.frombuffer(block["words"][0].as_py(), WORD_HASH)
-    return range_hasher(words)(starts, starts + seed_words), bounds_of(counts)
-
-
-def _ask(batches: Iterator[pa.RecordBatch], seed_words: int, part: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct seeds with their first place in it, in a parcel per bucket."""
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        seeds, bounds = _seeds(block, seed_words)
-        chosen = np.flatnonzero(seeds % _PARTS == part)
-        chosen = chosen[_first_equal(seeds[chosen]) == np.arange(len(chosen))]
-        text = _owners(bounds)[chosen]
-        questions = np.rec.fromarrays([seeds[chosen], text, chosen - bounds[text]], dtype=_QUESTION)
-        bucket = (seeds[chosen] // _PARTS % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        bucket, parcels = _packed(bucket[order], questions.take(order))
-        yield pa.record_batch({"bucket": bucket, "block": pa.repeat(block["block"][0], len(bucket)), "parcel": parcels})
-
-
-def _answer(bucket: pa.Table) -> pa.Table:
-    """For each block, a parcel with the first occurrences of those of its seeds that an earlier block holds."""
-    bucket = bucket.sort_by("block")
-    questions, counts = _unpacked(bucket["parcel"], _QUESTION)
-    block, text, place = np.repeat(bucket["block"].to_numpy(), counts), questions["text"], questions["place"]
-    first = _first_equal(questions["seed"])
-    later = np.flatnonzero(first != np.arange(len(first)))
-    first = first[later]
-    answers = np.rec.fromarrays([text[later], place[later], block[first] + text[first], place[first]], dtype=_ANSWER)
-    return pa.table([*_packed(block[later], answers)], ["block", "parcel"])
+    bounds, too_late = bounds_of(lengths), np.minimum(lengths, seed_words - 1)
+    seeds = window_hashes(np.frombuffer(block["words"][0].as_buffer(), WORD_HASH), seed_words)
+    seeds >>= 1
+    seeds[ranges(bounds[1:] - too_late, too_late)] = _SEED_VALUES
+    return seeds, bounds
+
+
+def _questions(block: pa.RecordBatch, seed_words: int, part: int) -> list[np.ndarray]:
+    """A block's distinct seeds of one part, in order, with the number of the text and the place that each is first."""
+    seeds, bounds = _seeds(block, seed_words)
+    chosen = np.flatnonzero((seeds >= _SEED_VALUES * part // _PARTS) & (seeds < _SEED_VALUES * (part + 1) // _PARTS))
+    seeds, order = stable_sort(seeds[chosen])
+    firsts = _equal_runs(seeds)[:-1]
+    chosen = chosen[order[firsts]]
+    text = _owners(bounds)[chosen].astype(np.int64)
+    return [seeds[firsts], block["block"][0].as_py() + text, chosen - bounds[text]]
+
+
+def _answers(questions: np.ndarray) -> list[np.ndarray]:
+    """By number, the number and place of each question whose seed was asked for before, and those of its first."""
+    seeds, number, place = questions
+    later, first = _recurrences(seeds)
+    return sorted_records([number[later], place[later], number[first], place[first]])
 
 
 def _anchors(
@@ -193,18 +201,25 @@ def _anchors(
 ) -> pa.Table:
     """Per text and source `number`, the start, source start and length of each run of matches on one diagonal."""
     seeds, bounds = _seeds(block, seed_words)
-    text = _owners(bounds)
-    number, place = block["block"][0].as_py() + text, np.arange(len(seeds)) - bounds[text]
-    answers, _ = _unpacked(parcels["parcel"], _ANSWER)
-    source, source_place, answered = number.copy(), place.copy(), bounds[answers["text"]] + answers["place"]
-    source[answered], source_place[answered] = answers["source"], answers["source_place"]
-
-    first = _first_equal(seeds)
-    is_matched = source[first] != number
-    at, before = np.flatnonzero(is_matched), bounds_of(is_matched)
+    text, first_number = _owners(bounds), block["block"][0].as_py()
+    answers = unpacked(parcels).view(np.int64) if len(parcels) else np.empty((4, 0), np.int64)
+    answered = bounds[answers[0] - first_number] + answers[1]
+    later, first = _recurrences(seeds)
+
+    # A seed's origin is its first occurrence in the block, unless an answer leads on from there to an earlier block.
+    sources = np.concatenate([answers[2], text[first].astype(np.int64) + first_number])
+    source_places = np.concatenate([answers[3], first - bounds[text[first]]])
+    origin = np.full(len(seeds), -1, np.int32)
+    origin[first] = np.arange(len(answered), len(sources))
+    origin[answered] = np.arange(len(answered))
+    origin[later] = origin[first]
+    at = np.flatnonzero(origin >= 0)
+    at = at[sources[origin[at]] - first_number != text[at]]
+
     low, high = np.maximum(at - within, bounds[text[at]]), np.minimum(at + within + 1, bounds[text[at] + 1])
-    at = at[before[high] - before[low] >= least_seeds]
-    text, place, source, source_place = text[at], place[at], source[first[at]], source_place[first[at]]
+    at = at[np.searchsorted(at, high) - np.searchsorted(at, low) >= least_seeds]
+    text, source, source_place = text[at].astype(np.int64), sources[origin[at]], source_places[origin[at]]
+    place = at - bounds[text]
 
     runs = _equal_runs(text, source, place - source_place, place - np.arange(len(at)))
     order = np.lexsort((source[runs[:-1]], text[runs[:-1]]))
@@ -228,15 +243,17 @@ def _anchors(
 
 
 def _owners(bounds: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    """For each element, the index of the item that it belongs to."""
+    return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
 
 
-def _first_equal(values: np.ndarray) -> np.ndarray:
-    """For each value, the index of the first that equals it."""
-    codes = pa.array(values).dictionary_encode().indices.to_numpy()
-    firsts = np.full(len(values), len(values))
-    np.minimum.at(firsts, codes, np.arange(len(values)))
-    return firsts[codes]
+def _recurrences(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each seed that equals an earlier one, and that of the first such."""
+    seeds, order = stable_sort(seeds)
+    seeds = seeds[: np.searchsorted(seeds, np.uint64(_SEED_VALUES))]
+    later = np.flatnonzero(seeds[1:] == seeds[:-1]) + 1
+    runs = _equal_runs(seeds[later])
+    return order[later], np.repeat(order[later[runs[:-1]] - 1], np.diff(runs))
 
 
 def _equal_runs(*columns: np.ndarray) -> np.ndarray:
@@ -244,16 +261,3 @@ def _equal_runs(*columns: np.ndarray) -> np.ndarray:
     is_bound = np.ones(len(columns[0]) + 1, bool)
     is_bound[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     return np.flatnonzero(is_bound)
-
-
-def _packed(addresses: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """A parcel for each run of equal addresses. It holds all first bytes, then all second ones, to compress well."""
-    cells, bounds = np.asarray(records).view(np.uint8).reshape(-1, records.itemsize), _equal_runs(addresses)
-    parcels = [cells[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())]
-    return addresses[bounds[:-1]].astype(np.int64), pa.array(parcels, pa.binary())
-
-
-def _unpacked(parcels: pa.ChunkedArray, record: np.dtype) -> tuple[np.ndarray, list[int]]:
-    """The records of all parcels in a row, and how many each held."""
-    cells = [np.frombuffer(parcel, np.uint8).reshape(record.itemsize, -1).T for parcel in parcels.to_pylist()]
-    return np.frombuffer(b"".join(some.tobytes() for some in cells), record), [*map(len, cells)]
