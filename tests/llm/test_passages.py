@@ -1,6 +1,7 @@
 import random
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,8 @@ from tests.llm.corpus import prose
 from tests.support import assert_rows, table_rows
 from tillworks import scratch
 from tillworks.llm import seeds
-from tillworks.llm.chaining import Anchor, anchors_of, collinear_chains, edit_distance
+from tillworks.llm.chaining import Anchor, align_chain, anchors_of, collinear_chains, edit_distance
+from tillworks.llm.evidence import cut_out_excerpts, leads_in
 from tillworks.llm.passages import cut_repeated_passages
 from tillworks.llm.queries import repeated_passages
 from tillworks.session import session_settings
@@ -197,6 +199,56 @@ def test_relayed_seeds_lead_to_their_first_occurrence(spark, monkeypatch):
     assert pairs == [(key, key % 7, [[key, key % 7, 60]]) for key in range(7, 40)]
 
 
+def leads_of(cases: list[tuple[str, str, list[Anchor]]]) -> dict:
+    """The leads that remain of texts with a source of up to 320 words each and their anchors, by the case's index."""
+    texts, sources, anchors = zip(*cases, strict=True)
+    excerpts = cut_out_excerpts(pa.array(sources), pa.array([[6, 5, 4, 3, 2, 1, 0]] * len(cases))).to_pylist()
+    source = {"source": {"place": 0, "digest": 0}, "source_id": 0, "seed_words": 4}
+    pieces = [
+        [source | excerpt | {"anchors": [*map(list, own)] if excerpt["excerpt"] == 1 else None} for excerpt in some]
+        for some, own in zip(excerpts, anchors, strict=True)
+    ]
+    return dict(leads_in(*seeds.word_hashes(pa.array(texts)), pa.array(pieces), 12, 0.1))
+
+
+def test_phrases_that_recur_by_chance_are_not_aligned_one_by_one():
+    def around_phrases(gap: int, seed: int) -> str:
+        return f"{prose(10, seed)} {prose(4, 1)} {prose(gap, seed + 1)} {prose(4, 2)}"
+
+    def case(gap: int) -> tuple:
+        return around_phrases(gap, 10), around_phrases(gap, 20), [Anchor(10, 10, 4), Anchor(14 + gap, 14 + gap, 4)]
+
+    assert [*leads_of([case(200), case(2), case(100)])] == [1]
+
+
+def test_anchors_that_are_extended_together_align_as_they_do_alone():
+    dice, cases = random.Random(0), []
+
+    def some(lengths: tuple[int, ...] = (0, 1, 3, 12, 70)) -> list[str]:
+        return [f"w{dice.randrange(vocabulary)}" for _ in range(dice.choice(lengths))]
+
+    for vocabulary in [2, 5, 40] * 2000:
+        shared, near, heads = some((4, 5, 9, 11, 12, 90)), some((0, 0, 2, 3, 9)), [some(), some()]
+        text, source = (" ".join([*head, *shared, *some((0, 1, 2, 8)), *near, *some()]) for head in heads)
+        skipped = dice.randrange(len(shared) - 3)
+        cases.append((text, source, [Anchor(len(heads[0]) + skipped, len(heads[1]) + skipped, 4)]))
+    leads = leads_of(cases)
+    for number, (text, source, chain) in enumerate(cases):
+        expected = [*align_chain(chain, text.split(), source.split(), 64, 0.8, 50)]
+        if number not in leads:
+            assert all(part.end - part.start < 12 for part in expected)
+        elif leads[number].alone:
+            assert [*leads[number].alone.values()] == expected
+    assert 0 < sum(bool(lead.alone) for lead in leads.values()) < len(leads) < len(cases)
+
+
+def test_words_have_the_same_hash_just_if_they_are_the_same():
+    words = ["a" * before + sign + "a" * after for before in range(20) for after in range(20) for sign in "abB\0é"]
+    hashes = seeds.word_hashes(pa.array([" ".join(words), None, "\n".join(words)]))[0].tolist()
+    lowered = [word.lower() for word in words] * 2
+    assert len({*lowered}) == len({*hashes}) == len({*zip(lowered, hashes, strict=True)})
+
+
 def test_odd_rows(spark):
     text, long, periodic = prose(60, 1), prose(200_000, 2), "la " * 3000
     untouched = [

@@ -75,15 +75,18 @@ def range_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.nd
     inverse_powers = np.cumprod(np.full(len(values) + 1, pow(_BASE, -1, 2**64), np.uint64))
 
     def hash_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        hashes = (prefixes[ends] - prefixes[starts]) * inverse_powers[starts]
-        for mixer in _MIXERS:
-            hashes ^= hashes >> 31
-            hashes *= np.uint64(mixer)
-        return hashes ^ hashes >> 31
+        return _mixed((prefixes[ends] - prefixes[starts]) * inverse_powers[starts])
 
     return hash_ranges
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    for mixer in _MIXERS:
+        hashes ^= hashes >> 31
+        hashes *= np.uint64(mixer)
+    return hashes ^ hashes >> 31
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of the `width` values from each place on, with zeros beyond the end. Its leading bits are mixed best."""
     hashes = np.zeros(len(values) + width - 1, np.uint64)
@@ -120,7 +123,19 @@ class Words(NamedTuple):
         return cls(data[1:][in_word[1:] | in_word[:-1]], bounds_of(ends - starts + 1), text_bounds)
 
     def hashes(self) -> np.ndarray:
-        return range_hasher(self.data)(self.bounds[:-1], self.bounds[1:])
+        """A 64-bit hash of each word, taken over eight bytes at a time."""
+
+        def hashed(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            own = octets[starts] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+            return _mixed(own + left.view(np.uint64) * np.uint64(_BASE))
+
+        octets = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=1)
+        starts, lengths = self.bounds[:-1], np.diff(self.bounds) - 1
+        hashes, long = hashed(starts, lengths), np.flatnonzero(lengths > 8)
+        more = (lengths[long] - 1) // 8
+        word, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+        hashes[long] += sums(hashed(starts[word] + skipped, lengths[word] - skipped), bounds_of(more))
+        return hashes
 
 
 def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:

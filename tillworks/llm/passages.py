@@ -15,27 +15,29 @@ working space in proportion to the corpus, and of each pass only the places of i
 """
 
 import math
-from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import Words, word_spans
-from tillworks.llm.chaining import ROUNDING, Alignment, Anchor, align_chain, collinear_chains, fused
+from tillworks.llm.arrays import list_bounds, slices, unpack, word_spans
+from tillworks.llm.chaining import ROUNDING, Alignment, align_chain, collinear_chains, fused
 from tillworks.llm.columns import ROW, document_key, id_in, per_row, unwrapped, wrapped
-from tillworks.llm.seeds import WORD_HASH, count_words, passes_for, shared_anchors, word_blocks
+from tillworks.llm.evidence import EXCERPT_WORDS, EXCERPTS_TYPE, Lead, cut_out_excerpts, excerpts_around, leads_in
+from tillworks.llm.seeds import count_words, passes_for, shared_anchors, word_blocks, word_hashes
 from tillworks.operators.lookup import KeyProfile, lookup
 from tillworks.scratch import Intermediate, in_passes, materialize, outcome_of
 
-# Sources travel in excerpts of this many words, which is also how far an alignment can run on beyond its seeds.
-EXCERPT_WORDS = 64
 PASSAGES_TYPE = "array<struct<start: long, end: long, words: long, source_id: long, identity: double>>"
 _STRETCHES_TYPE = "array<struct<first: long, beyond: long, source_id: long, identity: double>>"
+_STRETCH = pa.struct({"first": pa.int64(), "beyond": pa.int64(), "source_id": pa.int64(), "identity": pa.float64()})
 # A pass delivers one excerpt for this many words of the corpus, and so about their size on disk.
 _WORDS_PER_DELIVERY = 80
+_BYTES_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -88,96 +90,91 @@ def _repeats(texts: DataFrame, search: PassageSearch) -> DataFrame:
     blocks = Intermediate(word_blocks(texts))
     words = count_words(blocks.rows)
 
-    def chains_of(seed_words: int, *conditions: int) -> DataFrame:
-        return _chains(shared_anchors(blocks.rows, seed_words, *conditions), seed_words, search.gap_cost)
+    def pairs_of(seed_words: int, *conditions: int) -> DataFrame:
+        pairs = shared_anchors(blocks.rows, seed_words, *conditions)
+        return pairs.withColumns({"seed_words": F.lit(seed_words), "excerpts": excerpts_around(F.col("anchors"))})
 
-    full = outcome_of(chains_of, search.min_words)
-    short = outcome_of(chains_of, search.seed_words, search.least_seeds, 2 * search.min_words, search.min_part_words)
+    full = outcome_of(pairs_of, search.min_words)
+    short = outcome_of(pairs_of, search.seed_words, search.least_seeds, 2 * search.min_words, search.min_part_words)
     blocks.remove()
-    needs = short.rows.union(full.rows).select("*", F.posexplode("chained.excerpts").alias("nth", "excerpt"))
-    needs = needs.select("key", "source", "excerpt", F.when(F.col("nth") == 0, F.col("chained.chains")).alias("chains"))
+    needs = short.rows.union(full.rows).select("*", F.posexplode("excerpts").alias("nth", "excerpt"))
+    needs = needs.withColumn("anchors", F.when(F.col("nth") == 0, F.col("anchors"))).drop("nth", "excerpts")
     excerpts = _excerpts(texts, needs.select("source", "excerpt"))
     profile = KeyProfile(needs, ["source", "excerpt"])
 
-    def align(text: bytes, pieces: list[dict]) -> list[tuple]:
-        return _long_stretches(text, pieces, search)
+    def align(some: pa.Array, pieces: pa.ListArray) -> pa.Array:
+        return _stretches(some, pieces, search)
 
     def aligned(is_due: Column) -> DataFrame:
-        piece = F.struct("source", id_in(F.col("source")).alias("source_id"), "excerpt", "words", "chains")
+        source_id = id_in(F.col("source")).alias("source_id")
+        piece = F.struct("source", source_id, "seed_words", "excerpt", "words", "anchors")
         supplied = lookup(needs.where(is_due), excerpts, ["source", "excerpt"], "inner", profile=profile)
         evidence = supplied.repartition("key").groupBy("key").agg(F.collect_list(piece).alias("pieces"))
-        stretches = per_row(align, _STRETCHES_TYPE)(F.col("text").cast("binary"), "pieces").alias("stretches")
+        stretches = _over_texts(align, "pieces", _STRETCHES_TYPE).alias("stretches")
         suspects = texts.where(is_due).dropDuplicates(["key"]).join(evidence, "key")
         return suspects.select("key", stretches).where(F.size("stretches") > 0)
 
     return in_passes(aligned, "key", passes_for(needs.count(), words, _WORDS_PER_DELIVERY))
 
 
-def _chains(pairs: DataFrame, seed_words: int, gap_cost: float) -> DataFrame:
-    """Per `key` and `source`, a struct `chained` of their `chains` and the `excerpts` that aligning them takes."""
+def _over_texts(function: Callable[[pa.Array, pa.ListArray], pa.Array], excerpts: str, result_type: str) -> Column:
+    """A function of `text` and a list with an element per excerpt, applied to a bounded share of a batch at a time."""
 
-    def chain(runs: list[list[int]]) -> dict:
-        anchors = fused(map(Anchor._make, runs))
-        touched = ((anchor.source_start // EXCERPT_WORDS, anchor.source_end // EXCERPT_WORDS) for anchor in anchors)
-        excerpts = {number for first, last in touched for number in range(max(first - 1, 0), last + 2)}
-        return {"chains": collinear_chains(anchors, seed_words, gap_cost), "excerpts": sorted(excerpts)}
+    def over_batch(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        spans = slices(unpack(texts)[1] + list_bounds(lists) * EXCERPT_WORDS, _BYTES_AT_ONCE)
+        return pa.concat_arrays([function(texts[span], lists[span]) for span in spans])
 
-    chained = per_row(chain, "struct<chains: array<array<array<int>>>, excerpts: array<int>>")("anchors")
-    return pairs.select("key", "source", chained.alias("chained"))
+    over_batch.__name__ = function.__name__
+    # The flag keeps Spark from calling the function once more for a filter on its result.
+    return F.arrow_udf(over_batch, result_type).asNondeterministic()(F.col("text").cast("binary"), excerpts)
 
 
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The hashes of the `words` of each wanted `source` and `excerpt`, cut out once however many want it."""
-
-    def cut_out(text: bytes, numbers: list[int]) -> list[dict]:
-        hashes = _word_hashes(text)
-        return [{"excerpt": n, "words": hashes[n * EXCERPT_WORDS : (n + 1) * EXCERPT_WORDS].tobytes()} for n in numbers]
-
     numbers = wanted.groupBy("source").agg(F.collect_set("excerpt").alias("numbers"))
     sources = texts.withColumnRenamed("key", "source").dropDuplicates(["source"]).join(numbers, "source")
-    cut = per_row(cut_out, "array<struct<excerpt: int, words: binary>>")(F.col("text").cast("binary"), "numbers")
+    cut = _over_texts(cut_out_excerpts, "numbers", EXCERPTS_TYPE)
     return materialize(sources.select("source", F.inline_outer(cut)))
 
 
-def _word_hashes(text: bytes) -> np.ndarray:
-    return Words.of(pa.array([text], pa.large_binary())).hashes().astype(WORD_HASH)
-
-
-class _Excerpts(dict):
-    """A source's excerpts by number, to be sliced like all its words."""
-
-    def __getitem__(self, span: slice) -> list[int]:
-        first, skipped = divmod(span.start, EXCERPT_WORDS)
-        held = b"".join(self.get(number, b"") for number in range(first, span.stop // EXCERPT_WORDS + 1))
-        return np.frombuffer(held, WORD_HASH)[skipped : skipped + span.stop - span.start].tolist()
+def _stretches(texts: pa.Array, pieces: pa.ListArray, search: PassageSearch) -> pa.Array:
+    """The long stretches of each text, given the pieces of its sources."""
+    words, bounds = word_hashes(texts)
+    leads = leads_in(words, bounds, pieces, min(search.min_part_words, search.min_words), search.gap_cost)
+    found: list[list[tuple]] = [[] for _ in range(len(texts))]
+    for text, own in groupby(leads, key=lambda entry: entry[0]):
+        found[text] = _long_stretches(words[bounds[text] : bounds[text + 1]].data, [lead for _, lead in own], search)
+    return pa.array(found, pa.list_(_STRETCH))
 
 
-def _alignments(words: list[int], pieces: list[dict], search: PassageSearch) -> list[tuple[Alignment, int | None]]:
+def _alignments(words: Sequence[int], leads: list[Lead], search: PassageSearch) -> list[tuple[Alignment, int | None]]:
     """The aligned stretches of a text with their sources' ids, by their start. The longest chains are aligned first."""
-    sources: dict[tuple, _Excerpts] = defaultdict(_Excerpts)
-    chained = []
-    for piece in pieces:
-        source = tuple(piece["source"].values())
-        sources[source][piece["excerpt"]] = piece["words"]
-        for chain in ([*map(Anchor._make, anchors)] for anchors in piece["chains"] or []):
-            chained.append((-sum(anchor.length for anchor in chain), source, chain, piece["source_id"]))
-    found, is_aligned = [], np.zeros(len(words), bool)
-    for _, source, chain, source_id in sorted(chained):
+    chained = [
+        (-sum(anchor.length for anchor in chain), lead.source, chain, lead)
+        for lead in leads
+        for chain in collinear_chains(fused(lead.anchors), lead.seed_words, search.gap_cost)
+    ]
+    found, is_aligned = [], bytearray(len(words))
+    for _, _, chain, lead in sorted(chained, key=lambda entry: entry[:-1]):
         # A text that repeats itself has many small chains within its best one. They can add nothing.
-        if is_aligned[max(chain[0].start - EXCERPT_WORDS, 0) : chain[-1].end + EXCERPT_WORDS].all():
+        if is_aligned.find(0, max(chain[0].start - EXCERPT_WORDS, 0), chain[-1].end + EXCERPT_WORDS) < 0:
             continue
-        for part in align_chain(chain, words, sources[source], EXCERPT_WORDS, search.min_identity, search.min_words):
+        if len(chain) == 1 and chain[0] in lead.alone:
+            parts = [lead.alone[chain[0]]]
+        else:
+            parts = align_chain(chain, words, lead.words, EXCERPT_WORDS, search.min_identity, search.min_words)
+        for part in parts:
             if part.end - part.start >= min(search.min_part_words, search.min_words):
-                found.append((part, source_id))
-                is_aligned[part.start : part.end] = True
+                found.append((part, lead.source_id))
+                is_aligned[part.start : part.end] = b"\1" * (part.end - part.start)
     return sorted(found, key=lambda entry: entry[0].start)
 
 
-def _long_stretches(raw: bytes, pieces: list[dict], search: PassageSearch) -> list[tuple]:
+def _long_stretches(words: Sequence[int], leads: list[Lead], search: PassageSearch) -> list[tuple]:
     """Join alignments that overlap or abut, and give those stretches that are long enough as `_STRETCHES_TYPE`."""
     stretches: list[list[tuple[Alignment, int | None]]] = []
     reached = -1
-    for alignment, source_id in _alignments(_word_hashes(raw).tolist(), pieces, search):
+    for alignment, source_id in _alignments(words, leads, search):
         if alignment.start > reached:
             stretches.append([])
         stretches[-1].append((alignment, source_id))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ShortType, StructField, StructType
 
-from tillworks.llm.arrays import Words, bounds_of, byte_strings, in_blocks, ranges, slices, unpack, window_hashes
+from tillworks.llm.arrays import Words, bounds_of, ranges, slices, unpack, window_hashes
 from tillworks.llm.chaining import LOOKAHEAD, Anchor
 from tillworks.llm.parcels import PARCELS, Route, sorted_records, stable_sort, unpacked
 from tillworks.operators.lookup import lookup
@@ -33,28 +33,34 @@ _SMALL_CORPUS_WORDS = 2**25
 _SEED_VALUES = 2**63
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts in a row, and each text's bounds among them."""
+    hashes, lengths = [], []
+    for span in slices(unpack(texts)[1], _TEXT_BYTES):
+        words = Words.of(texts[span])
+        hashes.append(words.hashes().astype(WORD_HASH))
+        lengths.append(np.diff(words.text_bounds))
+    return np.concatenate(hashes), bounds_of(np.concatenate(lengths))
+
+
 def word_blocks(texts: DataFrame) -> DataFrame:
     """Distinct texts in the order of their `keys`, as the hashes of their `words` and their `lengths` in words.
 
     Texts are numbered in that order, and `block` is the number of a block's first. Write the result down before use.
     """
 
-    def hash_words(some: pa.Array) -> pa.Array:
-        words = Words.of(some)
-        return byte_strings(words.hashes().astype(WORD_HASH), words.text_bounds * WORD_HASH.itemsize).cast(pa.binary())
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _without_repeated_keys(batches):
-            words = in_blocks(hash_words, batch["text"], _TEXT_BYTES)
-            for span in slices(unpack(words)[1], _BLOCK_WORDS * WORD_HASH.itemsize):
-                data, bounds = unpack(words[span])
+            words, text_bounds = word_hashes(batch["text"])
+            for span in slices(text_bounds, _BLOCK_WORDS):
+                bounds = text_bounds[span.start : span.stop + 1]
                 whole = [0, len(bounds) - 1]
                 yield pa.record_batch(
                     {
                         "block": batch["number"][span][:1],
                         "keys": pa.ListArray.from_arrays(whole, batch["key"][span]),
-                        "lengths": pa.ListArray.from_arrays(whole, np.diff(bounds) // WORD_HASH.itemsize),
-                        "words": [data.tobytes()],
+                        "lengths": pa.ListArray.from_arrays(whole, np.diff(bounds)),
+                        "words": [words[bounds[0] : bounds[-1]].tobytes()],
                     }
                 )
 
@@ -183,9 +189,9 @@ def _questions(block: pa.RecordBatch, seed_words: int, part: int) -> list[np.nda
     seeds, bounds = _seeds(block, seed_words)
     chosen = np.flatnonzero((seeds >= _SEED_VALUES * part // _PARTS) & (seeds < _SEED_VALUES * (part + 1) // _PARTS))
     seeds, order = stable_sort(seeds[chosen])
-    firsts = _equal_runs(seeds)[:-1]
+    firsts = equal_runs(seeds)[:-1]
     chosen = chosen[order[firsts]]
-    text = _owners(bounds)[chosen].astype(np.int64)
+    text = owners(bounds)[chosen].astype(np.int64)
     return [seeds[firsts], block["block"][0].as_py() + text, chosen - bounds[text]]
 
 
@@ -201,7 +207,7 @@ def _anchors(
 ) -> pa.Table:
     """Per text and source `number`, the start, source start and length of each run of matches on one diagonal."""
     seeds, bounds = _seeds(block, seed_words)
-    text, first_number = _owners(bounds), block["block"][0].as_py()
+    text, first_number = owners(bounds), block["block"][0].as_py()
     answers = unpacked(parcels).view(np.int64) if len(parcels) else np.empty((4, 0), np.int64)
     answered = bounds[answers[0] - first_number] + answers[1]
     later, first = _recurrences(seeds)
@@ -221,12 +227,12 @@ def _anchors(
     text, source, source_place = text[at].astype(np.int64), sources[origin[at]], source_places[origin[at]]
     place = at - bounds[text]
 
-    runs = _equal_runs(text, source, place - source_place, place - np.arange(len(at)))
+    runs = equal_runs(text, source, place - source_place, place - np.arange(len(at)))
     order = np.lexsort((source[runs[:-1]], text[runs[:-1]]))
     heads, lengths = runs[order], np.diff(runs)[order] + seed_words - 1
     fields = np.column_stack([place[heads], source_place[heads], lengths]).astype(np.int32)
     anchors = pa.ListArray.from_arrays(np.arange(len(fields) + 1) * fields.shape[1], fields.ravel())
-    pairs = _equal_runs(text[heads], source[heads])
+    pairs = equal_runs(text[heads], source[heads])
     heads, lengths = heads[pairs[:-1]], lengths[pairs[:-1]]
     # Without two matching words in a row beside it, an anchor grows by one word on either side at most.
     in_doubt = (np.diff(pairs) == 1) & (lengths + 2 < least_words)
@@ -242,7 +248,7 @@ def _anchors(
     )
 
 
-def _owners(bounds: np.ndarray) -> np.ndarray:
+def owners(bounds: np.ndarray) -> np.ndarray:
     """For each element, the index of the item that it belongs to."""
     return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
 
@@ -252,11 +258,11 @@ def _recurrences(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     seeds, order = stable_sort(seeds)
     seeds = seeds[: np.searchsorted(seeds, np.uint64(_SEED_VALUES))]
     later = np.flatnonzero(seeds[1:] == seeds[:-1]) + 1
-    runs = _equal_runs(seeds[later])
+    runs = equal_runs(seeds[later])
     return order[later], np.repeat(order[later[runs[:-1]] - 1], np.diff(runs))
 
 
-def _equal_runs(*columns: np.ndarray) -> np.ndarray:
+def equal_runs(*columns: np.ndarray) -> np.ndarray:
     """The bounds of the runs of rows that are the same in all columns."""
     is_bound = np.ones(len(columns[0]) + 1, bool)
     is_bound[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
